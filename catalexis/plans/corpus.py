@@ -15,9 +15,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalexis.functions.phonetic import approximate_ipa
+from catalexis.functions.text import clean_entry, normalise, tokens
 from catalexis.operators import catalogue as cat
+from catalexis.operators import entities as ent
+from catalexis.operators import export as ex
+from catalexis.operators import history as hist
+from catalexis.operators import phrase_variants as pv
+from catalexis.operators import phrases as ph
+from catalexis.operators import scoring as sc
+from catalexis.operators import spellcheck as chk
+from catalexis.operators import splitting as spl
+from catalexis.operators import synonyms as syn
+from catalexis.operators import variants as var
 from catalexis.operators import vocabulary as voc
-from catalexis.sources.catalogue import clean_catalogue, verticals
+from catalexis.operators.ipa import usable_cache
+from catalexis.sources.catalogue import category_entries, clean_catalogue, verticals
 from catalexis.sources.lists import list_entries, mapping
 from catalexis.sources.tables import Tables
 
@@ -173,3 +186,364 @@ class CorpusBuild:
 
     def rightword_set(self) -> DataFrame:
         return self.combined_rightwords.select("l1_name", "rightword")
+
+    # ---------------------------------------------------------------- phrases
+    @cached_property
+    def phrase_metadata(self) -> DataFrame:
+        return ph.phrase_metadata(self.transposed, self.settings.filters)
+
+    @cached_property
+    def attribute_phrases(self) -> DataFrame:
+        s = self.settings
+        return ph.attribute_phrases(
+            self.phrase_metadata, self.non_category_words, s.phrase_min_product_count,
+            s.next_best_fraction, s.phrase_min_tokens, s.phrase_max_tokens,
+        )
+
+    @cached_property
+    def entity_words(self) -> DataFrame:
+        return self.tables.term_mappings.filter(F.col("list_name") == "entity_word").select(
+            clean_entry("word").alias("word"), F.col("target")
+        ).filter(F.col("word").isNotNull() & F.col("target").isNotNull()).distinct()
+
+    @cached_property
+    def category_words(self) -> DataFrame:
+        return ph.category_words(self.catalogue, self.plural_mappings)
+
+    @cached_property
+    def _derived(self) -> tuple[DataFrame, DataFrame]:
+        s = self.settings
+        return ph.derived_phrases(
+            self.exploded_words, self.rightwords, self.static_words, self.entity_words,
+            self.category_words, self.phrase_metadata, s.phrase_min_product_count, s.min_entities_coverage,
+        )
+
+    @property
+    def derived_phrases(self) -> DataFrame:
+        return self._derived[0]
+
+    @property
+    def derived_phrase_entities(self) -> DataFrame:
+        return self._derived[1]
+
+    @cached_property
+    def combined_phrases(self) -> DataFrame:
+        return ph.combined_phrases(self.derived_phrases, self.attribute_phrases, self.static_phrases, self.verticals)
+
+    @cached_property
+    def merged_phrases(self) -> DataFrame:
+        return ph.merge_phrase_keys(self.combined_phrases)
+
+    # --------------------------------------------------------------- entities
+    @cached_property
+    def entity_corpus_combined(self) -> DataFrame:
+        words = ent.word_entities(self.exploded_words, self.combined_rightwords)
+        return ent.entity_corpus_combined(words, self.derived_phrase_entities, self.attribute_phrases)
+
+    @cached_property
+    def _entity_corpus(self) -> tuple[DataFrame, DataFrame]:
+        syn = mapping(self.tables.term_mappings, "external_synonym")
+        return ent.entity_corpus(
+            self.entity_corpus_combined, self.combined_rightwords, self.merged_phrases, self.plural_mappings, syn
+        )
+
+    @property
+    def entity_corpus(self) -> DataFrame:
+        return self._entity_corpus[0]
+
+    @property
+    def token_entities(self) -> DataFrame:
+        return self._entity_corpus[1]
+
+    @cached_property
+    def numeric_ranges(self) -> DataFrame:
+        return ent.numeric_ranges(self.transposed_numeric)
+
+    @cached_property
+    def l1l3_to_l1l2(self) -> DataFrame:
+        return cat.l1l3_to_l1l2(self.catalogue)
+
+    @cached_property
+    def category_names(self) -> DataFrame:
+        e = category_entries(self.catalogue).filter(F.col("l3").isNotNull())
+        return e.select("l1_name", F.col("l1l3").alias("category"), normalise("l3").alias("name")).distinct()
+
+    @cached_property
+    def refined_words(self) -> DataFrame:
+        return ent.refine_categories(
+            self.combined_rightwords, "rightword", self.category_names, self.plural_mappings,
+            self.split_words, self.user_split_words, self.l1l3_to_l1l2,
+        )
+
+    @cached_property
+    def refined_phrases(self) -> DataFrame:
+        return ent.refine_categories(
+            self.merged_phrases, "phrase", self.category_names, self.plural_mappings,
+            self.split_words, self.user_split_words, self.l1l3_to_l1l2,
+        )
+
+    # --------------------------------------------------------------- synonyms
+    @cached_property
+    def brand_family_synonyms(self) -> DataFrame:
+        return syn.brand_family_synonyms(self.brand_list, self.settings.min_count_for_brand_significance)
+
+    @cached_property
+    def similar_words(self) -> DataFrame:
+        return syn.similar_words(self.rightwords, self.settings.max_similar_items)
+
+    @cached_property
+    def similar_words_approx(self) -> DataFrame:
+        return syn.similar_words_approx(self.rightwords)
+
+    @cached_property
+    def category_synonyms(self) -> DataFrame:
+        return syn.category_synonyms(self.similar_words, self.category_tokens)
+
+    @cached_property
+    def catalogue_category_words(self) -> DataFrame:
+        e = category_entries(self.catalogue).filter(F.col("l3").isNotNull())
+        return e.select("l1_name", F.col("l1l3").alias("category"), F.explode(tokens("l3")).alias("category_word")).distinct()
+
+    @cached_property
+    def filtered_category_synonyms(self) -> DataFrame:
+        return syn.filter_category_synonyms(
+            self.category_synonyms, self.plural_mappings, self.exploded_words, self.catalogue_category_words
+        )
+
+    @cached_property
+    def colour_synonyms(self) -> DataFrame:
+        return syn.colour_synonyms(self.tables.colour_thesaurus, self.combined_rightwords, self.lemma_pairs)
+
+    def synonym_sources(self) -> list[tuple[str, DataFrame]]:
+        tm = self.tables.term_mappings
+
+        def listed(name: str, flip: bool = False) -> DataFrame:
+            m = mapping(tm, name)
+            a, b = ("target", "word") if flip else ("word", "target")
+            return m.select(F.col(a).alias("token"), F.col(b).alias("synonym"))
+
+        plur = self.plural_mappings.filter(~F.col("is_category"))
+        return [
+            ("l1_synonym", listed("l1_synonym", flip=True)),
+            ("category", self.filtered_category_synonyms.select("l1_name", F.col("category_word").alias("token"), F.col("word").alias("synonym"))),
+            ("brand_family", self.brand_family_synonyms.select(F.col("parent").alias("token"), F.col("child").alias("synonym"))),
+            ("colour", self.colour_synonyms.select("l1_name", F.col("colour").alias("token"), "synonym")),
+            ("attribute", self.external_variants.filter(F.col("kind") == "existing").select("l1_name", F.col("target").alias("token"), F.col("wrongword").alias("synonym"))),
+            ("non_category_plural", plur.select("l1_name", F.col("singular").alias("token"), F.col("plural").alias("synonym"))),
+            ("uk_us", listed("uk_us")),
+            ("external", listed("external_synonym")),
+            ("same_attribute_value", listed("same_attribute_value")),
+        ]
+
+    @cached_property
+    def token_properties(self) -> DataFrame:
+        words = self.refined_words.select(
+            "l1_name", F.col("rightword").alias("token"), F.lit("word").alias("kind"), F.col("refined_categories").alias("categories")
+        )
+        phrases = self.refined_phrases.select(
+            "l1_name", F.col("phrase").alias("token"), F.lit("phrase").alias("kind"), F.col("refined_categories").alias("categories")
+        )
+        return syn.token_properties(words.unionByName(phrases), self.token_entities.select("l1_name", "token", "entities"), self.synonym_sources())
+
+    # ----------------------------------------------------------------- splits
+    @cached_property
+    def split_candidates(self) -> DataFrame:
+        s = self.settings
+        return spl.split_candidates(
+            self.combined_rightwords, self.stop_words, s.splitword_products_threshold, s.single_character_products_threshold
+        )
+
+    @cached_property
+    def split_words(self) -> DataFrame:
+        return spl.split_words(self.split_candidates)
+
+    @cached_property
+    def filtered_splits(self) -> DataFrame:
+        return spl.filter_splits(self.split_words, self.brand_list, self.combined_rightwords)
+
+    @cached_property
+    def click_history(self) -> DataFrame:
+        return hist.click_history_clean(self.tables.query_clicks)
+
+    @cached_property
+    def right_queries(self) -> DataFrame:
+        return spl.right_queries(
+            self.click_history, self.catalogue, self.combined_rightwords, self.settings.min_query_clicks_confidence
+        )
+
+    @cached_property
+    def user_split_words(self) -> DataFrame:
+        return spl.user_split_words(self.right_queries, self.merged_phrases, self.combined_rightwords)
+
+    @cached_property
+    def splitter_vocab(self) -> DataFrame:
+        return spl.splitter_vocab(self.word_list("splitter_vocabulary"), self.combined_rightwords)
+
+    # --------------------------------------------------------------- variants
+    @cached_property
+    def external_variants(self) -> DataFrame:
+        curated = mapping(self.tables.term_mappings, var.EXTERNAL_LISTS, collapse_spaces=True, keep_list_name=True)
+        return var.external_variants(curated, self.combined_rightwords, self.merged_phrases)
+
+    @cached_property
+    def spell_variants(self) -> DataFrame:
+        return var.spell_variants(self.combined_rightwords)
+
+    @cached_property
+    def lemma_variants(self) -> DataFrame:
+        return var.lemma_variants(self.combined_rightwords, self.lemma_pairs)
+
+    @cached_property
+    def combined_word_variants(self) -> DataFrame:
+        ext = self.external_variants.filter(F.col("kind") == "word")
+        return var.combined_word_variants(ext, self.spell_variants, self.lemma_variants)
+
+    @cached_property
+    def clean_variants(self) -> DataFrame:
+        phrases = self.external_variants.filter(F.col("kind") == "phrase")
+        return var.clean_variants(self.combined_word_variants, phrases, self.plural_mappings)
+
+    def phonetic_forms(self, words: DataFrame) -> DataFrame:
+        """(word, ipa) for distinct ``words``: the stored cache first, else the transliterator."""
+        lookup = usable_cache(self.tables.ipa_cache)
+        w = words.select("word").filter(F.col("word").isNotNull()).distinct()
+        return w.join(lookup, "word", "left").select(
+            "word", F.coalesce("ipa_transliteration", approximate_ipa(F.col("word"))).alias("ipa")
+        )
+
+    @cached_property
+    def phonetic_variants(self) -> DataFrame:
+        cands = var.phonetic_candidates(self.combined_rightwords)
+        words = cands.select(F.col("wrongword").alias("word")).unionByName(cands.select(F.col("rightword").alias("word")))
+        return var.phonetic_variants(
+            self.combined_rightwords, self.phonetic_forms(words), self.settings.phonetic_similarity_threshold
+        )
+
+    # ---------------------------------------------------------------- scoring
+    @cached_property
+    def product_words(self) -> DataFrame:
+        return voc.product_words(self.catalogue).select("product_id", "word").distinct()
+
+    def enrich_in_memory(self, pairs: DataFrame) -> DataFrame:
+        """Both phonetic columns without writing a cache (cache first, transliterator for misses)."""
+        words = pairs.select(F.col("rightword").alias("word")).unionByName(pairs.select(F.col("wrongword").alias("word")))
+        forms = self.phonetic_forms(words)
+        return pairs.join(
+            forms.select(F.col("word").alias("rightword"), F.col("ipa").alias("ipa_rightword")), "rightword", "left"
+        ).join(forms.select(F.col("word").alias("wrongword"), F.col("ipa").alias("ipa_wrongword")), "wrongword", "left")
+
+    @cached_property
+    def edit_similarity(self) -> DataFrame:
+        return sc.edit_similarity(self.enrich_in_memory(self.tables.w2r_pairs))
+
+    @cached_property
+    def history_precision(self) -> DataFrame:
+        s = self.settings
+        return sc.history_precision(
+            self.click_history, self.product_words, self.tables.w2r_pairs, s.max_query_length, s.min_token_count
+        )
+
+    @cached_property
+    def final_score(self) -> DataFrame:
+        return sc.final_score(self.edit_similarity, self.history_precision, self.settings.weights)
+
+    @cached_property
+    def final_one_to_one(self) -> DataFrame:
+        return sc.one_to_one(self.final_score)
+
+    @cached_property
+    def built_scores(self) -> DataFrame:
+        """Scores of this build's own cleaned word variants, per vertical."""
+        s = self.settings
+        pairs = self.clean_variants
+        enriched = self.enrich_in_memory(pairs)
+        sims = sc.edit_similarity(enriched.select("wrongword", "rightword", "ipa_wrongword", "ipa_rightword"))
+        sims = pairs.select("l1_name", "wrongword", "rightword").join(sims, ["wrongword", "rightword"])
+        hp = sc.history_precision(self.click_history, self.product_words, pairs, s.max_query_length, s.min_token_count)
+        hp = pairs.select("l1_name", "wrongword", "rightword").join(hp, ["wrongword", "rightword"])
+        return sc.final_score(sims, hp, s.weights, keys=("l1_name",))
+
+    @cached_property
+    def built_one_to_one(self) -> DataFrame:
+        return sc.one_to_one(self.built_scores, keys=("l1_name",))
+
+    # ------------------------------------------------------------ spell check
+    @cached_property
+    def normalised_queries(self) -> DataFrame:
+        return chk.normalise_text(self.tables.query_clicks, "query")
+
+    @cached_property
+    def correction_dictionary(self) -> DataFrame:
+        return chk.correction_dictionary(
+            self.user_split_words, self.split_words, self.combined_rightwords, self.final_one_to_one
+        )
+
+    @cached_property
+    def spell_check_queries(self) -> DataFrame:
+        return chk.spell_check(self.normalised_queries.select("normalised").distinct(), self.correction_dictionary)
+
+    @cached_property
+    def spell_check_trace(self) -> DataFrame:
+        return chk.spell_check_trace(self.normalised_queries.select("normalised").distinct(), self.correction_dictionary)
+
+    # -------------------------------------------------------- phrase variants
+    @cached_property
+    def phrase_key_variants(self) -> DataFrame:
+        texts = self.merged_phrases.select(normalise("phrase").alias("normalised")).filter(F.col("normalised") != "").distinct()
+        corrected = chk.spell_check(texts, self.correction_dictionary)
+        return pv.phrase_key_variants(self.merged_phrases, corrected)
+
+    @cached_property
+    def inflected_phrases(self) -> DataFrame:
+        return pv.inflected_phrases(self.combined_phrases, self.static_words, self.plural_mappings)
+
+    @cached_property
+    def plural_permutations(self) -> DataFrame:
+        return pv.plural_permutations(self.merged_phrases, self.stop_words, self.plural_mappings)
+
+    @cached_property
+    def brand_chunks(self) -> DataFrame:
+        return pv.brand_chunks(self.brand_list, self.stop_words, self.combined_rightwords)
+
+    @cached_property
+    def brand_acronyms(self) -> DataFrame:
+        return pv.brand_acronyms(self.brand_list, mapping(self.tables.term_mappings, "brand_acronym"))
+
+    @cached_property
+    def combined_phrase_variants(self) -> DataFrame:
+        return pv.combined_phrase_variants(
+            self.brand_chunks, self.brand_acronyms, self.brand_list,
+            self.external_variants.filter(F.col("kind") == "phrase"),
+            self.plural_permutations, self.phrase_key_variants, self.inflected_phrases,
+        )
+
+    # ---------------------------------------------------------------- exports
+    @cached_property
+    def word_corpus_w2r(self) -> DataFrame:
+        return ex.word_corpus_w2r(self.final_one_to_one, self.combined_rightwords)
+
+    @cached_property
+    def word_corpus_r2x(self) -> DataFrame:
+        return ex.word_corpus_r2x(self.final_one_to_one, self.combined_rightwords)
+
+    @cached_property
+    def word_variants_with_properties(self) -> DataFrame:
+        words = self.token_properties.filter(F.col("kind") == "word")
+        return ex.word_variants_with_properties(self.final_one_to_one, words)
+
+    @cached_property
+    def phrase_variants_with_properties(self) -> DataFrame:
+        phrases = self.token_properties.filter(F.col("kind") == "phrase")
+        return ex.phrase_variants_with_properties(self.combined_phrase_variants, phrases)
+
+    @cached_property
+    def export_phrase_corpus(self) -> DataFrame:
+        return ex.export_phrase_corpus(self.combined_phrase_variants, self.merged_phrases)
+
+    @cached_property
+    def export_entity_corpus(self) -> DataFrame:
+        return ex.export_entity_corpus(self.entity_corpus_combined)
+
+    @cached_property
+    def export_numeric_corpus(self) -> DataFrame:
+        return ex.export_numeric_corpus(self.numeric_ranges)

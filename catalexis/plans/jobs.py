@@ -97,3 +97,178 @@ def combined_rightwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plural_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir).plural_mappings
+
+
+# --------------------------------------------------------------- corpus tables
+
+def phrase_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised attribute value: support, token count, filter flag."""
+    return _build(spark, data_dir).phrase_metadata
+
+def attribute_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-token attribute values with their entities."""
+    return _build(spark, data_dir).attribute_phrases
+
+def derived_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases composed from a value word and its entity or category word."""
+    return _build(spark, data_dir).derived_phrases
+
+def combined_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived, attribute and static phrases keyed by phrase."""
+    return _build(spark, data_dir).combined_phrases
+
+def merge_phrase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One phrase per lookup key."""
+    return _build(spark, data_dir).merged_phrases
+
+def entity_corpus_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and phrase entities per category."""
+    return _build(spark, data_dir).entity_corpus_combined
+
+def entity_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amended entity corpus."""
+    return _build(spark, data_dir).entity_corpus
+
+def numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartile ranges of numeric attributes."""
+    return _build(spark, data_dir).numeric_ranges
+
+def brand_family_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent brands of brands that extend their name."""
+    return _build(spark, data_dir).brand_family_synonyms
+
+def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest rightword by exact cosine similarity."""
+    return _build(spark, data_dir).similar_words
+
+def similar_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest rightword by hashed (approximate) search."""
+    return _build(spark, data_dir).similar_words_approx
+
+def category_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour pairs whose neighbour is a category word."""
+    return _build(spark, data_dir).category_synonyms
+
+def filter_category_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category synonyms seen on products of the category."""
+    return _build(spark, data_dir).filtered_category_synonyms
+
+def colour_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour thesaurus pairs fitted to the vocabulary."""
+    return _build(spark, data_dir).colour_synonyms
+
+def token_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per word or phrase with categories, entities and synonyms."""
+    return _build(spark, data_dir).token_properties
+
+def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best two-way split of run-together rightwords."""
+    return _build(spark, data_dir).split_words
+
+def split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every qualifying two-way split, ranked."""
+    return _build(spark, data_dir).split_candidates
+
+def filter_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits that keep brands whole and share categories."""
+    return _build(spark, data_dir).filtered_splits
+
+def right_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popular queries made only of rightwords."""
+    return _build(spark, data_dir).right_queries
+
+def user_split_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits learned from queries."""
+    return _build(spark, data_dir).user_split_words
+
+def external_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated variants fitted to the catalogue."""
+    return _build(spark, data_dir).external_variants
+
+def phonetic_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound-alike misspellings of rightwords."""
+    return _build(spark, data_dir).phonetic_variants
+
+def spell_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-edit misspellings of rightwords."""
+    return _build(spark, data_dir).spell_variants
+
+def lemma_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemma -> catalogue form pairs."""
+    return _build(spark, data_dir).lemma_variants
+
+def combined_word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External, spelling and lemma variants."""
+    return _build(spark, data_dir).combined_word_variants
+
+def clean_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word variants without false corrections."""
+    return _build(spark, data_dir).clean_variants
+
+def edit_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling and phonetic similarity of correction pairs."""
+    return _build(spark, data_dir).edit_similarity
+
+def history_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click precision of correction pairs."""
+    return _build(spark, data_dir).history_precision
+
+def final_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blended correction score per pair."""
+    return _build(spark, data_dir).final_score
+
+def final_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best correction per wrongword."""
+    return _build(spark, data_dir).final_one_to_one
+
+def spell_check_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queries corrected token by token."""
+    return _build(spark, data_dir).spell_check_queries
+
+def spell_check_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-token trace of the query correction."""
+    return _build(spark, data_dir).spell_check_trace
+
+def phrase_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys of each phrase."""
+    return _build(spark, data_dir).phrase_key_variants
+
+def inflected_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases with one token switched between singular and plural."""
+    return _build(spark, data_dir).inflected_phrases
+
+def plural_permutations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Singular/plural combinations of phrase tokens."""
+    return _build(spark, data_dir).plural_permutations
+
+def brand_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short forms of multi-word brands."""
+    return _build(spark, data_dir).brand_chunks
+
+def brand_acronyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand initials, curated first."""
+    return _build(spark, data_dir).brand_acronyms
+
+def combined_phrase_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All phrase variants keyed by lookup key."""
+    return _build(spark, data_dir).combined_phrase_variants
+
+def word_corpus_w2r(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored corrections with identity rows."""
+    return _build(spark, data_dir).word_corpus_w2r
+
+def word_corpus_r2x(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rightword with its variants."""
+    return _build(spark, data_dir).word_corpus_r2x
+
+def export_phrase_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per phrase lookup key."""
+    return _build(spark, data_dir).export_phrase_corpus
+
+def export_entity_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per token: category -> entities."""
+    return _build(spark, data_dir).export_entity_corpus
+
+def export_numeric_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per category: entity -> ranges."""
+    return _build(spark, data_dir).export_numeric_corpus
