@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _top_k_block(k: int, group_cols: list[str]):
@@ -91,7 +92,7 @@ def lsh_codes(df: DataFrame, vector_col: str, bits_col: str, tables: int, max_bi
 
     Hyperplanes come from a fixed seed, so every task draws the same ones.
     """
-    schema = df.schema.add("codes", "array<int>")
+    schema = T.StructType([*df.schema.fields, T.StructField("codes", T.ArrayType(T.IntegerType()))])
     dim_holder: dict[int, np.ndarray] = {}
 
     def run(batches):

@@ -74,7 +74,7 @@ def plural_permutations(merged: DataFrame, stop_words: DataFrame, plurals: DataF
     def pick(x, i):
         hit = F.filter(
             F.transform(F.col("sw"), lambda s, k: F.struct(s["pos"].alias("pos"), s["other"].alias("other"), k.alias("k"))),
-            lambda s: (s["pos"] == i) & (F.shiftright(F.col("mask"), s["k"]).bitwiseAND(1) == 1),
+            lambda s: (s["pos"] == i) & (F.col("mask").bitwiseAND(F.pow(F.lit(2), s["k"]).cast("int")) != 0),
         )
         return F.when(F.size(hit) > 0, hit[0]["other"]).otherwise(x)
 

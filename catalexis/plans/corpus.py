@@ -32,6 +32,7 @@ from catalexis.operators import vocabulary as voc
 from catalexis.operators.ipa import usable_cache
 from catalexis.sources.catalogue import category_entries, clean_catalogue, verticals
 from catalexis.sources.lists import list_entries, mapping
+from catalexis.session import shared_dir
 from catalexis.sources.tables import Tables
 
 
@@ -60,6 +61,9 @@ class Settings:
     weights: tuple[float, float, float] = (0.25, 0.25, 0.5)
     phonetic_similarity_threshold: float = 0.85
     filters: list[str] = field(default_factory=lambda: ["colour", "material", "pattern", "gender"])
+    # Write hub tables (read by many later stages) to the shared checkpoint
+    # folder: each is computed once and later plans stay small.
+    materialise: bool = True
 
 
 class CorpusBuild:
@@ -74,10 +78,17 @@ class CorpusBuild:
     def from_dir(cls, spark: SparkSession, path: str, settings: Settings | None = None) -> "CorpusBuild":
         return cls(spark, Tables.from_dir(spark, path), settings)
 
+    def _hub(self, df: DataFrame) -> DataFrame:
+        """A table many stages read: checkpointed to the shared folder, cutting its lineage."""
+        if not self.settings.materialise:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     # ----------------------------------------------------------------- inputs
     @cached_property
     def catalogue(self) -> DataFrame:
-        return clean_catalogue(self.tables.products)
+        return self._hub(clean_catalogue(self.tables.products))
 
     @cached_property
     def previous_catalogue(self) -> DataFrame:
@@ -147,7 +158,7 @@ class CorpusBuild:
     @cached_property
     def rightwords(self) -> DataFrame:
         s = self.settings
-        return voc.rightwords(
+        return self._hub(voc.rightwords(
             self.raw_rightwords,
             self.catalogue,
             self.tables.word_vectors,
@@ -160,7 +171,7 @@ class CorpusBuild:
             min_product_count_for_known_words=s.min_product_count_for_known_words,
             min_category_percentage=s.min_category_percentage,
             max_categories=s.max_categories,
-        )
+        ))
 
     @cached_property
     def brand_collection_words(self) -> DataFrame:
@@ -172,13 +183,13 @@ class CorpusBuild:
 
     @cached_property
     def combined_rightwords(self) -> DataFrame:
-        return voc.combined_rightwords(
+        return self._hub(voc.combined_rightwords(
             self.static_words, self.verticals, self.rightwords, self.brand_collection_words
-        )
+        ))
 
     @cached_property
     def plural_mappings(self) -> DataFrame:
-        return voc.plural_mappings(self.combined_rightwords, self.lemma_pairs, self.catalogue)
+        return self._hub(voc.plural_mappings(self.combined_rightwords, self.lemma_pairs, self.catalogue))
 
     @cached_property
     def category_tokens(self) -> DataFrame:
@@ -232,7 +243,7 @@ class CorpusBuild:
 
     @cached_property
     def merged_phrases(self) -> DataFrame:
-        return ph.merge_phrase_keys(self.combined_phrases)
+        return self._hub(ph.merge_phrase_keys(self.combined_phrases))
 
     # --------------------------------------------------------------- entities
     @cached_property
@@ -363,7 +374,7 @@ class CorpusBuild:
 
     @cached_property
     def click_history(self) -> DataFrame:
-        return hist.click_history_clean(self.tables.query_clicks)
+        return self._hub(hist.click_history_clean(self.tables.query_clicks))
 
     @cached_property
     def right_queries(self) -> DataFrame:
@@ -383,7 +394,7 @@ class CorpusBuild:
     @cached_property
     def external_variants(self) -> DataFrame:
         curated = mapping(self.tables.term_mappings, var.EXTERNAL_LISTS, collapse_spaces=True, keep_list_name=True)
-        return var.external_variants(curated, self.combined_rightwords, self.merged_phrases)
+        return self._hub(var.external_variants(curated, self.combined_rightwords, self.merged_phrases))
 
     @cached_property
     def spell_variants(self) -> DataFrame:
@@ -449,7 +460,7 @@ class CorpusBuild:
 
     @cached_property
     def final_one_to_one(self) -> DataFrame:
-        return sc.one_to_one(self.final_score)
+        return self._hub(sc.one_to_one(self.final_score))
 
     @cached_property
     def built_scores(self) -> DataFrame:
@@ -474,9 +485,9 @@ class CorpusBuild:
 
     @cached_property
     def correction_dictionary(self) -> DataFrame:
-        return chk.correction_dictionary(
+        return self._hub(chk.correction_dictionary(
             self.user_split_words, self.split_words, self.combined_rightwords, self.final_one_to_one
-        )
+        ))
 
     @cached_property
     def spell_check_queries(self) -> DataFrame:
