@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from catalexis.functions.text import tokens, value_key
 from catalexis.sources.catalogue import (
+    CLEAN_CATALOGUE_SQL,
     FILTER_ATTRIBUTES,
     NUMBER_UNIT_COLUMNS,
     NUMERIC_COLUMNS,
@@ -366,3 +367,68 @@ def open_token_index(catalogue: DataFrame) -> DataFrame:
         "token",
         F.flatten(F.transform("parts", lambda p: p["ids"])).alias("products"),
     ).select("l1_name", "token", F.size("products").cast("bigint").alias("product_count"), "products")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over views named after the input tables; tests compare
+# each with the Spark query of the same name.
+
+_ENTRIES = rf"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
+e AS (SELECT product_id, l1_name, unnest(categories) AS c FROM clean)"""
+
+CATEGORY_COUNTS_SQL = rf"""{_ENTRIES}
+SELECT 'l1l2' AS level, l1_name || '>' || c.l2 AS category, l1_name, count(DISTINCT product_id) AS support
+FROM e WHERE c.l2 IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'l1l3', l1_name || '>' || c.l3, l1_name, count(DISTINCT product_id)
+FROM e WHERE c.l3 IS NOT NULL GROUP BY ALL"""
+
+L1L3_TO_L1L2_SQL = rf"""{_ENTRIES},
+linked AS (SELECT DISTINCT product_id, l1_name || '>' || c.l3 AS l1l3, l1_name || '>' || c.l2 AS l1l2
+           FROM e WHERE c.l2 IS NOT NULL AND c.l3 IS NOT NULL),
+pair AS (SELECT l1l3, l1l2, count(DISTINCT product_id) AS support FROM linked GROUP BY ALL),
+tot AS (SELECT l1l3, count(DISTINCT product_id) AS n FROM linked GROUP BY ALL)
+SELECT l1l3, l1l2, support, support / n AS share,
+       CAST(row_number() OVER (PARTITION BY l1l3 ORDER BY support DESC, l1l2) AS INTEGER) AS rank
+FROM pair JOIN tot USING (l1l3)"""
+
+L1L2_TO_L1L3_SQL = rf"""{_ENTRIES},
+linked AS (SELECT DISTINCT product_id, l1_name || '>' || c.l3 AS l1l3, l1_name || '>' || c.l2 AS l1l2
+           FROM e WHERE c.l2 IS NOT NULL AND c.l3 IS NOT NULL),
+pair AS (SELECT l1l2, l1l3, count(DISTINCT product_id) AS support FROM linked GROUP BY ALL),
+tot AS (SELECT l1l2, count(DISTINCT product_id) AS n FROM linked GROUP BY ALL)
+SELECT l1l2, l1l3, support, support / n AS share,
+       CAST(row_number() OVER (PARTITION BY l1l2 ORDER BY support DESC, l1l3) AS INTEGER) AS rank
+FROM pair JOIN tot USING (l1l2)"""
+
+COOCCURRING_L1L3_SQL = rf"""{_ENTRIES},
+pc AS (SELECT DISTINCT product_id, l1_name || '>' || c.l3 AS cat FROM e WHERE c.l3 IS NOT NULL)
+SELECT a.cat AS category_a, b.cat AS category_b, count(DISTINCT a.product_id) AS support
+FROM pc a JOIN pc b ON a.product_id = b.product_id AND a.cat < b.cat GROUP BY ALL"""
+
+HARD_FILTER_VALUE_COUNTS_SQL = rf"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
+long AS (UNPIVOT (SELECT product_id, l1_name, colour, material, pattern, gender FROM clean)
+         ON colour, material, pattern, gender INTO NAME attribute VALUE value)
+SELECT l1_name, attribute, regexp_replace(lower(value), '\s+', ' ', 'g') AS value_key,
+       count(DISTINCT product_id) AS support
+FROM long WHERE value IS NOT NULL GROUP BY ALL"""
+
+CATALOGUE_VERTICAL_SCAN_SQL = rf"""WITH clean AS ({CLEAN_CATALOGUE_SQL})
+SELECT * FROM clean WHERE l1_name = 'Fashion'"""
+
+CATALOGUE_INGEST_SQL = CLEAN_CATALOGUE_SQL
+
+OPEN_TOKEN_INDEX_SQL = rf"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
+pt AS (SELECT DISTINCT l1_name, product_id,
+              unnest(regexp_extract_all(lower(name_text), '[\p{{L}}\p{{M}}\p{{N}}]+')) AS token
+       FROM clean)
+SELECT l1_name, token, count(*) AS product_count, list_sort(list(product_id)) AS products
+FROM pt GROUP BY ALL"""
+
+FILTER_WORD_INDEX_SQL = rf"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
+long AS (UNPIVOT (SELECT product_id, l1_name, colour, material, pattern, gender FROM clean)
+         ON colour, material, pattern, gender INTO NAME attribute VALUE value),
+k AS (SELECT DISTINCT l1_name, attribute, regexp_replace(lower(value), '\s+', ' ', 'g') AS value_key, product_id
+      FROM long WHERE value IS NOT NULL)
+SELECT l1_name, attribute, value_key, count(*) AS product_count, list_sort(list(product_id)) AS products
+FROM k GROUP BY ALL"""

@@ -42,3 +42,182 @@ def repeated_row_count(clicks: DataFrame) -> int:
     """How many rows of the raw log are exact repeats of another row."""
     total = clicks.count()
     return total - clicks.distinct().count()
+
+
+# ------------------------------------------------------------------ daily upsert
+DAILY_SCHEMA = "query_normalised string, sku bigint, click_day timestamp, freq bigint, cutoff string"
+
+
+def daily_clicks(rows: DataFrame) -> DataFrame:
+    """Click rows (with ``qn``) reduced to one row per (query, sku, day), repeats counted once."""
+    deduped = rows.filter(F.col("qn") != "").dropDuplicates([*CLICK_COLUMNS])
+    return deduped.groupBy(F.col("qn").alias("query_normalised"), "sku", "click_day").agg(
+        F.sum("freq").alias("freq")
+    )
+
+
+def history_from_daily(daily: DataFrame) -> DataFrame:
+    """The click history (freq, days, first and last day per query and sku) from daily rows."""
+    return daily.groupBy("query_normalised", "sku").agg(
+        F.sum("freq").alias("freq"),
+        F.countDistinct("click_day").alias("days"),
+        F.min("click_day").alias("first_day"),
+        F.max("click_day").alias("last_day"),
+    )
+
+
+LABEL_FORMAT = "%Y%m%dT%H%M%S%f"
+
+
+def _cutoff_label(cutoff) -> str:
+    return cutoff.strftime(LABEL_FORMAT)
+
+
+def processed_cutoffs(spark, store: str) -> list:
+    """Cut-offs whose load has been committed to the store, oldest first."""
+    import os
+
+    commits = os.path.join(store, "commits")
+    try:
+        rows = spark.read.schema("label string").json(commits).collect()
+    except Exception as e:  # no commit written yet
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return []
+        raise
+    from datetime import datetime
+
+    return sorted({datetime.strptime(r["label"], LABEL_FORMAT) for r in rows})
+
+
+def upsert_clicks(clicks: DataFrame, store: str, cutoff) -> bool:
+    """Merge the rows loaded after the last committed cut-off and up to ``cutoff`` into ``store``.
+
+    The store keeps one daily-grain change set per cut-off in
+    ``store``/daily/cutoff=<label>, written with dynamic partition overwrite,
+    and one commit record per cut-off in ``store``/commits. A cut-off already
+    committed is skipped, so a repeated run changes nothing; a run stopped
+    before its commit is redone from the start, overwriting only its own
+    partition. Exact repeated rows share ``loaded_at`` and so fall in the same
+    load, where they are counted once. Returns whether anything was merged.
+    """
+    import os
+
+    spark = clicks.sparkSession
+    done = processed_cutoffs(spark, store)
+    if cutoff in done:
+        return False
+    previous = max((c for c in done if c < cutoff), default=None)
+    window = F.col("loaded_at") <= F.lit(cutoff)
+    if previous is not None:
+        window = window & (F.col("loaded_at") > F.lit(previous))
+    label = _cutoff_label(cutoff)
+    batch = daily_clicks(with_normalised(clicks.filter(window))).withColumn("cutoff", F.lit(label))
+    (
+        batch.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("cutoff")
+        .parquet(os.path.join(store, "daily"))
+    )
+    spark.createDataFrame([(label,)], "label string").coalesce(1).write.mode(
+        "append"
+    ).json(os.path.join(store, "commits"))
+    return True
+
+
+def stored_history(spark, store: str) -> DataFrame:
+    """The click history as of the last committed cut-off (uncommitted change sets ignored)."""
+    import os
+
+    labels = [_cutoff_label(c) for c in processed_cutoffs(spark, store)]
+    if not labels:
+        return history_from_daily(spark.createDataFrame([], DAILY_SCHEMA))
+    daily = spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(store, "daily"))
+    return history_from_daily(daily.filter(F.col("cutoff").isin(labels)))
+
+
+# -------------------------------------------------------------- streamed totals
+STREAM_TOTAL_SCHEMA = (
+    "query_normalised string, click_day timestamp, sku bigint, clicks bigint, rows bigint, batch_id bigint"
+)
+
+
+def stream_click_totals(
+    spark, landing: str, state_dir: str, late_days: int = 41, slack_days: int = 7, files_per_trigger: int = 16
+):
+    """Run the streaming daily totals over ``landing`` until every file present has been read.
+
+    ``landing`` receives click files as loads arrive (exact repeats of a row
+    always in one file). Each micro-batch drops exact repeats and updates per
+    (query, day, sku) clicks and row counts in the streaming state. The
+    watermark on click_day trails the newest day seen by ``late_days`` (rows
+    arrive up to 40 days after their day) plus ``slack_days``, the spread of
+    arrival times the file order may mix within one trigger; state older than
+    that is purged, so it stays bounded by the lateness window. Updated rows are appended to ``state_dir``/totals keyed
+    by batch id, so a batch replayed after a restart overwrites its own rows;
+    the stream checkpoint in ``state_dir``/checkpoint makes a restart resume
+    where it stopped.
+    """
+    import os
+
+    schema = "query string, query_normalised string, sku bigint, freq bigint, click_day timestamp, loaded_at timestamp"
+    src = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(landing)
+    )
+    rows = with_normalised(src).filter(F.col("qn") != "")
+    keyed = rows.withWatermark("click_day", f"{late_days + slack_days} days").dropDuplicatesWithinWatermark(CLICK_COLUMNS)
+    totals = keyed.groupBy(F.col("qn").alias("query_normalised"), "click_day", "sku").agg(
+        F.sum("freq").alias("clicks"), F.count("*").alias("rows")
+    )
+    out = os.path.join(state_dir, "totals")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(out)
+        )
+
+    q = (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+        .foreachBatch(merge)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return out
+
+
+def streamed_daily_totals(spark, totals_path: str) -> DataFrame:
+    """Final daily totals per query from the updates a stream wrote: the latest value per key wins."""
+    t = spark.read.schema(STREAM_TOTAL_SCHEMA).parquet(totals_path)
+    latest = t.groupBy("query_normalised", "click_day", "sku").agg(
+        F.max_by(F.struct("clicks", "rows"), "batch_id").alias("v")
+    )
+    return latest.groupBy("query_normalised", "click_day").agg(
+        F.sum("v.clicks").alias("clicks"),
+        F.count(F.when(F.col("v.clicks") > 0, True)).alias("products"),
+        F.sum("v.rows").alias("rows"),
+    )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over a view ``query_clicks``: the cleaned history and the
+# daily totals the streamed job must end with.
+_NORMALISED_CLICKS_SQL = """SELECT DISTINCT query, query_normalised, sku, freq, click_day, loaded_at,
+  array_to_string(regexp_extract_all(lower(query), '[\\p{L}\\p{M}\\p{N}]+'), ' ') AS qn
+FROM query_clicks"""
+
+CLICK_HISTORY_SQL = f"""WITH r AS ({_NORMALISED_CLICKS_SQL})
+SELECT qn AS query_normalised, sku, sum(freq) AS freq, count(DISTINCT click_day) AS days,
+       min(click_day) AS first_day, max(click_day) AS last_day
+FROM r WHERE qn <> '' GROUP BY ALL"""
+
+DAILY_CLICK_TOTALS_SQL = f"""WITH r AS ({_NORMALISED_CLICKS_SQL})
+SELECT qn AS query_normalised, click_day, sum(freq) AS clicks,
+       count(DISTINCT sku) FILTER (WHERE freq > 0) AS products, count(*) AS rows
+FROM r WHERE qn <> '' GROUP BY ALL"""

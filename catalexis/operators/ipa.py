@@ -104,7 +104,7 @@ def ipa_enrichment(
     cache: DataFrame,
     out_dir: str,
     transliterate: Transliterator = approximate_ipa,
-    budget: int = 15000,
+    budget: int | None = 15000,
 ) -> EnrichmentResult:
     """Add ``ipa_rightword`` then ``ipa_wrongword``; write the pairs and the new cache.
 
@@ -150,17 +150,29 @@ def cache_miss_budget(pairs: DataFrame, cache: DataFrame, budget: int = 15000) -
 
 
 def enrichment_invariants(
-    source: DataFrame, enriched: DataFrame, written_cache: DataFrame, added_columns: int = 2
+    source: DataFrame,
+    enriched: DataFrame,
+    written_cache: DataFrame,
+    old_cache: DataFrame,
+    added_columns: int = 2,
 ) -> DataFrame:
-    """Checks of one enrichment run: columns added, rows kept, cache words unique."""
+    """Checks of one enrichment run: columns added, rows kept, no cache word computed twice.
+
+    The stored cache may already repeat a word (the run keeps old rows as they
+    are), so ``key_unique`` counts the words this run added that repeat: a word
+    added twice, or added although the old cache already had a value for it.
+    """
     spark = source.sparkSession
     in_rows = source.count()
     out_rows = enriched.count()
+    added = written_cache.select("word", "ipa_transliteration").exceptAll(
+        old_cache.select("word", "ipa_transliteration")
+    )
+    known = usable_cache(old_cache).select("word", F.lit(1).alias("_known"))
     repeated = (
-        written_cache.filter(F.col("word").isNotNull())
-        .groupBy("word")
-        .count()
-        .filter(F.col("count") > 1)
+        added.groupBy("word").count()
+        .join(known, "word", "left")
+        .filter((F.col("count") > 1) | F.col("_known").isNotNull())
         .count()
     )
     delta = len(set(enriched.columns) - set(source.columns)) - len(set(source.columns) - set(enriched.columns))

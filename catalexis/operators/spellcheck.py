@@ -82,3 +82,12 @@ def normalised_queries(clicks: DataFrame) -> DataFrame:
 
 def phrase_text(df: DataFrame, col: str = "phrase") -> F.Column:
     return normalise(col)
+
+
+# Reference SQL (DuckDB) over a view ``query_clicks``: distinct queries with
+# their normalised form and token count.
+NORMALISE_TEXT_SQL = """WITH q AS (
+  SELECT DISTINCT query, regexp_extract_all(lower(query), '[\\p{L}\\p{M}\\p{N}]+') AS t
+  FROM query_clicks WHERE query IS NOT NULL)
+SELECT query, array_to_string(t, ' ') AS normalised, CAST(len(t) AS INTEGER) AS n_tokens
+FROM q WHERE len(t) > 0"""

@@ -7,11 +7,24 @@ lazily; jobs with side effects (writes, checks) perform them before returning.
 
 from __future__ import annotations
 
+import json
+import os
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalexis.operators import catalogue as cat
+from catalexis.operators import context_spell as ctx
+from catalexis.operators import export as ex
+from catalexis.operators import history as hist
+from catalexis.operators import ipa
+from catalexis.operators import spellcheck as chk
+from catalexis.operators import splitting as spl
 from catalexis.plans.corpus import CorpusBuild
-from catalexis.sources.catalogue import vertical
+from catalexis.session import new_run_dir
+from catalexis.sources.catalogue import clean_catalogue, rejected_rows, vertical
+from catalexis.sources.tables import Tables
 
 
 def _build(spark: SparkSession, data_dir: str) -> CorpusBuild:
@@ -272,3 +285,280 @@ def export_entity_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_numeric_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per category: entity -> ranges."""
     return _build(spark, data_dir).export_numeric_corpus
+
+
+# ------------------------------------------------------ catalogue and history ETL
+def catalogue_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw catalogue and write it partitioned by vertical.
+
+    Rows without a product id are written aside (with their count in
+    ``report.json``) and the quality gate runs in report mode on the result.
+    Returns the written table, read back.
+    """
+    out = out_dir or new_run_dir(spark, "catalogue_ingest")
+    raw = Tables.from_dir(spark, data_dir).products
+    cleaned = clean_catalogue(raw)
+    ex.write_parquet(cleaned, os.path.join(out, "products"), partition_by=["l1_name"])
+    written = spark.read.parquet(os.path.join(out, "products")).select(*raw.columns)
+    rejected = rejected_rows(raw)
+    ex.write_parquet(rejected, os.path.join(out, "rejected"))
+    gate = cat.quality_gate(written)
+    ex.write_json(gate, os.path.join(out, "quality_gate"))
+    report = {"rejected_rows": spark.read.parquet(os.path.join(out, "rejected")).count()}
+    ex.write_json(spark.createDataFrame([(json.dumps(report),)], "report string"), os.path.join(out, "report"))
+    return written
+
+
+def click_history_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the click history (frequencies per normalised query and sku) and its repeat count."""
+    out = out_dir or new_run_dir(spark, "click_history_clean")
+    clicks = Tables.from_dir(spark, data_dir).query_clicks
+    ex.write_parquet(hist.click_history_clean(clicks), os.path.join(out, "history"))
+    repeats = clicks.groupBy(*hist.CLICK_COLUMNS).count().agg(
+        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_rows")
+    )
+    ex.write_json(repeats, os.path.join(out, "report"))
+    return spark.read.parquet(os.path.join(out, "history"))
+
+
+def load_cutoffs(clicks: DataFrame, every_days: int = 7) -> list:
+    """Cut-offs of a daily-style rerun: one every ``every_days`` from the first load to past the last."""
+    lo, hi = clicks.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if lo is None:
+        return []
+    cuts, t = [], lo
+    while t < hi:
+        t = t + timedelta(days=every_days)
+        cuts.append(t)
+    return cuts
+
+
+def click_history_upsert(spark: SparkSession, data_dir: str, store: str | None = None, every_days: int = 7) -> DataFrame:
+    """Merge the click log into a stored history load by load, as a daily rerun would.
+
+    Each cut-off merges the rows loaded since the previous one; the first
+    cut-off is then run a second time to show a rerun changes nothing. The
+    stored history after the last cut-off is returned.
+    """
+    store = store or new_run_dir(spark, "click_history_upsert")
+    clicks = Tables.from_dir(spark, data_dir).query_clicks
+    cuts = load_cutoffs(clicks, every_days)
+    for c in cuts:
+        hist.upsert_clicks(clicks, store, c)
+    if cuts:
+        hist.upsert_clicks(clicks, store, cuts[0])
+    return hist.stored_history(spark, store)
+
+
+def normalise_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw queries with their normalised form and token count."""
+    return chk.normalise_text(Tables.from_dir(spark, data_dir).query_clicks, "query")
+
+
+def filter_word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the hard-filter index partitioned by vertical and return it read back."""
+    out = out_dir or new_run_dir(spark, "filter_word_index")
+    ex.write_parquet(cat.filter_word_index(_build(spark, data_dir).catalogue), out, partition_by=["l1_name"])
+    return spark.read.parquet(out).select("l1_name", "attribute", "value_key", "product_count", "products")
+
+
+def open_token_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the title-token index partitioned by vertical and return it read back."""
+    out = out_dir or new_run_dir(spark, "open_token_index")
+    ex.write_parquet(cat.open_token_index(_build(spark, data_dir).catalogue), out, partition_by=["l1_name"])
+    return spark.read.parquet(out).select("l1_name", "token", "product_count", "products")
+
+
+def splitter_vocab(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The extended splitter vocabulary; the word list is also written as gzip text."""
+    out = out_dir or new_run_dir(spark, "splitter_vocab")
+    vocab = _build(spark, data_dir).splitter_vocab
+    spl.write_wordlist(vocab, out)
+    return vocab
+
+
+def refine_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refined categories of every word and phrase, with the rule that narrowed them."""
+    b = _build(spark, data_dir)
+    words = b.refined_words.select("l1_name", F.lit("word").alias("kind"), F.col("rightword").alias("token"), "categories", "refined_categories", "rule")
+    phrases = b.refined_phrases.select("l1_name", F.lit("phrase").alias("kind"), F.col("phrase").alias("token"), "categories", "refined_categories", "rule")
+    return words.unionByName(phrases)
+
+
+# ------------------------------------------------------------- phonetic forms
+def ipa_transliterate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correction pairs with the phonetic form of both words (cache first, computed for misses)."""
+    b = _build(spark, data_dir)
+    return b.enrich_in_memory(b.tables.w2r_pairs).select(
+        "wrongword", "rightword", "source", "source_score", "ipa_rightword", "ipa_wrongword"
+    )
+
+
+def ipa_enrichment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: int = 15000, cache_dir: str | None = None
+) -> DataFrame:
+    """Enrich the correction pairs through the stored cache and write pairs and new cache.
+
+    ``cache_dir`` names a cache snapshot a previous run wrote; by default the
+    stored cache table is used. The written pairs are checked to have gained
+    exactly two columns and kept their row count.
+    """
+    out = out_dir or new_run_dir(spark, "ipa_enrichment")
+    t = Tables.from_dir(spark, data_dir)
+    cache = spark.read.parquet(cache_dir) if cache_dir else t.ipa_cache
+    res = ipa.ipa_enrichment(t.w2r_pairs, cache, out, budget=budget)
+    ipa.check_enrichment(t.w2r_pairs, res.enriched)
+    return res.enriched
+
+
+def ipa_cache_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the enrichment twice; the second run reads the first run's cache with a budget of 0."""
+    out = out_dir or new_run_dir(spark, "ipa_cache_rerun")
+    t = Tables.from_dir(spark, data_dir)
+    first = ipa.ipa_enrichment(t.w2r_pairs, t.ipa_cache, os.path.join(out, "run1"), budget=None)
+    second = ipa.ipa_enrichment(t.w2r_pairs, first.cache, os.path.join(out, "run2"), budget=0)
+    rows = [
+        (1, first.computed_words, first.cache.count(), first.enriched.count()),
+        (2, second.computed_words, second.cache.count(), second.enriched.count()),
+    ]
+    return spark.createDataFrame(rows, "run int, computed bigint, cache_rows bigint, output_rows bigint")
+
+
+def cache_miss_budget(spark: SparkSession, data_dir: str, budget: int = 15000, out_dir: str | None = None) -> DataFrame:
+    """Words each enrichment pass would compute; a pass over budget writes its words and stops."""
+    t = Tables.from_dir(spark, data_dir)
+    report = ipa.cache_miss_budget(t.w2r_pairs, t.ipa_cache, budget)
+    over = report.filter(~F.col("within_budget"))
+    if not over.isEmpty():
+        out = out_dir or new_run_dir(spark, "cache_miss_budget")
+        over.write.mode("errorifexists").parquet(out)
+        n = spark.read.parquet(out).count()
+        raise ipa.BudgetExceeded("enrichment", n, budget, out)
+    return report
+
+
+def enrichment_invariants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Checks of an enrichment run: two columns added, rows kept, no word computed twice."""
+    out = out_dir or new_run_dir(spark, "enrichment_invariants")
+    t = Tables.from_dir(spark, data_dir)
+    res = ipa.ipa_enrichment(t.w2r_pairs, t.ipa_cache, out)
+    return ipa.enrichment_invariants(t.w2r_pairs, res.enriched, res.cache, t.ipa_cache)
+
+
+# ------------------------------------------------------ end-to-end corrections
+def spelling_correction_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scored correction per wrongword and vertical, from this build's own word variants."""
+    return _build(spark, data_dir).built_one_to_one
+
+
+def context_spell_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the context speller and write the model table; return it read back."""
+    out = out_dir or new_run_dir(spark, "context_spell_model")
+    b = _build(spark, data_dir)
+    ctx_model = _context_model(b)
+    ex.write_parquet(ctx_model, out)
+    return spark.read.parquet(out)
+
+
+def _context_model(b: CorpusBuild) -> DataFrame:
+    vocab = b.combined_rightwords.select(F.col("rightword").alias("word")).unionByName(
+        b.word_list("splitter_vocabulary").select(F.col("entry").alias("word"))
+    )
+    exceptions = b.external_variants.filter(F.col("kind") == "word").select(
+        "wrongword", F.col("target").alias("rightword")
+    )
+    return ctx.train_model(b.click_history, vocab, exceptions)
+
+
+def context_spell_correct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct every normalised query token by score and bigram context."""
+    b = _build(spark, data_dir)
+    model = b._hub(_context_model(b))
+    texts = b.normalised_queries.select("normalised")
+    return ctx.correct_tokens(texts, model, b.final_score)
+
+
+# ---------------------------------------------------------------- publication
+def variants_with_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and phrase tokens with their chosen variants and assembled properties."""
+    b = _build(spark, data_dir)
+    words = b.word_variants_with_properties.select(
+        "l1_name", F.lit("word").alias("kind"), "variant", "token", "score", "is_identity",
+        "categories", "entities", "synonyms", "is_additional", F.lit("w2r").alias("source"),
+    )
+    phrases = b.phrase_variants_with_properties.select(
+        "l1_name", F.lit("phrase").alias("kind"), F.col("variant_key").alias("variant"), F.col("phrase").alias("token"),
+        F.lit(None).cast("double").alias("score"), (F.col("variant_key") == F.col("phrase")).alias("is_identity"),
+        "categories", "entities", "synonyms", "is_additional", "source",
+    )
+    return words.unionByName(phrases)
+
+
+def export_word_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the seven word-corpus views as JSON and CSV; one row per view with rows read back."""
+    out = out_dir or new_run_dir(spark, "export_word_corpus")
+    b = _build(spark, data_dir)
+    views = ex.word_corpus_views(b._hub(b.word_variants_with_properties))
+    paths = ex.write_views(views, out)
+    rows = [(name, paths[name], spark.read.json(os.path.join(paths[name], "json")).count()) for name in views]
+    return spark.createDataFrame(rows, "view string, path string, rows bigint")
+
+
+def corpus_tables(b: CorpusBuild) -> dict[str, DataFrame]:
+    """The published corpora, each keyed by vertical."""
+    return {
+        "word_r2x": b.word_corpus_r2x,
+        "word_w2r": b.combined_rightwords.select("l1_name", F.col("rightword").alias("word")).join(
+            b.word_corpus_w2r, F.col("word") == F.col("rightword")
+        ).drop("word"),
+        "phrase_corpus": b.export_phrase_corpus,
+        "entity_corpus": b.export_entity_corpus,
+        "numeric_corpus": b.export_numeric_corpus,
+    }
+
+
+def corpus_publish_relational(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Publish the word, phrase, entity and numeric corpora to relational tables and count them back.
+
+    ``url`` is a JDBC address reachable from every executor. Without one, an
+    embedded in-memory Derby database inside this process stands in, which
+    suits a local session only.
+    """
+    if url is None:
+        url = "jdbc:derby:memory:catalexis_corpus;create=true"
+        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})}
+    b = _build(spark, data_dir)
+    rows = []
+    for name, df in corpus_tables(b).items():
+        table = f"CORPUS_{name.upper()}"
+        ex.write_jdbc(df, url, table, properties)
+        rows.append((name, table, ex.read_jdbc(spark, url, table, properties).count()))
+    return spark.createDataFrame(rows, "corpus string, table_name string, rows bigint")
+
+
+def corpus_build_by_vertical(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build every corpus in one plan keyed by vertical and write each partitioned by ``l1_name``.
+
+    Returns one row per (corpus, vertical) with the rows written, read back
+    from the partitioned output.
+    """
+    out = out_dir or new_run_dir(spark, "corpus_build_by_vertical")
+    b = _build(spark, data_dir)
+    tables = {
+        **corpus_tables(b),
+        "rightwords": b.combined_rightwords,
+        "phrases": b.merged_phrases,
+        "corrections": b.built_one_to_one,
+        "token_properties": b.token_properties,
+    }
+    counts = None
+    for name, df in tables.items():
+        path = os.path.join(out, name)
+        ex.write_parquet(df, path, partition_by=["l1_name"])
+        c = spark.read.parquet(path).groupBy("l1_name").count().select(
+            F.lit(name).alias("corpus"), "l1_name", F.col("count").alias("rows")
+        )
+        counts = c if counts is None else counts.unionByName(c)
+    return counts

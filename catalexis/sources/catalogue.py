@@ -86,3 +86,19 @@ def l1l3_array(categories: str = "categories", l1: str = "l1_name") -> F.Column:
     return F.when(F.size(F.coalesce(cats, F.array())) > 0, cats).otherwise(
         F.array(F.lit(None).cast("string"))
     )
+
+
+def _trim_sql(c: str) -> str:
+    return f"nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+# Reference SQL (DuckDB) of the cleaned catalogue, for use as a CTE named ``clean``
+# over a view ``products``: every string trimmed with blanks as null, ids
+# required, exact repeats removed.
+CLEAN_CATALOGUE_SQL = (
+    "SELECT DISTINCT product_id, "
+    + _trim_sql("l1_name") + " AS l1_name, "
+    + "list_transform(categories, lambda e: {'l2': " + _trim_sql("e.l2") + ", 'l3': " + _trim_sql("e.l3") + "}) AS categories, "
+    + ", ".join(_trim_sql(c) + f" AS {c}" for c in ["brand", "name_text", "colour", "material", "pattern", "gender", "pack_size", "weight"])
+    + ", price, mrp, storage_gb, updated_at FROM products WHERE product_id IS NOT NULL"
+)
