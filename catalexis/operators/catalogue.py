@@ -432,3 +432,40 @@ k AS (SELECT DISTINCT l1_name, attribute, regexp_replace(lower(value), '\s+', '
       FROM long WHERE value IS NOT NULL)
 SELECT l1_name, attribute, value_key, count(*) AS product_count, list_sort(list(product_id)) AS products
 FROM k GROUP BY ALL"""
+
+_L1L3_ROWS = f"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
+rc AS (SELECT *, list_transform(list_filter(categories, lambda e: e.l3 IS NOT NULL), lambda e: l1_name || '>' || e.l3) AS cs
+       FROM clean),
+rcat AS (SELECT * EXCLUDE (cs), unnest(CASE WHEN len(coalesce(cs, [])) > 0 THEN cs ELSE [NULL::VARCHAR] END) AS category
+         FROM rc)"""
+
+BRAND_LIST_SQL = rf"""{_L1L3_ROWS}
+SELECT lower(brand) AS brand_key, count(DISTINCT product_id) AS support,
+       list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))) AS categories,
+       list_sort(list_distinct(list(l1_name))) AS verticals
+FROM rcat WHERE brand IS NOT NULL GROUP BY ALL"""
+
+SPECIAL_BRANDS_SQL = rf"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
+b AS (SELECT lower(brand) AS brand_key, product_id FROM clean WHERE brand IS NOT NULL)
+SELECT brand_key, count(DISTINCT product_id) AS support,
+       list_sort(list_distinct(regexp_extract_all(brand_key, '[^\p{{L}}\p{{Nd}} ]'))) AS special_chars
+FROM b WHERE regexp_matches(brand_key, '[^\p{{L}}\p{{Nd}} ]') GROUP BY ALL"""
+
+TRANSPOSE_ATTRIBUTES_SQL = rf"""{_L1L3_ROWS}
+SELECT DISTINCT product_id, l1_name, category, attribute, value FROM (
+  UNPIVOT (SELECT product_id, l1_name, category, brand, name_text, colour, material, pattern, gender, pack_size, weight FROM rcat)
+  ON brand, name_text, colour, material, pattern, gender, pack_size, weight INTO NAME attribute VALUE value)
+WHERE value IS NOT NULL"""
+
+CATALOGUE_QUALITY_GATE_SQL = rf"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
+e AS (SELECT l1_name, unnest(categories) AS c FROM clean),
+obs AS (
+  SELECT 'attributes' AS "check",
+         (count(colour) > 0)::INT + (count(material) > 0)::INT + (count(pattern) > 0)::INT + (count(gender) > 0)::INT
+         + (count(pack_size) > 0)::INT + (count(weight) > 0)::INT + (count(price) > 0)::INT + (count(mrp) > 0)::INT
+         + (count(storage_gb) > 0)::INT AS observed, 100 AS minimum FROM clean
+  UNION ALL SELECT 'products', count(DISTINCT product_id), 400000 FROM clean
+  UNION ALL SELECT 'brands', count(DISTINCT lower(brand)), 3500 FROM clean
+  UNION ALL SELECT 'l1l2', count(DISTINCT (l1_name, c.l2)) FILTER (WHERE c.l2 IS NOT NULL), 70 FROM e
+  UNION ALL SELECT 'l1l3', count(DISTINCT (l1_name, c.l3)) FILTER (WHERE c.l3 IS NOT NULL), 290 FROM e)
+SELECT "check", observed, minimum, observed >= minimum AS passed FROM obs"""

@@ -69,11 +69,15 @@ def entity_corpus(
     )
     copied = copied.withColumn("_r", F.row_number().over(first)).filter("_r = 1").drop("_r")
     corpus = own.unionByName(copied)
-    rolled = corpus.groupBy("l1_name", "token").agg(
+    return corpus, roll_up(corpus)
+
+
+def roll_up(corpus: DataFrame) -> DataFrame:
+    """Entities of each token, sorted, with their summed support."""
+    return corpus.groupBy("l1_name", "token").agg(
         F.array_sort(F.collect_set("entity")).alias("entities"),
         F.sum("support").alias("support"),
     )
-    return corpus, rolled
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalexis.functions.text import normalise, phrase_key, tokens
+from catalexis.operators.catalogue import TRANSPOSE_ATTRIBUTES_SQL as _TRANSPOSED
 from catalexis.operators.unions import union_reference
 from catalexis.sources.catalogue import FILTER_ATTRIBUTES, category_entries
 from catalexis.sources.lists import per_vertical
@@ -169,3 +170,12 @@ def merge_phrase_keys(combined: DataFrame) -> DataFrame:
         F.max("support").alias("support"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("categories"),
     ).select("l1_name", "phrase_key", F.col("_b.phrase").alias("phrase"), "support", "categories")
+
+
+# Reference SQL (DuckDB): per normalised attribute value, support, token count and filter flag.
+PHRASE_METADATA_SQL = f"""WITH t AS ({_TRANSPOSED}),
+p AS (SELECT *, array_to_string(regexp_extract_all(lower(value), '[\\p{{L}}\\p{{M}}\\p{{N}}]+'), ' ') AS phrase FROM t)
+SELECT l1_name, category, attribute, phrase, count(DISTINCT product_id) AS support,
+       CAST(len(string_split(phrase, ' ')) AS INTEGER) AS n_tokens,
+       attribute IN ('colour', 'material', 'pattern', 'gender') AS is_filter
+FROM p WHERE phrase <> '' GROUP BY ALL"""

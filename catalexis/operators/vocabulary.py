@@ -10,6 +10,8 @@ from catalexis.functions.text import only_digits, tokens
 from catalexis.operators.unions import union_reference
 from catalexis.sources.catalogue import WORD_ATTRIBUTES, category_entries, l1l3_array
 from catalexis.sources.lists import per_vertical
+from catalexis.operators.catalogue import TRANSPOSE_ATTRIBUTES_SQL as _TRANSPOSED
+from catalexis.sources.catalogue import CLEAN_CATALOGUE_SQL as _CLEAN
 
 
 def _word_array(attributes: list[str] = WORD_ATTRIBUTES) -> F.Column:
@@ -248,3 +250,24 @@ def plural_mappings(combined: DataFrame, lemma_pairs: DataFrame, catalogue: Data
             (F.coalesce("_s", F.lit(False)) | F.coalesce("_p", F.lit(False))).alias("is_category"),
         )
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over views named after the input tables.
+
+_TOKENS = r"regexp_extract_all(lower({}), '[\p{{L}}\p{{M}}\p{{N}}]+')"
+
+EXPLODED_ATTRIBUTE_WORDS_SQL = f"""WITH t AS ({_TRANSPOSED}),
+tt AS (SELECT *, {_TOKENS.format("value")} AS toks FROM t)
+SELECT product_id, l1_name, category, attribute, value, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS word
+FROM tt, range(1, len(toks) + 1) r(i)"""
+
+RAW_RIGHTWORDS_SQL = f"""WITH clean AS ({_CLEAN}),
+w AS (SELECT DISTINCT product_id, l1_name, unnest(list_concat(
+        {_TOKENS.format("brand")}, {_TOKENS.format("name_text")}, {_TOKENS.format("colour")},
+        {_TOKENS.format("material")}, {_TOKENS.format("pattern")}, {_TOKENS.format("gender")})) AS word
+      FROM clean),
+v AS (SELECT DISTINCT word FROM word_vectors
+      WHERE vector IS NOT NULL AND len(list_filter(vector, lambda x: x <> 0)) > 0)
+SELECT l1_name, w.word, count(*) AS support, v.word IS NOT NULL AS has_vector
+FROM w LEFT JOIN v ON w.word = v.word GROUP BY ALL"""

@@ -254,9 +254,11 @@ class CorpusBuild:
     @cached_property
     def _entity_corpus(self) -> tuple[DataFrame, DataFrame]:
         syn = mapping(self.tables.term_mappings, "external_synonym")
-        return ent.entity_corpus(
+        corpus, _ = ent.entity_corpus(
             self.entity_corpus_combined, self.combined_rightwords, self.merged_phrases, self.plural_mappings, syn
         )
+        corpus = self._hub(corpus)
+        return corpus, ent.roll_up(corpus)
 
     @property
     def entity_corpus(self) -> DataFrame:
@@ -300,7 +302,7 @@ class CorpusBuild:
 
     @cached_property
     def similar_words(self) -> DataFrame:
-        return syn.similar_words(self.rightwords, self.settings.max_similar_items)
+        return self._hub(syn.similar_words(self.rightwords, self.settings.max_similar_items))
 
     @cached_property
     def similar_words_approx(self) -> DataFrame:
@@ -354,15 +356,17 @@ class CorpusBuild:
         phrases = self.refined_phrases.select(
             "l1_name", F.col("phrase").alias("token"), F.lit("phrase").alias("kind"), F.col("refined_categories").alias("categories")
         )
-        return syn.token_properties(words.unionByName(phrases), self.token_entities.select("l1_name", "token", "entities"), self.synonym_sources())
+        return self._hub(
+            syn.token_properties(words.unionByName(phrases), self.token_entities.select("l1_name", "token", "entities"), self.synonym_sources())
+        )
 
     # ----------------------------------------------------------------- splits
     @cached_property
     def split_candidates(self) -> DataFrame:
         s = self.settings
-        return spl.split_candidates(
+        return self._hub(spl.split_candidates(
             self.combined_rightwords, self.stop_words, s.splitword_products_threshold, s.single_character_products_threshold
-        )
+        ))
 
     @cached_property
     def split_words(self) -> DataFrame:
@@ -384,7 +388,7 @@ class CorpusBuild:
 
     @cached_property
     def user_split_words(self) -> DataFrame:
-        return spl.user_split_words(self.right_queries, self.merged_phrases, self.combined_rightwords)
+        return self._hub(spl.user_split_words(self.right_queries, self.merged_phrases, self.combined_rightwords))
 
     @cached_property
     def splitter_vocab(self) -> DataFrame:
@@ -522,11 +526,11 @@ class CorpusBuild:
 
     @cached_property
     def combined_phrase_variants(self) -> DataFrame:
-        return pv.combined_phrase_variants(
+        return self._hub(pv.combined_phrase_variants(
             self.brand_chunks, self.brand_acronyms, self.brand_list,
             self.external_variants.filter(F.col("kind") == "phrase"),
             self.plural_permutations, self.phrase_key_variants, self.inflected_phrases,
-        )
+        ))
 
     # ---------------------------------------------------------------- exports
     @cached_property

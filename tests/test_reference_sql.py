@@ -10,7 +10,9 @@ import pytest
 
 from catalexis.operators import catalogue as cat
 from catalexis.operators import history as hist
+from catalexis.operators import phrases as ph
 from catalexis.operators import spellcheck as chk
+from catalexis.operators import vocabulary as voc
 from catalexis.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -24,6 +26,13 @@ CASES = {
     "hard_filter_value_counts": (jobs.hard_filter_value_counts, cat.HARD_FILTER_VALUE_COUNTS_SQL),
     "open_token_index": (jobs.open_token_index, cat.OPEN_TOKEN_INDEX_SQL),
     "filter_word_index": (jobs.filter_word_index, cat.FILTER_WORD_INDEX_SQL),
+    "brand_list": (jobs.brand_list, cat.BRAND_LIST_SQL),
+    "special_brands": (jobs.special_brands, cat.SPECIAL_BRANDS_SQL),
+    "transpose_attributes": (jobs.transpose_attributes, cat.TRANSPOSE_ATTRIBUTES_SQL),
+    "catalogue_quality_gate": (jobs.catalogue_quality_gate, cat.CATALOGUE_QUALITY_GATE_SQL),
+    "exploded_attribute_words": (jobs.exploded_attribute_words, voc.EXPLODED_ATTRIBUTE_WORDS_SQL),
+    "raw_rightwords": (jobs.raw_rightwords, voc.RAW_RIGHTWORDS_SQL),
+    "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
     "normalise_text": (jobs.normalise_text, chk.NORMALISE_TEXT_SQL),
     "click_history_clean": (jobs.click_history_clean, hist.CLICK_HISTORY_SQL),
     "click_history_upsert": (jobs.click_history_upsert, hist.CLICK_HISTORY_SQL),
