@@ -441,7 +441,7 @@ rcat AS (SELECT * EXCLUDE (cs), unnest(CASE WHEN len(coalesce(cs, [])) > 0 THEN
 
 BRAND_LIST_SQL = rf"""{_L1L3_ROWS}
 SELECT lower(brand) AS brand_key, count(DISTINCT product_id) AS support,
-       list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))) AS categories,
+       coalesce(list_sort(list_distinct(list(category) FILTER (WHERE category IS NOT NULL))), []) AS categories,
        list_sort(list_distinct(list(l1_name))) AS verticals
 FROM rcat WHERE brand IS NOT NULL GROUP BY ALL"""
 
