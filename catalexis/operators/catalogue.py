@@ -469,3 +469,10 @@ obs AS (
   UNION ALL SELECT 'l1l2', count(DISTINCT (l1_name, c.l2)) FILTER (WHERE c.l2 IS NOT NULL), 70 FROM e
   UNION ALL SELECT 'l1l3', count(DISTINCT (l1_name, c.l3)) FILTER (WHERE c.l3 IS NOT NULL), 290 FROM e)
 SELECT "check", observed, minimum, observed >= minimum AS passed FROM obs"""
+
+TRANSPOSE_NUMERIC_SQL = rf"""{_L1L3_ROWS}
+SELECT DISTINCT product_id, l1_name, category, attribute, value FROM (
+  UNPIVOT (SELECT product_id, l1_name, category, CAST(price AS VARCHAR) AS price, CAST(mrp AS VARCHAR) AS mrp,
+                  CAST(storage_gb AS VARCHAR) AS storage_gb, pack_size, weight FROM rcat)
+  ON price, mrp, storage_gb, pack_size, weight INTO NAME attribute VALUE value)
+WHERE value IS NOT NULL"""

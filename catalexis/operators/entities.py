@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalexis.operators.catalogue import TRANSPOSE_NUMERIC_SQL as _TRANSPOSED_NUMERIC
+
 from catalexis.operators.unions import union_common
 
 
@@ -216,3 +218,20 @@ def refine_categories(
             F.coalesce("rule", F.lit("none")).alias("rule"),
         )
     )
+
+
+# Reference SQL (DuckDB): quartile ranges over the transposed numeric rows.
+NUMERIC_RANGES_SQL = rf"""WITH t AS ({_TRANSPOSED_NUMERIC}),
+v AS (SELECT DISTINCT l1_name, category, attribute AS entity,
+             nullif(lower(regexp_extract(value, '^[0-9]+(?:\.[0-9]+)?\s*(\p{{L}}+)', 1)), '') AS unit,
+             product_id, CAST(regexp_extract(value, '^([0-9]+(?:\.[0-9]+)?)', 1) AS DOUBLE) AS number
+      FROM t WHERE regexp_matches(value, '^[0-9]')),
+cuts AS (SELECT l1_name, category, entity, unit,
+                quantile_cont(number, 0.25) AS q1, quantile_cont(number, 0.5) AS q2, quantile_cont(number, 0.75) AS q3
+         FROM v GROUP BY ALL HAVING count(DISTINCT product_id) >= 4),
+b AS (SELECT v.*, CASE WHEN number <= q1 THEN 1 WHEN number <= q2 THEN 2 WHEN number <= q3 THEN 3 ELSE 4 END AS bucket
+      FROM v JOIN cuts ON v.l1_name = cuts.l1_name AND v.category IS NOT DISTINCT FROM cuts.category
+                      AND v.entity = cuts.entity AND v.unit IS NOT DISTINCT FROM cuts.unit)
+SELECT l1_name, category, entity, unit, bucket, min(number) AS lo, max(number) AS hi,
+       count(DISTINCT product_id) AS support
+FROM b GROUP BY ALL"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from catalexis.operators import catalogue as cat
+from catalexis.operators import entities as ent
 from catalexis.operators import history as hist
 from catalexis.operators import phrases as ph
 from catalexis.operators import spellcheck as chk
@@ -33,6 +34,8 @@ CASES = {
     "exploded_attribute_words": (jobs.exploded_attribute_words, voc.EXPLODED_ATTRIBUTE_WORDS_SQL),
     "raw_rightwords": (jobs.raw_rightwords, voc.RAW_RIGHTWORDS_SQL),
     "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
+    "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
+    "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
     "normalise_text": (jobs.normalise_text, chk.NORMALISE_TEXT_SQL),
     "click_history_clean": (jobs.click_history_clean, hist.CLICK_HISTORY_SQL),
     "click_history_upsert": (jobs.click_history_upsert, hist.CLICK_HISTORY_SQL),
