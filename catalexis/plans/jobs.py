@@ -23,7 +23,7 @@ from catalexis.operators import spellcheck as chk
 from catalexis.operators import splitting as spl
 from catalexis.plans.corpus import CorpusBuild
 from catalexis.session import new_run_dir
-from catalexis.sources.catalogue import clean_catalogue, rejected_rows, vertical
+from catalexis.sources.catalogue import clean_catalogue, read_ingested, rejected_rows, vertical
 from catalexis.sources.tables import Tables
 
 
@@ -32,8 +32,16 @@ def _build(spark: SparkSession, data_dir: str) -> CorpusBuild:
 
 
 # --------------------------------------------------------------------- catalogue
-def catalogue_vertical_scan(spark: SparkSession, data_dir: str, name: str = "Fashion") -> DataFrame:
-    """One vertical of the cleaned catalogue."""
+def catalogue_vertical_scan(
+    spark: SparkSession, data_dir: str, name: str = "Fashion", ingested: str | None = None
+) -> DataFrame:
+    """One vertical of the cleaned catalogue.
+
+    ``ingested`` names a catalogue written by ``catalogue_ingest``; only the
+    vertical's partition is then read. Without it the raw table is cleaned.
+    """
+    if ingested:
+        return read_ingested(spark, ingested, name)
     return vertical(_build(spark, data_dir).catalogue, name)
 
 

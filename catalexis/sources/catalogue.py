@@ -53,6 +53,18 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return clean_strings(raw).filter(F.col("product_id").isNull())
 
 
+def read_ingested(spark, path: str, name: str | None = None) -> DataFrame:
+    """The cleaned catalogue as written by ingestion (partitioned by ``l1_name``).
+
+    With ``name``, only that vertical's partition folder is listed and read
+    (partition pruning), whatever the size of the rest of the catalogue.
+    """
+    df = spark.read.parquet(path)
+    if name is not None:
+        df = df.filter(F.col("l1_name") == F.lit(name))
+    return df.select(*PRODUCT_COLUMNS)
+
+
 def vertical(catalogue: DataFrame, name: str) -> DataFrame:
     """One vertical of the cleaned catalogue (exact, case-sensitive match)."""
     return catalogue.filter(F.col("l1_name") == F.lit(name))

@@ -202,3 +202,16 @@ def test_context_decides_between_candidates(spark):
     assert got[("shrt shorts", 0)] == ("short", "context")
     assert got[("red shrt", 0)] == ("red", "known")
     assert got[("tshirt", 0)] == ("t-shirt", "exception")
+
+
+def test_ingest_then_scan_one_partition(spark, sf_small):
+    from catalexis.plans import jobs
+    from catalexis.operators.catalogue import CATALOGUE_VERTICAL_SCAN_SQL
+    from tests.compare import assert_same_rows
+
+    out = _fresh_dir()
+    jobs.catalogue_ingest(spark, sf_small, out_dir=out)
+    scan = jobs.catalogue_vertical_scan(spark, sf_small, "Fashion", ingested=os.path.join(out, "products"))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(l1_name" in plan and "Fashion" in plan
+    assert_same_rows(scan, CATALOGUE_VERTICAL_SCAN_SQL, sf_small)
