@@ -32,7 +32,7 @@ from catalexis.operators import vocabulary as voc
 from catalexis.operators.ipa import usable_cache
 from catalexis.sources.catalogue import category_entries, clean_catalogue, verticals
 from catalexis.sources.lists import list_entries, mapping
-from catalexis.session import shared_dir
+from catalexis.session import new_run_dir
 from catalexis.sources.tables import Tables
 
 
@@ -79,11 +79,17 @@ class CorpusBuild:
         return cls(spark, Tables.from_dir(spark, path), settings)
 
     def _hub(self, df: DataFrame) -> DataFrame:
-        """A table many stages read: checkpointed to the shared folder, cutting its lineage."""
+        """A table many stages read, written once as Parquet to the shared folder and read back.
+
+        This cuts its lineage (a lost executor never recomputes upstream
+        stages) and, unlike a row checkpoint, later readers get column pruning
+        and filter pushdown on the written table.
+        """
         if not self.settings.materialise:
             return df
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = new_run_dir(self.spark, "table")
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     # ----------------------------------------------------------------- inputs
     @cached_property
