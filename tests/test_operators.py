@@ -215,3 +215,43 @@ def test_ingest_then_scan_one_partition(spark, sf_small):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(l1_name" in plan and "Fashion" in plan
     assert_same_rows(scan, CATALOGUE_VERTICAL_SCAN_SQL, sf_small)
+
+
+def test_split_candidates_against_every_cut(spark):
+    from catalexis.operators import splitting as spl
+
+    words = {"shoe": 40, "rack": 30, "shoerack": 25, "s": 2000, "hoe": 21, "shoes": 50, "a": 5, "the": 90,
+             "therack": 22, "x": 3000, "xbox": 60, "box": 45}
+    rw = spark.createDataFrame([("A", w, n) for w, n in words.items()], "l1_name string, rightword string, support bigint")
+    stop = spark.createDataFrame([("the",)], "entry string")
+    got = {(r.word, r.left_word): (r.right_word, r.score, r.rank) for r in spl.split_candidates(rw, stop).collect()}
+
+    def ok(w):
+        return w in words and w != "the" and words[w] >= (1000 if len(w) == 1 else 20)
+
+    want = {}
+    for w in words:
+        cuts = [(w[:i], w[i:]) for i in range(1, len(w)) if ok(w[:i]) and ok(w[i:])]
+        cuts.sort(key=lambda c: (-words[c[0]] * words[c[1]], len(c[0])))
+        for rank, (a, b) in enumerate(cuts, start=1):
+            want[(w, a)] = (b, float(words[a] * words[b]), rank)
+    assert got == want
+    best = {r.word: (r.left_word, r.right_word) for r in spl.split_words(spl.split_candidates(rw, stop)).collect()}
+    assert best == {"shoerack": ("shoe", "rack"), "shoes": ("shoe", "s"), "xbox": ("x", "box"), "shoe": ("s", "hoe")}
+
+
+def test_merge_phrase_keys_keeps_best_phrase(spark):
+    from catalexis.operators.phrases import merge_phrase_keys
+
+    combined = spark.createDataFrame(
+        [("A", "stainless steel", "stainless steel", 9, ["A>Pans"], "derived"),
+         ("A", "steel stainless", "stainless steel", 5, ["A>Knives"], "attribute"),
+         ("A", "red bolt", "bolt red", None, None, "static"),
+         ("A", "bolt red", "bolt red", None, ["A>Bolts"], "static")],
+        "l1_name string, phrase string, phrase_key string, support bigint, categories array<string>, source string",
+    )
+    got = {r.phrase_key: (r.phrase, r.support, r.categories) for r in merge_phrase_keys(combined).collect()}
+    assert got == {
+        "stainless steel": ("stainless steel", 9, ["A>Knives", "A>Pans"]),
+        "bolt red": ("bolt red", None, ["A>Bolts"]),
+    }
