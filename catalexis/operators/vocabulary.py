@@ -271,3 +271,34 @@ v AS (SELECT DISTINCT word FROM word_vectors
       WHERE vector IS NOT NULL AND len(list_filter(vector, lambda x: x <> 0)) > 0)
 SELECT l1_name, w.word, count(*) AS support, v.word IS NOT NULL AS has_vector
 FROM w LEFT JOIN v ON w.word = v.word GROUP BY ALL"""
+
+_LIST_ENTRY = r"lower(nullif(regexp_replace(entry, '^\s+|\s+$', '', 'g'), ''))"
+
+RIGHTWORDS_SQL = rf"""WITH raw AS ({RAW_RIGHTWORDS_SQL.replace("WITH clean AS", "WITH clean0 AS").replace("FROM clean)", "FROM clean0)")}),
+clean AS ({_CLEAN}),
+lst AS (SELECT DISTINCT list_name, {_LIST_ENTRY} AS e FROM word_lists),
+brand_tok AS (SELECT DISTINCT unnest({_TOKENS.format("brand")}) AS word FROM clean),
+kept AS (
+  SELECT r.l1_name, r.word, r.support FROM raw r
+  WHERE length(r.word) <= 17 AND NOT regexp_matches(r.word, '^\p{{Nd}}+$')
+    AND r.word NOT IN (SELECT e FROM lst WHERE list_name = 'incorrect_words' AND e IS NOT NULL)
+    AND (r.word IN (SELECT e FROM lst WHERE list_name = 'static_words' AND e IS NOT NULL)
+         OR r.word IN (SELECT word FROM brand_tok)
+         OR (r.has_vector AND r.support >= 30) OR r.support >= 500)),
+rc AS (SELECT *, list_transform(list_filter(categories, lambda e: e.l3 IS NOT NULL), lambda e: l1_name || '>' || e.l3) AS cs
+       FROM clean),
+pwc AS (SELECT DISTINCT product_id, l1_name, unnest(list_concat(
+          {_TOKENS.format("brand")}, {_TOKENS.format("name_text")}, {_TOKENS.format("colour")},
+          {_TOKENS.format("material")}, {_TOKENS.format("pattern")}, {_TOKENS.format("gender")})) AS word, cs FROM rc),
+wc AS (SELECT l1_name, word, category, count(DISTINCT product_id) AS n
+       FROM (SELECT product_id, l1_name, word, unnest(cs) AS category FROM pwc) GROUP BY ALL),
+tot AS (SELECT category, count(DISTINCT product_id) AS total FROM (SELECT product_id, unnest(cs) AS category FROM rc) GROUP BY ALL),
+qual AS (SELECT wc.l1_name, wc.word, wc.category,
+                row_number() OVER (PARTITION BY wc.l1_name, wc.word ORDER BY wc.n DESC, wc.category) AS rk
+         FROM wc JOIN tot USING (category)
+         WHERE wc.n * 100 >= tot.total * 1.0
+           AND wc.word NOT IN (SELECT e FROM lst WHERE list_name = 'non_category_words' AND e IS NOT NULL)),
+cats AS (SELECT l1_name, word, list_sort(list(category)) AS categories FROM qual WHERE rk <= 1000 GROUP BY ALL)
+SELECT k.l1_name, k.word AS rightword, k.support, coalesce(c.categories, []) AS categories, v.vector
+FROM kept k LEFT JOIN cats c ON k.l1_name = c.l1_name AND k.word = c.word
+LEFT JOIN word_vectors v ON k.word = v.word"""

@@ -33,6 +33,7 @@ CASES = {
     "catalogue_quality_gate": (jobs.catalogue_quality_gate, cat.CATALOGUE_QUALITY_GATE_SQL),
     "exploded_attribute_words": (jobs.exploded_attribute_words, voc.EXPLODED_ATTRIBUTE_WORDS_SQL),
     "raw_rightwords": (jobs.raw_rightwords, voc.RAW_RIGHTWORDS_SQL),
+    "rightwords": (jobs.rightwords, voc.RIGHTWORDS_SQL),
     "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
     "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
