@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalexis.functions.similarity import dl_similarity
+from catalexis.operators.history import CLICK_HISTORY_SQL as _HISTORY
+from catalexis.sources.catalogue import CLEAN_CATALOGUE_SQL as _CLEAN
 
 
 def edit_similarity(enriched: DataFrame) -> DataFrame:
@@ -103,3 +105,23 @@ def one_to_one(scored: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
             F.col("_b.hp").alias("history_precision"),
         )
     )
+
+
+# Reference SQL (DuckDB) over views query_clicks, products and w2r_pairs: click
+# precision of each correction pair (queries of at most 3 tokens).
+
+_TOKENS = r"regexp_extract_all(lower({}), '[\p{{L}}\p{{M}}\p{{N}}]+')"
+
+HISTORY_PRECISION_SQL = f"""WITH h AS ({_HISTORY}),
+clean AS ({_CLEAN}),
+pw AS (SELECT DISTINCT product_id, unnest(list_concat(
+         {_TOKENS.format("brand")}, {_TOKENS.format("name_text")}, {_TOKENS.format("colour")},
+         {_TOKENS.format("material")}, {_TOKENS.format("pattern")}, {_TOKENS.format("gender")})) AS word FROM clean),
+pairs AS (SELECT DISTINCT wrongword, rightword FROM w2r_pairs WHERE wrongword IS NOT NULL AND rightword IS NOT NULL),
+q AS (SELECT sku, freq, string_split(query_normalised, ' ') AS t FROM h WHERE len(string_split(query_normalised, ' ')) <= 3),
+j AS (SELECT p.wrongword, p.rightword, qt.sku, qt.freq,
+             EXISTS (SELECT 1 FROM pw WHERE pw.product_id = qt.sku AND pw.word = p.rightword) AS hit
+      FROM pairs p JOIN (SELECT sku, freq, wrongword FROM q, unnest(list_distinct(t)) u(wrongword)) qt USING (wrongword))
+SELECT wrongword, rightword, sum(freq) AS clicks,
+       round(sum(CASE WHEN hit THEN freq ELSE 0 END) / sum(freq), 6) AS history_precision
+FROM j GROUP BY ALL HAVING sum(freq) > 0"""

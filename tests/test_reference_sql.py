@@ -12,6 +12,7 @@ from catalexis.operators import catalogue as cat
 from catalexis.operators import entities as ent
 from catalexis.operators import history as hist
 from catalexis.operators import phrases as ph
+from catalexis.operators import scoring as sco
 from catalexis.operators import spellcheck as chk
 from catalexis.operators import vocabulary as voc
 from catalexis.plans import jobs
@@ -37,6 +38,7 @@ CASES = {
     "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
     "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
+    "history_precision": (jobs.history_precision, sco.HISTORY_PRECISION_SQL),
     "normalise_text": (jobs.normalise_text, chk.NORMALISE_TEXT_SQL),
     "click_history_clean": (jobs.click_history_clean, hist.CLICK_HISTORY_SQL),
     "click_history_upsert": (jobs.click_history_upsert, hist.CLICK_HISTORY_SQL),
