@@ -259,9 +259,11 @@ COMPARED_COLUMNS = [
 
 def represent(catalogue: DataFrame) -> DataFrame:
     """One row per product id: the latest update, then the smallest price (nulls last)."""
+    # Rows equal in update time and price are ordered by their content, so the
+    # choice does not depend on the order rows arrive in.
     best = F.min_by(
         F.struct(*COMPARED_COLUMNS),
-        F.struct(-F.unix_micros("updated_at"), F.col("price").isNull(), F.col("price")),
+        F.struct(-F.unix_micros("updated_at"), F.col("price").isNull(), F.col("price"), F.struct(*COMPARED_COLUMNS)),
     )
     return catalogue.groupBy("product_id").agg(best.alias("r")).select("product_id", "r.*")
 
@@ -476,3 +478,32 @@ SELECT DISTINCT product_id, l1_name, category, attribute, value FROM (
                   CAST(storage_gb AS VARCHAR) AS storage_gb, pack_size, weight FROM rcat)
   ON price, mrp, storage_gb, pack_size, weight INTO NAME attribute VALUE value)
 WHERE value IS NOT NULL"""
+
+CATALOGUE_CHANGE_SUMMARY_SQL = rf"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
+n AS (SELECT * FROM clean QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY updated_at DESC, price ASC NULLS LAST) = 1),
+o AS (SELECT * FROM (SELECT * FROM products_prev) QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY updated_at DESC, price ASC NULLS LAST) = 1),
+j AS (SELECT n.product_id AS nid, o.product_id AS oid, (n.l1_name IS NOT DISTINCT FROM o.l1_name AND n.categories IS NOT DISTINCT FROM o.categories AND n.brand IS NOT DISTINCT FROM o.brand AND n.name_text IS NOT DISTINCT FROM o.name_text AND n.colour IS NOT DISTINCT FROM o.colour AND n.material IS NOT DISTINCT FROM o.material AND n.pattern IS NOT DISTINCT FROM o.pattern AND n.gender IS NOT DISTINCT FROM o.gender AND n.pack_size IS NOT DISTINCT FROM o.pack_size AND n.weight IS NOT DISTINCT FROM o.weight AND n.price IS NOT DISTINCT FROM o.price AND n.mrp IS NOT DISTINCT FROM o.mrp AND n.storage_gb IS NOT DISTINCT FROM o.storage_gb) AS same
+      FROM n FULL OUTER JOIN o ON n.product_id = o.product_id)
+SELECT 'products' AS metric, NULL::VARCHAR AS attribute,
+       count(*) FILTER (WHERE oid IS NULL) AS added, count(*) FILTER (WHERE nid IS NULL) AS removed,
+       count(*) FILTER (WHERE nid IS NOT NULL AND oid IS NOT NULL AND NOT same) AS changed,
+       count(*) FILTER (WHERE nid IS NOT NULL AND oid IS NOT NULL AND same) AS unchanged,
+       NULL::BIGINT AS filled_old, NULL::BIGINT AS filled_new, NULL::BIGINT AS distinct_old, NULL::BIGINT AS distinct_new
+FROM j
+UNION ALL
+SELECT 'attribute', attribute, NULL, NULL, NULL, NULL, filled_old, filled_new, distinct_old, distinct_new FROM (
+  SELECT 'l1_name' AS attribute, (SELECT count(l1_name) FROM o) AS filled_old, (SELECT count(l1_name) FROM n) AS filled_new, (SELECT count(DISTINCT l1_name) FROM o) AS distinct_old, (SELECT count(DISTINCT l1_name) FROM n) AS distinct_new
+  UNION ALL SELECT 'categories' AS attribute, (SELECT count(categories) FROM o) AS filled_old, (SELECT count(categories) FROM n) AS filled_new, (SELECT count(DISTINCT categories) FROM o) AS distinct_old, (SELECT count(DISTINCT categories) FROM n) AS distinct_new
+  UNION ALL SELECT 'brand' AS attribute, (SELECT count(brand) FROM o) AS filled_old, (SELECT count(brand) FROM n) AS filled_new, (SELECT count(DISTINCT brand) FROM o) AS distinct_old, (SELECT count(DISTINCT brand) FROM n) AS distinct_new
+  UNION ALL SELECT 'name_text' AS attribute, (SELECT count(name_text) FROM o) AS filled_old, (SELECT count(name_text) FROM n) AS filled_new, (SELECT count(DISTINCT name_text) FROM o) AS distinct_old, (SELECT count(DISTINCT name_text) FROM n) AS distinct_new
+  UNION ALL SELECT 'colour' AS attribute, (SELECT count(colour) FROM o) AS filled_old, (SELECT count(colour) FROM n) AS filled_new, (SELECT count(DISTINCT colour) FROM o) AS distinct_old, (SELECT count(DISTINCT colour) FROM n) AS distinct_new
+  UNION ALL SELECT 'material' AS attribute, (SELECT count(material) FROM o) AS filled_old, (SELECT count(material) FROM n) AS filled_new, (SELECT count(DISTINCT material) FROM o) AS distinct_old, (SELECT count(DISTINCT material) FROM n) AS distinct_new
+  UNION ALL SELECT 'pattern' AS attribute, (SELECT count(pattern) FROM o) AS filled_old, (SELECT count(pattern) FROM n) AS filled_new, (SELECT count(DISTINCT pattern) FROM o) AS distinct_old, (SELECT count(DISTINCT pattern) FROM n) AS distinct_new
+  UNION ALL SELECT 'gender' AS attribute, (SELECT count(gender) FROM o) AS filled_old, (SELECT count(gender) FROM n) AS filled_new, (SELECT count(DISTINCT gender) FROM o) AS distinct_old, (SELECT count(DISTINCT gender) FROM n) AS distinct_new
+  UNION ALL SELECT 'pack_size' AS attribute, (SELECT count(pack_size) FROM o) AS filled_old, (SELECT count(pack_size) FROM n) AS filled_new, (SELECT count(DISTINCT pack_size) FROM o) AS distinct_old, (SELECT count(DISTINCT pack_size) FROM n) AS distinct_new
+  UNION ALL SELECT 'weight' AS attribute, (SELECT count(weight) FROM o) AS filled_old, (SELECT count(weight) FROM n) AS filled_new, (SELECT count(DISTINCT weight) FROM o) AS distinct_old, (SELECT count(DISTINCT weight) FROM n) AS distinct_new
+  UNION ALL SELECT 'price' AS attribute, (SELECT count(price) FROM o) AS filled_old, (SELECT count(price) FROM n) AS filled_new, (SELECT count(DISTINCT price) FROM o) AS distinct_old, (SELECT count(DISTINCT price) FROM n) AS distinct_new
+  UNION ALL SELECT 'mrp' AS attribute, (SELECT count(mrp) FROM o) AS filled_old, (SELECT count(mrp) FROM n) AS filled_new, (SELECT count(DISTINCT mrp) FROM o) AS distinct_old, (SELECT count(DISTINCT mrp) FROM n) AS distinct_new
+  UNION ALL SELECT 'storage_gb' AS attribute, (SELECT count(storage_gb) FROM o) AS filled_old, (SELECT count(storage_gb) FROM n) AS filled_new, (SELECT count(DISTINCT storage_gb) FROM o) AS distinct_old, (SELECT count(DISTINCT storage_gb) FROM n) AS distinct_new)"""

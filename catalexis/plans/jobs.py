@@ -91,8 +91,9 @@ def catalogue_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current (cleaned) catalogue against the previous snapshot as stored."""
     b = _build(spark, data_dir)
-    return cat.change_summary(b.catalogue, b.previous_catalogue)
+    return cat.change_summary(b.catalogue, b.tables.products_prev)
 
 
 # -------------------------------------------------------------------- vocabulary
