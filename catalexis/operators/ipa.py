@@ -195,3 +195,17 @@ def check_enrichment(source: DataFrame, enriched: DataFrame, added_columns: int
     a, b = source.count(), enriched.count()
     if a != b:
         raise AssertionError(f"row count changed from {a} to {b}")
+
+
+# Reference SQL (DuckDB) over views w2r_pairs and ipa_cache: the words each pass
+# would compute with the default budget of 15000.
+CACHE_MISS_BUDGET_SQL = """WITH lk AS (SELECT DISTINCT word FROM ipa_cache
+                                   WHERE word IS NOT NULL AND ipa_transliteration IS NOT NULL),
+m1 AS (SELECT DISTINCT rightword AS word FROM w2r_pairs
+       WHERE rightword IS NOT NULL AND rightword NOT IN (SELECT word FROM lk)),
+m2 AS (SELECT DISTINCT wrongword AS word FROM w2r_pairs
+       WHERE wrongword IS NOT NULL AND wrongword NOT IN (SELECT word FROM lk)
+         AND wrongword NOT IN (SELECT word FROM m1))
+SELECT 'rightword' AS pass, word, (SELECT count(*) FROM m1) <= 15000 AS within_budget FROM m1
+UNION ALL
+SELECT 'wrongword', word, (SELECT count(*) FROM m2) <= 15000 FROM m2"""

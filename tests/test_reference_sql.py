@@ -11,6 +11,7 @@ import pytest
 from catalexis.operators import catalogue as cat
 from catalexis.operators import entities as ent
 from catalexis.operators import history as hist
+from catalexis.operators import ipa
 from catalexis.operators import phrases as ph
 from catalexis.operators import scoring as sco
 from catalexis.operators import spellcheck as chk
@@ -40,6 +41,7 @@ CASES = {
     "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
     "history_precision": (jobs.history_precision, sco.HISTORY_PRECISION_SQL),
+    "cache_miss_budget": (jobs.cache_miss_budget, ipa.CACHE_MISS_BUDGET_SQL),
     "normalise_text": (jobs.normalise_text, chk.NORMALISE_TEXT_SQL),
     "click_history_clean": (jobs.click_history_clean, hist.CLICK_HISTORY_SQL),
     "click_history_upsert": (jobs.click_history_upsert, hist.CLICK_HISTORY_SQL),
