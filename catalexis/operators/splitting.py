@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalexis.functions.text import adjacent_pairs
+from catalexis.operators.history import CLICK_HISTORY_SQL as _HISTORY
+from catalexis.operators.vocabulary import COMBINED_RIGHTWORDS_SQL as _COMBINED
+from catalexis.sources.catalogue import CLEAN_CATALOGUE_SQL as _CLEAN
 
 
 def split_candidates(
@@ -140,3 +143,15 @@ def splitter_vocab(existing: DataFrame, combined_rightwords: DataFrame) -> DataF
 def write_wordlist(words: DataFrame, path: str) -> None:
     """Write one word per line as gzip text to a new folder."""
     words.select("word").orderBy("word").write.mode("errorifexists").option("compression", "gzip").text(path)
+
+
+# Reference SQL (DuckDB): popular history queries made only of vocabulary words.
+RIGHT_QUERIES_SQL = f"""WITH h AS ({_HISTORY}),
+clean AS ({_CLEAN}),
+crw AS ({_COMBINED}),
+sv AS (SELECT DISTINCT product_id AS sku, l1_name FROM clean),
+pv AS (SELECT l1_name, query_normalised, sum(freq) AS clicks FROM h JOIN sv USING (sku) GROUP BY ALL HAVING sum(freq) >= 5)
+SELECT l1_name, query_normalised, clicks, CAST(len(string_split(query_normalised, ' ')) AS INTEGER) AS n_tokens
+FROM pv
+WHERE NOT EXISTS (SELECT 1 FROM unnest(string_split(pv.query_normalised, ' ')) u(tok)
+                  WHERE NOT EXISTS (SELECT 1 FROM crw WHERE crw.l1_name = pv.l1_name AND crw.rightword = u.tok))"""

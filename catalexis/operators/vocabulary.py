@@ -302,3 +302,29 @@ cats AS (SELECT l1_name, word, list_sort(list(category)) AS categories FROM qual
 SELECT k.l1_name, k.word AS rightword, k.support, coalesce(c.categories, []) AS categories, v.vector
 FROM kept k LEFT JOIN cats c ON k.l1_name = c.l1_name AND k.word = c.word
 LEFT JOIN word_vectors v ON k.word = v.word"""
+
+BRAND_COLLECTION_WORDS_SQL = rf"""WITH clean AS ({_CLEAN}),
+rw AS ({RIGHTWORDS_SQL}),
+lst AS (SELECT DISTINCT list_name, {_LIST_ENTRY} AS e FROM word_lists),
+t AS (SELECT DISTINCT l1_name, product_id, lower(brand) AS brand_key,
+             unnest(list_distinct({_TOKENS.format("name_text")})) AS word
+      FROM clean WHERE brand IS NOT NULL),
+g AS (SELECT l1_name, word, min(brand_key) AS brand_key, max(brand_key) AS other,
+             count(DISTINCT product_id) AS support FROM t GROUP BY ALL)
+SELECT l1_name, word, brand_key, support FROM g
+WHERE brand_key = other AND NOT list_contains({_TOKENS.format("brand_key")}, word)
+  AND NOT EXISTS (SELECT 1 FROM rw WHERE rw.l1_name = g.l1_name AND rw.rightword = g.word)
+  AND word NOT IN (SELECT e FROM lst WHERE list_name = 'incorrect_words' AND e IS NOT NULL)"""
+
+COMBINED_RIGHTWORDS_SQL = rf"""WITH clean AS ({_CLEAN}),
+rw AS ({RIGHTWORDS_SQL}),
+bc AS ({BRAND_COLLECTION_WORDS_SQL}),
+lst AS (SELECT DISTINCT list_name, {_LIST_ENTRY} AS e FROM word_lists),
+u AS (
+  SELECT v.l1_name, l.e AS rightword, NULL::BIGINT AS support, NULL::VARCHAR[] AS categories,
+         NULL::FLOAT[] AS vector, 'static' AS source, 0 AS prio
+  FROM (SELECT DISTINCT l1_name FROM clean) v, (SELECT e FROM lst WHERE list_name = 'static_words' AND e IS NOT NULL) l
+  UNION ALL SELECT l1_name, rightword, support, categories, vector, 'catalogue', 1 FROM rw
+  UNION ALL SELECT l1_name, word, support, NULL, NULL, 'collection', 2 FROM bc)
+SELECT l1_name, rightword, support, categories, vector, source FROM u
+QUALIFY row_number() OVER (PARTITION BY l1_name, rightword ORDER BY prio) = 1"""

@@ -15,6 +15,7 @@ from catalexis.operators import ipa
 from catalexis.operators import phrases as ph
 from catalexis.operators import scoring as sco
 from catalexis.operators import spellcheck as chk
+from catalexis.operators import splitting as spl
 from catalexis.operators import vocabulary as voc
 from catalexis.plans import jobs
 from tests.compare import assert_same_rows
@@ -37,6 +38,9 @@ CASES = {
     "exploded_attribute_words": (jobs.exploded_attribute_words, voc.EXPLODED_ATTRIBUTE_WORDS_SQL),
     "raw_rightwords": (jobs.raw_rightwords, voc.RAW_RIGHTWORDS_SQL),
     "rightwords": (jobs.rightwords, voc.RIGHTWORDS_SQL),
+    "brand_collection_words": (jobs.brand_collection_words, voc.BRAND_COLLECTION_WORDS_SQL),
+    "combined_rightwords": (jobs.combined_rightwords, voc.COMBINED_RIGHTWORDS_SQL),
+    "right_queries": (jobs.right_queries, spl.RIGHT_QUERIES_SQL),
     "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
     "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
