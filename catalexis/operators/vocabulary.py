@@ -328,3 +328,63 @@ u AS (
   UNION ALL SELECT l1_name, word, support, NULL, NULL, 'collection', 2 FROM bc)
 SELECT l1_name, rightword, support, categories, vector, source FROM u
 QUALIFY row_number() OVER (PARTITION BY l1_name, rightword ORDER BY prio) = 1"""
+
+_LEMMA_PAIRS = r"""SELECT DISTINCT lower(nullif(regexp_replace(word, '^\s+|\s+$', '', 'g'), '')) AS word,
+         lower(nullif(regexp_replace(target, '^\s+|\s+$', '', 'g'), '')) AS target
+  FROM term_mappings WHERE list_name = 'lemma'"""
+
+PLURAL_MAPPINGS_SQL = rf"""WITH clean AS ({_CLEAN}),
+crw AS ({COMBINED_RIGHTWORDS_SQL}),
+lem AS (SELECT * FROM ({_LEMMA_PAIRS}) WHERE word IS NOT NULL AND target IS NOT NULL),
+rw AS (SELECT DISTINCT l1_name, rightword AS w FROM crw),
+cands AS (
+  SELECT l1_name, w AS singular,
+         CASE WHEN regexp_matches(w, '(s|x|z|ch|sh)$') THEN w || 'es'
+              WHEN regexp_matches(w, '\p{{L}}y$') AND NOT regexp_matches(w, '[aeiou]y$') THEN left(w, length(w) - 1) || 'ies'
+              ELSE w || 's' END AS plural
+  FROM rw
+  UNION SELECT rw.l1_name, lem.target, lem.word FROM rw JOIN lem ON rw.w = lem.target),
+pairs AS (SELECT DISTINCT c.* FROM cands c JOIN rw ON rw.l1_name = c.l1_name AND rw.w = c.plural
+          WHERE c.singular <> c.plural),
+ct AS (SELECT DISTINCT l1_name, unnest({_TOKENS.format("e.l3")}) AS token
+       FROM (SELECT l1_name, unnest(categories) AS e FROM clean) WHERE e.l3 IS NOT NULL)
+SELECT l1_name, singular, plural,
+       EXISTS (SELECT 1 FROM ct WHERE ct.l1_name = pairs.l1_name AND ct.token IN (pairs.singular, pairs.plural)) AS is_category
+FROM pairs"""
+
+SPELL_VARIANTS_SQL = rf"""WITH crw AS ({COMBINED_RIGHTWORDS_SQL}),
+w AS (SELECT l1_name, rightword, support FROM crw WHERE length(rightword) >= 3),
+e AS (
+  SELECT l1_name, rightword, support, left(rightword, i - 1) || substr(rightword, i + 1) AS wrongword, 1 AS r, 'delete' AS edit
+  FROM w, range(1, length(rightword) + 1) t(i)
+  UNION ALL
+  SELECT l1_name, rightword, support,
+         left(rightword, i - 1) || substr(rightword, i + 1, 1) || substr(rightword, i, 1) || substr(rightword, i + 2), 2, 'swap'
+  FROM w, range(1, length(rightword)) t(i) WHERE substr(rightword, i, 1) <> substr(rightword, i + 1, 1)
+  UNION ALL
+  SELECT l1_name, rightword, support, left(rightword, i) || substr(rightword, i), 3, 'double'
+  FROM w, range(1, length(rightword) + 1) t(i))
+SELECT l1_name, wrongword, rightword, arg_min(edit, r) AS edit, max(support) AS support FROM e
+WHERE length(wrongword) >= 2
+  AND NOT EXISTS (SELECT 1 FROM crw c WHERE c.l1_name = e.l1_name AND c.rightword = e.wrongword)
+GROUP BY ALL"""
+
+LEMMA_VARIANTS_SQL = rf"""WITH crw AS ({COMBINED_RIGHTWORDS_SQL}),
+lem AS (SELECT word, min(target) AS target FROM ({_LEMMA_PAIRS}) WHERE word IS NOT NULL AND target IS NOT NULL GROUP BY ALL),
+rw AS (SELECT DISTINCT l1_name, rightword FROM crw),
+l AS (SELECT rw.l1_name, rw.rightword,
+             coalesce(lem.target,
+               CASE WHEN regexp_matches(rw.rightword, 'ies$') THEN left(rw.rightword, length(rw.rightword) - 3) || 'y'
+                    WHEN regexp_matches(rw.rightword, '(s|x|z|ch|sh)es$') THEN left(rw.rightword, length(rw.rightword) - 2)
+                    WHEN regexp_matches(rw.rightword, '(^|[^s])s$') THEN left(rw.rightword, length(rw.rightword) - 1)
+                    ELSE rw.rightword END) AS wrongword
+      FROM rw LEFT JOIN lem ON rw.rightword = lem.word)
+SELECT l1_name, wrongword, rightword FROM l
+WHERE wrongword <> rightword
+  AND NOT EXISTS (SELECT 1 FROM rw WHERE rw.l1_name = l.l1_name AND rw.rightword = l.wrongword)"""
+
+SPLITTER_VOCAB_SQL = rf"""WITH crw AS ({COMBINED_RIGHTWORDS_SQL}),
+ex AS (SELECT DISTINCT {_LIST_ENTRY} AS word FROM word_lists WHERE list_name = 'splitter_vocabulary'),
+ours AS (SELECT rightword AS word, max(support) AS support FROM crw GROUP BY ALL)
+SELECT coalesce(o.word, e.word) AS word, o.support, e.word IS NULL AS is_new
+FROM ours o FULL OUTER JOIN (SELECT word FROM ex WHERE word IS NOT NULL) e ON o.word = e.word"""

@@ -41,6 +41,10 @@ CASES = {
     "brand_collection_words": (jobs.brand_collection_words, voc.BRAND_COLLECTION_WORDS_SQL),
     "combined_rightwords": (jobs.combined_rightwords, voc.COMBINED_RIGHTWORDS_SQL),
     "right_queries": (jobs.right_queries, spl.RIGHT_QUERIES_SQL),
+    "plural_mappings": (jobs.plural_mappings, voc.PLURAL_MAPPINGS_SQL),
+    "spell_variants": (jobs.spell_variants, voc.SPELL_VARIANTS_SQL),
+    "lemma_variants": (jobs.lemma_variants, voc.LEMMA_VARIANTS_SQL),
+    "splitter_vocab": (jobs.splitter_vocab, voc.SPLITTER_VOCAB_SQL),
     "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
     "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
