@@ -155,3 +155,21 @@ SELECT l1_name, query_normalised, clicks, CAST(len(string_split(query_normalised
 FROM pv
 WHERE NOT EXISTS (SELECT 1 FROM unnest(string_split(pv.query_normalised, ' ')) u(tok)
                   WHERE NOT EXISTS (SELECT 1 FROM crw WHERE crw.l1_name = pv.l1_name AND crw.rightword = u.tok))"""
+
+
+SPLIT_CANDIDATES_SQL = rf"""WITH crw AS ({_COMBINED}),
+stop AS (SELECT DISTINCT lower(nullif(regexp_replace(entry, '^\s+|\s+$', '', 'g'), '')) AS e
+         FROM word_lists WHERE list_name = 'stop_words'),
+parts AS (SELECT l1_name, rightword, max(support) AS support FROM crw
+          WHERE rightword NOT IN (SELECT e FROM stop WHERE e IS NOT NULL)
+            AND support >= CASE WHEN length(rightword) = 1 THEN 1000 ELSE 20 END
+          GROUP BY ALL),
+cuts AS (SELECT DISTINCT l1_name, rightword AS word, left(rightword, i) AS left_word, substr(rightword, i + 1) AS right_word
+         FROM crw, range(1, length(rightword)) t(i) WHERE length(rightword) >= 2),
+scored AS (SELECT c.l1_name, c.word, c.left_word, c.right_word, CAST(l.support * r.support AS DOUBLE) AS score
+           FROM cuts c JOIN parts l ON l.l1_name = c.l1_name AND l.rightword = c.left_word
+                       JOIN parts r ON r.l1_name = c.l1_name AND r.rightword = c.right_word)
+SELECT *, CAST(row_number() OVER (PARTITION BY l1_name, word ORDER BY score DESC, length(left_word)) AS INTEGER) AS rank
+FROM scored"""
+
+SPLIT_WORDS_SQL = f"""SELECT l1_name, word, left_word, right_word, score FROM ({SPLIT_CANDIDATES_SQL}) WHERE rank = 1"""

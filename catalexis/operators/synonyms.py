@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catalexis.functions.text import clean_entry, tokens
 from catalexis.functions.vectors import approximate_top_1, blocked_top_k
+from catalexis.operators.vocabulary import COMBINED_RIGHTWORDS_SQL as _COMBINED
 from catalexis.operators.vocabulary import usable_vectors
 
 
@@ -154,3 +155,17 @@ def token_properties(
         F.lit(True).alias("is_additional"),
     )
     return base.unionByName(additional)
+
+
+# Reference SQL (DuckDB): the colour thesaurus fitted to the vocabulary.
+COLOUR_SYNONYMS_SQL = rf"""WITH crw AS ({_COMBINED}),
+lem AS (SELECT word, min(target) AS target FROM (
+          SELECT lower(nullif(regexp_replace(word, '^\s+|\s+$', '', 'g'), '')) AS word,
+                 lower(nullif(regexp_replace(target, '^\s+|\s+$', '', 'g'), '')) AS target
+          FROM term_mappings WHERE list_name = 'lemma') WHERE word IS NOT NULL AND target IS NOT NULL GROUP BY ALL),
+p AS (SELECT lower(nullif(regexp_replace(colour, '^\s+|\s+$', '', 'g'), '')) AS colour,
+             lower(nullif(regexp_replace(s, '^\s+|\s+$', '', 'g'), '')) AS synonym
+      FROM (SELECT colour, unnest(synonyms) AS s FROM colour_thesaurus)),
+q AS (SELECT DISTINCT p.colour, coalesce(lem.target, p.synonym) AS synonym FROM p LEFT JOIN lem ON p.synonym = lem.word)
+SELECT DISTINCT crw.l1_name, q.synonym, q.colour FROM q JOIN crw ON crw.rightword = q.colour
+WHERE q.synonym IS NOT NULL AND q.colour IS NOT NULL AND q.synonym <> q.colour"""

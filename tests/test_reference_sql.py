@@ -16,6 +16,7 @@ from catalexis.operators import phrases as ph
 from catalexis.operators import scoring as sco
 from catalexis.operators import spellcheck as chk
 from catalexis.operators import splitting as spl
+from catalexis.operators import synonyms as syn
 from catalexis.operators import vocabulary as voc
 from catalexis.plans import jobs
 from tests.compare import assert_same_rows
@@ -45,6 +46,9 @@ CASES = {
     "spell_variants": (jobs.spell_variants, voc.SPELL_VARIANTS_SQL),
     "lemma_variants": (jobs.lemma_variants, voc.LEMMA_VARIANTS_SQL),
     "splitter_vocab": (jobs.splitter_vocab, voc.SPLITTER_VOCAB_SQL),
+    "split_candidates": (jobs.split_candidates, spl.SPLIT_CANDIDATES_SQL),
+    "split_words": (jobs.split_words, spl.SPLIT_WORDS_SQL),
+    "colour_synonyms": (jobs.colour_synonyms, syn.COLOUR_SYNONYMS_SQL),
     "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
     "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
