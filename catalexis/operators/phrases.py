@@ -179,3 +179,13 @@ SELECT l1_name, category, attribute, phrase, count(DISTINCT product_id) AS suppo
        CAST(len(string_split(phrase, ' ')) AS INTEGER) AS n_tokens,
        attribute IN ('colour', 'material', 'pattern', 'gender') AS is_filter
 FROM p WHERE phrase <> '' GROUP BY ALL"""
+
+
+ATTRIBUTE_PHRASES_SQL = rf"""WITH pm AS ({PHRASE_METADATA_SQL}),
+ncw AS (SELECT DISTINCT lower(nullif(regexp_replace(entry, '^\s+|\s+$', '', 'g'), '')) AS e
+        FROM word_lists WHERE list_name = 'non_category_words'),
+c AS (SELECT l1_name, phrase, category, attribute AS entity, sum(support) AS support FROM pm
+      WHERE attribute <> 'name_text' AND n_tokens BETWEEN 2 AND 4 AND support >= 5 GROUP BY ALL),
+b AS (SELECT *, max(support) OVER (PARTITION BY l1_name, phrase, category) AS best FROM c)
+SELECT l1_name, phrase, category, entity, CAST(support AS BIGINT) AS support FROM b
+WHERE support >= best * 0.5 AND phrase NOT IN (SELECT e FROM ncw WHERE e IS NOT NULL)"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catalexis.functions.text import clean_entry, tokens
 from catalexis.functions.vectors import approximate_top_1, blocked_top_k
+from catalexis.operators.catalogue import BRAND_LIST_SQL as _BRAND_LIST
 from catalexis.operators.vocabulary import COMBINED_RIGHTWORDS_SQL as _COMBINED
 from catalexis.operators.vocabulary import usable_vectors
 
@@ -169,3 +170,10 @@ p AS (SELECT lower(nullif(regexp_replace(colour, '^\s+|\s+$', '', 'g'), '')) AS
 q AS (SELECT DISTINCT p.colour, coalesce(lem.target, p.synonym) AS synonym FROM p LEFT JOIN lem ON p.synonym = lem.word)
 SELECT DISTINCT crw.l1_name, q.synonym, q.colour FROM q JOIN crw ON crw.rightword = q.colour
 WHERE q.synonym IS NOT NULL AND q.colour IS NOT NULL AND q.synonym <> q.colour"""
+
+
+BRAND_FAMILY_SYNONYMS_SQL = rf"""WITH bl AS ({_BRAND_LIST}),
+b AS (SELECT brand_key, support, regexp_extract_all(lower(brand_key), '[\p{{L}}\p{{M}}\p{{N}}]+') AS t FROM bl)
+SELECT DISTINCT p.brand_key AS parent, c.brand_key AS child, p.support AS parent_support, c.support AS child_support
+FROM b p JOIN b c ON len(c.t) > len(p.t) AND c.t[1:len(p.t)] = p.t
+WHERE p.support >= 10 AND p.brand_key <> c.brand_key"""

@@ -49,6 +49,8 @@ CASES = {
     "split_candidates": (jobs.split_candidates, spl.SPLIT_CANDIDATES_SQL),
     "split_words": (jobs.split_words, spl.SPLIT_WORDS_SQL),
     "colour_synonyms": (jobs.colour_synonyms, syn.COLOUR_SYNONYMS_SQL),
+    "brand_family_synonyms": (jobs.brand_family_synonyms, syn.BRAND_FAMILY_SYNONYMS_SQL),
+    "attribute_phrases": (jobs.attribute_phrases, ph.ATTRIBUTE_PHRASES_SQL),
     "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
     "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
