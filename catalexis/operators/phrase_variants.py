@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalexis.functions.text import normalise, phrase_key, tokens
+from catalexis.operators.catalogue import BRAND_LIST_SQL as _BRAND_LIST
 from catalexis.operators.unions import union_common
+from catalexis.operators.vocabulary import COMBINED_RIGHTWORDS_SQL as _COMBINED
 
 
 def phrase_key_variants(merged: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -165,3 +167,38 @@ def combined_phrase_variants(
     ]
     inputs = [(n, d.filter(F.col("variant_key") != "")) for n, d in inputs]
     return union_common(inputs, keys=["l1_name", "variant_key"])
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over views named after the input tables.
+_CLEAN_TEXT = r"lower(nullif(regexp_replace({}, '^\s+|\s+$', '', 'g'), ''))"
+_BRAND_TOKENS = r"regexp_extract_all(lower(brand_key), '[\p{L}\p{M}\p{N}]+')"
+
+BRAND_ACRONYMS_SQL = rf"""WITH bl AS ({_BRAND_LIST}),
+cur AS (SELECT DISTINCT {_CLEAN_TEXT.format("target")} AS acronym, {_CLEAN_TEXT.format("word")} AS brand_key
+        FROM term_mappings WHERE list_name = 'brand_acronym'),
+curated AS (SELECT acronym, brand_key FROM cur
+            WHERE acronym IS NOT NULL AND brand_key IS NOT NULL AND brand_key IN (SELECT brand_key FROM bl)),
+b AS (SELECT brand_key, {_BRAND_TOKENS} AS t FROM bl),
+d AS (SELECT array_to_string(list_transform(t, lambda x: left(x, 1)), '') AS acronym, brand_key FROM b WHERE len(t) >= 2),
+u AS (SELECT acronym, min(brand_key) AS brand_key FROM d GROUP BY ALL HAVING count(*) = 1)
+SELECT acronym, brand_key, 'curated' AS origin FROM curated
+UNION ALL
+SELECT acronym, brand_key, 'derived' FROM u WHERE acronym NOT IN (SELECT acronym FROM curated)"""
+
+BRAND_CHUNKS_SQL = rf"""WITH bl AS ({_BRAND_LIST}),
+crw AS ({_COMBINED}),
+stop AS (SELECT DISTINCT {_CLEAN_TEXT.format("entry")} AS e FROM word_lists WHERE list_name = 'stop_words'),
+b AS (SELECT brand_key, {_BRAND_TOKENS} AS t FROM bl),
+ch AS (SELECT DISTINCT brand_key, array_to_string(t[i:j], ' ') AS chunk
+       FROM b, range(1, len(t) + 1) r(i), range(1, len(t) + 1) s(j)
+       WHERE len(t) >= 2 AND j >= i AND NOT (i = 1 AND j = len(t))),
+whole AS (SELECT array_to_string(t, ' ') AS chunk, brand_key FROM b),
+owners AS (SELECT chunk FROM (SELECT * FROM ch UNION ALL SELECT brand_key, chunk FROM whole)
+           GROUP BY chunk HAVING count(DISTINCT brand_key) = 1),
+tok AS (SELECT chunk, count(DISTINCT brand_key) AS n
+        FROM (SELECT brand_key, unnest(list_distinct(t)) AS chunk FROM b) GROUP BY ALL)
+SELECT ch.chunk, ch.brand_key FROM ch LEFT JOIN tok USING (chunk)
+WHERE ch.chunk IN (SELECT chunk FROM owners)
+  AND ch.chunk NOT IN (SELECT e FROM stop WHERE e IS NOT NULL)
+  AND (ch.chunk NOT IN (SELECT rightword FROM crw) OR coalesce(tok.n, 0) = 1)"""

@@ -12,6 +12,7 @@ from catalexis.operators import catalogue as cat
 from catalexis.operators import entities as ent
 from catalexis.operators import history as hist
 from catalexis.operators import ipa
+from catalexis.operators import phrase_variants as pv
 from catalexis.operators import phrases as ph
 from catalexis.operators import scoring as sco
 from catalexis.operators import spellcheck as chk
@@ -51,6 +52,8 @@ CASES = {
     "colour_synonyms": (jobs.colour_synonyms, syn.COLOUR_SYNONYMS_SQL),
     "brand_family_synonyms": (jobs.brand_family_synonyms, syn.BRAND_FAMILY_SYNONYMS_SQL),
     "attribute_phrases": (jobs.attribute_phrases, ph.ATTRIBUTE_PHRASES_SQL),
+    "brand_acronyms": (jobs.brand_acronyms, pv.BRAND_ACRONYMS_SQL),
+    "brand_chunks": (jobs.brand_chunks, pv.BRAND_CHUNKS_SQL),
     "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
     "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
