@@ -11,6 +11,10 @@ from catalexis.functions.text import clean_entry, tokens
 from catalexis.functions.vectors import approximate_top_1, blocked_top_k
 from catalexis.operators.catalogue import BRAND_LIST_SQL as _BRAND_LIST
 from catalexis.operators.vocabulary import COMBINED_RIGHTWORDS_SQL as _COMBINED
+from catalexis.operators.vocabulary import EXPLODED_ATTRIBUTE_WORDS_SQL as _EXPLODED
+from catalexis.operators.vocabulary import PLURAL_MAPPINGS_SQL as _PLURALS
+from catalexis.operators.vocabulary import RIGHTWORDS_SQL as _RIGHTWORDS
+from catalexis.sources.catalogue import CLEAN_CATALOGUE_SQL as _CLEAN
 from catalexis.operators.vocabulary import usable_vectors
 
 
@@ -177,3 +181,35 @@ b AS (SELECT brand_key, support, regexp_extract_all(lower(brand_key), '[\p{{L}}\
 SELECT DISTINCT p.brand_key AS parent, c.brand_key AS child, p.support AS parent_support, c.support AS child_support
 FROM b p JOIN b c ON len(c.t) > len(p.t) AND c.t[1:len(p.t)] = p.t
 WHERE p.support >= 10 AND p.brand_key <> c.brand_key"""
+
+
+SIMILAR_WORDS_SQL = rf"""WITH rw AS ({_RIGHTWORDS}),
+v AS (SELECT l1_name, rightword, CAST(vector AS DOUBLE[]) AS vec FROM rw
+      WHERE vector IS NOT NULL AND len(list_filter(vector, lambda x: x <> 0)) > 0),
+p AS (SELECT a.l1_name, a.rightword, b.rightword AS neighbour, list_cosine_similarity(a.vec, b.vec) AS similarity
+      FROM v a JOIN v b ON a.l1_name = b.l1_name AND a.rightword <> b.rightword)
+SELECT l1_name, rightword, neighbour, similarity,
+       CAST(row_number() OVER (PARTITION BY l1_name, rightword ORDER BY similarity DESC, neighbour) AS INTEGER) AS rank
+FROM p QUALIFY rank <= 1"""
+
+_CATEGORY_WORDS = r"""SELECT DISTINCT l1_name, l1_name || '>' || e.l3 AS category,
+         unnest(regexp_extract_all(lower(e.l3), '[\p{L}\p{M}\p{N}]+')) AS category_word
+  FROM (SELECT l1_name, unnest(categories) AS e FROM clean) WHERE e.l3 IS NOT NULL"""
+
+CATEGORY_SYNONYMS_SQL = rf"""WITH clean AS ({_CLEAN}),
+sw AS ({SIMILAR_WORDS_SQL}),
+cw AS ({_CATEGORY_WORDS})
+SELECT l1_name, rightword AS word, neighbour AS category_word, similarity FROM sw
+WHERE EXISTS (SELECT 1 FROM cw WHERE cw.l1_name = sw.l1_name AND cw.category_word = sw.neighbour)"""
+
+FILTER_CATEGORY_SYNONYMS_SQL = rf"""WITH clean AS ({_CLEAN}),
+cs AS ({CATEGORY_SYNONYMS_SQL}),
+pm AS ({_PLURALS}),
+ew AS ({_EXPLODED}),
+cw AS ({_CATEGORY_WORDS})
+SELECT * FROM cs
+WHERE NOT EXISTS (SELECT 1 FROM pm WHERE pm.l1_name = cs.l1_name
+                  AND ((pm.singular = cs.word AND pm.plural = cs.category_word)
+                       OR (pm.plural = cs.word AND pm.singular = cs.category_word)))
+  AND EXISTS (SELECT 1 FROM ew JOIN cw ON ew.l1_name = cw.l1_name AND ew.category = cw.category
+              WHERE ew.l1_name = cs.l1_name AND ew.word = cs.word AND cw.category_word = cs.category_word)"""

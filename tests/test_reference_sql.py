@@ -51,6 +51,9 @@ CASES = {
     "split_words": (jobs.split_words, spl.SPLIT_WORDS_SQL),
     "colour_synonyms": (jobs.colour_synonyms, syn.COLOUR_SYNONYMS_SQL),
     "brand_family_synonyms": (jobs.brand_family_synonyms, syn.BRAND_FAMILY_SYNONYMS_SQL),
+    "similar_words": (jobs.similar_words, syn.SIMILAR_WORDS_SQL),
+    "category_synonyms": (jobs.category_synonyms, syn.CATEGORY_SYNONYMS_SQL),
+    "filter_category_synonyms": (jobs.filter_category_synonyms, syn.FILTER_CATEGORY_SYNONYMS_SQL),
     "attribute_phrases": (jobs.attribute_phrases, ph.ATTRIBUTE_PHRASES_SQL),
     "brand_acronyms": (jobs.brand_acronyms, pv.BRAND_ACRONYMS_SQL),
     "brand_chunks": (jobs.brand_chunks, pv.BRAND_CHUNKS_SQL),
