@@ -255,3 +255,27 @@ def test_merge_phrase_keys_keeps_best_phrase(spark):
         "stainless steel": ("stainless steel", 9, ["A>Knives", "A>Pans"]),
         "bolt red": ("bolt red", None, ["A>Bolts"]),
     }
+
+
+def test_approximate_neighbours_within_error_bounds(spark):
+    """Hashed search against exact search on a vocabulary large enough to be bucketed."""
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(60, 32))
+    rows = []
+    for i in range(3000):
+        v = centres[i % 60] + 0.6 * rng.normal(size=32)
+        v = v / np.linalg.norm(v)
+        rows.append(("A", f"w{i:04d}", v.astype(np.float32).tolist()))
+    df = spark.createDataFrame(rows, "l1_name string, rightword string, vector array<float>")
+    exact = {r.rightword: r.similarity for r in syn.similar_words(df).collect()}
+    approx = syn.similar_words_approx(df, target_bucket=256).collect()
+    vecs = {w: np.asarray(v, dtype=np.float64) for _, w, v in rows}
+    close = 0
+    for r in approx:
+        assert r.neighbour != r.rightword
+        a, b = vecs[r.rightword], vecs[r.neighbour]
+        true_cos = float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b)))
+        assert abs(true_cos - r.similarity) <= 1e-6
+        close += exact[r.rightword] - r.similarity <= 0.02
+    assert len(approx) >= 0.9 * len(exact)
+    assert close >= 0.9 * len(exact)
