@@ -21,15 +21,31 @@ def _flat(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Timestamps are written and read with microseconds (the default keeps milliseconds).
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json(df: DataFrame, path: str) -> str:
     """Write JSON lines to a new folder."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    (
+        df.write.mode("errorifexists")
+        .option("ignoreNullFields", "false")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .json(path)
+    )
     return path
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write CSV with a header to a new folder; arrays and maps as JSON text."""
-    _flat(df).write.mode("errorifexists").option("header", "true").csv(path)
+    """Write CSV with a header to a new folder; arrays and maps as JSON text, values kept as they are."""
+    (
+        _flat(df).write.mode("errorifexists")
+        .option("header", "true")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
     return path
 
 
@@ -55,9 +71,13 @@ def scan_json(spark, path: str, schema: str | T.StructType) -> DataFrame:
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     schema = schema.add("_corrupt_record", "string")
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").option(
-        "columnNameOfCorruptRecord", "_corrupt_record"
-    ).json(path)
+    return (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .json(path)
+    )
 
 
 def scan_delimited(spark, path: str, sep: str = ",", schema: str | None = None) -> DataFrame:

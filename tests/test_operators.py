@@ -279,3 +279,55 @@ def test_approximate_neighbours_within_error_bounds(spark):
         close += exact[r.rightword] - r.similarity <= 0.02
     assert len(approx) >= 0.9 * len(exact)
     assert close >= 0.9 * len(exact)
+
+
+def test_json_catalogue_scan_round_trip(spark, sf_small):
+    """The raw catalogue read from JSON lines cleans to the same table as from Parquet."""
+    from catalexis.operators import export as ex
+    from catalexis.sources.catalogue import clean_catalogue
+    from catalexis.sources.tables import SCHEMAS, Tables
+    from tests.compare import as_bag
+
+    raw = Tables.from_dir(spark, sf_small).products
+    path = _fresh_dir()
+    ex.write_json(raw, path)
+    back = ex.scan_json(spark, path, SCHEMAS["products"])
+    assert not [r for r in back.select("product_id", "_corrupt_record").collect() if r["_corrupt_record"]]
+    assert as_bag(clean_catalogue(back.drop("_corrupt_record")).collect()) == as_bag(clean_catalogue(raw).collect())
+
+
+def test_delimited_list_and_wordlist_round_trip(spark, sf_small):
+    from catalexis.operators import export as ex
+    from catalexis.operators import splitting as spl
+    from catalexis.sources.tables import Tables
+    from tests.compare import as_bag
+
+    lists = Tables.from_dir(spark, sf_small).word_lists
+    for sep in (",", "\t"):
+        path = _fresh_dir()
+        (
+            lists.write.option("header", "true").option("sep", sep)
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path)
+        )
+        back = ex.scan_delimited(spark, path, sep=sep, schema="list_name string, entry string")
+        assert as_bag(back.collect()) == as_bag(lists.collect())
+    words = spark.createDataFrame([("shirt",), ("t-shirt",), ("jeans",), ("ñandu",)], "word string")
+    path = _fresh_dir()
+    spl.write_wordlist(words, path)
+    assert sorted(r.entry for r in ex.read_wordlist(spark, path).collect()) == sorted(r.word for r in words.collect())
+
+
+def test_jdbc_round_trip_keeps_rows(spark):
+    """Publication to an embedded in-memory database and back; nested columns travel as JSON text."""
+    from catalexis.operators import export as ex
+
+    url = "jdbc:derby:memory:catalexis_test;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    df = spark.createDataFrame(
+        [("A", "shirt", ["s1", "s2"]), ("A", "jeans", []), ("B", None, None)], "l1_name string, token string, items array<string>"
+    )
+    ex.write_jdbc(df, url, "ROUND_TRIP", props)
+    back = ex.read_jdbc(spark, url, "ROUND_TRIP", props).collect()
+    got = sorted((r[0], r[1], r[2]) for r in back)
+    assert got == sorted([("A", "shirt", '["s1","s2"]'), ("A", "jeans", "[]"), ("B", None, None)], key=str)
