@@ -24,7 +24,7 @@ from catalexis.operators import splitting as spl
 from catalexis.plans.corpus import CorpusBuild
 from catalexis.session import new_run_dir
 from catalexis.sources.catalogue import clean_catalogue, read_ingested, rejected_rows, vertical
-from catalexis.sources.tables import Tables
+from catalexis.sources.tables import SCHEMAS, Tables
 
 
 def _build(spark: SparkSession, data_dir: str) -> CorpusBuild:
@@ -297,15 +297,25 @@ def export_numeric_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------ catalogue and history ETL
-def catalogue_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalogue_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_json: str | None = None
+) -> DataFrame:
     """Clean the raw catalogue and write it partitioned by vertical.
 
+    The raw catalogue is ``products`` of ``data_dir``, or JSON lines at
+    ``raw_json`` (lines that do not parse are written to ``malformed``).
     Rows without a product id are written aside (with their count in
-    ``report.json``) and the quality gate runs in report mode on the result.
+    ``report``) and the quality gate runs in report mode on the result.
     Returns the written table, read back.
     """
     out = out_dir or new_run_dir(spark, "catalogue_ingest")
     raw = Tables.from_dir(spark, data_dir).products
+    if raw_json:
+        scanned = ex.scan_json(spark, raw_json, SCHEMAS["products"])
+        ex.write_parquet(scanned, os.path.join(out, "scanned"))
+        scanned = spark.read.parquet(os.path.join(out, "scanned"))
+        ex.write_parquet(scanned.filter(F.col("_corrupt_record").isNotNull()), os.path.join(out, "malformed"))
+        raw = scanned.filter(F.col("_corrupt_record").isNull()).select(*raw.columns)
     cleaned = clean_catalogue(raw)
     ex.write_parquet(cleaned, os.path.join(out, "products"), partition_by=["l1_name"])
     written = spark.read.parquet(os.path.join(out, "products")).select(*raw.columns)

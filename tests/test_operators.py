@@ -331,3 +331,20 @@ def test_jdbc_round_trip_keeps_rows(spark):
     back = ex.read_jdbc(spark, url, "ROUND_TRIP", props).collect()
     got = sorted((r[0], r[1], r[2]) for r in back)
     assert got == sorted([("A", "shirt", '["s1","s2"]'), ("A", "jeans", "[]"), ("B", None, None)], key=str)
+
+
+def test_ingest_from_json_lines(spark, sf_small):
+    """Ingesting the catalogue from JSON lines, with one malformed line, gives the Parquet result."""
+    from catalexis.operators import export as ex
+    from catalexis.plans import jobs
+    from catalexis.sources.tables import Tables
+    from tests.compare import as_bag
+
+    raw = Tables.from_dir(spark, sf_small).products
+    src = _fresh_dir()
+    ex.write_json(raw, os.path.join(src, "good"))
+    # A made-up broken line, as a truncated upload would leave.
+    spark.createDataFrame([('{"product_id": 1, "l1_name": "Fash',)], "value string").write.text(os.path.join(src, "bad"))
+    from_json = jobs.catalogue_ingest(spark, sf_small, out_dir=_fresh_dir(), raw_json=os.path.join(src, "*"))
+    from_parquet = jobs.catalogue_ingest(spark, sf_small, out_dir=_fresh_dir())
+    assert as_bag(from_json.collect()) == as_bag(from_parquet.collect())
