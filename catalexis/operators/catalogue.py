@@ -348,27 +348,28 @@ def filter_word_index(
     return out.select(*keys, F.size("products").cast("bigint").alias("product_count"), "products")
 
 
-def open_token_index(catalogue: DataFrame) -> DataFrame:
+def open_token_index(catalogue: DataFrame, buckets: int = 1) -> DataFrame:
     """Products per (vertical, title token), ids sorted ascending.
 
     Ids are first gathered per (token, id range) in parallel, then the sorted
     range pieces are concatenated in range order, so no task sorts a whole list.
+    With ``buckets`` > 1 the list of a token is split by product-id hash into
+    that many rows (a ``bucket`` column is added), which bounds the size of a
+    row for tokens found in a large share of all titles.
     """
     pt = catalogue.select(
         "product_id", "l1_name", F.explode(F.array_distinct(tokens("name_text"))).alias("token")
     ).distinct()
+    keys = ["l1_name", "token"]
+    if buckets > 1:
+        pt = pt.withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int"))
+        keys = keys + ["bucket"]
     ranged = pt.withColumn("range", F.floor(F.col("product_id") / F.lit(1 << 20)))
-    pieces = ranged.groupBy("l1_name", "token", "range").agg(
-        F.array_sort(F.collect_list("product_id")).alias("ids")
-    )
-    out = pieces.groupBy("l1_name", "token").agg(
-        F.array_sort(F.collect_list(F.struct("range", "ids"))).alias("parts")
-    )
+    pieces = ranged.groupBy(*keys, "range").agg(F.array_sort(F.collect_list("product_id")).alias("ids"))
+    out = pieces.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("range", "ids"))).alias("parts"))
     return out.select(
-        "l1_name",
-        "token",
-        F.flatten(F.transform("parts", lambda p: p["ids"])).alias("products"),
-    ).select("l1_name", "token", F.size("products").cast("bigint").alias("product_count"), "products")
+        *keys, F.flatten(F.transform("parts", lambda p: p["ids"])).alias("products"),
+    ).select(*keys, F.size("products").cast("bigint").alias("product_count"), "products")
 
 
 # ------------------------------------------------------------ reference SQL

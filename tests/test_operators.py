@@ -348,3 +348,18 @@ def test_ingest_from_json_lines(spark, sf_small):
     from_json = jobs.catalogue_ingest(spark, sf_small, out_dir=_fresh_dir(), raw_json=os.path.join(src, "*"))
     from_parquet = jobs.catalogue_ingest(spark, sf_small, out_dir=_fresh_dir())
     assert as_bag(from_json.collect()) == as_bag(from_parquet.collect())
+
+
+def test_bucketed_indexes_hold_the_same_sets(spark, sf_small):
+    from catalexis.operators import catalogue as cat
+    from catalexis.plans.corpus import CorpusBuild
+
+    catalogue = CorpusBuild.from_dir(spark, sf_small).catalogue
+    for build, keys in ((cat.open_token_index, ["l1_name", "token"]),
+                        (cat.filter_word_index, ["l1_name", "attribute", "value_key"])):
+        whole = {tuple(r[k] for k in keys): set(r.products) for r in build(catalogue).collect()}
+        split: dict = {}
+        for r in build(catalogue, buckets=4).collect():
+            assert r.product_count == len(r.products) and r.products == sorted(r.products)
+            split.setdefault(tuple(r[k] for k in keys), set()).update(r.products)
+        assert split == whole
