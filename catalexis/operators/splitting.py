@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalexis.functions.text import adjacent_pairs
+from catalexis.operators.catalogue import BRAND_LIST_SQL as _BRAND_LIST
 from catalexis.operators.history import CLICK_HISTORY_SQL as _HISTORY
 from catalexis.operators.vocabulary import COMBINED_RIGHTWORDS_SQL as _COMBINED
 from catalexis.sources.catalogue import CLEAN_CATALOGUE_SQL as _CLEAN
@@ -173,3 +174,17 @@ SELECT *, CAST(row_number() OVER (PARTITION BY l1_name, word ORDER BY score DESC
 FROM scored"""
 
 SPLIT_WORDS_SQL = f"""SELECT l1_name, word, left_word, right_word, score FROM ({SPLIT_CANDIDATES_SQL}) WHERE rank = 1"""
+
+
+FILTER_SPLITS_SQL = rf"""WITH sw AS ({SPLIT_WORDS_SQL}),
+bl AS ({_BRAND_LIST}),
+crw AS ({_COMBINED}),
+bw AS (SELECT brand_key AS w FROM bl
+       UNION SELECT unnest(regexp_extract_all(lower(brand_key), '[\p{{L}}\p{{M}}\p{{N}}]+')) FROM bl)
+SELECT sw.* FROM sw
+LEFT JOIN crw wc ON wc.l1_name = sw.l1_name AND wc.rightword = sw.word
+LEFT JOIN crw lc ON lc.l1_name = sw.l1_name AND lc.rightword = sw.left_word
+LEFT JOIN crw rc ON rc.l1_name = sw.l1_name AND rc.rightword = sw.right_word
+WHERE sw.word NOT IN (SELECT w FROM bw WHERE w IS NOT NULL)
+  AND coalesce(list_has_any(lc.categories, wc.categories), false)
+  AND coalesce(list_has_any(rc.categories, wc.categories), false)"""

@@ -49,6 +49,7 @@ CASES = {
     "splitter_vocab": (jobs.splitter_vocab, voc.SPLITTER_VOCAB_SQL),
     "split_candidates": (jobs.split_candidates, spl.SPLIT_CANDIDATES_SQL),
     "split_words": (jobs.split_words, spl.SPLIT_WORDS_SQL),
+    "filter_splits": (jobs.filter_splits, spl.FILTER_SPLITS_SQL),
     "colour_synonyms": (jobs.colour_synonyms, syn.COLOUR_SYNONYMS_SQL),
     "brand_family_synonyms": (jobs.brand_family_synonyms, syn.BRAND_FAMILY_SYNONYMS_SQL),
     "similar_words": (jobs.similar_words, syn.SIMILAR_WORDS_SQL),
