@@ -78,6 +78,6 @@ ORDER_DEPENDENT = {"catalogue_change_summary"}
 def test_matches_reference_sql(spark, sf_small, odd_dir, name, which):
     job, sql = CASES[name]
     if which == "odd" and name in ORDER_DEPENDENT:
-        pytest.skip("the odd tables hold rows the contract leaves tied; checked on the small tables")
+        pytest.skip("the odd tables hold rows the specification leaves tied; checked on the small tables")
     data_dir = sf_small if which == "small" else odd_dir
     assert_same_rows(job(spark, data_dir), sql, data_dir)
