@@ -84,6 +84,38 @@ def phrase_text(df: DataFrame, col: str = "phrase") -> F.Column:
     return normalise(col)
 
 
+
+def vocabulary_coverage(history: DataFrame, catalogue: DataFrame, trace: DataFrame) -> DataFrame:
+    """How much of each vertical's search traffic the vocabulary covers, before and after correction.
+
+    ``history`` holds (query_normalised, sku, freq); a click belongs to the
+    vertical of its product (clicks on unknown products are left out).
+    ``trace`` is the per-token spell-check trace. Per vertical: total clicks,
+    clicks on queries whose every token is a known word, clicks on queries
+    whose every token some rule resolved (split, known or corrected), and the
+    two shares. Queries are summarised once, then joined to the clicks.
+    """
+    per_query = trace.groupBy(F.col("normalised").alias("query_normalised")).agg(
+        F.bool_and(F.col("rule") == "known").alias("known"),
+        F.bool_and(F.col("rule") != "unchanged").alias("resolved"),
+    )
+    sku_vertical = catalogue.select(F.col("product_id").alias("sku"), "l1_name").distinct()
+    clicks = history.join(sku_vertical, "sku").join(per_query, "query_normalised", "left")
+    out = clicks.groupBy("l1_name").agg(
+        F.sum("freq").alias("clicks"),
+        F.sum(F.when(F.col("known"), F.col("freq")).otherwise(0)).alias("known_clicks"),
+        F.sum(F.when(F.col("resolved"), F.col("freq")).otherwise(0)).alias("resolved_clicks"),
+    )
+    return out.select(
+        "l1_name",
+        F.col("clicks").cast("bigint"),
+        F.col("known_clicks").cast("bigint"),
+        F.col("resolved_clicks").cast("bigint"),
+        F.round(F.try_divide("known_clicks", "clicks"), 6).alias("known_share"),
+        F.round(F.try_divide("resolved_clicks", "clicks"), 6).alias("resolved_share"),
+    )
+
+
 # Reference SQL (DuckDB) over a view ``query_clicks``: distinct queries with
 # their normalised form and token count.
 NORMALISE_TEXT_SQL = """WITH q AS (

@@ -507,6 +507,10 @@ class CorpusBuild:
     def spell_check_trace(self) -> DataFrame:
         return chk.spell_check_trace(self.normalised_queries.select("normalised").distinct(), self.correction_dictionary)
 
+    @cached_property
+    def vocabulary_coverage(self) -> DataFrame:
+        return chk.vocabulary_coverage(self.click_history, self.catalogue, self.spell_check_trace)
+
     # -------------------------------------------------------- phrase variants
     @cached_property
     def phrase_key_variants(self) -> DataFrame:

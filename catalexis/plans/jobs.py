@@ -251,6 +251,10 @@ def spell_check_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-token trace of the query correction."""
     return _build(spark, data_dir).spell_check_trace
 
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each vertical's clicks on queries the vocabulary covers, before and after correction."""
+    return _build(spark, data_dir).vocabulary_coverage
+
 def phrase_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup keys of each phrase."""
     return _build(spark, data_dir).phrase_key_variants

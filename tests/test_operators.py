@@ -363,3 +363,20 @@ def test_bucketed_indexes_hold_the_same_sets(spark, sf_small):
             assert r.product_count == len(r.products) and r.products == sorted(r.products)
             split.setdefault(tuple(r[k] for k in keys), set()).update(r.products)
         assert split == whole
+
+
+def test_vocabulary_coverage_by_hand(spark):
+    history = spark.createDataFrame(
+        [("red shirt", 1, 10), ("red shrit", 1, 4), ("qqq", 2, 6), ("red shirt", 99, 50)],
+        "query_normalised string, sku bigint, freq bigint",
+    )
+    catalogue = spark.createDataFrame([(1, "A"), (2, "A"), (2, "B")], "product_id bigint, l1_name string")
+    trace = spark.createDataFrame(
+        [("red shirt", 0, "red", "red", "known"), ("red shirt", 1, "shirt", "shirt", "known"),
+         ("red shrit", 0, "red", "red", "known"), ("red shrit", 1, "shrit", "shirt", "corrected"),
+         ("qqq", 0, "qqq", "qqq", "unchanged")],
+        "normalised string, pos int, token string, result string, rule string",
+    )
+    got = {r.l1_name: tuple(r)[1:] for r in chk.vocabulary_coverage(history, catalogue, trace).collect()}
+    # sku 99 is no catalogue product; sku 2 belongs to two verticals.
+    assert got == {"A": (20, 10, 14, 0.5, 0.7), "B": (6, 0, 0, 0.0, 0.0)}
