@@ -380,3 +380,14 @@ def test_vocabulary_coverage_by_hand(spark):
     got = {r.l1_name: tuple(r)[1:] for r in chk.vocabulary_coverage(history, catalogue, trace).collect()}
     # sku 99 is no catalogue product; sku 2 belongs to two verticals.
     assert got == {"A": (20, 10, 14, 0.5, 0.7), "B": (6, 0, 0, 0.0, 0.0)}
+
+
+def test_quality_gate_strict_mode(spark, sf_small):
+    from catalexis.operators import catalogue as cat
+    from catalexis.plans.corpus import CorpusBuild
+
+    catalogue = CorpusBuild.from_dir(spark, sf_small).catalogue
+    with pytest.raises(cat.CatalogueGateError):
+        cat.enforce_gate(cat.quality_gate(catalogue))
+    relaxed = {"attributes": 1, "products": 1, "brands": 1, "l1l2": 1, "l1l3": 1}
+    assert cat.enforce_gate(cat.quality_gate(catalogue, relaxed)).count() == 5
