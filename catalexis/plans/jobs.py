@@ -279,25 +279,56 @@ def combined_phrase_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """All phrase variants keyed by lookup key."""
     return _build(spark, data_dir).combined_phrase_variants
 
-def word_corpus_w2r(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored corrections with identity rows."""
-    return _build(spark, data_dir).word_corpus_w2r
-
-def word_corpus_r2x(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rightword with its variants."""
-    return _build(spark, data_dir).word_corpus_r2x
-
-def export_phrase_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per phrase lookup key."""
-    return _build(spark, data_dir).export_phrase_corpus
-
-def export_entity_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per token: category -> entities."""
-    return _build(spark, data_dir).export_entity_corpus
-
-def export_numeric_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per category: entity -> ranges."""
-    return _build(spark, data_dir).export_numeric_corpus
+def word_corpus_w2r(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scored corrections with identity rows, written as CSV, with the non-identity rows as an error list."""
+    out = out_dir or new_run_dir(spark, "word_corpus_w2r")
+    b = _build(spark, data_dir)
+    table = b._hub(b.word_corpus_w2r)
+    ex.write_csv(table, os.path.join(out, "csv"))
+    ex.write_csv(table.filter(~F.col("is_identity")), os.path.join(out, "errors_csv"))
+    return table
+
+def word_corpus_r2x(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each rightword with its variants, written as CSV (variants as JSON text) and JSON lines."""
+    out = out_dir or new_run_dir(spark, "word_corpus_r2x")
+    b = _build(spark, data_dir)
+    table = b._hub(b.word_corpus_r2x)
+    ex.write_csv(table, os.path.join(out, "csv"))
+    ex.write_json(table, os.path.join(out, "json"))
+    return table
+
+def export_phrase_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One document per phrase lookup key, written as JSON lines and CSV (arrays as JSON text)."""
+    out = out_dir or new_run_dir(spark, "export_phrase_corpus")
+    b = _build(spark, data_dir)
+    table = b._hub(b.export_phrase_corpus)
+    ex.write_json(table, os.path.join(out, "json"))
+    ex.write_csv(table, os.path.join(out, "csv"))
+    return table
+
+def export_entity_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """One document per token (category -> entities), written as JSON lines and published over JDBC."""
+    out = out_dir or new_run_dir(spark, "export_entity_corpus")
+    b = _build(spark, data_dir)
+    table = b._hub(b.export_entity_corpus)
+    ex.write_json(table, os.path.join(out, "json"))
+    _publish(table, "ENTITY_CORPUS", url, properties)
+    return table
+
+def export_numeric_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """One document per category (entity -> ranges), written as JSON lines and published over JDBC."""
+    out = out_dir or new_run_dir(spark, "export_numeric_corpus")
+    b = _build(spark, data_dir)
+    table = b._hub(b.export_numeric_corpus)
+    ex.write_json(table, os.path.join(out, "json"))
+    _publish(table, "NUMERIC_CORPUS", url, properties)
+    return table
 
 
 # ------------------------------------------------------ catalogue and history ETL
@@ -540,6 +571,17 @@ def corpus_tables(b: CorpusBuild) -> dict[str, DataFrame]:
     }
 
 
+EMBEDDED_DATABASE = "jdbc:derby:memory:catalexis_corpus;create=true"
+EMBEDDED_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def _publish(df: DataFrame, table: str, url: str | None, properties: dict[str, str] | None) -> None:
+    """Publish ``df`` to a relational table; without a URL, to an in-process embedded database."""
+    if url is None:
+        url, properties = EMBEDDED_DATABASE, {**EMBEDDED_DRIVER, **(properties or {})}
+    ex.write_jdbc(df, url, table, properties)
+
+
 def corpus_publish_relational(
     spark: SparkSession, data_dir: str, url: str | None = None, properties: dict[str, str] | None = None
 ) -> DataFrame:
@@ -550,8 +592,7 @@ def corpus_publish_relational(
     suits a local session only.
     """
     if url is None:
-        url = "jdbc:derby:memory:catalexis_corpus;create=true"
-        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})}
+        url, properties = EMBEDDED_DATABASE, {**EMBEDDED_DRIVER, **(properties or {})}
     b = _build(spark, data_dir)
     rows = []
     for name, df in corpus_tables(b).items():

@@ -391,3 +391,15 @@ def test_quality_gate_strict_mode(spark, sf_small):
         cat.enforce_gate(cat.quality_gate(catalogue))
     relaxed = {"attributes": 1, "products": 1, "brands": 1, "l1l2": 1, "l1l3": 1}
     assert cat.enforce_gate(cat.quality_gate(catalogue, relaxed)).count() == 5
+
+
+def test_numeric_corpus_export_reads_back(spark, sf_small):
+    from catalexis.plans import jobs
+    from tests.compare import as_bag
+
+    out = _fresh_dir()
+    table = jobs.export_numeric_corpus(spark, sf_small, out_dir=out)
+    back = spark.read.schema(table.schema).json(os.path.join(out, "json"))
+    assert as_bag(back.collect()) == as_bag(table.collect())
+    db = spark.read.jdbc(jobs.EMBEDDED_DATABASE, "NUMERIC_CORPUS", properties=jobs.EMBEDDED_DRIVER)
+    assert db.count() == table.count()
