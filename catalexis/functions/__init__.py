@@ -1 +1 @@
-"""catalexis package."""
+"""Column expressions shared by the operators: tokens, normal forms, morphology, phonetics, similarity, vectors."""

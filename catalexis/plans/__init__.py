@@ -1 +1 @@
-"""catalexis package."""
+"""The corpus build as one lazy graph (``corpus``) and one job per published table (``jobs``)."""

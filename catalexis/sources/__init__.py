@@ -1 +1 @@
-"""catalexis package."""
+"""Input tables, their schemas, catalogue cleaning and curated lists."""
