@@ -388,3 +388,20 @@ ex AS (SELECT DISTINCT {_LIST_ENTRY} AS word FROM word_lists WHERE list_name = '
 ours AS (SELECT rightword AS word, max(support) AS support FROM crw GROUP BY ALL)
 SELECT coalesce(o.word, e.word) AS word, o.support, e.word IS NULL AS is_new
 FROM ours o FULL OUTER JOIN (SELECT word FROM ex WHERE word IS NOT NULL) e ON o.word = e.word"""
+
+_CURATED_TEXT = r"regexp_replace(lower(nullif(regexp_replace({}, '^\s+|\s+$', '', 'g'), '')), '\s+', ' ', 'g')"
+
+COMBINED_WORD_VARIANTS_SQL = rf"""WITH crw AS ({COMBINED_RIGHTWORDS_SQL}),
+rw AS (SELECT DISTINCT l1_name, rightword AS w FROM crw),
+cur AS (SELECT DISTINCT {_CURATED_TEXT.format("word")} AS word, {_CURATED_TEXT.format("target")} AS target
+        FROM term_mappings
+        WHERE list_name IN ('external_vocabulary', 'manual_mapping', 'hinglish_variant', 'attribute_synonym')),
+ext AS (SELECT DISTINCT rw.l1_name, cur.word AS wrongword, cur.target AS rightword
+        FROM cur JOIN rw ON rw.w = cur.target
+        WHERE cur.word IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM rw r2 WHERE r2.l1_name = rw.l1_name AND r2.w = cur.word)),
+u AS (SELECT l1_name, wrongword, rightword, 'external' AS source, 0 AS prio FROM ext
+      UNION ALL SELECT l1_name, wrongword, rightword, 'spell', 1 FROM ({SPELL_VARIANTS_SQL})
+      UNION ALL SELECT l1_name, wrongword, rightword, 'lemma', 2 FROM ({LEMMA_VARIANTS_SQL}))
+SELECT l1_name, wrongword, rightword, source FROM u
+QUALIFY row_number() OVER (PARTITION BY l1_name, wrongword, rightword ORDER BY prio) = 1"""

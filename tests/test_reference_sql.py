@@ -47,6 +47,7 @@ CASES = {
     "spell_variants": (jobs.spell_variants, voc.SPELL_VARIANTS_SQL),
     "lemma_variants": (jobs.lemma_variants, voc.LEMMA_VARIANTS_SQL),
     "splitter_vocab": (jobs.splitter_vocab, voc.SPLITTER_VOCAB_SQL),
+    "combined_word_variants": (jobs.combined_word_variants, voc.COMBINED_WORD_VARIANTS_SQL),
     "split_candidates": (jobs.split_candidates, spl.SPLIT_CANDIDATES_SQL),
     "split_words": (jobs.split_words, spl.SPLIT_WORDS_SQL),
     "filter_splits": (jobs.filter_splits, spl.FILTER_SPLITS_SQL),
