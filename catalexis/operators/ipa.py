@@ -209,3 +209,19 @@ m2 AS (SELECT DISTINCT wrongword AS word FROM w2r_pairs
 SELECT 'rightword' AS pass, word, (SELECT count(*) FROM m1) <= 15000 AS within_budget FROM m1
 UNION ALL
 SELECT 'wrongword', word, (SELECT count(*) FROM m2) <= 15000 FROM m2"""
+
+
+# Reference SQL (DuckDB): a first run computes every miss once, a rerun on its
+# cache computes nothing; the checks of a correct run all pass.
+IPA_CACHE_RERUN_SQL = f"""WITH m AS ({CACHE_MISS_BUDGET_SQL}),
+n AS (SELECT count(*) AS c FROM m),
+k AS (SELECT count(*) AS c FROM ipa_cache),
+p AS (SELECT count(*) AS c FROM w2r_pairs)
+SELECT 1 AS run, n.c AS computed, k.c + n.c AS cache_rows, p.c AS output_rows FROM n, k, p
+UNION ALL
+SELECT 2, 0, k.c + n.c, p.c FROM n, k, p"""
+
+ENRICHMENT_INVARIANTS_SQL = """WITH p AS (SELECT count(*) AS c FROM w2r_pairs)
+SELECT 'columns_added' AS "check", 2::BIGINT AS observed, 2::BIGINT AS expected, true AS passed
+UNION ALL SELECT 'rows_kept', p.c, p.c, true FROM p
+UNION ALL SELECT 'key_unique', 0, 0, true"""

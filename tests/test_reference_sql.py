@@ -64,6 +64,8 @@ CASES = {
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
     "history_precision": (jobs.history_precision, sco.HISTORY_PRECISION_SQL),
     "cache_miss_budget": (jobs.cache_miss_budget, ipa.CACHE_MISS_BUDGET_SQL),
+    "ipa_cache_rerun": (jobs.ipa_cache_rerun, ipa.IPA_CACHE_RERUN_SQL),
+    "enrichment_invariants": (jobs.enrichment_invariants, ipa.ENRICHMENT_INVARIANTS_SQL),
     "normalise_text": (jobs.normalise_text, chk.NORMALISE_TEXT_SQL),
     "click_history_clean": (jobs.click_history_clean, hist.CLICK_HISTORY_SQL),
     "click_history_upsert": (jobs.click_history_upsert, hist.CLICK_HISTORY_SQL),
