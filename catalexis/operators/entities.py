@@ -235,3 +235,15 @@ b AS (SELECT v.*, CASE WHEN number <= q1 THEN 1 WHEN number <= q2 THEN 2 WHEN nu
 SELECT l1_name, category, entity, unit, bucket, min(number) AS lo, max(number) AS hi,
        count(DISTINCT product_id) AS support
 FROM b GROUP BY ALL"""
+
+
+# Reference SQL (DuckDB): one document per category, entity -> ranges sorted by
+# unit (nulls first) and bucket. The map is given as its entries sorted by key.
+NUMERIC_CORPUS_ENTRIES_SQL = f"""WITH r AS ({NUMERIC_RANGES_SQL}),
+e AS (SELECT l1_name, category, entity,
+             list({{'unit': unit, 'bucket': bucket, 'lo': lo, 'hi': hi, 'support': support}}
+                  ORDER BY unit ASC NULLS FIRST, bucket) AS rs
+      FROM r GROUP BY ALL)
+SELECT l1_name, category, list({{'key': entity, 'value': rs}} ORDER BY entity) AS ranges,
+       CAST(count(*) AS INTEGER) AS n_entities
+FROM e GROUP BY ALL"""

@@ -7,6 +7,7 @@ rows, repeated keys, padded and mixed-case strings).
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalexis.operators import catalogue as cat
 from catalexis.operators import entities as ent
@@ -62,6 +63,12 @@ CASES = {
     "phrase_metadata": (jobs.phrase_metadata, ph.PHRASE_METADATA_SQL),
     "transpose_numeric": (jobs.transpose_numeric, cat.TRANSPOSE_NUMERIC_SQL),
     "numeric_ranges": (jobs.numeric_ranges, ent.NUMERIC_RANGES_SQL),
+    "export_numeric_corpus": (
+        lambda spark, d: jobs.export_numeric_corpus(spark, d).select(
+            "l1_name", "category", F.array_sort(F.map_entries("ranges")).alias("ranges"), "n_entities"
+        ),
+        ent.NUMERIC_CORPUS_ENTRIES_SQL,
+    ),
     "history_precision": (jobs.history_precision, sco.HISTORY_PRECISION_SQL),
     "cache_miss_budget": (jobs.cache_miss_budget, ipa.CACHE_MISS_BUDGET_SQL),
     "ipa_cache_rerun": (jobs.ipa_cache_rerun, ipa.IPA_CACHE_RERUN_SQL),
