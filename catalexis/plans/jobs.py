@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalexis.functions.text import trim_ws
 from catalexis.operators import catalogue as cat
 from catalexis.operators import context_spell as ctx
 from catalexis.operators import export as ex
@@ -38,11 +39,14 @@ def catalogue_vertical_scan(
     """One vertical of the cleaned catalogue.
 
     ``ingested`` names a catalogue written by ``catalogue_ingest``; only the
-    vertical's partition is then read. Without it the raw table is cleaned.
+    vertical's partition is then read. Without it the raw rows of the vertical
+    are selected first and cleaned alone: trimming and whole-row de-duplication
+    never mix verticals, so no other vertical is shuffled.
     """
     if ingested:
         return read_ingested(spark, ingested, name)
-    return vertical(_build(spark, data_dir).catalogue, name)
+    raw = Tables.from_dir(spark, data_dir).products
+    return vertical(clean_catalogue(raw.filter(trim_ws("l1_name") == F.lit(name))), name)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
