@@ -46,7 +46,10 @@ def catalogue_vertical_scan(
     if ingested:
         return read_ingested(spark, ingested, name)
     raw = Tables.from_dir(spark, data_dir).products
-    return vertical(clean_catalogue(raw.filter(trim_ws("l1_name") == F.lit(name))), name)
+    # ``contains`` is implied by the trimmed match and reaches the Parquet scan,
+    # where dictionary-encoded row groups without the name are skipped.
+    rows = raw.filter(F.col("l1_name").contains(name) & (trim_ws("l1_name") == F.lit(name)))
+    return vertical(clean_catalogue(rows), name)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
