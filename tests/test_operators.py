@@ -403,3 +403,29 @@ def test_numeric_corpus_export_reads_back(spark, sf_small):
     assert as_bag(back.collect()) == as_bag(table.collect())
     db = spark.read.jdbc(jobs.EMBEDDED_DATABASE, "NUMERIC_CORPUS", properties=jobs.EMBEDDED_DRIVER)
     assert db.count() == table.count()
+
+
+def test_inflected_phrases_by_brute_force(spark):
+    from catalexis.operators.phrase_variants import inflected_phrases
+
+    phrases = [("A", "red shirt"), ("A", "shirts for men"), ("A", "men shirt"), ("B", "red shirt"), ("A", "box of boxes")]
+    plurals = [("A", "shirt", "shirts", True), ("A", "man", "men", False), ("A", "box", "boxes", True)]
+    static = ["for", "of", "man"]
+    combined = spark.createDataFrame(phrases, "l1_name string, phrase string")
+    got = {tuple(r) for r in inflected_phrases(
+        combined,
+        spark.createDataFrame([(s,) for s in static], "entry string"),
+        spark.createDataFrame(plurals, "l1_name string, singular string, plural string, is_category boolean"),
+    ).collect()}
+    other = {}
+    for l1, s, p, _ in plurals:
+        other[(l1, s)], other[(l1, p)] = p, s
+    want = set()
+    for l1, ph in phrases:
+        toks = ph.split()
+        for i, t in enumerate(toks):
+            if t not in static and (l1, t) in other:
+                v = " ".join(toks[:i] + [other[(l1, t)]] + toks[i + 1:])
+                if v != ph:
+                    want.add((l1, v, ph))
+    assert got == want
