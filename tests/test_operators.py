@@ -429,3 +429,33 @@ def test_inflected_phrases_by_brute_force(spark):
                 if v != ph:
                     want.add((l1, v, ph))
     assert got == want
+
+
+def test_plural_permutations_by_brute_force(spark):
+    from catalexis.operators.phrase_variants import plural_permutations
+
+    phrases = [("A", "shirt for man"), ("A", "box shirt man cap hat"), ("A", "plain tee"), ("B", "shirt")]
+    plurals = [("A", "shirt", "shirts", True), ("A", "man", "men", False), ("A", "box", "boxes", True),
+               ("A", "cap", "caps", True), ("A", "hat", "hats", True), ("B", "shirt", "shirts", True)]
+    stop = ["for"]
+    merged = spark.createDataFrame(phrases, "l1_name string, phrase string")
+    got = {tuple(r) for r in plural_permutations(
+        merged,
+        spark.createDataFrame([(s,) for s in stop], "entry string"),
+        spark.createDataFrame(plurals, "l1_name string, singular string, plural string, is_category boolean"),
+    ).collect()}
+    other = {}
+    for l1, s, p, _ in plurals:
+        other[(l1, s)], other[(l1, p)] = p, s
+    want = set()
+    for l1, ph in phrases:
+        toks = ph.split()
+        switchable = [i for i, t in enumerate(toks) if t not in stop and (l1, t) in other][:4]
+        for keep in itertools.product([False, True], repeat=len(switchable)):
+            v = list(toks)
+            for i, flip in zip(switchable, keep):
+                if flip:
+                    v[i] = other[(l1, toks[i])]
+            want.add((l1, " ".join(v), ph))
+    assert got == want
+    assert sum(1 for r in got if r[2] == "box shirt man cap hat") == 16
