@@ -405,3 +405,15 @@ u AS (SELECT l1_name, wrongword, rightword, 'external' AS source, 0 AS prio FROM
       UNION ALL SELECT l1_name, wrongword, rightword, 'lemma', 2 FROM ({LEMMA_VARIANTS_SQL}))
 SELECT l1_name, wrongword, rightword, source FROM u
 QUALIFY row_number() OVER (PARTITION BY l1_name, wrongword, rightword ORDER BY prio) = 1"""
+
+BRAND_COLLECTION_PHRASES_SQL = rf"""WITH clean AS ({_CLEAN}),
+bcw AS ({BRAND_COLLECTION_WORDS_SQL}),
+t AS (SELECT DISTINCT l1_name, product_id, name_text, {_TOKENS.format("name_text")} AS toks
+      FROM clean WHERE brand IS NOT NULL),
+tok AS (SELECT l1_name, product_id, name_text, unnest(toks) AS word, generate_subscripts(toks, 1) AS pos FROM t),
+hit AS (SELECT tok.*, bcw.brand_key FROM tok JOIN bcw ON tok.l1_name = bcw.l1_name AND tok.word = bcw.word),
+runs AS (SELECT *, pos - row_number() OVER (PARTITION BY l1_name, product_id, name_text ORDER BY pos) AS run FROM hit),
+g AS (SELECT l1_name, product_id, name_text, run, list(word ORDER BY pos) AS ws, arg_min(brand_key, pos) AS bk
+      FROM runs GROUP BY ALL HAVING count(*) >= 2)
+SELECT l1_name, array_to_string(ws, ' ') AS phrase, min(bk) AS brand_key, count(DISTINCT product_id) AS support
+FROM g GROUP BY ALL"""

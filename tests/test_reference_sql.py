@@ -42,6 +42,7 @@ CASES = {
     "raw_rightwords": (jobs.raw_rightwords, voc.RAW_RIGHTWORDS_SQL),
     "rightwords": (jobs.rightwords, voc.RIGHTWORDS_SQL),
     "brand_collection_words": (jobs.brand_collection_words, voc.BRAND_COLLECTION_WORDS_SQL),
+    "brand_collection_phrases": (jobs.brand_collection_phrases, voc.BRAND_COLLECTION_PHRASES_SQL),
     "combined_rightwords": (jobs.combined_rightwords, voc.COMBINED_RIGHTWORDS_SQL),
     "right_queries": (jobs.right_queries, spl.RIGHT_QUERIES_SQL),
     "plural_mappings": (jobs.plural_mappings, voc.PLURAL_MAPPINGS_SQL),
