@@ -459,3 +459,20 @@ def test_plural_permutations_by_brute_force(spark):
             want.add((l1, " ".join(v), ph))
     assert got == want
     assert sum(1 for r in got if r[2] == "box shirt man cap hat") == 16
+
+
+def test_upsert_recovers_from_a_stop_before_commit(spark):
+    """A change set written without its commit (a stopped run) is ignored, then replaced on rerun."""
+    clicks = _clicks(spark)
+    store = _fresh_dir()
+    cuts = [datetime(2026, 7, 20), datetime(2026, 9, 30)]
+    assert hist.upsert_clicks(clicks, store, cuts[0])
+    # Made-up leftovers of a run stopped after writing the second change set.
+    stale = spark.createDataFrame(
+        [("red shirt", 100, datetime(2026, 7, 1), 999, hist._cutoff_label(cuts[1]))], hist.DAILY_SCHEMA
+    )
+    stale.write.mode("append").partitionBy("cutoff").parquet(os.path.join(store, "daily"))
+    partial = sorted(hist.stored_history(spark, store).collect())
+    assert partial == sorted(hist.click_history_clean(clicks.filter(F.col("loaded_at") <= F.lit(cuts[0]))).collect())
+    assert hist.upsert_clicks(clicks, store, cuts[1])
+    assert sorted(hist.stored_history(spark, store).collect()) == sorted(hist.click_history_clean(clicks).collect())
