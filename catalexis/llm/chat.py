@@ -82,49 +82,47 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"),
     ).filter(F.col("node").isNotNull())
     ids = nodes.select(F.col("tree").alias("t"), F.col("node").alias("n"))
-    hop = stored(
+    known = stored(
         nodes.join(ids, _same("tree", "t") & (F.col("parent") == F.col("n")), "left").select(
             "tree", "node", F.col("n").alias("up"), "total", F.lit(1).cast("long").alias("depth")
         ),
         "reply-hops",
     )
-    parents = hop.filter("up is not null").select(F.col("tree").alias("t"), F.col("up").alias("n")).distinct()
-    hops, open_before = [hop], None
-    while (open_now := hops[-1].filter("up is not null").count()) and open_now != open_before:
-        above = hops[-1].select(
+    # ``climbing`` has the messages whose path to the root isn't complete, ``done`` all others.
+    done, climbing = known.filter("up is null"), known.filter("up is not null")
+    hops, left, before = [], climbing.count(), None
+    while left and left != before:
+        hops.append(climbing)
+        above = done.unionByName(climbing).select(
             F.col("tree").alias("t"), F.col("node").alias("n"), F.col("up").alias("up2"),
             F.col("total").alias("more"), F.col("depth").alias("deeper"),
         )
-        hops.append(stored(
-            hops[-1].join(above, _same("tree", "t") & (F.col("up") == F.col("n")), "left").select(
-                "tree", "node", F.col("up2").alias("up"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("depth") + F.coalesce("deeper", F.lit(0))).alias("depth"),
+        known = stored(
+            climbing.join(above, _same("tree", "t") & (F.col("up") == F.col("n"))).select(
+                "tree", "node", F.col("up2").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+                (F.col("depth") + F.col("deeper")).alias("depth"),
             ),
             "reply-hops",
-        ))
-        open_before = open_now
+        )
+        done, climbing = done.unionByName(known.filter("up is null")), known.filter("up is not null")
+        before, left = left, climbing.count()
+    parents = nodes.select(F.col("tree").alias("t"), F.col("parent").alias("n"))
     best = Window.partitionBy("tree").orderBy(F.desc("total"), F.desc("depth"), "node")
-    path = (
-        hops[-1].filter("up is null")
-        .join(parents, _same("tree", "t") & (F.col("node") == F.col("n")), "left_anti")
+    path = stored(
+        done.join(parents, _same("tree", "t") & (F.col("node") == F.col("n")), "left_anti")
         .withColumn("place", F.row_number().over(best))
         .filter(F.col("place") <= branches)
-        .select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("steps"), "total")
+        .select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("steps"), "total"),
+        "reply-paths",
     )
     for k in range(len(hops) - 1, -1, -1):
-        up = hops[k].filter("up is not null").select(
-            F.col("tree").alias("t"), F.col("node").alias("n"), F.col("up").alias("ancestor")
-        )
-        path = path.join(up, _same("tree", "t") & (F.col("node") == F.col("n")), "left").select(
-            "tree", "leaf", "total",
-            F.explode(F.when(
-                F.col("ancestor").isNull(), F.array(F.struct("node", "steps"))
-            ).otherwise(F.array(
-                F.struct("node", "steps"),
-                F.struct(F.col("ancestor").alias("node"), (F.col("steps") + 2**k).alias("steps")),
-            ))).alias("at"),
-        ).select("tree", "leaf", "at.node", "at.steps", "total")
+        up = hops[k].select(F.col("tree").alias("t"), F.col("node").alias("n"), F.col("up").alias("ancestor"))
+        path = path.unionByName(stored(
+            path.join(up, _same("tree", "t") & (F.col("node") == F.col("n"))).select(
+                "tree", "leaf", F.col("ancestor").alias("node"), (F.col("steps") + 2**k).alias("steps"), "total"
+            ),
+            "reply-paths",
+        ))
     return path.select(
         F.col("tree").alias("tree_id"), F.col("leaf").alias("leaf_id"), F.col("node").alias("message_id"),
         F.col("steps").alias("steps_to_leaf"), F.col("total").alias("path_score"),
