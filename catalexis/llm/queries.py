@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalexis.llm import decontaminate, secret_scan, simhash, top_k
+from catalexis.llm import decontaminate, pieces, secret_scan, simhash, token_files, top_k
 from catalexis.llm.storage import table
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them."""
+    return pieces.encode_documents(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def token_file_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the token files, read back from them."""
+    return token_files.token_offsets(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document."""
     return secret_scan.scan_secrets(table(spark, folder, "documents"))
