@@ -7,10 +7,13 @@ windows mostly share theirs, so a text falls into few runs of windows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 WINDOW = 100
 GRAM = 32
+GRAMS = WINDOW - GRAM + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -27,37 +30,54 @@ def gram_hashes(raw: np.ndarray) -> np.ndarray:
     return h
 
 
-def window_names(raw: np.ndarray) -> np.ndarray:
-    """The name of the window from each position on."""
-    low, width, grams = gram_hashes(raw), 1, WINDOW - GRAM + 1
-    while 2 * width <= grams:
-        low = np.minimum(low[:-width], low[width:])
+def over_each_window(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every GRAMS values in a row."""
+    width = 1
+    while 2 * width <= GRAMS:
+        values = pick(values[:-width], values[width:])
         width *= 2
-    return np.minimum(low[: len(low) - (grams - width)], low[grams - width :])
+    return pick(values[: len(values) - (GRAMS - width)], values[GRAMS - width :])
 
 
-def window_runs(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(name, first position, number of windows, text) of all runs; windows never cross texts.
+@dataclass
+class WindowRuns:
+    """Runs of windows with one name: ``first`` position, ``size`` in windows, number of the ``text``.
 
-    ``at`` holds the texts' offsets in ``raw``. A run has at most as many windows
-    as can share one gram.
+    ``periodic`` runs hold their name's string more than once, so their own
+    windows may be equal. ``chosen`` has the hash of every string that gives a
+    name, once for each place where it stands.
     """
-    none = np.zeros(0, np.int64)
+
+    name: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+    text: np.ndarray
+    periodic: np.ndarray
+    chosen: np.ndarray
+
+
+def window_runs(raw: np.ndarray, at: np.ndarray) -> WindowRuns:
+    """All runs in some texts, whose offsets in ``raw`` are ``at``; windows never cross texts."""
     if len(raw) < WINDOW:
-        return none.astype(np.uint64), none, none, none
-    names = window_names(np.ascontiguousarray(raw))
-    inside = np.zeros(len(names) + 1, np.int32)
-    np.add.at(inside, np.minimum(at[:-1], len(names)), 1)
-    np.add.at(inside, np.minimum(np.maximum(at[1:] - WINDOW + 1, at[:-1]), len(names)), -1)
-    good = np.cumsum(inside[:-1]) > 0
+        none = np.zeros(0, np.int64)
+        return WindowRuns(none.astype(np.uint64), none, none, none, none.astype(bool), none.astype(np.uint64))
+    grams = gram_hashes(np.ascontiguousarray(raw)) | np.uint64(1)
+    names = over_each_window(np.minimum, grams)
+    # Positions too close to the end of their text start no window.
+    edge = np.zeros(len(names) + 1, np.int32)
+    np.add.at(edge, np.minimum(at[:-1], len(names)), 1)
+    np.add.at(edge, np.minimum(np.maximum(at[1:] - WINDOW + 1, at[:-1]), len(names)), -1)
+    names = np.where(np.cumsum(edge[:-1]) > 0, names, np.uint64(0))
     fresh = np.concatenate([[True], names[1:] != names[:-1]])
-    fresh[1:] |= good[1:] != good[:-1]
     fresh[at[:-1][at[:-1] < len(names)]] = True
     first = np.flatnonzero(fresh)
     size = np.diff(np.append(first, len(names)))
-    first, size = first[good[first]], size[good[first]]
-    most = WINDOW - GRAM + 1
-    pieces = -(-size // most)
-    part = np.arange(int(pieces.sum())) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    first, left = np.repeat(first, pieces) + most * part, np.repeat(size, pieces) - most * part
-    return names[first], first, np.minimum(left, most), np.searchsorted(at, first, "right") - 1
+    used = names[first] > 0
+    first, size = first[used], size[used]
+    margin = np.zeros(GRAMS - 1, np.uint64)
+    place = np.flatnonzero(over_each_window(np.maximum, np.concatenate([margin, names, margin])) == grams)
+    again = np.concatenate([[0, 0], np.cumsum(grams[place][1:] == grams[place][:-1])])
+    low, high = np.searchsorted(place, first), np.searchsorted(place, first + size + GRAMS - 1)
+    return WindowRuns(
+        names[first], first, size, np.searchsorted(at, first, "right") - 1, again[high] > again[np.minimum(low + 1, high)], grams[place]
+    )

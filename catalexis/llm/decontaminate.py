@@ -160,3 +160,14 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, size: int = WI
             "text_hash",
         )
     )
+
+
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The document rows that aren't contaminated, with all their columns."""
+    found = stored(
+        benchmark_overlap(documents, benchmark).filter("contaminated").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")),
+        "contaminated-documents",
+    )
+    rows = documents.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), F.struct("*").alias("row"))
+    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("hash"))
+    return rows.join(found, same, "left_anti").select("row.*")

@@ -33,6 +33,7 @@ LABELLERS: dict[str, tuple[float, float, float, float]] = {
 }
 BUCKETS = 1 << 14
 BINS = 20
+THRESHOLD = 0.25
 KEEP_SYMBOLS = bytes(b for b in range(256) if b >= 0x80 or chr(b).isalnum() or chr(b).isspace())
 KEEP_CAPITALS = bytes(b for b in range(256) if not 0x41 <= b < 0x5B)
 SENTENCE_ENDS = (b".", b"!", b"?")
@@ -151,12 +152,10 @@ def _fit(batches: Iterator[pa.RecordBatch], good: np.ndarray, rounds: int = 60)
     yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()]})
 
 
-def judge_quality(documents: DataFrame, max_training_rows: int = 4000, threshold: float = 0.25) -> DataFrame:
-    """Quality of every document row (doc_id, text; other columns are ignored).
+def train_scorer(documents: DataFrame, max_training_rows: int = 4000) -> np.ndarray:
+    """Weights of a scorer for documents like these (doc_id, text).
 
-    Returns doc_id, quality (0 to 1), accepted (quality of at least ``threshold``)
-    and text_hash. Null, empty and blank texts have quality 0. The labellers'
-    accuracies come from all documents, the scorer from the
+    The labellers' accuracies come from all documents, the scorer from the
     ``max_training_rows`` documents with the smallest hashes.
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -168,15 +167,35 @@ def judge_quality(documents: DataFrame, max_training_rows: int = 4000, threshold
     )
     sample = docs.join(chosen.distinct(), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     fitted = sample.select("text", "pattern").repartition(1).mapInArrow(partial(_fit, good=good), "weights binary").collect()
-    weights = np.frombuffer(fitted[0]["weights"]) if fitted else np.zeros(BUCKETS + 1)
+    return np.frombuffer(fitted[0]["weights"]) if fitted else np.zeros(BUCKETS + 1)
+
+
+def judge_quality(documents: DataFrame, max_training_rows: int = 4000, threshold: float = THRESHOLD) -> DataFrame:
+    """Quality of every document row (doc_id, text; other columns are ignored).
+
+    Returns doc_id, quality (0 to 1) and accepted (quality of at least
+    ``threshold``). Null, empty and blank texts have quality 0.
+    """
+    weights = train_scorer(documents, max_training_rows)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_chunks(batch):
                 quality = scores(part.column("text"), weights)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(quality), pa.array(quality >= threshold), part.column("text_hash")],
-                    ["doc_id", "quality", "accepted", "text_hash"],
+                    [part.column("doc_id"), pa.array(quality), pa.array(quality >= threshold)], ["doc_id", "quality", "accepted"]
                 )
 
-    return docs.mapInArrow(judge, "doc_id long, quality double, accepted boolean, text_hash long")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, "doc_id long, quality double, accepted boolean")
+
+
+def keep_accepted(documents: DataFrame, max_training_rows: int = 4000, threshold: float = THRESHOLD) -> DataFrame:
+    """The document rows that ``judge_quality`` accepts, with all their columns."""
+    weights = train_scorer(documents, max_training_rows)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_chunks(batch):
+                yield part.filter(pa.array(scores(part.column("text"), weights) >= threshold))
+
+    return documents.mapInArrow(keep, documents.schema)

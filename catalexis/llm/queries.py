@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalexis.llm import decontaminate, pieces, secret_scan, simhash, token_files, top_k
+from catalexis.llm import decontaminate, pieces, quality, repeats, secret_scan, simhash, token_files, top_k
 from catalexis.llm.storage import table
 
 
@@ -16,6 +16,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality and verdict of every document."""
+    return quality.judge_quality(table(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that stand earlier are cut out."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))
+
+
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them."""
     return pieces.encode_documents(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))

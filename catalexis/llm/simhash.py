@@ -193,3 +193,18 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits:
         docs.join(grouped.join(smallest, "group").select("fingerprint", "group", "component_id"), "fingerprint")
         .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "text_hash", "group")
     )
+
+
+def keep_first(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document row of each group of near-duplicates, with all its columns.
+
+    It is the one with the smallest doc_id (null first); equal ids are told apart
+    by a hash of the text, and of equal rows any one stays.
+    """
+    first = near_duplicates(documents, words, max_bits).groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"))
+    kept = first.select(F.col("kept.doc_id").alias("id"), F.col("kept.text_hash").alias("hash"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), F.struct("*").alias("row"))
+    return (
+        rows.join(kept, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("hash")), "left_semi")
+        .dropDuplicates(["own_id", "own_hash"]).select("row.*")
+    )
