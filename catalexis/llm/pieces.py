@@ -32,6 +32,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, UNUSED, BYTE = 1, 4, 5, 6
 UNKNOWN_PENALTY = 10.0
 LONG_WORD = 64
+TEXT_BYTES = 12 << 20
 
 
 class PieceModel:
@@ -190,39 +191,50 @@ def merged_long(word: str, model: PieceModel) -> list[str]:
     return [word[i:e] for i, e in enumerate(end) if e >= 0]
 
 
-def encode_words(words: list[str], model: PieceModel) -> list[np.ndarray]:
-    """Piece ids of each word; words of equal length advance together."""
-    out: list[np.ndarray] = [np.zeros(0, int)] * len(words)
-    size = np.fromiter(map(len, words), int, len(words))
-    order = np.argsort(size, kind="stable")
+def with_bytes(ids: np.ndarray, letters_: np.ndarray, word: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
+    """Writes every letter without a piece (id -1) as the pieces of its bytes, or as the unknown piece."""
+    missing = np.flatnonzero(ids < 0)
+    if not len(missing):
+        return ids, word
+    written = [list(chr(x).encode()) for x in letters_[missing].tolist()]
+    in_bytes = model.byte_ids.min() != model.unknown
+    size = np.ones(len(ids), int)
+    size[missing] = [len(x) if in_bytes else 1 for x in written]
+    ids, word, unknown = np.repeat(ids, size), np.repeat(word, size), np.repeat(ids < 0, size)
+    ids[unknown] = model.byte_ids[[x for letter in written for x in letter]] if in_bytes else model.unknown
+    return ids, word
 
-    def as_bytes(letter: str) -> np.ndarray:
-        return model.byte_ids[list(letter.encode())] if model.byte_ids.min() != model.unknown else np.array([model.unknown])
 
-    for group in np.split(order, np.flatnonzero(np.diff(size[order])) + 1) if len(words) else []:
-        length = size[group[0]]
-        if model.kind == BPE and length > LONG_WORD:
-            for i in group.tolist():
-                parts = [(model.ranks.get(p), p) for p in merged_long(words[i], model)]
-                out[i] = np.concatenate([[found[1]] if found else as_bytes(p) for found, p in parts]).astype(int)
-            continue
-        step = max(1, (1 << 20) // int(length))
+def encode_words(words: list[str], model: PieceModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece ids of all words in one array, with each word's start and size in it.
+
+    Words of equal length advance together.
+    """
+    length = np.fromiter(map(len, words), int, len(words))
+    order = np.argsort(length, kind="stable")
+    found, owner = [np.zeros(0, int)], [np.zeros(0, int)]
+    for group in np.split(order, np.flatnonzero(np.diff(length[order])) + 1) if len(words) else []:
+        long = model.kind == BPE and length[group[0]] > LONG_WORD
+        step = 1 if long else max(1, (1 << 20) // int(length[group[0]]))
         for at in range(0, len(group), step):
             part = group[at : at + step]
-            rows = letters([words[i] for i in part.tolist()])
-            end, place = (merged_pairs if model.kind == BPE else best_paths)(rows, model)
-            row, start = np.nonzero(end >= 0)
-            ids = model.ids[place[row, start]]
-            first = np.searchsorted(row, np.arange(len(part) + 1))
-            plain = np.split(ids, first[1:-1])
-            for i, found in zip(part.tolist(), plain, strict=True):
-                out[i] = found
-            for k in np.unique(row[ids < 0]).tolist():
-                inside = slice(first[k], first[k + 1])
-                out[part[k]] = np.concatenate([
-                    [x] if x >= 0 else as_bytes(chr(rows[k, s])) for x, s in zip(ids[inside].tolist(), start[inside].tolist(), strict=True)
-                ]).astype(int)
-    return out
+            if long:
+                parts = merged_long(words[part[0]], model)
+                ids = np.array([model.ranks[p][1] if p in model.ranks else -1 for p in parts])
+                first, row = np.array([ord(p[0]) for p in parts]), np.zeros(len(parts), int)
+            else:
+                rows = letters([words[i] for i in part.tolist()])
+                end, place = (merged_pairs if model.kind == BPE else best_paths)(rows, model)
+                row, start = np.nonzero(end >= 0)
+                ids, first = model.ids[place[row, start]], rows[row, start]
+            ids, row = with_bytes(ids, first, row, model)
+            found.append(ids)
+            owner.append(part[row])
+    owner = np.concatenate(owner)
+    size = np.bincount(owner, minlength=len(words))
+    start, head = np.zeros(len(words), int), np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])[: len(owner)])
+    start[owner[head]] = head
+    return np.concatenate(found), start, size
 
 
 def encode_texts(texts: list[str | None], model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
@@ -234,9 +246,7 @@ def encode_texts(texts: list[str | None], model: PieceModel) -> tuple[np.ndarray
         words += found
         count.append(len(found))
     codes = pa.array(words, pa.large_string()).dictionary_encode()
-    encoded = encode_words(codes.dictionary.to_pylist(), model)
-    size = np.fromiter(map(len, encoded), int, len(encoded))
-    ids, at = take_runs(np.concatenate([*encoded, np.zeros(0, int)]), np.cumsum(size) - size, size, codes.indices.to_numpy())
+    ids, at = take_runs(*encode_words(codes.dictionary.to_pylist(), model), codes.indices.to_numpy())
     return ids.astype(np.int32), at[np.concatenate([[0], np.cumsum(count)]).astype(int)]
 
 
@@ -259,7 +269,7 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_file)
         for batch in batches:
-            for part in in_chunks(batch):
+            for part in in_chunks(batch, most=TEXT_BYTES):
                 texts = part.column("text").to_pylist()
                 ids, at = encode_texts(texts, model)
                 back = decode_texts(ids, at, model)
