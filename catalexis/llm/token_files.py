@@ -42,7 +42,9 @@ FILES = "shard long, file string, n_docs long, n_ids long"
 READ_IDS = 1 << 22
 #: A piece that begins or ends with white space, or an empty one, can't be encoded apart from its neighbours.
 TIED = r"^$|^[\s\v\x{1C}-\x{1F}\x{85}\p{Z}]|[\s\v\x{1C}-\x{1F}\x{85}\p{Z}]$"
-KNOWN_PIECES = 500_000
+#: A full stop or comma after a letter is a token of its own.
+STOPPED = r"\p{L}[.,]$"
+KNOWN_PIECES = 1_000_000
 
 
 class PieceCache:
@@ -87,15 +89,23 @@ class PieceCache:
         tied = pc.match_substring_regex(codes.dictionary, TIED).to_numpy(zero_copy_only=False)[code]
         whole = np.add.reduceat(np.append(tied, False), first[:-1]).astype(bool) if len(texts) else tied
         used = np.repeat(~whole, np.diff(first))
+        stopped = pc.match_substring_regex(codes.dictionary, STOPPED)
+        stems = pc.if_else(stopped, pc.utf8_slice_codeunits(codes.dictionary, 0, -1), codes.dictionary)
         wanted, number = np.unique(code[used], return_inverse=True)
         place = np.zeros(len(code), np.int64)
-        place[used] = self.places([" " + p for p in codes.dictionary.take(pa.array(wanted)).to_pylist()])[number]
+        place[used] = self.places([" " + p for p in stems.take(pa.array(wanted)).to_pylist()])[number]
         heads = first[:-1][~whole]
-        place[heads] = self.places(codes.dictionary.take(pa.array(code[heads])).to_pylist())
+        place[heads] = self.places(stems.take(pa.array(code[heads])).to_pylist())
+        comma = pc.ends_with(codes.dictionary, ",").to_numpy(zero_copy_only=False)
+        stop = np.where(comma, *self.places([",", "."]))[code[used]]
+        # Each piece is one run of ids, or two with its full stop or comma.
+        runs = 1 + stopped.to_numpy(zero_copy_only=False)[code[used]]
+        last, place = np.cumsum(runs), np.repeat(place[used], runs)
+        place[last[runs == 2] - 1] = stop[runs == 2]
         self.ids, self.size = [np.concatenate(self.ids)], [np.concatenate(self.size)]
         ids, size = self.ids[0], self.size[0]
-        flat, at = take_runs(ids, np.cumsum(size) - size, size, place[used])
-        ends = at[np.cumsum(np.where(whole, 0, np.diff(first)))]
+        flat, at = take_runs(ids, np.cumsum(size) - size, size, place)
+        ends = at[np.concatenate([[0], last])[np.cumsum(np.where(whole, 0, np.diff(first)))]]
         out = np.split(flat, ends[:-1]) if len(texts) else []
         apart = np.flatnonzero(whole).tolist()
         for i, found in zip(apart, self._encode([texts[i].as_py() or "" for i in apart]), strict=True):
