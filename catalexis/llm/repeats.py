@@ -10,8 +10,8 @@ with a smaller id, or further up in the same one. The work takes three passes:
 2. The runs with such names meet by name. Equal runs are settled by comparing
    them. For the others, a suffix sort by prefix doubling ranks all positions of
    a shard, and equal ranks give the equal windows. Windows of very frequent
-   names, and those of periodic text, are sent one by one under their own hash instead, so that equal ones can
-   be combined before the shuffle and no name fills a task.
+   names are sent one by one instead, each as a digest under its own hash, so
+   that equal ones can be combined before the shuffle and no name fills a task.
 3. The spans found are cut out of their documents.
 """
 
@@ -22,6 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ SLICES = 1024
 FREQUENT = 2048
 RANKED = 64
 FIRST = np.iinfo(np.int64).min
-RUNS = "name long, doc_id long, text_hash long, start long, windows long, body binary"
+DIGEST = 16
+RUNS = "name long, doc_id long, text_hash long, start long, windows long, periodic boolean, body binary"
 SPANS = "doc_id long, text_hash long, start long, end long"
 
 
@@ -50,7 +53,7 @@ def _name_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     })
 
 
-def _marked_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _marked_names(batches: Iterator[pa.RecordBatch], frequent: int) -> Iterator[pa.RecordBatch]:
     """Bitmaps of the names that occur more than once, and of the frequent ones, for each slice."""
     slices: dict[int, list[dict]] = {}
     for batch in batches:
@@ -62,7 +65,7 @@ def _marked_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         count = np.bincount(inverse, np.frombuffer(b"".join(r["counts"] for r in rows), np.uint32))
         bits = np.zeros((2, size), bool)
         place = (name >> np.uint64(64 - NAME_BITS)).astype(np.int64) - number * size
-        bits[0, place[count > 1]] = bits[1, place[count > FREQUENT]] = True
+        bits[0, place[count > 1]] = bits[1, place[count > frequent]] = True
         packed = np.packbits(bits, axis=1)
         yield pa.RecordBatch.from_pydict({"slice": [number], "repeated": [packed[0].tobytes()], "frequent": [packed[1].tobytes()]})
 
@@ -91,39 +94,42 @@ def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, frequen
             runs = window_runs(raw, offsets)
             wanted = _has(repeated, runs.name)
             names, first, size, text = (x[wanted] for x in (runs.name, runs.first, runs.size, runs.text))
-            many = _has(frequent, names) | runs.periodic[wanted]
+            many, periodic = _has(frequent, names), runs.periodic[wanted]
             if many.any():
                 at, own = _single_windows(np.ascontiguousarray(raw), first[many], size[many])
                 texts = np.repeat(text[many], size[many])
                 names, first = np.concatenate([names[~many], own]), np.concatenate([first[~many], at])
                 size, text = np.concatenate([size[~many], np.ones(len(at), np.int64)]), np.concatenate([text[~many], texts])
+                periodic = np.concatenate([periodic[~many], np.zeros(len(at), bool)])
             ids, hashes = part.column("doc_id").fill_null(FIRST).to_pylist(), part.column("text_hash").to_pylist()
-            data, base = raw.tobytes(), offsets.tolist()
+            data, base, runs_left = raw.tobytes(), offsets.tolist(), len(first) - int(runs.size[wanted][many].sum())
             fresh, bodies, done = [], [], []
             for i, (s, n, t) in enumerate(zip(first.tolist(), size.tolist(), text.tolist(), strict=True)):
                 body, place = data[s : s + n + WINDOW - 1], (ids[t], hashes[t], s - base[t])
+                if i >= runs_left:
+                    body = xxhash.xxh3_128_digest(body)
                 if (earlier := seen.get(body)) is None or place < earlier:
                     seen[body] = place
                     fresh.append(i)
                     bodies.append(body)
                 else:
                     done.append(i)
-            yield _rows(part, names[fresh], first[fresh] - offsets[text[fresh]], size[fresh], text[fresh], bodies)
+            yield _rows(part, names[fresh], first[fresh] - offsets[text[fresh]], size[fresh], text[fresh], periodic[fresh], bodies)
             # Windows side by side become one span.
             done = np.array(done, np.int64)[np.argsort(first[done], kind="stable")] if done else np.zeros(0, np.int64)
             start, end, text = first[done], first[done] + size[done], text[done]
             new = np.concatenate([[True], (start[1:] > end[:-1]) | (text[1:] != text[:-1])])[: len(done)]
             head = np.flatnonzero(new)
             last = np.maximum.reduceat(end, head) if len(head) else end
-            yield _rows(part, start[head].astype(np.uint64), start[head] - offsets[text[head]], last - start[head], text[head], [None] * len(head))
+            yield _rows(part, start[head].astype(np.uint64), start[head] - offsets[text[head]], last - start[head], text[head], np.zeros(len(head), bool), [None] * len(head))
 
 
-def _rows(part: pa.RecordBatch, names: np.ndarray, start: np.ndarray, size: np.ndarray, text: np.ndarray, bodies: list) -> pa.RecordBatch:
+def _rows(part: pa.RecordBatch, names: np.ndarray, start: np.ndarray, size: np.ndarray, text: np.ndarray, periodic: np.ndarray, bodies: list) -> pa.RecordBatch:
     text = pa.array(text)
     return pa.RecordBatch.from_arrays([
         pa.array(names.view(np.int64)), part.column("doc_id").take(text), part.column("text_hash").take(text),
-        pa.array(start), pa.array(size), pa.array(bodies, pa.binary()),
-    ], ["name", "doc_id", "text_hash", "start", "windows", "body"])
+        pa.array(start), pa.array(size), pa.array(periodic), pa.array(bodies, pa.binary()),
+    ], ["name", "doc_id", "text_hash", "start", "windows", "periodic", "body"])
 
 
 def prefix_ranks(data: np.ndarray) -> np.ndarray:
@@ -177,10 +183,11 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = np.concatenate([[True], body[order][1:] != body[order][:-1]])
     later = order[~first]
     yield spans(rows.take(pa.array(later)), start[later], windows[later])
-    # One run is left for each body; a name with a single one is settled.
+    # One run is left for each body. A name with a single one is settled, and so are windows sent as digests.
     left = order[first]
+    left = left[pc.binary_length(rows.column("body")).to_numpy()[left] > DIGEST]
     _, inverse, count = np.unique(name[left], return_inverse=True, return_counts=True)
-    left = left[count[inverse] > 1]
+    left = left[(count[inverse] > 1) | rows.column("periodic").to_numpy()[left]]
     if not len(left):
         return
     left = left[np.lexsort((start[left], hashed[left], doc[left]))]
@@ -224,14 +231,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
+def repeated_spans(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """(doc_id, text_hash, start, end): byte spans of ``documents`` that stand earlier too; spans may overlap.
 
     Rows with equal doc_id and text count as one document; documents that share
     only the id are ordered by a hash of their texts. A null id comes first.
     """
     names = documents.select("text").mapInArrow(_name_counts, "slice long, names binary, counts binary").repartition("slice")
-    marked = names.mapInArrow(_marked_names, "slice long, repeated binary, frequent binary").collect()
+    marked = names.mapInArrow(lambda b: _marked_names(b, frequent), "slice long, repeated binary, frequent binary").collect()
     bitmaps = np.zeros((2, (1 << NAME_BITS) // 8), np.uint8)
     size = bitmaps.shape[1] // SLICES
     for row in marked:
@@ -242,14 +249,16 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(lambda b: _candidates(b, *shared.value), RUNS).repartition("name").mapInArrow(_settle, SPANS)
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """What is left of every document row (doc_id, text; other columns are ignored).
 
     Returns doc_id, n_bytes (of the UTF-8 text; null is empty), n_removed, n_spans
-    (maximal removed runs) and kept_sha256 (of the bytes that are left).
+    (maximal removed runs) and kept_sha256 (of the bytes that are left). Names that
+    occur more than ``frequent`` times are sent window by window; the result is the
+    same for any value.
     """
     docs = documents.select(F.col("doc_id").cast("long"), "text")
-    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("id"), "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(docs, frequent).groupBy(F.col("doc_id").alias("id"), "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
     return docs.join(spans, same, "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
