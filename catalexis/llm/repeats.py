@@ -21,6 +21,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -28,10 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalexis.llm.anchors import MIX, WINDOW, gram_hashes, window_runs
+from catalexis.llm.storage import stored
 from catalexis.llm.words import in_chunks, text_bytes
 
 NAME_BITS = 27
 SLICES = 1024
+HASH_BITS = 23
 FREQUENT = 2048
 RANKED = 64
 FIRST = np.iinfo(np.int64).min
@@ -112,7 +115,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, frequen
                     seen[body] = place
                     fresh.append(i)
                     bodies.append(body)
-                else:
+                elif place > earlier:  # an equal place is the same document in a repeated row
                     done.append(i)
             yield _rows(part, names[fresh], first[fresh] - offsets[text[fresh]], size[fresh], text[fresh], periodic[fresh], bodies)
             # Windows side by side become one span.
@@ -181,7 +184,9 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.lexsort((start, hashed, doc))
     order = order[np.argsort(body[order], kind="stable")]
     first = np.concatenate([[True], body[order][1:] != body[order][:-1]])
-    later = order[~first]
+    earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    same = (doc[order] == doc[earliest]) & (hashed[order] == hashed[earliest]) & (start[order] == start[earliest])
+    later = order[~same]
     yield spans(rows.take(pa.array(later)), start[later], windows[later])
     # One run is left for each body. A name with a single one is settled, and so are windows sent as digests.
     left = order[first]
@@ -257,9 +262,24 @@ def remove_repeats(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     occur more than ``frequent`` times are sent window by window; the result is the
     same for any value.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), "text")
-    spans = repeated_spans(docs, frequent).groupBy(F.col("doc_id").alias("id"), "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
-    return docs.join(spans, same, "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    docs = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("own_hash"))
+    spans = stored(
+        repeated_spans(docs, frequent).groupBy(F.col("doc_id").alias("id"), "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans")),
+        "repeated-spans",
     )
+    # Only texts that may have spans are shuffled to meet them.
+    place = F.shiftrightunsigned("text_hash", 64 - HASH_BITS)
+    marked = np.zeros(1 << HASH_BITS, bool)
+    marked[spans.select(place.alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)] = True
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(marked))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - HASH_BITS)
+        return pd.Series((shared.value[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool))
+
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
+    touched = docs.filter(may_repeat("own_hash")).join(spans, same, "left").select("doc_id", "text", "spans")
+    whole = docs.filter(~may_repeat("own_hash")).select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return touched.mapInArrow(_cut, columns).unionByName(whole.mapInArrow(_cut, columns))
