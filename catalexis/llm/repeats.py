@@ -37,6 +37,7 @@ SLICES = 1024
 HASH_BITS = 23
 FREQUENT = 2048
 RANKED = 64
+CHUNK = 1 << 20
 FIRST = np.iinfo(np.int64).min
 DIGEST = 16
 RUNS = "name long, doc_id long, text_hash long, start long, windows long, periodic boolean, body binary"
@@ -47,7 +48,7 @@ def _name_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The names in a partition and how often each occurs, packed by slices of the name space."""
     names = [np.zeros(0, np.uint64)]
     for batch in batches:
-        names += [window_runs(*text_bytes(part.column("text"))).chosen for part in in_chunks(batch)]
+        names += [window_runs(*text_bytes(part.column("text"))).chosen for part in in_chunks(batch, most=CHUNK)]
     name, count = np.unique(np.concatenate(names), return_counts=True)
     cut = np.searchsorted(name >> np.uint64(64 - SLICES.bit_length() + 1), np.arange(SLICES + 1)).tolist()
     rows = [(i, name[a:b].tobytes(), count[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
@@ -92,7 +93,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, frequen
     """Runs that may repeat elsewhere. Rows without a body are spans that this partition has settled already."""
     seen: dict[bytes, tuple[int, int, int]] = {}
     for batch in batches:
-        for part in in_chunks(batch):
+        for part in in_chunks(batch, most=CHUNK):
             raw, offsets = text_bytes(part.column("text"))
             runs = window_runs(raw, offsets)
             wanted = _has(repeated, runs.name)
