@@ -194,27 +194,30 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     left = left[pc.binary_length(rows.column("body")).to_numpy()[left] > DIGEST]
     _, inverse, count = np.unique(name[left], return_inverse=True, return_counts=True)
     left = left[(count[inverse] > 1) | rows.column("periodic").to_numpy()[left]]
-    if not len(left):
-        return
-    left = left[np.lexsort((start[left], hashed[left], doc[left]))]
-    data = np.frombuffer(b"".join(rows.column("body").take(pa.array(left)).to_pylist()), np.uint8)
-    size = windows[left]
-    begin = np.cumsum(size + WINDOW - 1) - size - WINDOW + 1
-    run = np.repeat(np.arange(len(left)), size)
-    offset = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
+    # Equal windows share a name, so the names can be ranked some at a time.
+    left = left[np.argsort(name[left], kind="stable")]
+    total = np.cumsum(windows[left] + WINDOW - 1)
+    part = np.maximum.accumulate(np.where(np.concatenate([[True], name[left][1:] != name[left][:-1]])[: len(left)], total // CHUNK, 0))
+    for some in np.split(left, np.flatnonzero(np.diff(part)) + 1) if len(left) else []:
+        some = some[np.lexsort((start[some], hashed[some], doc[some]))]
+        run, offset, size = repeated_windows(rows.column("body").take(pa.array(some)).to_pylist(), windows[some])
+        yield spans(rows.take(pa.array(some[run])), start[some[run]] + offset, size)
+
+
+def repeated_windows(bodies: list[bytes], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(body, offset, number) of all runs of windows that also stand further up in ``bodies``."""
+    data = np.frombuffer(b"".join(bodies), np.uint8)
+    begin = np.cumsum(windows + WINDOW - 1) - windows - WINDOW + 1
+    run = np.repeat(np.arange(len(windows)), windows)
+    offset = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
     rank, at = prefix_ranks(data), begin[run] + offset
-    # Two ranks cover a window: its first and its last RANKED bytes. Runs are in order, so a group's first window is the earliest.
+    # Two ranks cover a window: its first and its last RANKED bytes.
     pair = rank[at].astype(np.uint64) << np.uint64(32) | rank[at + WINDOW - RANKED].astype(np.uint64)
-    _, earliest = np.unique(pair, return_index=True)
     repeat = np.ones(len(run), bool)
-    repeat[earliest] = False
+    repeat[np.unique(pair, return_index=True)[1]] = False
     found = np.flatnonzero(repeat)
-    new = np.concatenate([[True], (np.diff(found) > 1) | (np.diff(run[found]) > 0)])[: len(found)]
-    head = np.flatnonzero(new)
-    yield spans(
-        rows.take(pa.array(left[run[found[head]]])), start[left[run[found[head]]]] + offset[found[head]],
-        np.diff(np.append(head, len(found))),
-    )
+    head = np.flatnonzero(np.concatenate([[True], (np.diff(found) > 1) | (np.diff(run[found]) > 0)])[: len(found)])
+    return run[found[head]], offset[found[head]], np.diff(np.append(head, len(found)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
