@@ -149,7 +149,9 @@ def transpose_attributes(catalogue: DataFrame, attributes: list[str] = TEXT_ATTR
 
 def number_text(c: str) -> F.Column:
     """A numeric column written in its shortest decimal form ('323.81', '0.0', '64')."""
-    return F.col(c).cast("string")
+    text = F.col(c).cast("string")
+    plain = F.regexp_replace(F.col(c).cast("decimal(38,12)").cast("string"), "(\\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def transpose_numeric(
@@ -274,11 +276,11 @@ def change_summary(new: DataFrame, old: DataFrame, columns: list[str] = COMPARED
     A products row counts added, removed, changed and unchanged ids; then one
     row per compared column gives its fill and distinct counts before and after.
     """
-    n = represent(new)
-    o = represent(old)
+    n = represent(new).withColumn("_present", F.lit(True))
+    o = represent(old).withColumn("_present", F.lit(True))
     j = n.alias("n").join(o.alias("o"), "product_id", "full_outer")
-    in_new = F.col("n.l1_name").isNotNull()
-    in_old = F.col("o.l1_name").isNotNull()
+    in_new = F.col("n._present").isNotNull()
+    in_old = F.col("o._present").isNotNull()
     same = F.lit(True)
     for c in columns:
         same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))

@@ -60,10 +60,13 @@ def attribute_phrases(
 
 
 def category_words(catalogue: DataFrame, plurals: DataFrame) -> DataFrame:
-    """The head word of each L1L3 category: last token of the level-3 name, singular if known."""
+    """The head word of each L1L3 category: last token of the level-3 name, singular if known.
+
+    Names without a letter or digit have no head word and are left out.
+    """
     cats = category_entries(catalogue).filter(F.col("l3").isNotNull()).select(
-        "l1_name", F.col("l1l3").alias("category"), F.element_at(tokens("l3"), -1).alias("head")
-    ).distinct()
+        "l1_name", F.col("l1l3").alias("category"), F.try_element_at(tokens("l3"), F.lit(-1)).alias("head")
+    ).filter(F.col("head").isNotNull()).distinct()
     sing = plurals.select("l1_name", F.col("plural").alias("head"), F.col("singular"))
     sing = sing.groupBy("l1_name", "head").agg(F.min("singular").alias("singular"))
     return cats.join(sing, ["l1_name", "head"], "left").select(
