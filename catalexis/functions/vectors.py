@@ -9,6 +9,8 @@ squared. The per-block winners are then reduced to the global top k per row.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -32,10 +34,15 @@ def _top_k_block(k: int, group_cols: list[str]):
         cid = c["id"].to_numpy()
         sims[qid[:, None] == cid[None, :]] = -np.inf
         kk = min(k, len(cid))
-        # Candidates are sorted by id, so a stable sort breaks ties by neighbour ascending.
-        order = np.argsort(-sims, axis=1, kind="stable")[:, :kk]
-        best = np.take_along_axis(sims, order, axis=1)
-        rows = np.repeat(np.arange(len(qid)), kk)
+        each = np.arange(len(qid))
+        order = np.empty((len(qid), kk), dtype=np.int64)
+        best = np.empty((len(qid), kk))
+        for r in range(kk):
+            # Candidates are sorted by id and the first maximum wins, so ties go to the smaller neighbour.
+            order[:, r] = sims.argmax(axis=1)
+            best[:, r] = sims[each, order[:, r]]
+            sims[each, order[:, r]] = -np.inf
+        rows = np.repeat(each, kk)
         out = pd.DataFrame(
             {"id": qid[rows], "neighbour": cid[order.ravel()], "similarity": best.ravel()}
         )
@@ -60,7 +67,7 @@ def blocked_top_k(
     Returns (group cols, id_col, neighbour, similarity, rank); ties break by
     neighbour ascending. Vectors must be non-null and non-zero.
     """
-    rows = df.select(*group_cols, F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = df.select(*group_cols, F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     sizes = rows.groupBy(*group_cols).agg(F.count("*").alias("_n"))
     rows = rows.join(sizes, group_cols).withColumn(
         "_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
@@ -87,30 +94,27 @@ def blocked_top_k(
     )
 
 
-def lsh_codes(df: DataFrame, vector_col: str, bits_col: str, tables: int, max_bits: int, seed: int) -> DataFrame:
-    """Add ``codes``: one signed-random-projection bucket per table, using ``bits_col`` bits.
+def hyperplane_codes(df: DataFrame, vector_col: str, seed: int) -> DataFrame:
+    """Add ``codes``, one bucket number per hash table: the sides of ``_bits`` random hyperplanes.
 
-    Hyperplanes come from a fixed seed, so every task draws the same ones.
+    The columns ``_bits`` and ``_tables`` say how many hyperplanes and tables a
+    row needs. A table's hyperplanes follow from ``seed`` and its number alone,
+    so every task draws the same ones.
     """
-    schema = T.StructType([*df.schema.fields, T.StructField("codes", T.ArrayType(T.IntegerType()))])
-    dim_holder: dict[int, np.ndarray] = {}
+    schema = T.StructType([*df.schema.fields, T.StructField("codes", T.ArrayType(T.LongType()))])
 
     def run(batches):
+        planes: dict[tuple[int, int, int], np.ndarray] = {}
         for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(codes=pd.Series([], dtype=object))
-                continue
-            v = np.stack(pdf[vector_col].to_numpy()).astype(np.float64)
-            dim = v.shape[1]
-            if dim not in dim_holder:
-                dim_holder[dim] = np.random.default_rng(seed).standard_normal((tables, max_bits, dim))
-            planes = dim_holder[dim]
-            signs = (np.einsum("nd,tbd->ntb", v, planes) > 0).astype(np.int64)
-            bits = pdf[bits_col].to_numpy().astype(np.int64)
-            mask = (np.arange(max_bits)[None, :] < bits[:, None]).astype(np.int64)
-            weights = (1 << np.arange(max_bits))[None, None, :]
-            codes = (signs * mask[:, None, :] * weights).sum(axis=2)
-            yield pdf.assign(codes=[list(map(int, r)) for r in codes])
+            for (bits, tables), rows in pdf.groupby(["_bits", "_tables"]):
+                v = np.stack(rows[vector_col].to_numpy()).astype(np.float64)
+                codes = np.zeros((len(rows), tables), dtype=np.int64)
+                for t in range(tables):
+                    key = (t, int(bits), v.shape[1])
+                    if key not in planes:
+                        planes[key] = np.random.default_rng([seed, t]).standard_normal(key[1:])
+                    codes[:, t] = (v @ planes[key].T > 0) @ (1 << np.arange(bits, dtype=np.int64))
+                yield rows.assign(codes=list(codes))
 
     return df.mapInPandas(run, schema)
 
@@ -120,38 +124,37 @@ def approximate_top_1(
     group_cols: list[str],
     id_col: str,
     vector_col: str,
-    tables: int = 10,
-    target_bucket: int = 512,
-    max_bits: int = 16,
+    target_bucket: int = 2048,
+    similarity: float = 0.6,
+    miss: float = 0.05,
     seed: int = 17,
     block_size: int = 2048,
 ) -> DataFrame:
     """Approximate nearest other row by cosine, through random-hyperplane hashing.
 
-    Each group uses enough hash bits that a bucket holds about
-    ``target_bucket`` rows; rows are compared exactly within each bucket of
-    each of ``tables`` hash tables and the best candidate wins. Small groups
-    get zero bits and are therefore compared exactly. Every reported
-    similarity is the true cosine of the returned pair.
+    Each doubling of a group beyond ``target_bucket`` rows adds one hyperplane,
+    which keeps buckets at about that size. Two vectors of cosine c lie on the
+    same side of a random hyperplane with probability p = 1 - acos(c) / pi, so
+    they share a bucket of b hyperplanes with probability p^b. The number of
+    hash tables follows from that: a neighbour at ``similarity`` or closer is
+    missed in all tables with probability ``miss`` at most, however large the
+    group. Rows are compared exactly within each bucket and the best candidate
+    wins; every reported similarity is the true cosine of the returned pair.
     """
-    sizes = df.groupBy(*group_cols).agg(F.count("*").alias("_n"))
-    bits = F.least(
-        F.lit(max_bits),
-        F.greatest(F.lit(0), F.floor(F.log2(F.col("_n") / F.lit(target_bucket))).cast("int") + 1),
-    ).cast("int")
-    rows = df.select(*group_cols, id_col, F.col(vector_col).cast("array<double>").alias(vector_col)).join(
-        sizes, group_cols
-    ).withColumn("_bits", F.when(F.col("_n") <= target_bucket, 0).otherwise(bits))
-    coded = lsh_codes(rows, vector_col, "_bits", tables, max_bits, seed)
-    buckets = coded.select(
-        *group_cols, id_col, vector_col, "_bits", F.posexplode("codes").alias("_table", "_code")
-    ).filter((F.col("_bits") > 0) | (F.col("_table") == 0))
+    together = 1 - math.acos(similarity) / math.pi
+    sizes = df.groupBy(*group_cols).agg(F.count("*").alias("_n")).select(
+        *group_cols, F.greatest(F.lit(0), F.ceil(F.log2(F.col("_n") / target_bucket))).cast("int").alias("_bits")
+    )
+    # Without hyperplanes all rows share the one bucket of one table.
+    shared = F.pow(F.lit(together), F.col("_bits"))
+    tables = F.when(F.col("_bits") == 0, 1).otherwise(F.ceil(math.log(miss) / F.log1p(-shared))).cast("int")
+    rows = df.select(*group_cols, id_col, vector_col).join(sizes.withColumn("_tables", tables), group_cols)
+    buckets = hyperplane_codes(rows, vector_col, seed).select(
+        *group_cols, id_col, vector_col, F.posexplode("codes").alias("_table", "_code")
+    )
     cands = blocked_top_k(
         buckets, [*group_cols, "_table", "_code"], id_col, vector_col, k=1, block_size=block_size
     )
-    w = Window.partitionBy(*group_cols, id_col).orderBy(F.col("similarity").desc(), F.col("neighbour").asc())
-    return (
-        cands.select(*group_cols, id_col, "neighbour", "similarity")
-        .withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") == 1)
-    )
+    return cands.groupBy(*group_cols, id_col).agg(
+        F.min(F.struct((-F.col("similarity")).alias("distance"), "neighbour")).alias("best")
+    ).select(*group_cols, id_col, "best.neighbour", (-F.col("best.distance")).alias("similarity"), F.lit(1).alias("rank"))

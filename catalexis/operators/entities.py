@@ -40,45 +40,47 @@ def entity_corpus(
     merged_phrases: DataFrame,
     plurals: DataFrame,
     synonyms: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Amend the combined entity corpus.
 
-    Only tokens that are rightwords or phrases of the vertical stay. A plural
-    (or singular) form with no entries of its own inherits those of its other
-    form, and a synonym with no entries inherits those of its target
-    (``synonyms``: word -> target). Returns the amended corpus (with an
-    ``origin`` column: own, plural or synonym) and the entities rolled up per
-    token.
+    Only tokens that are rightwords or phrases of the vertical stay. One of
+    them without entries of its own takes those of its singular or plural form
+    (category words only); if that has none either, those of its synonyms
+    (``synonyms``: word and target, in either direction). Only original entries
+    are copied, never copies. ``origin`` says where a row comes from: own,
+    plural or synonym; where several forms share an entry, the best supported
+    one is copied.
     """
     valid = combined_rightwords.select("l1_name", F.col("rightword").alias("token")).unionByName(
         merged_phrases.select("l1_name", F.col("phrase").alias("token"))
     ).distinct()
     own = combined.join(valid, ["l1_name", "token"], "left_semi").withColumn("origin", F.lit("own"))
-    has = own.select("l1_name", "token").distinct()
-    links = plurals.select("l1_name", F.col("singular").alias("src"), F.col("plural").alias("token"), F.lit("plural").alias("origin")).unionByName(
-        plurals.select("l1_name", F.col("plural").alias("src"), F.col("singular").alias("token"), F.lit("plural").alias("origin"))
-    )
-    syn = synonyms.select(F.col("target").alias("src"), F.col("word").alias("token"))
-    syn_links = valid.select("l1_name", F.col("token").alias("src")).join(syn, "src").select(
-        "l1_name", "src", "token", F.lit("synonym").alias("origin")
-    )
-    all_links = links.unionByName(syn_links).join(has, ["l1_name", "token"], "left_anti")
-    copied = all_links.join(
-        own.select("l1_name", F.col("token").alias("src"), "category", "entity", "support"), ["l1_name", "src"]
-    ).select("l1_name", "token", "category", "entity", "support", "origin")
-    first = Window.partitionBy("l1_name", "token", "category", "entity").orderBy(
-        F.col("origin").desc(), F.col("support").desc()
-    )
-    copied = copied.withColumn("_r", F.row_number().over(first)).filter("_r = 1").drop("_r")
-    corpus = own.unionByName(copied)
-    return corpus, roll_up(corpus)
+    bare = valid.join(own, ["l1_name", "token"], "left_anti")
+
+    def copied(tokens: DataFrame, links: DataFrame, keys: list[str], origin: str) -> DataFrame:
+        both = links.unionByName(links.withColumnsRenamed({"source": "token", "token": "source"}))
+        return (
+            tokens.join(both, keys)
+            .join(own.select("l1_name", F.col("token").alias("source"), "category", "entity", "support"), ["l1_name", "source"])
+            .groupBy("l1_name", "token", "category", "entity")
+            .agg(F.max("support").alias("support"))
+            .withColumn("origin", F.lit(origin))
+        )
+
+    forms = plurals.filter("is_category").select("l1_name", F.col("singular").alias("source"), F.col("plural").alias("token"))
+    from_forms = copied(bare, forms, ["l1_name", "token"], "plural")
+    partners = synonyms.select(F.col("target").alias("source"), F.col("word").alias("token"))
+    still_bare = bare.join(from_forms, ["l1_name", "token"], "left_anti")
+    return own.unionByName(from_forms).unionByName(copied(still_bare, partners, ["token"], "synonym"))
 
 
 def roll_up(corpus: DataFrame) -> DataFrame:
-    """Entities of each token, sorted, with their summed support."""
+    """One row per token: its entities over all categories, how many categories, where they come from."""
     return corpus.groupBy("l1_name", "token").agg(
         F.array_sort(F.collect_set("entity")).alias("entities"),
-        F.sum("support").alias("support"),
+        F.countDistinct("category").cast("int").alias("n_categories"),
+        F.max("support").alias("support"),
+        F.first("origin").alias("origin"),
     )
 
 
@@ -176,8 +178,9 @@ def refine_categories(
     ``category_names`` holds (l1_name, category, name) with ``name`` the
     normalised level-3 name. When the token, one of its plural/singular forms or
     a part of its (user or dictionary) split equals a category name, the token
-    keeps the named categories plus its own categories that share an L1L2 with
-    them; otherwise it keeps all its categories. ``rule`` says which form matched.
+    keeps those of its own categories that are named or share an L1L2 with a
+    named one. If none of its own are, or no form matches, it keeps them all.
+    ``rule`` says which form narrowed them, else 'none'.
     """
     t = tokens_df.select("l1_name", F.col(token_col).alias("token"), "categories")
     forms = (
@@ -195,28 +198,23 @@ def refine_categories(
     named = named.withColumn("_p", F.min("prio").over(best.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).filter(
         F.col("prio") == F.col("_p")
     )
-    named_agg = named.groupBy("l1_name", "token").agg(
-        F.array_sort(F.collect_set("category")).alias("named"), F.min("rule").alias("rule")
-    )
+    rules = named.groupBy("l1_name", "token").agg(F.min("rule").alias("rule"))
     l2 = l1l3_to_l1l2.select(F.col("l1l3").alias("category"), "l1l2")
     named_l2 = named.select("l1_name", "token", "category").join(l2, "category").select("l1_name", "token", "l1l2").distinct()
     own_cats = t.select("l1_name", "token", F.explode("categories").alias("category"))
-    sharing = own_cats.join(l2, "category").join(named_l2, ["l1_name", "token", "l1l2"], "left_semi").groupBy(
-        "l1_name", "token"
-    ).agg(F.collect_set("category").alias("sharing"))
-    return (
-        t.join(named_agg, ["l1_name", "token"], "left")
-        .join(sharing, ["l1_name", "token"], "left")
-        .select(
-            "l1_name",
-            F.col("token").alias(token_col),
-            "categories",
-            F.when(
-                F.col("named").isNotNull(),
-                F.array_sort(F.array_distinct(F.concat("named", F.coalesce("sharing", F.array().cast("array<string>"))))),
-            ).otherwise(F.col("categories")).alias("refined_categories"),
-            F.coalesce("rule", F.lit("none")).alias("rule"),
-        )
+    sharing = own_cats.join(l2, "category").join(named_l2, ["l1_name", "token", "l1l2"], "left_semi").select(
+        "l1_name", "token", "category"
+    )
+    own_named = own_cats.join(named, ["l1_name", "token", "category"], "left_semi")
+    kept = own_named.unionByName(sharing).groupBy("l1_name", "token").agg(
+        F.array_sort(F.collect_set("category")).alias("kept")
+    ).join(rules, ["l1_name", "token"])
+    return t.join(kept, ["l1_name", "token"], "left").select(
+        "l1_name",
+        F.col("token").alias(token_col),
+        "categories",
+        F.coalesce("kept", "categories").alias("refined_categories"),
+        F.coalesce("rule", F.lit("none")).alias("rule"),
     )
 
 

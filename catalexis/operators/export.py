@@ -37,10 +37,11 @@ def write_json(df: DataFrame, path: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write CSV with a header to a new folder; arrays and maps as JSON text, values kept as they are."""
+    """Write CSV with a header to a new folder; arrays and maps as JSON text, quotes doubled."""
     (
         _flat(df).write.mode("errorifexists")
         .option("header", "true")
+        .option("escape", '"')
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -82,7 +83,7 @@ def scan_json(spark, path: str, schema: str | T.StructType) -> DataFrame:
 
 def scan_delimited(spark, path: str, sep: str = ",", schema: str | None = None) -> DataFrame:
     """Read a curated CSV or TSV list with a header row."""
-    r = spark.read.option("header", "true").option("sep", sep)
+    r = spark.read.option("header", "true").option("escape", '"').option("sep", sep)
     if schema:
         r = r.schema(schema)
     return r.csv(path)

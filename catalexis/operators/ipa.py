@@ -60,6 +60,7 @@ def cache_and_compute(
     cache: DataFrame,
     key: str,
     out: str,
+    computed_path: str,
     transliterate: Transliterator = approximate_ipa,
     budget: int | None = None,
     lookup: DataFrame | None = None,
@@ -70,7 +71,9 @@ def cache_and_compute(
 
     ``cache`` keeps every stored row (null words, null values and repeats
     included) and gains one row per computed word. ``lookup`` is the usable
-    view of the cache; it is derived from ``cache`` when not given.
+    view of the cache; it is derived from ``cache`` when not given. Computed
+    words are written to ``computed_path`` and read back, so that everything
+    built on them later never calls the transliterator again.
     """
     lookup = lookup if lookup is not None else usable_cache(cache)
     misses = distinct_misses(df, key, lookup)
@@ -79,7 +82,10 @@ def cache_and_compute(
         if missing_path:
             misses.write.mode("errorifexists").parquet(missing_path)
         raise BudgetExceeded(pass_name, n, budget, missing_path)
-    computed = misses.select("word", transliterate(F.col("word")).alias("ipa_transliteration"))
+    misses.select("word", transliterate(F.col("word")).alias("ipa_transliteration")).write.mode(
+        "errorifexists"
+    ).parquet(computed_path)
+    computed = df.sparkSession.read.parquet(computed_path)
     new_cache = cache.select("word", "ipa_transliteration").unionByName(computed)
     new_lookup = lookup.unionByName(computed)
     enriched = df.join(
@@ -108,16 +114,18 @@ def ipa_enrichment(
 ) -> EnrichmentResult:
     """Add ``ipa_rightword`` then ``ipa_wrongword``; write the pairs and the new cache.
 
-    Outputs go to ``out_dir``/pairs and ``out_dir``/cache (a new snapshot); on a
+    Outputs go to ``out_dir``/pairs and ``out_dir``/cache (a new snapshot), the
+    words each pass computed to ``out_dir``/computed_<pass>; on a
     budget failure the missing words go to ``out_dir``/missing_<pass> and the
     run stops. The written pairs keep every input row and gain two columns.
     """
     first = cache_and_compute(
-        pairs, cache, "rightword", "ipa_rightword", transliterate, budget,
+        pairs, cache, "rightword", "ipa_rightword", os.path.join(out_dir, "computed_rightword"), transliterate, budget,
         missing_path=os.path.join(out_dir, "missing_rightword"), pass_name="rightword",
     )
     second = cache_and_compute(
-        first.enriched, first.cache, "wrongword", "ipa_wrongword", transliterate, budget,
+        first.enriched, first.cache, "wrongword", "ipa_wrongword", os.path.join(out_dir, "computed_wrongword"),
+        transliterate, budget,
         lookup=first.lookup, missing_path=os.path.join(out_dir, "missing_wrongword"), pass_name="wrongword",
     )
     pairs_path = os.path.join(out_dir, "pairs")
@@ -153,28 +161,18 @@ def enrichment_invariants(
     source: DataFrame,
     enriched: DataFrame,
     written_cache: DataFrame,
-    old_cache: DataFrame,
     added_columns: int = 2,
 ) -> DataFrame:
-    """Checks of one enrichment run: columns added, rows kept, no cache word computed twice.
+    """Checks of one enrichment run: columns added, rows kept, every cache word unique.
 
-    The stored cache may already repeat a word (the run keeps old rows as they
-    are), so ``key_unique`` counts the words this run added that repeat: a word
-    added twice, or added although the old cache already had a value for it.
+    ``key_unique`` observes how many words occur in more than one row of the
+    written cache. A run keeps old rows as they are, so repeats that were in
+    the cache before make the check fail until the cache is cleaned.
     """
     spark = source.sparkSession
     in_rows = source.count()
     out_rows = enriched.count()
-    added = written_cache.select("word", "ipa_transliteration").exceptAll(
-        old_cache.select("word", "ipa_transliteration")
-    )
-    known = usable_cache(old_cache).select("word", F.lit(1).alias("_known"))
-    repeated = (
-        added.groupBy("word").count()
-        .join(known, "word", "left")
-        .filter((F.col("count") > 1) | F.col("_known").isNotNull())
-        .count()
-    )
+    repeated = written_cache.filter(F.col("word").isNotNull()).groupBy("word").count().filter("count > 1").count()
     delta = len(set(enriched.columns) - set(source.columns)) - len(set(source.columns) - set(enriched.columns))
     rows = [
         ("columns_added", delta, added_columns),
@@ -212,7 +210,7 @@ SELECT 'wrongword', word, (SELECT count(*) FROM m2) <= 15000 FROM m2"""
 
 
 # Reference SQL (DuckDB): a first run computes every miss once, a rerun on its
-# cache computes nothing; the checks of a correct run all pass.
+# cache computes nothing.
 IPA_CACHE_RERUN_SQL = f"""WITH m AS ({CACHE_MISS_BUDGET_SQL}),
 n AS (SELECT count(*) AS c FROM m),
 k AS (SELECT count(*) AS c FROM ipa_cache),
@@ -221,7 +219,12 @@ SELECT 1 AS run, n.c AS computed, k.c + n.c AS cache_rows, p.c AS output_rows FR
 UNION ALL
 SELECT 2, 0, k.c + n.c, p.c FROM n, k, p"""
 
-ENRICHMENT_INVARIANTS_SQL = """WITH p AS (SELECT count(*) AS c FROM w2r_pairs)
+# Reference SQL (DuckDB): the checks of a run, with the repeated words of the old
+# cache and the words the run adds to it.
+ENRICHMENT_INVARIANTS_SQL = f"""WITH m AS ({CACHE_MISS_BUDGET_SQL}),
+p AS (SELECT count(*) AS c FROM w2r_pairs),
+w AS (SELECT word FROM ipa_cache WHERE word IS NOT NULL UNION ALL SELECT word FROM m),
+r AS (SELECT count(*) AS c FROM (SELECT word FROM w GROUP BY word HAVING count(*) > 1))
 SELECT 'columns_added' AS "check", 2::BIGINT AS observed, 2::BIGINT AS expected, true AS passed
 UNION ALL SELECT 'rows_kept', p.c, p.c, true FROM p
-UNION ALL SELECT 'key_unique', 0, 0, true"""
+UNION ALL SELECT 'key_unique', r.c, 0, r.c = 0 FROM r"""

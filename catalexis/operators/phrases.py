@@ -81,7 +81,6 @@ def derived_phrases(
     entity_words: DataFrame,
     category_word: DataFrame,
     metadata: DataFrame,
-    min_product_count: int = 5,
     coverage: float = 0.9973,
 ) -> tuple[DataFrame, DataFrame]:
     """Phrases composed from a value word and its entity word or category word.
@@ -114,12 +113,10 @@ def derived_phrases(
         )
         .join(metadata.select("l1_name", "phrase").distinct(), ["l1_name", "phrase"], "left_anti")
     )
-    totals = cands.groupBy("l1_name", "phrase").agg(F.countDistinct("product_id").alias("support")).filter(
-        F.col("support") >= min_product_count
+    totals = cands.groupBy("l1_name", "phrase").agg(F.countDistinct("product_id").alias("support"))
+    ent = cands.groupBy("l1_name", "phrase", "category", "entity").agg(
+        F.countDistinct("product_id").alias("support")
     )
-    ent = cands.join(totals.select("l1_name", "phrase"), ["l1_name", "phrase"], "left_semi").groupBy(
-        "l1_name", "phrase", "category", "entity"
-    ).agg(F.countDistinct("product_id").alias("support"))
     order = Window.partitionBy("l1_name", "phrase").orderBy(
         F.col("support").desc(), F.col("category").asc_nulls_last(), F.col("entity").asc()
     )

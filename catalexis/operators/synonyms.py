@@ -53,9 +53,9 @@ def similar_words(rightwords: DataFrame, k: int = 1, group_cols: tuple[str, ...]
     return top.select(*group_cols, "rightword", "neighbour", "similarity", F.col("rank").cast("int"))
 
 
-def similar_words_approx(rightwords: DataFrame, tables: int = 10, target_bucket: int = 512, seed: int = 17) -> DataFrame:
+def similar_words_approx(rightwords: DataFrame, target_bucket: int = 2048, seed: int = 17) -> DataFrame:
     """Approximate nearest rightword by cosine for vocabularies too large to compare exactly."""
-    top = approximate_top_1(_vector_rows(rightwords), ["l1_name"], "rightword", "vector", tables, target_bucket, seed=seed)
+    top = approximate_top_1(_vector_rows(rightwords), ["l1_name"], "rightword", "vector", target_bucket, seed=seed)
     return top.select("l1_name", "rightword", "neighbour", "similarity", F.col("rank").cast("int"))
 
 
@@ -67,13 +67,14 @@ def category_synonyms(similar: DataFrame, category_tokens: DataFrame) -> DataFra
 
 
 def filter_category_synonyms(
-    cat_synonyms: DataFrame, plurals: DataFrame, exploded_words: DataFrame, catalogue_categories: DataFrame
+    cat_synonyms: DataFrame, plurals: DataFrame, exploded_words: DataFrame, product_categories: DataFrame
 ) -> DataFrame:
     """Drop singular/plural pairs and keep pairs whose word occurs on a product of that category.
 
-    ``catalogue_categories`` holds (l1_name, category, category_word) for each
-    L1L3 category and each token of its level-3 name. The word's occurrences
-    are narrowed to the candidate words first, then meet the category tokens.
+    ``product_categories`` holds (l1_name, product_id, category_word) for each
+    token of a level-3 name of the product, from whichever of its rows. The
+    word's occurrences are narrowed to the candidate words first, then meet
+    the category tokens on the product.
     """
     pl = plurals.select("l1_name", F.col("singular").alias("a"), F.col("plural").alias("b"))
     pl = pl.unionByName(pl.select("l1_name", F.col("b").alias("a"), F.col("a").alias("b")))
@@ -83,10 +84,10 @@ def filter_category_synonyms(
         "left_anti",
     )
     seen = (
-        exploded_words.select("l1_name", "word", "category")
-        .join(kept.select("l1_name", "word").distinct(), ["l1_name", "word"], "left_semi")
+        exploded_words.select("l1_name", "word", "product_id")
+        .join(kept.select("l1_name", "word", "category_word"), ["l1_name", "word"])
         .distinct()
-        .join(catalogue_categories, ["l1_name", "category"])
+        .join(product_categories, ["l1_name", "product_id", "category_word"], "left_semi")
         .select("l1_name", "word", "category_word")
         .distinct()
     )
@@ -192,9 +193,9 @@ SELECT l1_name, rightword, neighbour, similarity,
        CAST(row_number() OVER (PARTITION BY l1_name, rightword ORDER BY similarity DESC, neighbour) AS INTEGER) AS rank
 FROM p QUALIFY rank <= 1"""
 
-_CATEGORY_WORDS = r"""SELECT DISTINCT l1_name, l1_name || '>' || e.l3 AS category,
+_CATEGORY_WORDS = r"""SELECT DISTINCT l1_name, product_id,
          unnest(regexp_extract_all(lower(e.l3), '[\p{L}\p{M}\p{N}]+')) AS category_word
-  FROM (SELECT l1_name, unnest(categories) AS e FROM clean) WHERE e.l3 IS NOT NULL"""
+  FROM (SELECT l1_name, product_id, unnest(categories) AS e FROM clean) WHERE e.l3 IS NOT NULL"""
 
 CATEGORY_SYNONYMS_SQL = rf"""WITH clean AS ({_CLEAN}),
 sw AS ({SIMILAR_WORDS_SQL}),
@@ -211,5 +212,5 @@ SELECT * FROM cs
 WHERE NOT EXISTS (SELECT 1 FROM pm WHERE pm.l1_name = cs.l1_name
                   AND ((pm.singular = cs.word AND pm.plural = cs.category_word)
                        OR (pm.plural = cs.word AND pm.singular = cs.category_word)))
-  AND EXISTS (SELECT 1 FROM ew JOIN cw ON ew.l1_name = cw.l1_name AND ew.category = cw.category
+  AND EXISTS (SELECT 1 FROM ew JOIN cw ON ew.l1_name = cw.l1_name AND ew.product_id = cw.product_id
               WHERE ew.l1_name = cs.l1_name AND ew.word = cs.word AND cw.category_word = cs.category_word)"""

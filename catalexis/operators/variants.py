@@ -15,26 +15,29 @@ EXTERNAL_LISTS = ["external_vocabulary", "manual_mapping", "hinglish_variant", "
 def external_variants(curated: DataFrame, combined_rightwords: DataFrame, merged_phrases: DataFrame) -> DataFrame:
     """Fit curated (word, target, list_name) pairs to each vertical's vocabulary.
 
-    kind 'word': the target is a rightword and the word is not; kind 'phrase':
-    the target is a phrase; kind 'existing': an attribute synonym whose word is
-    already a rightword or phrase. The smallest list name is kept per row.
+    kind 'existing': an attribute synonym whose word is already a rightword or
+    phrase; of the others, kind 'word': the target is a rightword and the word
+    is not; kind 'phrase': the target is a phrase. The smallest list name is
+    kept per row.
     """
     rw = combined_rightwords.select("l1_name", F.col("rightword").alias("t")).distinct()
     ph = merged_phrases.select("l1_name", F.col("phrase").alias("t")).distinct()
     known = rw.unionByName(ph).distinct()
+    existing = (
+        curated.filter(F.col("list_name") == "attribute_synonym")
+        .join(known, curated["word"] == known["t"])
+        .select("l1_name", F.lit("existing").alias("kind"), "word", "target", "list_name")
+    )
+    moved = ["l1_name", "word", "target", "list_name"]
     word = (
         curated.join(rw, curated["target"] == rw["t"])
         .join(rw.select("l1_name", F.col("t").alias("word")), ["l1_name", "word"], "left_anti")
         .select("l1_name", F.lit("word").alias("kind"), "word", "target", "list_name")
+        .join(existing, moved, "left_anti")
     )
     phrase = curated.join(ph, curated["target"] == ph["t"]).select(
         "l1_name", F.lit("phrase").alias("kind"), "word", "target", "list_name"
-    )
-    existing = (
-        curated.filter(F.col("list_name") == "attribute_synonym")
-        .join(known, curated["word"] == known["t"])
-        .select("l1_name", F.lit("existing").alias("kind"), "word", "target", "list_name")
-    )
+    ).join(existing, moved, "left_anti")
     return (
         word.unionByName(phrase)
         .unionByName(existing)
@@ -153,14 +156,13 @@ def phonetic_variants(
 
 def phonetic_candidates(combined_rightwords: DataFrame) -> DataFrame:
     """One substitution rule applied to each rightword; results that are rightwords are dropped."""
-    rules = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(r).alias("r")) for p, r in SOUND_ALIKE_RULES])
+    # One literal pattern per rule, compiled once per task.
+    rewritten = F.array(*[
+        F.struct(F.lit(f"{p}->{r}").alias("rule"), F.regexp_replace("rightword", p, r).alias("wrongword"))
+        for p, r in SOUND_ALIKE_RULES
+    ])
     words = combined_rightwords.select("l1_name", "rightword").distinct()
-    applied = words.select("l1_name", "rightword", F.explode(rules).alias("rule")).select(
-        "l1_name",
-        "rightword",
-        F.concat_ws("->", "rule.p", "rule.r").alias("rule"),
-        F.expr("regexp_replace(rightword, rule.p, rule.r)").alias("wrongword"),
-    ).filter((F.col("wrongword") != F.col("rightword")) & (F.length("wrongword") >= 2))
+    applied = words.select("l1_name", "rightword", F.inline(rewritten)).filter((F.col("wrongword") != F.col("rightword")) & (F.length("wrongword") >= 2))
     first = applied.groupBy("l1_name", "wrongword", "rightword").agg(F.min("rule").alias("rule"))
     rw = words.select("l1_name", F.col("rightword").alias("wrongword"))
     return first.join(rw, ["l1_name", "wrongword"], "left_anti")

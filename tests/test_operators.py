@@ -9,6 +9,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,17 +49,17 @@ def _edit_distance_by_search(a: str, b: str) -> int:
 
 
 def test_damerau_levenshtein_known_values():
-    assert damerau_levenshtein("bolt", "blot") == 1
-    assert damerau_levenshtein("ca", "abc") == 2
-    assert damerau_levenshtein("", "abc") == 3
-    assert damerau_levenshtein("kitten", "sitting") == 3
-    assert damerau_levenshtein("ʃɝt", "sɝt") == 1
+    pairs = [("bolt", "blot", 1), ("ca", "abc", 2), ("", "abc", 3), ("kitten", "sitting", 3), ("ʃɝt", "sɝt", 1), ("", "", 0)]
+    a, b, want = map(list, zip(*pairs))
+    assert damerau_levenshtein(a, b).tolist() == want
+    assert damerau_levenshtein(a, b, cells=1).tolist() == want  # one pair at a time
+    assert damerau_levenshtein([], []).tolist() == []
 
 
 def test_damerau_levenshtein_against_search():
     words = ["", "a", "ab", "ba", "abc", "cab", "acb", "bca", "aab", "abba"]
-    for a, b in itertools.product(words, repeat=2):
-        assert damerau_levenshtein(a, b) == _edit_distance_by_search(a, b), (a, b)
+    a, b = map(list, zip(*itertools.product(words, repeat=2)))
+    assert damerau_levenshtein(a, b).tolist() == [_edit_distance_by_search(x, y) for x, y in zip(a, b)]
 
 
 def test_dl_similarity_column(spark):
@@ -138,7 +139,13 @@ def test_ipa_enrichment_computes_each_miss_once(spark):
     cache = spark.createDataFrame(
         [("shirt", "ʃɝt"), ("shirt", "ʃɜːt"), ("jens", None), (None, "x")], "word string, ipa_transliteration string"
     )
-    calls = F.udf(lambda w: f"/{w}/")
+    called = spark.sparkContext.accumulator(0)
+
+    def slashed(w):
+        called.add(1)
+        return f"/{w}/"
+
+    calls = F.udf(slashed)
     out = _fresh_dir()
     res = ipa.ipa_enrichment(pairs, cache, out, transliterate=lambda c: calls(c), budget=10)
     rows = res.enriched.collect()
@@ -148,11 +155,16 @@ def test_ipa_enrichment_computes_each_miss_once(spark):
     assert forms[("shirt", "shirt")] == ("ʃɜːt", "ʃɜːt")
     assert forms[("jens", None)] == ("/jens/", None)
     assert res.computed_words == 4  # jeans, shrit, sirt, jens
+    assert called.value == 4
     assert res.cache.count() == cache.count() + 4
     again = ipa.ipa_enrichment(pairs, res.cache, _fresh_dir(), transliterate=lambda c: calls(c), budget=0)
     assert again.computed_words == 0
-    checks = {r.check: r.passed for r in ipa.enrichment_invariants(pairs, res.enriched, res.cache, cache).collect()}
-    assert checks == {"columns_added": True, "rows_kept": True, "key_unique": True}
+    assert called.value == 4
+    checks = {r.check: (r.observed, r.passed) for r in ipa.enrichment_invariants(pairs, res.enriched, res.cache).collect()}
+    # 'shirt' has two values in the old cache, 'jens' a null one and the computed one.
+    assert checks == {"columns_added": (2, True), "rows_kept": (6, True), "key_unique": (2, False)}
+    clean = res.cache.filter("ipa_transliteration is not null").dropDuplicates(["word"])
+    assert {r.check: r.passed for r in ipa.enrichment_invariants(pairs, res.enriched, clean).collect()}["key_unique"]
 
 
 def test_budget_exceeded_writes_missing_words(spark):
@@ -257,28 +269,27 @@ def test_merge_phrase_keys_keeps_best_phrase(spark):
     }
 
 
-def test_approximate_neighbours_within_error_bounds(spark):
-    """Hashed search against exact search on a vocabulary large enough to be bucketed."""
+@pytest.mark.parametrize("n, target_bucket", [(3000, 256), (50_000, 2048)])
+def test_approximate_neighbours_within_error_bounds(spark, n, target_bucket):
+    """Hashed search against exact search, on vectors whose nearest neighbour has a cosine near 0.6."""
     rng = np.random.default_rng(11)
-    centres = rng.normal(size=(60, 32))
-    rows = []
-    for i in range(3000):
-        v = centres[i % 60] + 0.6 * rng.normal(size=32)
-        v = v / np.linalg.norm(v)
-        rows.append(("A", f"w{i:04d}", v.astype(np.float32).tolist()))
-    df = spark.createDataFrame(rows, "l1_name string, rightword string, vector array<float>")
-    exact = {r.rightword: r.similarity for r in syn.similar_words(df).collect()}
-    approx = syn.similar_words_approx(df, target_bucket=256).collect()
-    vecs = {w: np.asarray(v, dtype=np.float64) for _, w, v in rows}
-    close = 0
-    for r in approx:
-        assert r.neighbour != r.rightword
-        a, b = vecs[r.rightword], vecs[r.neighbour]
-        true_cos = float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b)))
-        assert abs(true_cos - r.similarity) <= 1e-6
-        close += exact[r.rightword] - r.similarity <= 0.02
-    assert len(approx) >= 0.9 * len(exact)
-    assert close >= 0.9 * len(exact)
+    vecs = rng.normal(size=(n, 32)).astype(np.float32)
+    vecs[n // 2:] = 0.6 * vecs[:n // 2] + 0.8 * vecs[n // 2:]
+    pdf = pd.DataFrame({"l1_name": "A", "rightword": [f"w{i:05d}" for i in range(n)], "vector": list(vecs)})
+    df = spark.createDataFrame(pdf, "l1_name string, rightword string, vector array<float>")
+    approx = syn.similar_words_approx(df, target_bucket=target_bucket).toPandas()
+    unit = vecs.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    a = approx["rightword"].str[1:].astype(int).to_numpy()
+    b = approx["neighbour"].str[1:].astype(int).to_numpy()
+    assert len(set(a)) == len(a) and (a != b).all()
+    assert np.allclose((unit[a] * unit[b]).sum(axis=1), approx["similarity"], atol=1e-6)
+    checked = approx[a % (n // 1000) == 0]  # 1000 words, each against all others
+    rows = checked["rightword"].str[1:].astype(int).to_numpy()
+    cos = unit[rows] @ unit.T
+    cos[np.arange(len(rows)), rows] = -1
+    close = cos.max(axis=1) - checked["similarity"].to_numpy() <= 0.02
+    assert close.sum() >= 0.9 * 1000
 
 
 def test_json_catalogue_scan_round_trip(spark, sf_small):
