@@ -325,29 +325,45 @@ def change_summary(new: DataFrame, old: DataFrame, columns: list[str] = COMPARED
     return products.unionByName(attrs)
 
 
+def filter_entries(catalogue: DataFrame, filters: list[str] = FILTER_ATTRIBUTES) -> DataFrame:
+    """Distinct (vertical, filter attribute, normalised value, product)."""
+    long = catalogue.select("product_id", "l1_name", *filters).unpivot(
+        ["product_id", "l1_name"], filters, "attribute", "value"
+    )
+    return long.filter(F.col("value").isNotNull()).select(
+        "l1_name", "attribute", value_key("value").alias("value_key"), "product_id"
+    ).distinct()
+
+
 def filter_word_index(
     catalogue: DataFrame,
     filters: list[str] = FILTER_ATTRIBUTES,
-    buckets: int = 1,
+    list_size: int = 100_000,
 ) -> DataFrame:
     """Products per (vertical, filter attribute, normalised value), for hard filtering.
 
-    With ``buckets`` > 1 each posting list is split by product-id hash into
-    that many rows (a ``bucket`` column is added), which bounds the size of
-    any one row for very common values; the union of a key's rows is the same set.
+    A value's products are spread by hash over as many rows (``bucket``) as keep
+    each list near ``list_size``, so no row or task grows with the catalogue;
+    the union of a value's rows is its product set.
     """
-    long = catalogue.select("product_id", "l1_name", *filters).unpivot(
-        ["product_id", "l1_name"], filters, "attribute", "value"
+    entries = filter_entries(catalogue, filters)
+    keys = ["l1_name", "attribute", "value_key"]
+    sizes = entries.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.ceil(F.count("*") / list_size).alias("_buckets")
     )
-    keyed = long.filter(F.col("value").isNotNull()).select(
-        "l1_name", "attribute", value_key("value").alias("value_key"), "product_id"
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    spread = entries.join(sizes, same).withColumn(
+        "bucket", F.pmod(F.xxhash64("product_id"), F.col("_buckets")).cast("int")
+    )
+    out = spread.groupBy(*keys, "bucket").agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+    return out.select(*keys, F.size("products").cast("bigint").alias("product_count"), "products", "bucket")
+
+
+def token_entries(catalogue: DataFrame) -> DataFrame:
+    """Distinct (vertical, title token, product)."""
+    return catalogue.select(
+        "l1_name", F.explode(F.array_distinct(tokens("name_text"))).alias("token"), "product_id"
     ).distinct()
-    keys = ["l1_name", "attribute", "value_key"]
-    if buckets > 1:
-        keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int"))
-        keys = keys + ["bucket"]
-    out = keyed.groupBy(*keys).agg(F.array_sort(F.collect_list("product_id")).alias("products"))
-    return out.select(*keys, F.size("products").cast("bigint").alias("product_count"), "products")
 
 
 def open_token_index(catalogue: DataFrame, buckets: int = 1) -> DataFrame:
@@ -359,9 +375,7 @@ def open_token_index(catalogue: DataFrame, buckets: int = 1) -> DataFrame:
     that many rows (a ``bucket`` column is added), which bounds the size of a
     row for tokens found in a large share of all titles.
     """
-    pt = catalogue.select(
-        "product_id", "l1_name", F.explode(F.array_distinct(tokens("name_text"))).alias("token")
-    ).distinct()
+    pt = token_entries(catalogue)
     keys = ["l1_name", "token"]
     if buckets > 1:
         pt = pt.withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int"))
@@ -374,6 +388,26 @@ def open_token_index(catalogue: DataFrame, buckets: int = 1) -> DataFrame:
     ).select(*keys, F.size("products").cast("bigint").alias("product_count"), "products")
 
 
+def index_delta(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Which products enter and leave each entry of both indexes when ``new`` replaces ``old``.
+
+    Both catalogues' index rows meet in one aggregation; rows found in both are
+    dropped, so a serving index is patched with what is left.
+    """
+    def entries(catalogue: DataFrame, is_new: bool) -> DataFrame:
+        titles = token_entries(catalogue).select("l1_name", F.lit("name_text").alias("attribute"), F.col("token").alias("entry"), "product_id")
+        values = filter_entries(catalogue).withColumnRenamed("value_key", "entry")
+        return titles.unionByName(values).withColumn("is_new", F.lit(is_new))
+
+    keys = ["l1_name", "attribute", "entry", "product_id"]
+    return (
+        entries(new, True).unionByName(entries(old, False))
+        .groupBy(*keys).agg(F.min("is_new").alias("only_new"), F.max("is_new").alias("any_new"))
+        .filter(F.col("only_new") == F.col("any_new"))
+        .select(*keys, F.when(F.col("only_new"), "add").otherwise("remove").alias("change"))
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over views named after the input tables; tests compare
 # each with the Spark query of the same name.
@@ -435,9 +469,24 @@ long AS (UNPIVOT (SELECT product_id, l1_name, colour, material, pattern, gender
          ON colour, material, pattern, gender INTO NAME attribute VALUE value),
 k AS (SELECT DISTINCT l1_name, attribute, regexp_replace(lower(value), '\s+', ' ', 'g') AS value_key, product_id
       FROM long WHERE value IS NOT NULL)
-SELECT l1_name, attribute, value_key, count(*) AS product_count, list_sort(list(product_id)) AS products
+SELECT l1_name, attribute, value_key, count(*) AS product_count, list_sort(list(product_id)) AS products,
+       0 AS bucket
 FROM k GROUP BY ALL"""
 
+_INDEX_ENTRIES = r"""SELECT l1_name, 'name_text' AS attribute,
+         unnest(regexp_extract_all(lower(name_text), '[\p{{L}}\p{{M}}\p{{N}}]+')) AS entry, product_id FROM {0}
+  UNION
+  SELECT l1_name, attribute, regexp_replace(lower(value), '\s+', ' ', 'g'), product_id
+  FROM (UNPIVOT (SELECT product_id, l1_name, colour, material, pattern, gender FROM {0})
+        ON colour, material, pattern, gender INTO NAME attribute VALUE value)"""
+
+INDEX_DELTA_SQL = f"""WITH new_products AS ({CLEAN_CATALOGUE_SQL}),
+old_products AS ({CLEAN_CATALOGUE_SQL.replace("FROM products", "FROM products_prev")}),
+n AS ({_INDEX_ENTRIES.format("new_products")}),
+o AS ({_INDEX_ENTRIES.format("old_products")})
+SELECT *, 'add' AS change FROM (SELECT * FROM n EXCEPT SELECT * FROM o)
+UNION ALL SELECT *, 'remove' FROM (SELECT * FROM o EXCEPT SELECT * FROM n)"""
+
 _L1L3_ROWS = f"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
 rc AS (SELECT *, list_transform(list_filter(categories, lambda e: e.l3 IS NOT NULL), lambda e: l1_name || '>' || e.l3) AS cs
        FROM clean),

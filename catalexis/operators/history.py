@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import uuid
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from catalexis.functions.text import normalise
+from catalexis.sources.records import note, noted
 
+HISTORY_SCHEMA = "query_normalised string, sku bigint, freq bigint, days bigint, first_day timestamp, last_day timestamp"
 CLICK_COLUMNS = ["query", "query_normalised", "sku", "freq", "click_day", "loaded_at"]
 
 
@@ -25,114 +31,100 @@ def aggregate_history(rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_clicks(clicks: DataFrame) -> DataFrame:
+    """Each different click row once, with ``qn`` and ``copies``, the number of its repeats.
+
+    Rows are shuffled once, by (normalised query, sku), which the history's own
+    aggregation reuses; a query that carries a large share of all clicks still
+    spreads over its skus.
+    """
+    rows = with_normalised(clicks).repartition("qn", "sku")
+    return rows.groupBy(*CLICK_COLUMNS, "qn").agg(F.count("*").alias("copies"))
+
+
 def click_history_clean(clicks: DataFrame) -> DataFrame:
     """Click frequencies per normalised query and sku, exact repeated rows counted once.
 
-    Rows are shuffled once, by (normalised query, sku): the de-duplication of
-    exact repeats and the aggregation both run on that partitioning, and a
-    query that carries a large share of all clicks still spreads over its skus.
     Empty normalised queries are dropped; zero-frequency rows count in days.
     """
-    rows = with_normalised(clicks).filter(F.col("qn") != "")
-    rows = rows.repartition("qn", "sku").dropDuplicates([*CLICK_COLUMNS, "qn"])
-    return aggregate_history(rows)
-
-
-def repeated_row_count(clicks: DataFrame) -> int:
-    """How many rows of the raw log are exact repeats of another row."""
-    total = clicks.count()
-    return total - clicks.distinct().count()
+    return aggregate_history(distinct_clicks(clicks).filter(F.col("qn") != ""))
 
 
 # ------------------------------------------------------------------ daily upsert
-DAILY_SCHEMA = "query_normalised string, sku bigint, click_day timestamp, freq bigint, cutoff string"
+COMMIT = "cutoff timestamp, path string, whole boolean"
 
 
-def daily_clicks(rows: DataFrame) -> DataFrame:
-    """Click rows (with ``qn``) reduced to one row per (query, sku, day), repeats counted once."""
-    deduped = rows.filter(F.col("qn") != "").dropDuplicates([*CLICK_COLUMNS])
-    return deduped.groupBy(F.col("qn").alias("query_normalised"), "sku", "click_day").agg(
-        F.sum("freq").alias("freq")
+def click_changes(clicks: DataFrame) -> DataFrame:
+    """Clicks summed per (query_normalised, sku), with the days they fell on."""
+    return distinct_clicks(clicks).filter(F.col("qn") != "").groupBy(F.col("qn").alias("query_normalised"), "sku").agg(
+        F.sum("freq").alias("freq"), F.collect_set("click_day").alias("click_days")
     )
 
 
-def history_from_daily(daily: DataFrame) -> DataFrame:
-    """The click history (freq, days, first and last day per query and sku) from daily rows."""
-    return daily.groupBy("query_normalised", "sku").agg(
-        F.sum("freq").alias("freq"),
-        F.countDistinct("click_day").alias("days"),
-        F.min("click_day").alias("first_day"),
-        F.max("click_day").alias("last_day"),
+def merge_changes(changes: DataFrame) -> DataFrame:
+    """Change sets merged to one row per (query_normalised, sku); days in several sets count once."""
+    return changes.groupBy("query_normalised", "sku").agg(
+        F.sum("freq").alias("freq"), F.array_distinct(F.flatten(F.collect_list("click_days"))).alias("click_days")
     )
 
 
-LABEL_FORMAT = "%Y%m%dT%H%M%S%f"
-
+def _commits(spark: SparkSession, store: str) -> list[Row]:
+    return sorted(noted(spark, os.path.join(store, "commits"), COMMIT), key=lambda c: c["cutoff"])
 
-def _cutoff_label(cutoff) -> str:
-    return cutoff.strftime(LABEL_FORMAT)
 
+def _since_whole(commits: list[Row]) -> list[Row]:
+    """The newest whole table and the change sets after it."""
+    whole = [i for i, c in enumerate(commits) if c["whole"]]
+    return commits[whole[-1]:] if whole else commits
 
-def processed_cutoffs(spark, store: str) -> list:
-    """Cut-offs whose load has been committed to the store, oldest first."""
-    import os
 
-    commits = os.path.join(store, "commits")
-    try:
-        rows = spark.read.schema("label string").json(commits).collect()
-    except Exception as e:  # no commit written yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return []
-        raise
-    from datetime import datetime
+def _stored_changes(spark: SparkSession, commits: list[Row]) -> DataFrame:
+    return spark.read.parquet(*[c["path"] for c in _since_whole(commits)])
 
-    return sorted({datetime.strptime(r["label"], LABEL_FORMAT) for r in rows})
 
-
-def upsert_clicks(clicks: DataFrame, store: str, cutoff) -> bool:
+def upsert_clicks(clicks: DataFrame, store: str, cutoff: datetime, compact_every: int = 7) -> bool:
     """Merge the rows loaded after the last committed cut-off and up to ``cutoff`` into ``store``.
 
-    The store keeps one daily-grain change set per cut-off in
-    ``store``/daily/cutoff=<label>, written with dynamic partition overwrite,
-    and one commit record per cut-off in ``store``/commits. A cut-off already
-    committed is skipped, so a repeated run changes nothing; a run stopped
-    before its commit is redone from the start, overwriting only its own
-    partition. Exact repeated rows share ``loaded_at`` and so fall in the same
-    load, where they are counted once. Returns whether anything was merged.
-    """
-    import os
+    Each cut-off writes its clicks, keyed by (query_normalised, sku), to a new
+    folder and then commits it. Every ``compact_every`` cut-offs the whole
+    merged history is written instead, so readers never merge more sets than
+    that. A cut-off already committed is skipped, so a repeated run changes
+    nothing; what a run stopped before its commit wrote is never read. Exact
+    repeated rows share ``loaded_at`` and so fall in the same load, where they
+    are counted once. Returns whether anything was merged.
 
+    A new cut-off before the newest committed one is refused: its rows are in
+    the store already.
+    """
     spark = clicks.sparkSession
-    done = processed_cutoffs(spark, store)
-    if cutoff in done:
+    done = _commits(spark, store)
+    if cutoff in [c["cutoff"] for c in done]:
         return False
-    previous = max((c for c in done if c < cutoff), default=None)
     window = F.col("loaded_at") <= F.lit(cutoff)
-    if previous is not None:
-        window = window & (F.col("loaded_at") > F.lit(previous))
-    label = _cutoff_label(cutoff)
-    batch = daily_clicks(with_normalised(clicks.filter(window))).withColumn("cutoff", F.lit(label))
-    (
-        batch.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("cutoff")
-        .parquet(os.path.join(store, "daily"))
-    )
-    spark.createDataFrame([(label,)], "label string").coalesce(1).write.mode(
-        "append"
-    ).json(os.path.join(store, "commits"))
+    if done:
+        newest = done[-1]["cutoff"]
+        if cutoff < newest:
+            raise ValueError(f"cut-off {cutoff} comes before {newest}, up to which clicks are already merged")
+        window = window & (F.col("loaded_at") > F.lit(newest))
+    changes = click_changes(clicks.filter(window))
+    whole = len(_since_whole(done)) >= compact_every
+    if whole:
+        changes = merge_changes(_stored_changes(spark, done).unionByName(changes))
+    path = os.path.join(store, "clicks", uuid.uuid4().hex)
+    changes.write.mode("errorifexists").parquet(path)
+    note(spark, os.path.join(store, "commits"), COMMIT, cutoff, path, whole)
     return True
 
 
-def stored_history(spark, store: str) -> DataFrame:
-    """The click history as of the last committed cut-off (uncommitted change sets ignored)."""
-    import os
-
-    labels = [_cutoff_label(c) for c in processed_cutoffs(spark, store)]
-    if not labels:
-        return history_from_daily(spark.createDataFrame([], DAILY_SCHEMA))
-    daily = spark.read.schema(DAILY_SCHEMA).parquet(os.path.join(store, "daily"))
-    return history_from_daily(daily.filter(F.col("cutoff").isin(labels)))
+def stored_history(spark: SparkSession, store: str) -> DataFrame:
+    """The click history as of the last committed cut-off."""
+    done = _commits(spark, store)
+    if not done:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return merge_changes(_stored_changes(spark, done)).select(
+        "query_normalised", "sku", "freq", F.size("click_days").cast("bigint").alias("days"),
+        F.array_min("click_days").alias("first_day"), F.array_max("click_days").alias("last_day"),
+    )
 
 
 # ------------------------------------------------------------ reference SQL

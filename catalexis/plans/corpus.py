@@ -9,6 +9,9 @@ their shuffles) instead of re-declaring them.
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -30,9 +33,10 @@ from catalexis.operators import synonyms as syn
 from catalexis.operators import variants as var
 from catalexis.operators import vocabulary as voc
 from catalexis.operators.ipa import usable_cache
-from catalexis.sources.catalogue import category_entries, clean_catalogue, verticals
+from catalexis.sources.catalogue import category_entries, clean_rows, read_ingested, verticals
 from catalexis.sources.lists import list_entries, mapping
 from catalexis.session import new_run_dir
+from catalexis.sources.records import note, noted
 from catalexis.sources.tables import Tables
 
 
@@ -67,38 +71,69 @@ class Settings:
 
 
 class CorpusBuild:
-    """All corpus tables of one catalogue snapshot, declared lazily."""
+    """All corpus tables of one catalogue snapshot, declared lazily.
 
-    def __init__(self, spark: SparkSession, tables: Tables, settings: Settings | None = None):
+    ``ingested`` names the catalogue that ``catalogue_ingest`` wrote, which is
+    then read instead of the raw one. ``store`` names a folder for this one
+    snapshot and its settings, where jobs share the tables they have built.
+    """
+
+    def __init__(
+        self, spark: SparkSession, tables: Tables, settings: Settings | None = None,
+        ingested: str | None = None, store: str | None = None,
+    ):
         self.spark = spark
         self.tables = tables
         self.settings = settings or Settings()
+        self.ingested = ingested
+        self.store = store
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, path: str, settings: Settings | None = None) -> "CorpusBuild":
-        return cls(spark, Tables.from_dir(spark, path), settings)
+    def from_dir(cls, spark: SparkSession, path: str, settings: Settings | None = None, **stored: str | None) -> "CorpusBuild":
+        return cls(spark, Tables.from_dir(spark, path), settings, **stored)
+
+    def with_tables(self, **frames: DataFrame) -> "CorpusBuild":
+        """A build with the same settings over other inputs in place of some of these."""
+        return CorpusBuild(self.spark, Tables(self.spark, {**self.tables.frames, **frames}), self.settings)
 
-    def _hub(self, df: DataFrame) -> DataFrame:
-        """A table many stages read, written once as Parquet to the shared folder and read back.
+    def written(self, df: DataFrame) -> DataFrame:
+        """``df`` written once as Parquet to the shared folder and read back.
 
         This cuts its lineage (a lost executor never recomputes upstream
         stages) and, unlike a row checkpoint, later readers get column pruning
         and filter pushdown on the written table.
         """
-        if not self.settings.materialise:
-            return df
         path = new_run_dir(self.spark, "table")
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _hub(self, name: str, declare: Callable[[], DataFrame]) -> DataFrame:
+        """A table many stages read, written once.
+
+        With a ``store``, a table that an earlier job of this build finished
+        there is read as it is, and nothing it depends on is declared at all.
+        """
+        if not self.settings.materialise:
+            return declare()
+        if self.store is None:
+            return self.written(declare())
+        record = os.path.join(self.store, "finished", name)
+        for found in noted(self.spark, record, "path string"):
+            return self.spark.read.parquet(found["path"])
+        path = os.path.join(self.store, f"{name}-{uuid.uuid4().hex[:12]}")
+        declare().write.mode("errorifexists").parquet(path)
+        note(self.spark, record, "path string", path)
+        return self.spark.read.parquet(path)
+
     # ----------------------------------------------------------------- inputs
     @cached_property
     def catalogue(self) -> DataFrame:
-        return self._hub(clean_catalogue(self.tables.products))
+        """The ingested catalogue if there is one, else the raw rows, cleaned as they are read."""
+        return read_ingested(self.spark, self.ingested) if self.ingested else clean_rows(self.tables.products)
 
     @cached_property
     def previous_catalogue(self) -> DataFrame:
-        return clean_catalogue(self.tables.products_prev)
+        return clean_rows(self.tables.products_prev)
 
     @cached_property
     def verticals(self) -> DataFrame:
@@ -164,7 +199,7 @@ class CorpusBuild:
     @cached_property
     def rightwords(self) -> DataFrame:
         s = self.settings
-        return self._hub(voc.rightwords(
+        return self._hub("rightwords", lambda: voc.rightwords(
             self.raw_rightwords,
             self.catalogue,
             self.tables.word_vectors,
@@ -189,13 +224,13 @@ class CorpusBuild:
 
     @cached_property
     def combined_rightwords(self) -> DataFrame:
-        return self._hub(voc.combined_rightwords(
+        return self._hub("combined_rightwords", lambda: voc.combined_rightwords(
             self.static_words, self.verticals, self.rightwords, self.brand_collection_words
         ))
 
     @cached_property
     def plural_mappings(self) -> DataFrame:
-        return self._hub(voc.plural_mappings(self.combined_rightwords, self.lemma_pairs, self.catalogue))
+        return self._hub("plural_mappings", lambda: voc.plural_mappings(self.combined_rightwords, self.lemma_pairs, self.catalogue))
 
     @cached_property
     def category_tokens(self) -> DataFrame:
@@ -232,7 +267,7 @@ class CorpusBuild:
         s = self.settings
         return ph.derived_phrases(
             self.exploded_words, self.rightwords, self.static_words, self.entity_words,
-            self.category_words, self.phrase_metadata, s.phrase_min_product_count, s.min_entities_coverage,
+            self.category_words, self.phrase_metadata, s.min_entities_coverage,
         )
 
     @property
@@ -249,7 +284,7 @@ class CorpusBuild:
 
     @cached_property
     def merged_phrases(self) -> DataFrame:
-        return self._hub(ph.merge_phrase_keys(self.combined_phrases))
+        return self._hub("merged_phrases", lambda: ph.merge_phrase_keys(self.combined_phrases))
 
     # --------------------------------------------------------------- entities
     @cached_property
@@ -258,21 +293,15 @@ class CorpusBuild:
         return ent.entity_corpus_combined(words, self.derived_phrase_entities, self.attribute_phrases)
 
     @cached_property
-    def _entity_corpus(self) -> tuple[DataFrame, DataFrame]:
-        syn = mapping(self.tables.term_mappings, "external_synonym")
-        corpus, _ = ent.entity_corpus(
-            self.entity_corpus_combined, self.combined_rightwords, self.merged_phrases, self.plural_mappings, syn
-        )
-        corpus = self._hub(corpus)
-        return corpus, ent.roll_up(corpus)
-
-    @property
     def entity_corpus(self) -> DataFrame:
-        return self._entity_corpus[0]
+        return self._hub("entity_corpus", lambda: ent.entity_corpus(
+            self.entity_corpus_combined, self.combined_rightwords, self.merged_phrases, self.plural_mappings,
+            mapping(self.tables.term_mappings, "external_synonym"),
+        ))
 
-    @property
+    @cached_property
     def token_entities(self) -> DataFrame:
-        return self._entity_corpus[1]
+        return ent.roll_up(self.entity_corpus)
 
     @cached_property
     def numeric_ranges(self) -> DataFrame:
@@ -308,7 +337,7 @@ class CorpusBuild:
 
     @cached_property
     def similar_words(self) -> DataFrame:
-        return self._hub(syn.similar_words(self.rightwords, self.settings.max_similar_items))
+        return self._hub("similar_words", lambda: syn.similar_words(self.rightwords, self.settings.max_similar_items))
 
     @cached_property
     def similar_words_approx(self) -> DataFrame:
@@ -319,14 +348,14 @@ class CorpusBuild:
         return syn.category_synonyms(self.similar_words, self.category_tokens)
 
     @cached_property
-    def catalogue_category_words(self) -> DataFrame:
+    def product_category_words(self) -> DataFrame:
         e = category_entries(self.catalogue).filter(F.col("l3").isNotNull())
-        return e.select("l1_name", F.col("l1l3").alias("category"), F.explode(tokens("l3")).alias("category_word")).distinct()
+        return e.select("l1_name", "product_id", F.explode(tokens("l3")).alias("category_word")).distinct()
 
     @cached_property
     def filtered_category_synonyms(self) -> DataFrame:
         return syn.filter_category_synonyms(
-            self.category_synonyms, self.plural_mappings, self.exploded_words, self.catalogue_category_words
+            self.category_synonyms, self.plural_mappings, self.exploded_words, self.product_category_words
         )
 
     @cached_property
@@ -356,21 +385,24 @@ class CorpusBuild:
 
     @cached_property
     def token_properties(self) -> DataFrame:
+        return self._hub("token_properties", self._token_properties)
+
+    def _token_properties(self) -> DataFrame:
         words = self.refined_words.select(
             "l1_name", F.col("rightword").alias("token"), F.lit("word").alias("kind"), F.col("refined_categories").alias("categories")
         )
         phrases = self.refined_phrases.select(
             "l1_name", F.col("phrase").alias("token"), F.lit("phrase").alias("kind"), F.col("refined_categories").alias("categories")
         )
-        return self._hub(
-            syn.token_properties(words.unionByName(phrases), self.token_entities.select("l1_name", "token", "entities"), self.synonym_sources())
+        return syn.token_properties(
+            words.unionByName(phrases), self.token_entities.select("l1_name", "token", "entities"), self.synonym_sources()
         )
 
     # ----------------------------------------------------------------- splits
     @cached_property
     def split_candidates(self) -> DataFrame:
         s = self.settings
-        return self._hub(spl.split_candidates(
+        return self._hub("split_candidates", lambda: spl.split_candidates(
             self.combined_rightwords, self.stop_words, s.splitword_products_threshold, s.single_character_products_threshold
         ))
 
@@ -384,7 +416,7 @@ class CorpusBuild:
 
     @cached_property
     def click_history(self) -> DataFrame:
-        return self._hub(hist.click_history_clean(self.tables.query_clicks))
+        return self._hub("click_history", lambda: hist.click_history_clean(self.tables.query_clicks))
 
     @cached_property
     def right_queries(self) -> DataFrame:
@@ -394,7 +426,7 @@ class CorpusBuild:
 
     @cached_property
     def user_split_words(self) -> DataFrame:
-        return self._hub(spl.user_split_words(self.right_queries, self.merged_phrases, self.combined_rightwords))
+        return self._hub("user_split_words", lambda: spl.user_split_words(self.right_queries, self.merged_phrases, self.combined_rightwords))
 
     @cached_property
     def splitter_vocab(self) -> DataFrame:
@@ -404,7 +436,9 @@ class CorpusBuild:
     @cached_property
     def external_variants(self) -> DataFrame:
         curated = mapping(self.tables.term_mappings, var.EXTERNAL_LISTS, collapse_spaces=True, keep_list_name=True)
-        return self._hub(var.external_variants(curated, self.combined_rightwords, self.merged_phrases))
+        return self._hub(
+            "external_variants", lambda: var.external_variants(curated, self.combined_rightwords, self.merged_phrases)
+        )
 
     @cached_property
     def spell_variants(self) -> DataFrame:
@@ -470,13 +504,24 @@ class CorpusBuild:
 
     @cached_property
     def final_one_to_one(self) -> DataFrame:
-        return self._hub(sc.one_to_one(self.final_score))
+        return self._hub("final_one_to_one", lambda: sc.one_to_one(self.final_score))
+
+    @cached_property
+    def correction_candidates(self) -> DataFrame:
+        """This build's word variants and the given correction pairs of each vertical's words, cleaned."""
+        words = self.rightword_set()
+        given = self.tables.w2r_pairs.select("wrongword", "rightword").distinct().join(words, "rightword").join(
+            words.withColumnRenamed("rightword", "wrongword"), ["l1_name", "wrongword"], "left_anti"
+        )
+        pairs = self.combined_word_variants.select("l1_name", "wrongword", "rightword").unionByName(given).distinct()
+        phrases = self.external_variants.filter(F.col("kind") == "phrase")
+        return var.clean_variants(pairs, phrases, self.plural_mappings)
 
     @cached_property
     def built_scores(self) -> DataFrame:
-        """Scores of this build's own cleaned word variants, per vertical."""
+        """Scores of the correction candidates, per vertical."""
         s = self.settings
-        pairs = self.clean_variants
+        pairs = self.written(self.correction_candidates)
         enriched = self.enrich_in_memory(pairs)
         sims = sc.edit_similarity(enriched.select("wrongword", "rightword", "ipa_wrongword", "ipa_rightword"))
         sims = pairs.select("l1_name", "wrongword", "rightword").join(sims, ["wrongword", "rightword"])
@@ -495,7 +540,7 @@ class CorpusBuild:
 
     @cached_property
     def correction_dictionary(self) -> DataFrame:
-        return self._hub(chk.correction_dictionary(
+        return self._hub("correction_dictionary", lambda: chk.correction_dictionary(
             self.user_split_words, self.split_words, self.combined_rightwords, self.final_one_to_one
         ))
 
@@ -536,7 +581,7 @@ class CorpusBuild:
 
     @cached_property
     def combined_phrase_variants(self) -> DataFrame:
-        return self._hub(pv.combined_phrase_variants(
+        return self._hub("combined_phrase_variants", lambda: pv.combined_phrase_variants(
             self.brand_chunks, self.brand_acronyms, self.brand_list,
             self.external_variants.filter(F.col("kind") == "phrase"),
             self.plural_permutations, self.phrase_key_variants, self.inflected_phrases,

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catalexis.functions.text import trim_ws
 from catalexis.operators import catalogue as cat
 from catalexis.operators import context_spell as ctx
+from catalexis.operators import demand
 from catalexis.operators import export as ex
 from catalexis.operators import history as hist
-from catalexis.operators import ipa
+from catalexis.operators import interpret, ipa
 from catalexis.operators import spellcheck as chk
 from catalexis.operators import splitting as spl
 from catalexis.plans.corpus import CorpusBuild
@@ -28,8 +29,8 @@ from catalexis.sources.catalogue import clean_catalogue, read_ingested, rejected
 from catalexis.sources.tables import SCHEMAS, Tables
 
 
-def _build(spark: SparkSession, data_dir: str) -> CorpusBuild:
-    return CorpusBuild.from_dir(spark, data_dir)
+def _build(spark: SparkSession, data_dir: str, **stored: str | None) -> CorpusBuild:
+    return CorpusBuild.from_dir(spark, data_dir, **stored)
 
 
 # --------------------------------------------------------------------- catalogue
@@ -155,8 +156,12 @@ def entity_corpus_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir).entity_corpus_combined
 
 def entity_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amended entity corpus."""
-    return _build(spark, data_dir).entity_corpus
+    """The amended entity corpus, rolled up per token."""
+    return _build(spark, data_dir).token_entities
+
+def token_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attributes each word or phrase can stand for."""
+    return _build(spark, data_dir).token_entities.select("l1_name", "token", "entities", "n_categories")
 
 def numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile ranges of numeric attributes."""
@@ -250,9 +255,15 @@ def final_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best correction per wrongword."""
     return _build(spark, data_dir).final_one_to_one
 
-def spell_check_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queries corrected token by token."""
-    return _build(spark, data_dir).spell_check_queries
+def spell_check_queries(
+    spark: SparkSession, data_dir: str, ingested: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Queries corrected token by token.
+
+    ``ingested`` and ``store`` name a catalogue and a folder of tables that
+    earlier jobs wrote (see ``CorpusBuild``); what is there is not built again.
+    """
+    return _build(spark, data_dir, ingested=ingested, store=store).spell_check_queries
 
 def spell_check_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-token trace of the query correction."""
@@ -290,7 +301,7 @@ def word_corpus_w2r(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Scored corrections with identity rows, written as CSV, with the non-identity rows as an error list."""
     out = out_dir or new_run_dir(spark, "word_corpus_w2r")
     b = _build(spark, data_dir)
-    table = b._hub(b.word_corpus_w2r)
+    table = b.written(b.word_corpus_w2r)
     ex.write_csv(table, os.path.join(out, "csv"))
     ex.write_csv(table.filter(~F.col("is_identity")), os.path.join(out, "errors_csv"))
     return table
@@ -299,7 +310,7 @@ def word_corpus_r2x(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Each rightword with its variants, written as CSV (variants as JSON text) and JSON lines."""
     out = out_dir or new_run_dir(spark, "word_corpus_r2x")
     b = _build(spark, data_dir)
-    table = b._hub(b.word_corpus_r2x)
+    table = b.written(b.word_corpus_r2x)
     ex.write_csv(table, os.path.join(out, "csv"))
     ex.write_json(table, os.path.join(out, "json"))
     return table
@@ -308,7 +319,7 @@ def export_phrase_corpus(spark: SparkSession, data_dir: str, out_dir: str | None
     """One document per phrase lookup key, written as JSON lines and CSV (arrays as JSON text)."""
     out = out_dir or new_run_dir(spark, "export_phrase_corpus")
     b = _build(spark, data_dir)
-    table = b._hub(b.export_phrase_corpus)
+    table = b.written(b.export_phrase_corpus)
     ex.write_json(table, os.path.join(out, "json"))
     ex.write_csv(table, os.path.join(out, "csv"))
     return table
@@ -320,7 +331,7 @@ def export_entity_corpus(
     """One document per token (category -> entities), written as JSON lines and published over JDBC."""
     out = out_dir or new_run_dir(spark, "export_entity_corpus")
     b = _build(spark, data_dir)
-    table = b._hub(b.export_entity_corpus)
+    table = b.written(b.export_entity_corpus)
     ex.write_json(table, os.path.join(out, "json"))
     _publish(table, "ENTITY_CORPUS", url, properties)
     return table
@@ -332,7 +343,7 @@ def export_numeric_corpus(
     """One document per category (entity -> ranges), written as JSON lines and published over JDBC."""
     out = out_dir or new_run_dir(spark, "export_numeric_corpus")
     b = _build(spark, data_dir)
-    table = b._hub(b.export_numeric_corpus)
+    table = b.written(b.export_numeric_corpus)
     ex.write_json(table, os.path.join(out, "json"))
     _publish(table, "NUMERIC_CORPUS", url, properties)
     return table
@@ -374,11 +385,11 @@ def click_history_clean(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the click history (frequencies per normalised query and sku) and its repeat count."""
     out = out_dir or new_run_dir(spark, "click_history_clean")
     clicks = Tables.from_dir(spark, data_dir).query_clicks
-    ex.write_parquet(hist.click_history_clean(clicks), os.path.join(out, "history"))
-    repeats = clicks.groupBy(*hist.CLICK_COLUMNS).count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_rows")
-    )
-    ex.write_json(repeats, os.path.join(out, "report"))
+    seen = Observation()
+    rows = hist.distinct_clicks(clicks).observe(seen, F.sum(F.col("copies") - 1).alias("repeated_rows"))
+    ex.write_parquet(hist.aggregate_history(rows.filter(F.col("qn") != "")), os.path.join(out, "history"))
+    report = spark.createDataFrame([(seen.get["repeated_rows"] or 0,)], "repeated_rows bigint")
+    ex.write_json(report, os.path.join(out, "report"))
     return spark.read.parquet(os.path.join(out, "history"))
 
 
@@ -420,7 +431,7 @@ def filter_word_index(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the hard-filter index partitioned by vertical and return it read back."""
     out = out_dir or new_run_dir(spark, "filter_word_index")
     ex.write_parquet(cat.filter_word_index(_build(spark, data_dir).catalogue), out, partition_by=["l1_name"])
-    return spark.read.parquet(out).select("l1_name", "attribute", "value_key", "product_count", "products")
+    return spark.read.parquet(out).select("l1_name", "attribute", "value_key", "product_count", "products", "bucket")
 
 
 def open_token_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -430,6 +441,12 @@ def open_token_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(out).select("l1_name", "token", "product_count", "products")
 
 
+def index_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products entering and leaving each index entry since the previous catalogue."""
+    b = _build(spark, data_dir)
+    return cat.index_delta(b.catalogue, b.previous_catalogue)
+
+
 def splitter_vocab(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The extended splitter vocabulary; the word list is also written as gzip text."""
     out = out_dir or new_run_dir(spark, "splitter_vocab")
@@ -499,16 +516,16 @@ def cache_miss_budget(spark: SparkSession, data_dir: str, budget: int = 15000, o
 
 
 def enrichment_invariants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Checks of an enrichment run: two columns added, rows kept, no word computed twice."""
+    """Checks of an enrichment run: two columns added, rows kept, every cache word unique."""
     out = out_dir or new_run_dir(spark, "enrichment_invariants")
     t = Tables.from_dir(spark, data_dir)
     res = ipa.ipa_enrichment(t.w2r_pairs, t.ipa_cache, out)
-    return ipa.enrichment_invariants(t.w2r_pairs, res.enriched, res.cache, t.ipa_cache)
+    return ipa.enrichment_invariants(t.w2r_pairs, res.enriched, res.cache)
 
 
 # ------------------------------------------------------ end-to-end corrections
 def spelling_correction_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scored correction per wrongword and vertical, from this build's own word variants."""
+    """One scored correction per wrongword and vertical, from this build's word variants and the given pairs."""
     return _build(spark, data_dir).built_one_to_one
 
 
@@ -534,11 +551,49 @@ def _context_model(b: CorpusBuild) -> DataFrame:
 def context_spell_correct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct every normalised query token by score and bigram context."""
     b = _build(spark, data_dir)
-    model = b._hub(_context_model(b))
+    model = b.written(_context_model(b))
     texts = b.normalised_queries.select("normalised")
     return ctx.correct_tokens(texts, model, b.final_score)
 
 
+def query_interpretation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brands, filter values and categories that each corrected query names."""
+    b = _build(spark, data_dir)
+    terms = interpret.search_terms(b.brand_list, b.hard_filter_value_counts, b.catalogue, b.plural_mappings)
+    model = b.written(_context_model(b))
+    corrected = ctx.correct_tokens(b.normalised_queries.select("normalised"), model, b.final_score)
+    return interpret.interpret_queries(b.written(corrected.select("normalised", "pos", "corrected")), b.written(terms))
+
+
+# ------------------------------------------------------------ evidence from clicks
+def history_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that the searchers of each vocabulary word click."""
+    b = _build(spark, data_dir)
+    return demand.history_categories(b.click_history, b.combined_rightwords, b.catalogue)
+
+
+BACKTEST_CUTOFF = datetime(2026, 12, 1, tzinfo=timezone.utc)
+
+
+def correction_backtest(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Corrections built from the clicks before ``cutoff``, tested on the later ones."""
+    clicks = Tables.from_dir(spark, data_dir).query_clicks
+    earlier = F.coalesce(F.col("click_day") < F.lit(cutoff), F.lit(False))
+    b = _build(spark, data_dir).with_tables(query_clicks=clicks.filter(earlier))
+    return demand.correction_backtest(
+        hist.click_history_clean(clicks.filter(~earlier)), b.catalogue, b.product_words, b.stop_words,
+        b.rightword_set(), b.written(b.built_one_to_one),
+    )
+
+
+def corpus_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary and corrections built from the current catalogue against those of the previous one."""
+    new = _build(spark, data_dir)
+    old = new.with_tables(products=new.tables.products_prev)
+    entries = [b.written(demand.corpus_entries(b.combined_rightwords, b.built_one_to_one)) for b in (new, old)]
+    return demand.corpus_comparison(*entries, new.click_history)
+
+
 # ---------------------------------------------------------------- publication
 def variants_with_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and phrase tokens with their chosen variants and assembled properties."""
@@ -559,7 +614,7 @@ def export_word_corpus(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the seven word-corpus views as JSON and CSV; one row per view with rows read back."""
     out = out_dir or new_run_dir(spark, "export_word_corpus")
     b = _build(spark, data_dir)
-    views = ex.word_corpus_views(b._hub(b.word_variants_with_properties))
+    views = ex.word_corpus_views(b.written(b.word_variants_with_properties))
     paths = ex.write_views(views, out)
     rows = [(name, paths[name], spark.read.json(os.path.join(paths[name], "json")).count()) for name in views]
     return spark.createDataFrame(rows, "view string, path string, rows bigint")
@@ -569,6 +624,7 @@ def corpus_tables(b: CorpusBuild) -> dict[str, DataFrame]:
     """The published corpora, each keyed by vertical."""
     return {
         "word_r2x": b.word_corpus_r2x,
+        "word_properties": b.word_variants_with_properties,
         "word_w2r": b.combined_rightwords.select("l1_name", F.col("rightword").alias("word")).join(
             b.word_corpus_w2r, F.col("word") == F.col("rightword")
         ).drop("word"),
@@ -582,10 +638,17 @@ EMBEDDED_DATABASE = "jdbc:derby:memory:catalexis_corpus;create=true"
 EMBEDDED_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
+def _target(spark: SparkSession, url: str | None, properties: dict[str, str] | None) -> tuple[str, dict[str, str]]:
+    """The database to publish to; a local session without one gets an embedded database in its own process."""
+    if url:
+        return url, properties or {}
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("publishing from a cluster needs the JDBC address of a database that every executor reaches")
+    return EMBEDDED_DATABASE, {**EMBEDDED_DRIVER, **(properties or {})}
+
+
 def _publish(df: DataFrame, table: str, url: str | None, properties: dict[str, str] | None) -> None:
-    """Publish ``df`` to a relational table; without a URL, to an in-process embedded database."""
-    if url is None:
-        url, properties = EMBEDDED_DATABASE, {**EMBEDDED_DRIVER, **(properties or {})}
+    url, properties = _target(df.sparkSession, url, properties)
     ex.write_jdbc(df, url, table, properties)
 
 
@@ -594,12 +657,10 @@ def corpus_publish_relational(
 ) -> DataFrame:
     """Publish the word, phrase, entity and numeric corpora to relational tables and count them back.
 
-    ``url`` is a JDBC address reachable from every executor. Without one, an
-    embedded in-memory Derby database inside this process stands in, which
-    suits a local session only.
+    ``url`` is a JDBC address reachable from every executor. On a local session
+    an embedded in-memory Derby database inside this process can stand in.
     """
-    if url is None:
-        url, properties = EMBEDDED_DATABASE, {**EMBEDDED_DRIVER, **(properties or {})}
+    url, properties = _target(spark, url, properties)
     b = _build(spark, data_dir)
     rows = []
     for name, df in corpus_tables(b).items():

@@ -38,14 +38,22 @@ def clean_strings(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def clean_rows(raw: DataFrame) -> DataFrame:
+    """Every row with a product id, its strings trimmed with blanks as null.
+
+    Exact repeats stay, so nothing is shuffled and a reader's columns alone are
+    scanned. Corpus jobs count distinct products, which repeats don't change.
+    """
+    return clean_strings(raw).filter(F.col("product_id").isNotNull())
+
+
 def clean_catalogue(raw: DataFrame) -> DataFrame:
-    """The cleaned catalogue every corpus job reads.
+    """The cleaned catalogue as ingestion stores it: ``clean_rows`` without exact repeats.
 
-    Strings are trimmed with blanks as null, rows without a product id are
-    removed and exact repeats collapse to one row. Rows that share an id but
-    differ in content are all kept; case and Unicode are left alone.
+    Rows that share an id but differ in content are all kept; case and Unicode
+    are left alone.
     """
-    return clean_strings(raw).filter(F.col("product_id").isNotNull()).distinct()
+    return clean_rows(raw).distinct()
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

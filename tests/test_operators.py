@@ -366,14 +366,18 @@ def test_bucketed_indexes_hold_the_same_sets(spark, sf_small):
     from catalexis.plans.corpus import CorpusBuild
 
     catalogue = CorpusBuild.from_dir(spark, sf_small).catalogue
-    for build, keys in ((cat.open_token_index, ["l1_name", "token"]),
-                        (cat.filter_word_index, ["l1_name", "attribute", "value_key"])):
+    for build, keys, split_up in ((cat.open_token_index, ["l1_name", "token"], {"buckets": 4}),
+                                  (cat.filter_word_index, ["l1_name", "attribute", "value_key"], {"list_size": 10})):
         whole = {tuple(r[k] for k in keys): set(r.products) for r in build(catalogue).collect()}
         split: dict = {}
-        for r in build(catalogue, buckets=4).collect():
+        longest = 0
+        for r in build(catalogue, **split_up).collect():
             assert r.product_count == len(r.products) and r.products == sorted(r.products)
-            split.setdefault(tuple(r[k] for k in keys), set()).update(r.products)
-        assert split == whole
+            split.setdefault(tuple(r[k] for k in keys), []).extend(r.products)
+            longest = max(longest, len(r.products))
+        assert {k: set(v) for k, v in split.items()} == whole
+        assert all(len(v) == len(set(v)) for v in split.values())
+        assert longest < max(map(len, whole.values()))
 
 
 def test_vocabulary_coverage_by_hand(spark):
@@ -472,18 +476,36 @@ def test_plural_permutations_by_brute_force(spark):
     assert sum(1 for r in got if r[2] == "box shirt man cap hat") == 16
 
 
-def test_upsert_recovers_from_a_stop_before_commit(spark):
-    """A change set written without its commit (a stopped run) is ignored, then replaced on rerun."""
+def test_upsert_recovers_from_a_stop_before_commit(spark, monkeypatch):
+    """Clicks written by a run that stopped before its commit are ignored, and the rerun counts them once."""
     clicks = _clicks(spark)
     store = _fresh_dir()
     cuts = [datetime(2026, 7, 20), datetime(2026, 9, 30)]
     assert hist.upsert_clicks(clicks, store, cuts[0])
-    # Made-up leftovers of a run stopped after writing the second change set.
-    stale = spark.createDataFrame(
-        [("red shirt", 100, datetime(2026, 7, 1), 999, hist._cutoff_label(cuts[1]))], hist.DAILY_SCHEMA
-    )
-    stale.write.mode("append").partitionBy("cutoff").parquet(os.path.join(store, "daily"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(hist, "note", stop)
+        with pytest.raises(KeyboardInterrupt):
+            hist.upsert_clicks(clicks, store, cuts[1])
     partial = sorted(hist.stored_history(spark, store).collect())
     assert partial == sorted(hist.click_history_clean(clicks.filter(F.col("loaded_at") <= F.lit(cuts[0]))).collect())
     assert hist.upsert_clicks(clicks, store, cuts[1])
     assert sorted(hist.stored_history(spark, store).collect()) == sorted(hist.click_history_clean(clicks).collect())
+
+
+def test_upsert_compacts_and_refuses_earlier_cutoffs(spark):
+    clicks = _clicks(spark)
+    store = _fresh_dir()
+    cuts = [datetime(2026, 7, 10), datetime(2026, 7, 15), datetime(2026, 7, 25), datetime(2026, 9, 30)]
+    for c in cuts:
+        assert hist.upsert_clicks(clicks, store, c, compact_every=2)
+    with pytest.raises(ValueError):
+        hist.upsert_clicks(clicks, store, datetime(2026, 7, 12))
+    commits = hist._commits(spark, store)
+    assert [c["whole"] for c in commits] == [False, False, True, False]
+    merged = spark.read.parquet(commits[2]["path"])
+    assert merged.count() == merged.select("query_normalised", "sku").distinct().count()
+    assert sorted(hist.stored_history(spark, store).collect()) == sorted(hist.click_history_clean(clicks).collect())

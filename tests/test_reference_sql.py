@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalexis.operators import catalogue as cat
+from catalexis.operators import demand
 from catalexis.operators import entities as ent
 from catalexis.operators import history as hist
 from catalexis.operators import ipa
@@ -33,6 +34,8 @@ CASES = {
     "hard_filter_value_counts": (jobs.hard_filter_value_counts, cat.HARD_FILTER_VALUE_COUNTS_SQL),
     "open_token_index": (jobs.open_token_index, cat.OPEN_TOKEN_INDEX_SQL),
     "filter_word_index": (jobs.filter_word_index, cat.FILTER_WORD_INDEX_SQL),
+    "index_delta": (jobs.index_delta, cat.INDEX_DELTA_SQL),
+    "history_categories": (jobs.history_categories, demand.HISTORY_CATEGORIES_SQL),
     "brand_list": (jobs.brand_list, cat.BRAND_LIST_SQL),
     "special_brands": (jobs.special_brands, cat.SPECIAL_BRANDS_SQL),
     "transpose_attributes": (jobs.transpose_attributes, cat.TRANSPOSE_ATTRIBUTES_SQL),
