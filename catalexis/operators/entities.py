@@ -58,7 +58,8 @@ def entity_corpus(
     bare = valid.join(own, ["l1_name", "token"], "left_anti")
 
     def copied(tokens: DataFrame, links: DataFrame, keys: list[str], origin: str) -> DataFrame:
-        both = links.unionByName(links.withColumnsRenamed({"source": "token", "token": "source"}))
+        swapped = {"source": "token", "token": "source"}
+        both = links.unionByName(links.select(*[F.col(swapped.get(c, c)).alias(c) for c in links.columns]))
         return (
             tokens.join(both, keys)
             .join(own.select("l1_name", F.col("token").alias("source"), "category", "entity", "support"), ["l1_name", "source"])
