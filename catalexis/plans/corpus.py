@@ -510,7 +510,9 @@ class CorpusBuild:
     def correction_candidates(self) -> DataFrame:
         """This build's word variants and the given correction pairs of each vertical's words, cleaned."""
         words = self.rightword_set()
-        given = self.tables.w2r_pairs.select("wrongword", "rightword").distinct().join(words, "rightword").join(
+        given = self.tables.w2r_pairs.select(
+            clean_entry("wrongword").alias("wrongword"), clean_entry("rightword").alias("rightword")
+        ).filter(F.col("wrongword").isNotNull()).distinct().join(words, "rightword").join(
             words.withColumnRenamed("rightword", "wrongword"), ["l1_name", "wrongword"], "left_anti"
         )
         pairs = self.combined_word_variants.select("l1_name", "wrongword", "rightword").unionByName(given).distinct()
