@@ -44,8 +44,7 @@ class WindowRuns:
     """Runs of windows with one name: ``first`` position, ``size`` in windows, number of the ``text``.
 
     ``periodic`` runs hold their name's string more than once, so their own
-    windows may be equal. ``chosen`` has the hash of every string that gives a
-    name, once for each place where it stands.
+    windows may be equal.
     """
 
     name: np.ndarray
@@ -53,14 +52,13 @@ class WindowRuns:
     size: np.ndarray
     text: np.ndarray
     periodic: np.ndarray
-    chosen: np.ndarray
 
 
 def window_runs(raw: np.ndarray, at: np.ndarray) -> WindowRuns:
     """All runs in some texts, whose offsets in ``raw`` are ``at``; windows never cross texts."""
     if len(raw) < WINDOW:
         none = np.zeros(0, np.int64)
-        return WindowRuns(none.astype(np.uint64), none, none, none, none.astype(bool), none.astype(np.uint64))
+        return WindowRuns(none.astype(np.uint64), none, none, none, none.astype(bool))
     grams = gram_hashes(np.ascontiguousarray(raw)) | np.uint64(1)
     names = over_each_window(np.minimum, grams)
     # Positions too close to the end of their text start no window.
@@ -79,5 +77,5 @@ def window_runs(raw: np.ndarray, at: np.ndarray) -> WindowRuns:
     again = np.concatenate([[0, 0], np.cumsum(grams[place][1:] == grams[place][:-1])])
     low, high = np.searchsorted(place, first), np.searchsorted(place, first + size + GRAMS - 1)
     return WindowRuns(
-        names[first], first, size, np.searchsorted(at, first, "right") - 1, again[high] > again[np.minimum(low + 1, high)], grams[place]
+        names[first], first, size, np.searchsorted(at, first, "right") - 1, again[high] > again[np.minimum(low + 1, high)]
     )

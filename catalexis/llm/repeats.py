@@ -5,13 +5,14 @@ with a smaller id, or further up in the same one. The work takes three passes:
 
 1. Every run of windows has a name that equal windows share (see ``anchors``).
    Counting the names tells which ones occur more than once; only they can hold
-   repeats. Tasks get this as bitmaps of fixed size. A full bitmap lets more
-   windows through but never loses one.
-2. The runs with such names meet by name. Equal runs are settled by comparing
-   them. For the others, a suffix sort by prefix doubling ranks all positions of
-   a shard, and equal ranks give the equal windows. Windows of very frequent
-   names are sent one by one instead, each as a digest under its own hash, so
-   that equal ones can be combined before the shuffle and no name fills a task.
+   repeats. It also tells whether all runs of a name are equal. Tasks get this as
+   bitmaps of fixed size. A full bitmap sends more bytes but never loses a window.
+2. The runs with such names meet by name. Where all runs of a name are equal, a
+   digest of each is enough. For the others, a suffix sort by prefix doubling
+   ranks all positions of a shard, and equal ranks give the equal windows. If
+   such a name is very frequent, its windows are sent one by one, each as a
+   digest under its own hash, so that equal ones can be combined before the
+   shuffle and no name fills a task.
 3. The spans found are cut out of their documents.
 """
 
@@ -33,50 +34,76 @@ from catalexis.llm.storage import stored
 from catalexis.llm.words import in_chunks, text_bytes
 
 NAME_BITS = 27
-SLICES = 1024
+SLICE_BITS = 10
 HASH_BITS = 23
-FREQUENT = 2048
+FREQUENT = 8192
 RANKED = 64
-CHUNK = 1 << 20
+CHUNK = 1 << 20  # bytes worked on at a time; the runs of a name that is not frequent fill about as many
 FIRST = np.iinfo(np.int64).min
 DIGEST = 16
 RUNS = "name long, doc_id long, text_hash long, start long, windows long, periodic boolean, body binary"
 SPANS = "doc_id long, text_hash long, start long, end long"
+COUNTS = {"slice": pa.int64(), "names": pa.binary(), "contents": pa.binary(), "counts": pa.binary()}
+#: What is known of a name: its runs are equal, they differ, or they differ and are frequent. 0: it occurs once.
+EQUAL, VARIED, CROWDED = 1, 2, 3
+
+
+def _by_content(names: np.ndarray, contents: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of name and content in sorted order, with the sum of their counts."""
+    order = np.lexsort((contents, names))
+    names, contents = names[order], contents[order]
+    head = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (contents[1:] != contents[:-1])])[: len(names)])
+    return names[head], contents[head], np.add.reduceat(counts[order], head) if len(head) else counts
 
 
 def _name_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The names in a partition and how often each occurs, packed by slices of the name space."""
-    names = [np.zeros(0, np.uint64)]
+    """The names in a partition, a hash of what their runs hold and how often that occurs, packed by slices of the name space.
+
+    Names are cut to the 32 bits after those of the slice. Names that become equal
+    by this only count as having different contents.
+    """
+    names, contents = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for batch in batches:
-        names += [window_runs(*text_bytes(part.column("text"))).chosen for part in in_chunks(batch, most=CHUNK)]
-    name, count = np.unique(np.concatenate(names), return_counts=True)
-    cut = np.searchsorted(name >> np.uint64(64 - SLICES.bit_length() + 1), np.arange(SLICES + 1)).tolist()
-    rows = [(i, name[a:b].tobytes(), count[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b]
-    yield pa.RecordBatch.from_pydict(dict(zip(("slice", "names", "counts"), map(list, zip(*rows, strict=True)), strict=True)) if rows else {
-        "slice": pa.array([], pa.int64()), "names": pa.array([], pa.binary()), "counts": pa.array([], pa.binary())
-    })
+        for part in in_chunks(batch, most=CHUNK):
+            raw, offsets = text_bytes(part.column("text"))
+            runs, data = window_runs(raw, offsets), raw.tobytes()
+            ends = runs.first + runs.size + WINDOW - 1
+            held = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(runs.first.tolist(), ends.tolist(), strict=True)], np.uint64)
+            # A periodic run may repeat itself, so it never counts as equal to all others.
+            names += [runs.name, runs.name[runs.periodic]]
+            contents += [held, ~held[runs.periodic]]
+    name = np.concatenate(names) >> np.uint64(32 - SLICE_BITS)
+    name, content, count = _by_content(name, np.concatenate(contents), np.ones(len(name), np.uint32))
+    cut = np.searchsorted(name >> np.uint64(32), np.arange((1 << SLICE_BITS) + 1)).tolist()
+    rows = [
+        (i, name[a:b].astype(np.uint32).tobytes(), content[a:b].tobytes(), count[a:b].astype(np.uint32).tobytes())
+        for i, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if a < b
+    ]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(COUNTS)
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, COUNTS.values(), strict=True)], list(COUNTS))
 
 
 def _marked_names(batches: Iterator[pa.RecordBatch], frequent: int) -> Iterator[pa.RecordBatch]:
-    """Bitmaps of the names that occur more than once, and of the frequent ones, for each slice."""
+    """What is known of the names of each slice, as the two bitmaps of EQUAL, VARIED and CROWDED."""
     slices: dict[int, list[dict]] = {}
     for batch in batches:
         for row in batch.to_pylist():
             slices.setdefault(row["slice"], []).append(row)
-    size = (1 << NAME_BITS) // SLICES
     for number, rows in slices.items():
-        name, inverse = np.unique(np.frombuffer(b"".join(r["names"] for r in rows), np.uint64), return_inverse=True)
-        count = np.bincount(inverse, np.frombuffer(b"".join(r["counts"] for r in rows), np.uint32))
-        bits = np.zeros((2, size), bool)
-        place = (name >> np.uint64(64 - NAME_BITS)).astype(np.int64) - number * size
-        bits[0, place[count > 1]] = bits[1, place[count > frequent]] = True
-        packed = np.packbits(bits, axis=1)
-        yield pa.RecordBatch.from_pydict({"slice": [number], "repeated": [packed[0].tobytes()], "frequent": [packed[1].tobytes()]})
+        packed = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (("names", np.uint32), ("contents", np.uint64), ("counts", np.uint32)))
+        name, _, count = _by_content(*packed)
+        head = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
+        total, varied = np.add.reduceat(count.astype(np.int64), head), np.diff(np.append(head, len(name))) > 1
+        known = np.where(total > 1, EQUAL + varied + (varied & (total > frequent)), 0).astype(np.uint8)
+        state = np.zeros(1 << (NAME_BITS - SLICE_BITS), np.uint8)
+        np.maximum.at(state, name[head] >> np.uint32(32 + SLICE_BITS - NAME_BITS), known)
+        yield pa.RecordBatch.from_pydict({"slice": [number], "low": [np.packbits(state & 1).tobytes()], "high": [np.packbits(state >> 1).tobytes()]})
 
 
-def _has(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
+def _known(bitmaps: np.ndarray, names: np.ndarray) -> np.ndarray:
     place = (names >> np.uint64(64 - NAME_BITS)).astype(np.int64)
-    return (bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+    low, high = bitmaps[:, place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1
+    return low + 2 * high
 
 
 def _single_windows(raw: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,28 +116,29 @@ def _single_windows(raw: np.ndarray, first: np.ndarray, size: np.ndarray) -> tup
     return at, name
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], bitmaps: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Runs that may repeat elsewhere. Rows without a body are spans that this partition has settled already."""
     seen: dict[bytes, tuple[int, int, int]] = {}
     for batch in batches:
         for part in in_chunks(batch, most=CHUNK):
             raw, offsets = text_bytes(part.column("text"))
             runs = window_runs(raw, offsets)
-            wanted = _has(repeated, runs.name)
+            known = _known(bitmaps, runs.name)
+            wanted = known > 0
             names, first, size, text = (x[wanted] for x in (runs.name, runs.first, runs.size, runs.text))
-            many, periodic = _has(frequent, names), runs.periodic[wanted]
+            many, whole, periodic = known[wanted] == CROWDED, known[wanted] == VARIED, runs.periodic[wanted]
             if many.any():
                 at, own = _single_windows(np.ascontiguousarray(raw), first[many], size[many])
                 texts = np.repeat(text[many], size[many])
                 names, first = np.concatenate([names[~many], own]), np.concatenate([first[~many], at])
                 size, text = np.concatenate([size[~many], np.ones(len(at), np.int64)]), np.concatenate([text[~many], texts])
-                periodic = np.concatenate([periodic[~many], np.zeros(len(at), bool)])
+                whole, periodic = (np.concatenate([x[~many], np.zeros(len(at), bool)]) for x in (whole, periodic))
             ids, hashes = part.column("doc_id").fill_null(FIRST).to_pylist(), part.column("text_hash").to_pylist()
-            data, base, runs_left = raw.tobytes(), offsets.tolist(), len(first) - int(runs.size[wanted][many].sum())
+            data, base = raw.tobytes(), offsets.tolist()
             fresh, bodies, done = [], [], []
-            for i, (s, n, t) in enumerate(zip(first.tolist(), size.tolist(), text.tolist(), strict=True)):
+            for i, (s, n, t, bytes_needed) in enumerate(zip(first.tolist(), size.tolist(), text.tolist(), whole.tolist(), strict=True)):
                 body, place = data[s : s + n + WINDOW - 1], (ids[t], hashes[t], s - base[t])
-                if i >= runs_left:
+                if not bytes_needed:
                     body = xxhash.xxh3_128_digest(body)
                 if (earlier := seen.get(body)) is None or place < earlier:
                     seen[body] = place
@@ -163,22 +191,38 @@ def prefix_ranks(data: np.ndarray) -> np.ndarray:
     return rank
 
 
+def _whole_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches in the order of their names, cut anew so that no name is split."""
+    held = []
+    for batch in batches:
+        name = batch.column("name").to_numpy()
+        if cut := int(np.searchsorted(name, name[-1])) if len(name) else 0:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif held and len(name) and held[-1].column("name")[-1].as_py() != name[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _spans(rows: pa.Table, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    columns = [rows.column(c).combine_chunks() for c in ("doc_id", "text_hash")]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(start), pa.array(start + windows + WINDOW - 1)], ["doc_id", "text_hash", "start", "end"])
+
+
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of windows that also start earlier, among the runs of some names."""
+    """Spans of windows that also start earlier, from runs in the order of their names."""
+    for rows in _whole_names(batches):
+        settled = rows.filter(pc.is_null(rows.column("body")))
+        yield _spans(settled, settled.column("start").to_numpy(), settled.column("windows").to_numpy())
+        if settled.num_rows < rows.num_rows:
+            yield from _repeats_among(rows.filter(pc.is_valid(rows.column("body"))).combine_chunks())
 
-    def spans(rows: pa.Table, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            rows.column("doc_id").combine_chunks(), rows.column("text_hash").combine_chunks(), pa.array(start), pa.array(start + windows + WINDOW - 1),
-        ], ["doc_id", "text_hash", "start", "end"])
 
-    kept = []
-    for batch in batches:
-        known, waiting = batch.column("body").is_null(), batch.column("body").is_valid()
-        rows = pa.Table.from_batches([batch.filter(known)])
-        yield spans(rows, rows.column("start").to_numpy(), rows.column("windows").to_numpy())
-        kept.append(batch.filter(waiting))
-    if not kept or not (rows := pa.Table.from_batches(kept).combine_chunks()).num_rows:
-        return
+def _repeats_among(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Spans of windows that also start earlier, among all runs of some names."""
     name, start, windows, hashed = (rows.column(c).to_numpy() for c in ("name", "start", "windows", "text_hash"))
     body = rows.column("body").combine_chunks().dictionary_encode().indices.to_numpy()
     doc = rows.column("doc_id").fill_null(FIRST).to_numpy()
@@ -188,8 +232,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
     same = (doc[order] == doc[earliest]) & (hashed[order] == hashed[earliest]) & (start[order] == start[earliest])
     later = order[~same]
-    yield spans(rows.take(pa.array(later)), start[later], windows[later])
-    # One run is left for each body. A name with a single one is settled, and so are windows sent as digests.
+    yield _spans(rows.take(pa.array(later)), start[later], windows[later])
+    # One run is left for each body. A name with a single one is settled, and so are runs and windows sent as digests.
     left = order[first]
     left = left[pc.binary_length(rows.column("body")).to_numpy()[left] > DIGEST]
     _, inverse, count = np.unique(name[left], return_inverse=True, return_counts=True)
@@ -201,7 +245,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in np.split(left, np.flatnonzero(np.diff(part)) + 1) if len(left) else []:
         some = some[np.lexsort((start[some], hashed[some], doc[some]))]
         run, offset, size = repeated_windows(rows.column("body").take(pa.array(some)).to_pylist(), windows[some])
-        yield spans(rows.take(pa.array(some[run])), start[some[run]] + offset, size)
+        yield _spans(rows.take(pa.array(some[run])), start[some[run]] + offset, size)
 
 
 def repeated_windows(bodies: list[bytes], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -246,16 +290,16 @@ def repeated_spans(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     Rows with equal doc_id and text count as one document; documents that share
     only the id are ordered by a hash of their texts. A null id comes first.
     """
-    names = documents.select("text").mapInArrow(_name_counts, "slice long, names binary, counts binary").repartition("slice")
-    marked = names.mapInArrow(lambda b: _marked_names(b, frequent), "slice long, repeated binary, frequent binary").collect()
+    names = documents.select("text").mapInArrow(_name_counts, "slice long, names binary, contents binary, counts binary").repartition("slice")
+    marked = names.mapInArrow(lambda b: _marked_names(b, frequent), "slice long, low binary, high binary").collect()
     bitmaps = np.zeros((2, (1 << NAME_BITS) // 8), np.uint8)
-    size = bitmaps.shape[1] // SLICES
+    size = bitmaps.shape[1] >> SLICE_BITS
     for row in marked:
         part = slice(row["slice"] * size, (row["slice"] + 1) * size)
-        bitmaps[0, part], bitmaps[1, part] = (np.frombuffer(row[c], np.uint8) for c in ("repeated", "frequent"))
+        bitmaps[0, part], bitmaps[1, part] = (np.frombuffer(row[c], np.uint8) for c in ("low", "high"))
     shared = documents.sparkSession.sparkContext.broadcast(bitmaps)
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(lambda b: _candidates(b, *shared.value), RUNS).repartition("name").mapInArrow(_settle, SPANS)
+    return rows.mapInArrow(lambda b: _candidates(b, shared.value), RUNS).repartition("name").sortWithinPartitions("name").mapInArrow(_settle, SPANS)
 
 
 def remove_repeats(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:

@@ -108,7 +108,7 @@ def test_large_bucket_of_near_fingerprints(spark):
     assert links.count() < 60 * len(near)
 
 
-@pytest.mark.parametrize("frequent", [2048, 1])
+@pytest.mark.parametrize("frequent", [repeats.FREQUENT, 1])
 def test_remove_repeats(documents, frequent):
     seen, want = {}, []
     order = sorted({(d is not None, d or 0, t) for d, t in DOCUMENTS if t}, key=lambda r: r[:2])
