@@ -13,7 +13,9 @@ import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +27,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: A line break, real or written as an escape, and the next line's indent.
+BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+#: The letter of an escape (n of \n) is no part of the base64 text after it.
+BASE64 = re.compile(rf"(?:(?<![A-Za-z0-9+/])(?<!\\(?=[nrt]))|(?<=\\[nrt]))[A-Za-z0-9+/]{{40,}}(?:{BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+LINE = re.compile(rf"(?:{BREAK})?([A-Za-z0-9+/]+)")
 HEX_BYTES = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){32,}(?![0-9A-Za-z])")
 #: A text without a match of this holds no secret; it is tried on whole columns first.
 MAY_HOLD = (
@@ -103,6 +109,26 @@ def is_signed_token(header: str, claims: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
+def base64_keys(text: str, start: int, end: int) -> Iterator[Span]:
+    """Private keys in the base64 lines text[start:end]; each begins with a line."""
+    lines = [m.span(1) for m in LINE.finditer(text, start, end)]
+    body = "".join(text[a:b] for a, b in lines)
+    offsets = list(accumulate((b - a for a, b in lines), initial=0))
+    done = 0
+    for (first, _), offset in zip(lines, offsets, strict=False):
+        head = decoded(body[offset : offset + 20])
+        if offset < done or not (head.startswith(b"openssh-key-v1\0") or head[:1] == b"\x30" and 2 in head[2:7]):
+            continue
+        rest = body[offset:]
+        if size := private_key_size(decoded(rest[: len(rest) - (len(rest) % 4 == 1)])):
+            done = offset + -(-size * 4 // 3)
+            line = bisect_left(offsets, done) - 1
+            last = lines[line][0] + done - offsets[line]
+            while last < end and text[last] == "=":
+                last += 1
+            yield first, 4, last
+
+
 def find_secrets(text: str) -> list[Span]:
     """(start, kind number, end) of all secrets in code points, in order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -110,13 +136,7 @@ def find_secrets(text: str) -> list[Span]:
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     spans += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     for m in BASE64.finditer(text):
-        letters = [i for i, c in enumerate(m[0], m.start()) if c not in "\r\n="]
-        body = "".join(text[i] for i in letters)
-        if size := private_key_size(decoded(body[: len(body) - (len(body) % 4 == 1)])):
-            last = letters[-(-size * 4 // 3) - 1] + 1
-            while last < m.end() and text[last] == "=":
-                last += 1
-            spans.append((m.start(), 4, last))
+        spans += base64_keys(text, m.start(), m.end())
     for m in HEX_BYTES.finditer(text):
         if size := private_key_size(bytes.fromhex(m[0])):
             spans.append((m.start(), 4, m.start() + 2 * size))

@@ -213,6 +213,18 @@ def test_secrets(spark):
     assert cleaned[1] == "see <secret> end" and cleaned[4] is None and cleaned[10] == "clean text"
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n", "\\r\\n", "\n    ", "\r\n\t"])
+def test_keys_over_several_lines(line_break):
+    """Keys in JSON strings, settings files and indented blocks; the key is made up, its numbers are counters."""
+    body = b"\x02\x01\x00" + b"".join(bytes([2, 40, *range(1, 41)]) for _ in range(8))
+    whole = base64.b64encode(b"\x30\x82" + len(body).to_bytes(2, "big") + body).decode()
+    key = line_break.join(whole[i : i + 64] for i in range(0, len(whole), 64))
+    before, after = f"-----BEGIN RSA PRIVATE KEY-----{line_break}", f"{line_break}-----END RSA PRIVATE KEY-----"
+    assert secret_scan.blanked(before + key + after, "<secret>") == before + "<secret>" + after
+    other = "Q" * 44 + line_break  # a line of base64 that is no key
+    assert secret_scan.blanked(other + key + line_break + key, "<secret>") == f"{other}<secret>{line_break}<secret>"
+
+
 def test_quality(spark):
     """Shouted, symbol-ridden and repetitive text goes; prose in sentences stays."""
     good = [". ".join(prose(100 * i + j, 9).capitalize() + " is to a" for j in range(8)) + "." for i in range(150)]
