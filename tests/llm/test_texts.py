@@ -130,7 +130,6 @@ def test_remove_repeats(documents, frequent):
 def test_token_files(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     got = token_files.token_offsets(documents, path).collect()
     want = defaultdict(list)
     for doc, text in DOCUMENTS:
@@ -147,10 +146,11 @@ def test_token_files(documents):
 
 def test_pieces_cut_at_spaces():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["a  b\n c", " x", None, "", "it's  don't 's ", "é,  x", "<|endoftext|> a", "\x1c a \x85b", "tab\t x", "end ", "so, it. is ,. no", "Yes."]
+    texts = ["a  b\n c", " x", None, "", "it's  don't 's ", "é,  x", "<|endoftext|> a", "\x1c a \x85b", "tab\t x", "end ", "so, it. is ,. no", "Yes.", "a <|endoftext|>, b.<|endoftext|>c d"]
     cache = token_files.PieceCache(path)
-    want = [e.ids for e in cache.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert [ids.tolist() for ids in cache.encode(pa.array(texts))] == want
+    assert cache.encode(pa.array(["<|endoftext|>"]))[0].tolist() == [50256]
 
 
 @pytest.mark.parametrize(("n", "below"), [(0, 1), (1, 1), (1, 10**12), (255, 300), (256, 10), (5000, 10**6), (700, 700)])
