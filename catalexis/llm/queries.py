@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalexis.llm import decontaminate, pieces, quality, repeats, secret_scan, simhash, token_files, top_k
+from catalexis.llm import decontaminate, importance, pieces, quality, repeats, secret_scan, simhash, token_files, top_k, word_bpe
 from catalexis.llm.storage import table
 
 
@@ -54,3 +54,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document."""
     return decontaminate.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("text_hash")
+
+
+def word_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's BPE ids and of the text they decode to."""
+    return word_bpe.encoding_digests(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of 5 % of the documents, the likelier the more they resemble the benchmark's texts."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
