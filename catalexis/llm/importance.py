@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalexis.llm.checksums import crc32_joined, eight_bytes, xxh64
 from catalexis.llm.ordering import numbered
 from catalexis.llm.ragged import take_runs
 from catalexis.llm.storage import stored
@@ -48,19 +48,36 @@ class FeatureTable:
         joined[at[1:] - 1] = 0x20
         first = [np.arange(max(0, len(words.start) - n)) for n in range(LONGEST)]
         first = [f[words.text[f] == words.text[f + n]] for n, f in enumerate(first)]
-        self.text = words.text[np.concatenate(first)]
-        start, end = at[np.concatenate(first)], np.concatenate([at[f + n + 1] - 1 for n, f in enumerate(first)])
-        data, digest = joined.tobytes(), xxhash.xxh64_intdigest
-        self.key = np.fromiter((digest(data[s:e]) for s, e in zip(start.tolist(), end.tolist(), strict=True)), np.uint64, len(start))
-        self._intern(joined, start, end)
-        used = np.flatnonzero(self.owner >= 0)
-        owner = self.owner[used]
-        self.bucket = np.zeros(len(self.owner), np.int64)
-        crc = (zlib.crc32(data[s:e]) for s, e in zip(start[owner].tolist(), end[owner].tolist(), strict=True))
-        self.bucket[used] = np.fromiter(crc, np.int64, len(used)) % buckets
+        more = np.repeat(np.arange(LONGEST), [len(f) for f in first])
+        first = np.concatenate(first)
+        self.text = words.text[first]
+        start, size = at[first], at[first + more + 1] - 1 - at[first]
+        self.key = xxh64(joined, start, size)
+        self._intern(eight_bytes(joined), start, size)
+        self.bucket = self._checksums(joined, at, first, more).astype(np.int64) % buckets
         self.count = np.bincount(self.slot, minlength=len(self.owner))
 
-    def _intern(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+    def _checksums(self, data: np.ndarray, at: np.ndarray, first: np.ndarray, more: np.ndarray) -> np.ndarray:
+        """CRC-32 of the feature in each slot, from the checksums of its distinct words; 0 in free slots."""
+        out = np.zeros(len(self.owner), np.uint32)
+        used = np.flatnonzero(self.owner >= 0)
+        word, more = first[self.owner[used]], more[self.owner[used]]
+        single, size = used[more == 0], np.diff(at) - 1
+        begins = at[word[more == 0]]
+        text = data.tobytes()
+        out[single] = [zlib.crc32(text[s:e]) for s, e in zip(begins.tolist(), (begins + size[word[more == 0]]).tolist(), strict=True)]
+        # Every word is a feature itself, and these come first.
+        of_word = out[self.slot[: len(size)]]
+        spaced = crc32_joined(np.full(len(size), zlib.crc32(b" "), np.uint32), of_word, size)
+        found = of_word[word]
+        for n in range(1, LONGEST):
+            longer = np.flatnonzero(more >= n)
+            follower = word[longer] + n
+            found[longer] = crc32_joined(found[longer], spaced[follower], size[follower] + 1)
+        out[used] = found
+        return out
+
+    def _intern(self, eight: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         """Finds a slot for every occurrence: its hash's, or the next one that is free or holds the same bytes."""
         n = len(start)
         mask = (1 << max(4, (2 * n).bit_length())) - 1
@@ -72,24 +89,22 @@ class FeatureTable:
             self.owner[slot[free]] = open_[free]
             owner = self.owner[slot]
             same = self.key[owner] == self.key[open_]
-            same[same] = _same_bytes(data, start, end, owner[same], open_[same])
+            same[same] = _same_bytes(eight, start, size, owner[same], open_[same])
             open_ = open_[~same]
             self.slot[open_] = (self.slot[open_] + 1) & mask
 
 
-def _same_bytes(data: np.ndarray, start: np.ndarray, end: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _same_bytes(eight: np.ndarray, start: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the features a and b, pair by pair, are equal."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     keep = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
-    size = end[a] - start[a]
-    same = size == end[b] - start[b]
+    same = size[a] == size[b]
     open_, done = np.flatnonzero(same & (a != b)), 0
     while len(open_):
-        differ = (eight[start[a[open_]] + done] ^ eight[start[b[open_]] + done]) & keep[np.minimum(size[open_] - done, 8)]
+        left = size[a[open_]] - done
+        differ = (eight[start[a[open_]] + done] ^ eight[start[b[open_]] + done]) & keep[np.minimum(left, 8)]
         same[open_[differ > 0]] = False
         done += 8
-        open_ = open_[(differ == 0) & (size[open_] > done)]
+        open_ = open_[(differ == 0) & (left > 8)]
     return same
 
 

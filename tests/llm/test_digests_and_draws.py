@@ -13,10 +13,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from catalexis.llm import importance, merkle, word_bpe
+from catalexis.llm import checksums, importance, merkle, word_bpe
 from tests.llm.test_texts import DOCUMENTS, ITEMS, lower, prose, rows_of, sha
 
 VOCABULARY_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -128,9 +129,18 @@ def test_resampling(spark):
         assert rows_of(got) == sorted(drawn + rest, key=str)
 
 
+def test_checksums():
+    rng = np.random.default_rng(3)
+    data, start, size = rng.integers(0, 256, 5000, np.uint8), rng.integers(0, 4900, 3000), rng.integers(0, 70, 3000)
+    strings = [data[s : s + n].tobytes() for s, n in zip(start, size, strict=True)]
+    assert checksums.xxh64(data, start, size).tolist() == [xxhash.xxh64_intdigest(s) for s in strings]
+    crc = np.array([zlib.crc32(s) for s in strings], np.uint32)
+    assert checksums.crc32_joined(crc[:-1], crc[1:], size[1:]).tolist() == [zlib.crc32(a + b) for a, b in zip(strings, strings[1:])]
+
+
 def test_clashing_keys_stay_apart(monkeypatch):
     """With one hash key for all features, the comparison of bytes alone tells them apart."""
-    monkeypatch.setattr(importance.xxhash, "xxh64_intdigest", lambda data: 7)
+    monkeypatch.setattr(importance, "xxh64", lambda data, start, size: np.full(len(start), 7, np.uint64))
     table = importance.FeatureTable(pa.array(["a b a b longer-word-than-eight longer-word-than-nine", "a b"]), 1 << 32)
     assert len(np.unique(table.slot)) == len({zlib.crc32(f.encode()) for f in (
         "a", "b", "longer", "word", "than", "eight", "nine", "a b", "b a", "b longer", "longer word", "word than", "than eight", "eight longer",
