@@ -24,9 +24,11 @@ from catalexis.operators import catalogue as cat
 from catalexis.operators import entities as ent
 from catalexis.operators import export as ex
 from catalexis.operators import history as hist
+from catalexis.operators import misspellings as mis
 from catalexis.operators import phrase_variants as pv
 from catalexis.operators import phrases as ph
 from catalexis.operators import scoring as sc
+from catalexis.operators import segmentation as seg
 from catalexis.operators import spellcheck as chk
 from catalexis.operators import splitting as spl
 from catalexis.operators import synonyms as syn
@@ -432,6 +434,13 @@ class CorpusBuild:
     def splitter_vocab(self) -> DataFrame:
         return spl.splitter_vocab(self.word_list("splitter_vocabulary"), self.combined_rightwords)
 
+    @cached_property
+    def compound_splits(self) -> DataFrame:
+        s = self.settings
+        vocabulary = self.written(self.splitter_vocab)
+        costs = seg.part_costs(vocabulary, s.splitword_products_threshold, s.single_character_products_threshold)
+        return seg.query_compound_splits(self.click_history, vocabulary, self.written(costs))
+
     # --------------------------------------------------------------- variants
     @cached_property
     def external_variants(self) -> DataFrame:
@@ -474,6 +483,11 @@ class CorpusBuild:
             self.combined_rightwords, self.phonetic_forms(words), self.settings.phonetic_similarity_threshold
         )
 
+    @cached_property
+    def typed_misspellings(self) -> DataFrame:
+        typed = mis.typed_words(self.click_history, self.catalogue, self.rightword_set(), self.stop_words)
+        return mis.typed_misspellings(self.written(typed), self.rightword_set(), self.product_words)
+
     # ---------------------------------------------------------------- scoring
     @cached_property
     def product_words(self) -> DataFrame:

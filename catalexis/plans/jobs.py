@@ -566,6 +566,16 @@ def query_interpretation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ evidence from clicks
+def typed_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary words up to two typing errors away from each unknown word that users typed."""
+    return _build(spark, data_dir).typed_misspellings
+
+
+def query_compound_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-together words that users typed, cut into any number of known words."""
+    return _build(spark, data_dir).compound_splits
+
+
 def history_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that the searchers of each vocabulary word click."""
     b = _build(spark, data_dir)
