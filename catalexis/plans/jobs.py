@@ -21,6 +21,7 @@ from catalexis.operators import demand
 from catalexis.operators import export as ex
 from catalexis.operators import history as hist
 from catalexis.operators import interpret, ipa
+from catalexis.operators import pronunciation as pron
 from catalexis.operators import spellcheck as chk
 from catalexis.operators import splitting as spl
 from catalexis.plans.corpus import CorpusBuild
@@ -523,6 +524,16 @@ def enrichment_invariants(spark: SparkSession, data_dir: str, out_dir: str | Non
     return ipa.enrichment_invariants(t.w2r_pairs, res.enriched, res.cache)
 
 
+def learned_pronunciation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn letter sounds from the stored cache, write the model, and predict from it the forms that the cache lacks."""
+    out = out_dir or new_run_dir(spark, "learned_pronunciation")
+    t = Tables.from_dir(spark, data_dir)
+    ex.write_parquet(pron.known_forms(t.ipa_cache), os.path.join(out, "known"))
+    known = spark.read.parquet(os.path.join(out, "known"))
+    ex.write_parquet(pron.train(known.filter("NOT held_out")), os.path.join(out, "model"))
+    return pron.learned_pronunciation(known, t.w2r_pairs, spark.read.parquet(os.path.join(out, "model")))
+
+
 # ------------------------------------------------------ end-to-end corrections
 def spelling_correction_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scored correction per wrongword and vertical, from this build's word variants and the given pairs."""

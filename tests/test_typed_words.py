@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from catalexis.functions.similarity import damerau_levenshtein
-from catalexis.operators import misspellings, segmentation
+from catalexis.operators import context_spell, misspellings, pronunciation, segmentation
 
 
 def letters(seed: int, n: int, alphabet: str, longest: int) -> list[str]:
@@ -85,3 +86,76 @@ def test_split_of_a_very_long_word(spark):
 def test_no_known_parts(spark):
     none = spark.createDataFrame([], "part string, cost double")
     assert segmentation.split_compounds(spark.createDataFrame([("ab",)], "word string"), none).count() == 0
+
+
+def test_two_misspelt_neighbours(spark):
+    """Each typo alone has a likelier reading; only both together give the right query."""
+    history = spark.createDataFrame([("steel bolt", 90), ("still water", 100), ("boot", 400), ("steel", 5)], "query_normalised string, freq bigint")
+    vocabulary = spark.createDataFrame([(w,) for w in ("steel", "bolt", "still", "water", "boot")], "word string")
+    model = context_spell.train_model(history, vocabulary, spark.createDataFrame([], "wrongword string, rightword string"))
+    pairs = spark.createDataFrame(
+        [("stel", "steel", 0.5), ("stel", "still", 0.6), ("boolt", "bolt", 0.5), ("boolt", "boot", 0.6)], "wrongword string, rightword string, final_score double"
+    )
+    texts = spark.createDataFrame([("stel boolt",), ("boolt",), (None,), ("",)], "normalised string")
+    found = {(r.normalised, r.pos): r.corrected for r in context_spell.correct_tokens(texts, model, pairs).collect()}
+    assert found == {("stel boolt", 0): "steel", ("stel boolt", 1): "bolt", ("boolt", 0): "boot"}
+
+
+def test_best_reading_equals_all_readings(spark):
+    rng = np.random.default_rng(8)
+    words, typos = [f"w{i}" for i in range(6)], [f"t{i}" for i in range(5)]
+    queries = {" ".join(rng.choice(words, rng.integers(1, 4))): int(rng.integers(1, 30)) for _ in range(25)}
+    pairs = sorted({(str(rng.choice(typos + words)), str(rng.choice(words))): float(rng.integers(1, 9)) / 9 for _ in range(16)}.items())
+    pairs = [(a, b, s) for (a, b), s in pairs if a != b]
+    texts = sorted({" ".join(rng.choice(typos + words + ["?"], rng.integers(1, 6))) for _ in range(40)})
+    model = context_spell.train_model(
+        spark.createDataFrame(list(queries.items()), "query_normalised string, freq bigint"),
+        spark.createDataFrame([(w,) for w in words], "word string"),
+        spark.createDataFrame([("t4", "w0")], "wrongword string, rightword string"),
+    )
+    after, single = Counter(), Counter()
+    for query, n in queries.items():
+        marked = ["<s>", *query.split(), "</s>"]
+        for a, b in zip(marked, marked[1:]):
+            after[a, b] += n
+            single[a] += n
+    size = len({*words, *single})
+    found: dict[str, list[str]] = {}
+    for r in context_spell.correct_tokens(texts_frame := spark.createDataFrame([(t,) for t in texts], "normalised string"), model,
+                                          spark.createDataFrame(pairs, "wrongword string, rightword string, final_score double")).orderBy("pos").collect():
+        found.setdefault(r.normalised, []).append(r.corrected)
+    assert texts_frame.count() == len(found)
+    for text in texts:
+        choices = []
+        for token in text.split():
+            own = {token: 1.0} if token in words else {}
+            options = {"w0": 1.0} if token == "t4" else own | {b: s for a, b, s in pairs if a == token}
+            choices.append(list((options or {token: 1.0}).items()))
+
+        def weight(reading: tuple) -> tuple:
+            marked = [("<s>", 1.0), *reading, ("</s>", 1.0)]
+            total = sum(math.log(s) + math.log((after[a, b] + 1) / (single[a] + size)) for (a, _), (b, s) in zip(marked, marked[1:]))
+            return -round(total, 8), sum(w != t for (w, _), t in zip(reading, text.split())), [w for w, _ in reading]
+
+        assert found[text] == min(weight(r) for r in product(*choices))[2]
+
+
+def test_pronunciation_is_learnt(spark):
+    """Made-up words whose sounds follow rules: single letters, pairs that sound as one, one letter that gives two sounds."""
+    rules = {"sh": "ʃ", "oo": "uː", "x": "ks", "a": "æ", "e": "ɛ", "o": "ɒ", "s": "s", "h": "h", "t": "t", "m": "m", "l": "l", "é": "eɪ"}
+    rng = np.random.default_rng(6)
+    parts = [[str(p) for p in rng.choice(list(rules), 5)] for _ in range(900)]
+    # "s" before "h" and two single o are spelt like the pairs, so such words are left out.
+    words = {"".join(p): "".join(rules[x] for x in p) for p in parts if not any(a + b in ("sh", "oo", "ooo") for a, b in zip(p, p[1:]))}
+    cache = [(w, f) for w, f in words.items()] + [(next(iter(words)), "~later"), ("", "x"), (None, "x"), ("silent", None)]
+    known = pronunciation.known_forms(spark.createDataFrame(cache, "word string, ipa_transliteration string"))
+    held_out = {r.word for r in known.filter("held_out").collect()}
+    assert held_out == set(sorted(words)[9::10])
+    model = pronunciation.train(known.filter("NOT held_out"))
+    pairs = spark.createDataFrame([("shoom", next(iter(words))), (None, "9q"), ("", "shoom")], "wrongword string, rightword string")
+    found = {r.word: r for r in pronunciation.learned_pronunciation(known, pairs, model).collect()}
+    assert found.keys() == held_out | {"shoom", "9q"}
+    assert found["shoom"].predicted_ipa == "ʃuːm"
+    assert found["9q"].predicted_ipa == "9q"
+    assert found["9q"].similarity is None
+    assert np.mean([found[w].similarity for w in held_out]) > 0.97
