@@ -56,6 +56,8 @@ class PieceCache:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task on each core, so threads of the tokenizer's own would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.clear()
@@ -65,7 +67,7 @@ class PieceCache:
         self.ids, self.size = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def places(self, pieces: list[str]) -> np.ndarray:
         """Numbers of the pieces in the cache; new ones are added."""
