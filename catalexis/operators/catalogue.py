@@ -260,9 +260,7 @@ COMPARED_COLUMNS = [
 
 
 def represent(catalogue: DataFrame) -> DataFrame:
-    """One row per product id: the latest update, then the smallest price (nulls last)."""
-    # Rows equal in update time and price are ordered by their content, so the
-    # choice does not depend on the order rows arrive in.
+    """One row per product id: the latest update, then the smallest price (nulls last), then the smallest other columns (nulls first)."""
     best = F.min_by(
         F.struct(*COMPARED_COLUMNS),
         F.struct(-F.unix_micros("updated_at"), F.col("price").isNull(), F.col("price"), F.struct(*COMPARED_COLUMNS)),
@@ -296,31 +294,28 @@ def change_summary(new: DataFrame, old: DataFrame, columns: list[str] = COMPARED
         *[F.lit(None).cast("bigint").alias(c) for c in ["filled_old", "filled_new", "distinct_old", "distinct_new"]],
     )
 
-    def fill(df: DataFrame, side: str) -> DataFrame:
-        aggs = []
-        for c in columns:
-            aggs.append(F.count(c).alias(f"f_{c}"))
-            aggs.append(F.countDistinct(c).alias(f"d_{c}"))
-        a = df.agg(*aggs)
-        stacked = a.select(
-            F.explode(
-                F.array(*[
-                    F.struct(F.lit(c).alias("attribute"), F.col(f"f_{c}").alias("filled"), F.col(f"d_{c}").alias("distinct"))
-                    for c in columns
-                ])
-            ).alias("s")
-        )
-        return stacked.select(
-            F.col("s.attribute").alias("attribute"),
-            F.col("s.filled").cast("bigint").alias(f"filled_{side}"),
-            F.col("s.distinct").cast("bigint").alias(f"distinct_{side}"),
-        )
+    # One row for each value of each column, then a count of these rows: no plan with an aggregate for every column.
+    def values(df: DataFrame, is_new: bool) -> DataFrame:
+        texts = [F.to_json(c) if c == "categories" else F.col(c).cast("string") for c in columns]
+        return df.select(F.lit(is_new).alias("is_new"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("attribute"), text.alias("value")) for c, text in zip(columns, texts, strict=True)
+        ])))
 
-    attrs = fill(o, "old").join(fill(n, "new"), "attribute").select(
+    counted = values(o, False).unionByName(values(n, True)).groupBy("attribute", "value").agg(
+        F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
+    )
+    known = F.col("value").isNotNull()
+    attrs = counted.groupBy("attribute").agg(
+        F.sum(F.when(known, F.col("old")).otherwise(0)).alias("filled_old"), F.sum(F.when(known, F.col("new")).otherwise(0)).alias("filled_new"),
+        F.count_if(known & (F.col("old") > 0)).alias("distinct_old"), F.count_if(known & (F.col("new") > 0)).alias("distinct_new"),
+    )
+    # Empty catalogues have no values, but every column keeps its row.
+    named = new.sparkSession.createDataFrame([(c,) for c in columns], "attribute string")
+    attrs = named.join(attrs, "attribute", "left").select(
         F.lit("attribute").alias("metric"),
         "attribute",
         *[F.lit(None).cast("bigint").alias(c) for c in ["added", "removed", "changed", "unchanged"]],
-        "filled_old", "filled_new", "distinct_old", "distinct_new",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["filled_old", "filled_new", "distinct_old", "distinct_new"]],
     )
     return products.unionByName(attrs)
 
@@ -388,20 +383,21 @@ def open_token_index(catalogue: DataFrame, buckets: int = 1) -> DataFrame:
     ).select(*keys, F.size("products").cast("bigint").alias("product_count"), "products")
 
 
+def index_entries(catalogue: DataFrame) -> DataFrame:
+    """Distinct (l1_name, attribute, entry, product_id) of both indexes: title tokens and filter values."""
+    titles = token_entries(catalogue).select("l1_name", F.lit("name_text").alias("attribute"), F.col("token").alias("entry"), "product_id")
+    return titles.unionByName(filter_entries(catalogue).withColumnRenamed("value_key", "entry"))
+
+
 def index_delta(new: DataFrame, old: DataFrame) -> DataFrame:
     """Which products enter and leave each entry of both indexes when ``new`` replaces ``old``.
 
     Both catalogues' index rows meet in one aggregation; rows found in both are
     dropped, so a serving index is patched with what is left.
     """
-    def entries(catalogue: DataFrame, is_new: bool) -> DataFrame:
-        titles = token_entries(catalogue).select("l1_name", F.lit("name_text").alias("attribute"), F.col("token").alias("entry"), "product_id")
-        values = filter_entries(catalogue).withColumnRenamed("value_key", "entry")
-        return titles.unionByName(values).withColumn("is_new", F.lit(is_new))
-
     keys = ["l1_name", "attribute", "entry", "product_id"]
     return (
-        entries(new, True).unionByName(entries(old, False))
+        index_entries(new).withColumn("is_new", F.lit(True)).unionByName(index_entries(old).withColumn("is_new", F.lit(False)))
         .groupBy(*keys).agg(F.min("is_new").alias("only_new"), F.max("is_new").alias("any_new"))
         .filter(F.col("only_new") == F.col("any_new"))
         .select(*keys, F.when(F.col("only_new"), "add").otherwise("remove").alias("change"))
@@ -532,10 +528,15 @@ SELECT DISTINCT product_id, l1_name, category, attribute, value FROM (
 WHERE value IS NOT NULL"""
 
 CATALOGUE_CHANGE_SUMMARY_SQL = rf"""WITH clean AS ({CLEAN_CATALOGUE_SQL}),
-n AS (SELECT * FROM clean QUALIFY row_number() OVER (
-        PARTITION BY product_id ORDER BY updated_at DESC, price ASC NULLS LAST) = 1),
-o AS (SELECT * FROM (SELECT * FROM products_prev) QUALIFY row_number() OVER (
-        PARTITION BY product_id ORDER BY updated_at DESC, price ASC NULLS LAST) = 1),
+clean_prev AS ({CLEAN_CATALOGUE_SQL.replace(" FROM products ", " FROM products_prev ")}),
+n AS (SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, price ASC NULLS LAST,
+        l1_name NULLS FIRST, list_transform(categories, lambda e: [coalesce('1' || e.l2, '0'), coalesce('1' || e.l3, '0')]) NULLS FIRST,
+        brand NULLS FIRST, name_text NULLS FIRST, colour NULLS FIRST, material NULLS FIRST, pattern NULLS FIRST, gender NULLS FIRST,
+        pack_size NULLS FIRST, weight NULLS FIRST, mrp NULLS FIRST, storage_gb NULLS FIRST) = 1),
+o AS (SELECT * FROM clean_prev QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, price ASC NULLS LAST,
+        l1_name NULLS FIRST, list_transform(categories, lambda e: [coalesce('1' || e.l2, '0'), coalesce('1' || e.l3, '0')]) NULLS FIRST,
+        brand NULLS FIRST, name_text NULLS FIRST, colour NULLS FIRST, material NULLS FIRST, pattern NULLS FIRST, gender NULLS FIRST,
+        pack_size NULLS FIRST, weight NULLS FIRST, mrp NULLS FIRST, storage_gb NULLS FIRST) = 1),
 j AS (SELECT n.product_id AS nid, o.product_id AS oid, (n.l1_name IS NOT DISTINCT FROM o.l1_name AND n.categories IS NOT DISTINCT FROM o.categories AND n.brand IS NOT DISTINCT FROM o.brand AND n.name_text IS NOT DISTINCT FROM o.name_text AND n.colour IS NOT DISTINCT FROM o.colour AND n.material IS NOT DISTINCT FROM o.material AND n.pattern IS NOT DISTINCT FROM o.pattern AND n.gender IS NOT DISTINCT FROM o.gender AND n.pack_size IS NOT DISTINCT FROM o.pack_size AND n.weight IS NOT DISTINCT FROM o.weight AND n.price IS NOT DISTINCT FROM o.price AND n.mrp IS NOT DISTINCT FROM o.mrp AND n.storage_gb IS NOT DISTINCT FROM o.storage_gb) AS same
       FROM n FULL OUTER JOIN o ON n.product_id = o.product_id)
 SELECT 'products' AS metric, NULL::VARCHAR AS attribute,

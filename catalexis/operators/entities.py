@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,13 +110,18 @@ def parse_number_unit(value: str = "value") -> list[F.Column]:
     ]
 
 
+#: Value ranges for each factor of e: the numbers in one are at most 0.1 % apart.
+RANGES_PER_E = 1000
+
+
 def numeric_ranges(transposed_numeric: DataFrame, min_products: int = 4) -> DataFrame:
     """Quartile buckets of each numeric attribute per (vertical, category, entity, unit).
 
     Cuts are exact 25/50/75th percentiles with linear interpolation over the
-    distinct (product, number) pairs. They are computed from a histogram of
-    distinct numbers and a running count, so no group's values are ever
-    gathered into one array.
+    distinct (product, number) pairs. A group's numbers are first counted in
+    narrow value ranges; a running count over these few sums tells which ranges
+    hold the quartiles, and only their numbers are then put in order. So no task
+    gets all numbers of a large group.
     """
     keys = ["l1_name", "category", "entity", "unit"]
     vals = (
@@ -130,8 +138,15 @@ def numeric_ranges(transposed_numeric: DataFrame, min_products: int = 4) -> Data
     hist = _join_null_safe(vals, sizes.select(*keys), keys, "left_semi").groupBy(*keys, "number").agg(
         F.count("*").alias("c")
     )
-    running = Window.partitionBy(*keys).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    hist = _join_null_safe(hist.withColumn("cum", F.sum("c").over(running)), sizes.select(*keys, "n"), keys)
+    # Numbers are never negative; 0 has no logarithm and gets a range before all others.
+    hist = hist.withColumn("range", F.coalesce(F.floor(F.log("number") * RANGES_PER_E), F.lit(-1 << 40)))
+    before = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = hist.groupBy(*keys, "range").agg(F.sum("c").alias("size")).withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    sums = _join_null_safe(sums, sizes.select(*keys, "n"), keys)
+    places = [f((F.col("n") - 1) * F.lit(p)) for p in (0.25, 0.5, 0.75) for f in (F.floor, F.ceil)]
+    holds = reduce(or_, [(F.col("before") <= place) & (place < F.col("before") + F.col("size")) for place in places])
+    running = Window.partitionBy(*keys, "range").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    hist = _join_null_safe(hist, sums.filter(holds).drop("size"), [*keys, "range"]).withColumn("cum", F.col("before") + F.sum("c").over(running))
     aggs = []
     for i, p in enumerate((0.25, 0.5, 0.75), start=1):
         h = (F.col("n") - 1) * F.lit(p)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalexis.functions.cells import nearest_in_cells
 from catalexis.functions.text import clean_entry, tokens
 from catalexis.functions.vectors import approximate_top_1, blocked_top_k
 from catalexis.operators.catalogue import BRAND_LIST_SQL as _BRAND_LIST
@@ -59,6 +60,18 @@ def similar_words_approx(rightwords: DataFrame, target_bucket: int = 2048, seed:
     return top.select("l1_name", "rightword", "neighbour", "similarity", F.col("rank").cast("int"))
 
 
+def outside_word_synonyms(rightwords: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """The nearest vocabulary word of each word that only the vectors know.
+
+    A word is outside if no vertical has its lower-cased form as a rightword. The
+    search goes through an index of cells and is approximate.
+    """
+    vectors = usable_vectors(word_vectors).select("word", "vector")
+    known = rightwords.select(F.col("rightword").alias("word")).distinct()
+    outside = vectors.withColumn("lower", F.lower("word")).join(known.withColumnRenamed("word", "lower"), "lower", "left_anti").drop("lower")
+    return nearest_in_cells(outside, vectors.join(known, "word", "left_semi"), "word", "vector")
+
+
 def category_synonyms(similar: DataFrame, category_tokens: DataFrame) -> DataFrame:
     """Neighbour pairs whose neighbour is a category word of the same vertical."""
     return similar.join(

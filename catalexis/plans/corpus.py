@@ -345,6 +345,10 @@ class CorpusBuild:
     def similar_words_approx(self) -> DataFrame:
         return syn.similar_words_approx(self.rightwords)
 
+    @cached_property
+    def outside_word_synonyms(self) -> DataFrame:
+        return syn.outside_word_synonyms(self.rightwords, self.tables.word_vectors)
+
     @cached_property
     def category_synonyms(self) -> DataFrame:
         return syn.category_synonyms(self.similar_words, self.category_tokens)

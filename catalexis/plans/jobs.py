@@ -20,6 +20,7 @@ from catalexis.operators import context_spell as ctx
 from catalexis.operators import demand
 from catalexis.operators import export as ex
 from catalexis.operators import history as hist
+from catalexis.operators import index_store as idx
 from catalexis.operators import interpret, ipa
 from catalexis.operators import pronunciation as pron
 from catalexis.operators import spellcheck as chk
@@ -100,9 +101,9 @@ def catalogue_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current (cleaned) catalogue against the previous snapshot as stored."""
+    """Current catalogue against the previous snapshot, both cleaned."""
     b = _build(spark, data_dir)
-    return cat.change_summary(b.catalogue, b.tables.products_prev)
+    return cat.change_summary(b.catalogue, b.previous_catalogue)
 
 
 # -------------------------------------------------------------------- vocabulary
@@ -180,6 +181,10 @@ def similar_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest rightword by hashed (approximate) search."""
     return _build(spark, data_dir).similar_words_approx
 
+def outside_word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest vocabulary word of each word that only the word vectors know."""
+    return _build(spark, data_dir).outside_word_synonyms
+
 def category_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour pairs whose neighbour is a category word."""
     return _build(spark, data_dir).category_synonyms
@@ -448,6 +453,16 @@ def index_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.index_delta(b.catalogue, b.previous_catalogue)
 
 
+def search_index_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Store the previous catalogue's search index and patch it with the changes since."""
+    store = store or new_run_dir(spark, "search_index")
+    b = _build(spark, data_dir)
+    idx.build_index(cat.index_entries(b.previous_catalogue), store)
+    changes = b.written(cat.index_delta(b.catalogue, b.previous_catalogue))
+    idx.patch_index(spark, store, changes)
+    return idx.index_rows(idx.read_index(spark, store), changes)
+
+
 def splitter_vocab(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The extended splitter vocabulary; the word list is also written as gzip text."""
     out = out_dir or new_run_dir(spark, "splitter_vocab")

@@ -13,6 +13,7 @@ from catalexis.operators import catalogue as cat
 from catalexis.operators import demand
 from catalexis.operators import entities as ent
 from catalexis.operators import history as hist
+from catalexis.operators import index_store
 from catalexis.operators import ipa
 from catalexis.operators import phrase_variants as pv
 from catalexis.operators import phrases as ph
@@ -40,6 +41,7 @@ CASES = {
     "special_brands": (jobs.special_brands, cat.SPECIAL_BRANDS_SQL),
     "transpose_attributes": (jobs.transpose_attributes, cat.TRANSPOSE_ATTRIBUTES_SQL),
     "catalogue_quality_gate": (jobs.catalogue_quality_gate, cat.CATALOGUE_QUALITY_GATE_SQL),
+    "search_index_refresh": (jobs.search_index_refresh, index_store.SEARCH_INDEX_REFRESH_SQL),
     "catalogue_change_summary": (jobs.catalogue_change_summary, cat.CATALOGUE_CHANGE_SUMMARY_SQL),
     "exploded_attribute_words": (jobs.exploded_attribute_words, voc.EXPLODED_ATTRIBUTE_WORDS_SQL),
     "raw_rightwords": (jobs.raw_rightwords, voc.RAW_RIGHTWORDS_SQL),
@@ -82,16 +84,9 @@ CASES = {
     "click_history_upsert": (jobs.click_history_upsert, hist.CLICK_HISTORY_SQL),
 }
 
-# Queries whose result depends on a choice among rows the specification
-# leaves tied (same id, update time and price), which the odd tables contain.
-ORDER_DEPENDENT = {"catalogue_change_summary"}
-
-
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_reference_sql(spark, sf_small, odd_dir, name, which):
     job, sql = CASES[name]
-    if which == "odd" and name in ORDER_DEPENDENT:
-        pytest.skip("the odd tables hold rows the specification leaves tied; checked on the small tables")
     data_dir = sf_small if which == "small" else odd_dir
     assert_same_rows(job(spark, data_dir), sql, data_dir)
