@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalexis.functions.text import tokens
 from catalexis.operators.history import CLICK_HISTORY_SQL as _HISTORY
 from catalexis.operators.vocabulary import COMBINED_RIGHTWORDS_SQL as _COMBINED
 from catalexis.sources.catalogue import CLEAN_CATALOGUE_SQL as _CLEAN
@@ -44,6 +45,59 @@ def history_categories(history: DataFrame, combined_rightwords: DataFrame, catal
     )
 
 
+def changed_entries(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Entries added, removed and changed per vertical between two tables (l1_name, entry, value).
+
+    An entry that has several values counts as changed when these differ.
+    """
+    sides = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
+    entries = sides.groupBy("l1_name", "entry").agg(
+        *[F.array_sort(F.collect_set(F.when(F.col("side") == s, F.coalesce("value", F.lit(""))))).alias(s) for s in ("old", "new")]
+    )
+    empty_old, empty_new = F.size("old") == 0, F.size("new") == 0
+    return entries.groupBy("l1_name").agg(
+        F.count_if(empty_old).alias("added"), F.count_if(empty_new).alias("removed"),
+        F.count_if(~empty_old & ~empty_new & (F.col("old") != F.col("new"))).alias("changed"),
+    )
+
+
+def query_result_counts(
+    queries: DataFrame, corrected: DataFrame, product_words: DataFrame, stop_words: DataFrame, history: DataFrame
+) -> DataFrame:
+    """Products that hold all words of a query, as typed and as corrected, with the query's clicks.
+
+    ``corrected`` gives the result of each token (normalised, pos, corrected). Stop
+    words aren't looked for; a query of stop words only finds nothing. Queries with
+    the same words are looked up once, and only among the products of their rarest word.
+    """
+    typed = queries.select("normalised", F.lit("typed").alias("reading"), F.explode(F.split("normalised", " ")).alias("word"))
+    fixed = corrected.select("normalised", F.lit("corrected").alias("reading"), F.explode(tokens("corrected")).alias("word"))
+    readings = typed.unionByName(fixed).join(stop_words.select(F.col("entry").alias("word")), "word", "left_anti").groupBy(
+        "normalised", "reading"
+    ).agg(F.array_sort(F.collect_set("word")).alias("words"))
+
+    products = product_words.filter(F.col("word").isNotNull()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    wanted = readings.select("words").distinct()
+    rarest = wanted.select("words", F.explode("words").alias("word")).join(products, "word", "left").groupBy("words").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")).alias("rarest")
+    ).filter("rarest.n > 0").select("words", "rarest.*")
+    single = rarest.filter(F.size("words") == 1).select("words", F.col("n").alias("found"))
+    others = rarest.filter(F.size("words") > 1).join(product_words, "word").select(
+        "words", "product_id", F.explode(F.array_remove("words", F.col("word"))).alias("word")
+    )
+    several = others.join(product_words, ["product_id", "word"]).groupBy("words", "product_id").agg(F.count(F.lit(1)).alias("met")).filter(
+        F.col("met") == F.size("words") - 1
+    ).groupBy("words").agg(F.count(F.lit(1)).alias("found"))
+
+    found = readings.join(single.unionByName(several), "words").groupBy("normalised").agg(
+        *[F.max(F.when(F.col("reading") == r, F.col("found"))).alias(f"found_{r}") for r in ("typed", "corrected")]
+    )
+    clicks = history.groupBy(F.col("query_normalised").alias("normalised")).agg(F.sum("freq").alias("clicks"))
+    return queries.join(found, "normalised", "left").join(clicks, "normalised", "left").select(
+        "normalised", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("found_typed", "found_corrected", "clicks")]
+    )
+
+
 def correction_backtest(
     history: DataFrame,
     catalogue: DataFrame,

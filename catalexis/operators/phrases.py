@@ -150,12 +150,13 @@ def combined_phrases(
     attr_phrases: DataFrame,
     static_phrases: DataFrame,
     verticals: DataFrame,
+    collection: DataFrame | None = None,
 ) -> DataFrame:
-    """Derived, attribute and static phrases, one row per (vertical, phrase), with phrase_key."""
+    """Derived, attribute, static and, if given, brand collection phrases, one row per (vertical, phrase), with phrase_key."""
     reference = attribute_phrase_rollup(attr_phrases)
     static_rows = per_vertical(static_phrases, verticals, "entry").withColumnRenamed("entry", "phrase")
     u = union_reference(
-        [("derived", derived), ("attribute", reference), ("static", static_rows)],
+        [("derived", derived), ("attribute", reference), ("static", static_rows), *([("collection", collection)] if collection else [])],
         reference=reference,
         keys=["l1_name", "phrase"],
     )

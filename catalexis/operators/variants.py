@@ -168,11 +168,11 @@ def phonetic_candidates(combined_rightwords: DataFrame) -> DataFrame:
     return first.join(rw, ["l1_name", "wrongword"], "left_anti")
 
 
-def combined_word_variants(external_words: DataFrame, spell: DataFrame, lemma: DataFrame) -> DataFrame:
-    """External, spelling and lemma variants on their shared columns, earliest source per pair."""
+def combined_word_variants(external_words: DataFrame, spell: DataFrame, lemma: DataFrame, phonetic: DataFrame | None = None) -> DataFrame:
+    """External, spelling, lemma and, if given, phonetic variants on their shared columns, earliest source per pair."""
     ext = external_words.select("l1_name", "wrongword", F.col("target").alias("rightword"))
     return union_common(
-        [("external", ext), ("spell", spell), ("lemma", lemma)],
+        [("external", ext), ("spell", spell), ("lemma", lemma), *([("phonetic", phonetic)] if phonetic else [])],
         keys=["l1_name", "wrongword", "rightword"],
     )
 

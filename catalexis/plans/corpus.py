@@ -10,6 +10,7 @@ their shuffles) instead of re-declaring them.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -67,6 +68,12 @@ class Settings:
     weights: tuple[float, float, float] = (0.25, 0.25, 0.5)
     phonetic_similarity_threshold: float = 0.85
     filters: list[str] = field(default_factory=lambda: ["colour", "material", "pattern", "gender"])
+    # Optional merges: sound-alike variants into the word variants, runs of brand
+    # collection words into the phrases, and only splits that keep brands whole and
+    # stay within a category for correcting queries and narrowing categories.
+    merge_phonetic_variants: bool = False
+    merge_collection_phrases: bool = False
+    only_filtered_splits: bool = False
     # Write hub tables (read by many later stages) to the shared checkpoint
     # folder: each is computed once and later plans stay small.
     materialise: bool = True
@@ -77,9 +84,14 @@ class CorpusBuild:
 
     ``ingested`` names the catalogue that ``catalogue_ingest`` wrote, which is
     then read instead of the raw one. ``store`` names a folder for this one
-    snapshot and its settings, where jobs share the tables they have built.
+    catalogue and its settings, where jobs share the tables they have built. Builds
+    over other clicks or with other optional merges may use the same folder: they
+    keep their own copies of the tables that these change.
     """
 
+    #: Corpora that clicks don't change.
+    WITHOUT_CLICKS = ("entity", "numeric")
+
     def __init__(
         self, spark: SparkSession, tables: Tables, settings: Settings | None = None,
         ingested: str | None = None, store: str | None = None,
@@ -89,6 +101,12 @@ class CorpusBuild:
         self.settings = settings or Settings()
         self.ingested = ingested
         self.store = store
+        #: What sets this build's copy of a stored table apart from others, by what the table depends on.
+        self.marks = {
+            "phonetic": "phonetic" * self.settings.merge_phonetic_variants,
+            "phrases": "collection" * self.settings.merge_collection_phrases,
+            "splits": "filtered" * self.settings.only_filtered_splits,
+        }
 
     @classmethod
     def from_dir(cls, spark: SparkSession, path: str, settings: Settings | None = None, **stored: str | None) -> "CorpusBuild":
@@ -98,6 +116,13 @@ class CorpusBuild:
         """A build with the same settings over other inputs in place of some of these."""
         return CorpusBuild(self.spark, Tables(self.spark, {**self.tables.frames, **frames}), self.settings)
 
+    def with_clicks(self, clicks: DataFrame) -> "CorpusBuild":
+        """The same build over other clicks; in a store these are told apart by when the last one was loaded."""
+        last = clicks.agg(F.max("loaded_at").cast("string")).first()[0]
+        build = CorpusBuild(self.spark, Tables(self.spark, {**self.tables.frames, "query_clicks": clicks}), self.settings, self.ingested, self.store)
+        build.marks["clicks"] = "clicks-" + re.sub(r"\D", "", last or "none")
+        return build
+
     def written(self, df: DataFrame) -> DataFrame:
         """``df`` written once as Parquet to the shared folder and read back.
 
@@ -109,9 +134,11 @@ class CorpusBuild:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def _hub(self, name: str, declare: Callable[[], DataFrame]) -> DataFrame:
+    def _hub(self, name: str, declare: Callable[[], DataFrame], *depends: str) -> DataFrame:
         """A table many stages read, written once.
 
+        ``depends`` says what besides the catalogue changes it: clicks, phonetic, phrases or splits.
+
         With a ``store``, a table that an earlier job of this build finished
         there is read as it is, and nothing it depends on is declared at all.
         """
@@ -119,6 +146,7 @@ class CorpusBuild:
             return declare()
         if self.store is None:
             return self.written(declare())
+        name = "-".join([name, *filter(None, (self.marks.get(d) for d in depends))])
         record = os.path.join(self.store, "finished", name)
         for found in noted(self.spark, record, "path string"):
             return self.spark.read.parquet(found["path"])
@@ -282,11 +310,14 @@ class CorpusBuild:
 
     @cached_property
     def combined_phrases(self) -> DataFrame:
-        return ph.combined_phrases(self.derived_phrases, self.attribute_phrases, self.static_phrases, self.verticals)
+        return ph.combined_phrases(
+            self.derived_phrases, self.attribute_phrases, self.static_phrases, self.verticals,
+            self.brand_collection_phrases if self.settings.merge_collection_phrases else None,
+        )
 
     @cached_property
     def merged_phrases(self) -> DataFrame:
-        return self._hub("merged_phrases", lambda: ph.merge_phrase_keys(self.combined_phrases))
+        return self._hub("merged_phrases", lambda: ph.merge_phrase_keys(self.combined_phrases), "phrases")
 
     # --------------------------------------------------------------- entities
     @cached_property
@@ -299,7 +330,7 @@ class CorpusBuild:
         return self._hub("entity_corpus", lambda: ent.entity_corpus(
             self.entity_corpus_combined, self.combined_rightwords, self.merged_phrases, self.plural_mappings,
             mapping(self.tables.term_mappings, "external_synonym"),
-        ))
+        ), "phrases")
 
     @cached_property
     def token_entities(self) -> DataFrame:
@@ -322,14 +353,14 @@ class CorpusBuild:
     def refined_words(self) -> DataFrame:
         return ent.refine_categories(
             self.combined_rightwords, "rightword", self.category_names, self.plural_mappings,
-            self.split_words, self.user_split_words, self.l1l3_to_l1l2,
+            self.chosen_splits, self.user_split_words, self.l1l3_to_l1l2,
         )
 
     @cached_property
     def refined_phrases(self) -> DataFrame:
         return ent.refine_categories(
             self.merged_phrases, "phrase", self.category_names, self.plural_mappings,
-            self.split_words, self.user_split_words, self.l1l3_to_l1l2,
+            self.chosen_splits, self.user_split_words, self.l1l3_to_l1l2,
         )
 
     # --------------------------------------------------------------- synonyms
@@ -391,7 +422,7 @@ class CorpusBuild:
 
     @cached_property
     def token_properties(self) -> DataFrame:
-        return self._hub("token_properties", self._token_properties)
+        return self._hub("token_properties", self._token_properties, "clicks", "phrases", "splits")
 
     def _token_properties(self) -> DataFrame:
         words = self.refined_words.select(
@@ -420,9 +451,14 @@ class CorpusBuild:
     def filtered_splits(self) -> DataFrame:
         return spl.filter_splits(self.split_words, self.brand_list, self.combined_rightwords)
 
+    @property
+    def chosen_splits(self) -> DataFrame:
+        """The splits that later stages use."""
+        return self.filtered_splits if self.settings.only_filtered_splits else self.split_words
+
     @cached_property
     def click_history(self) -> DataFrame:
-        return self._hub("click_history", lambda: hist.click_history_clean(self.tables.query_clicks))
+        return self._hub("click_history", lambda: hist.click_history_clean(self.tables.query_clicks), "clicks")
 
     @cached_property
     def right_queries(self) -> DataFrame:
@@ -432,7 +468,7 @@ class CorpusBuild:
 
     @cached_property
     def user_split_words(self) -> DataFrame:
-        return self._hub("user_split_words", lambda: spl.user_split_words(self.right_queries, self.merged_phrases, self.combined_rightwords))
+        return self._hub("user_split_words", lambda: spl.user_split_words(self.right_queries, self.merged_phrases, self.combined_rightwords), "clicks", "phrases")
 
     @cached_property
     def splitter_vocab(self) -> DataFrame:
@@ -450,7 +486,7 @@ class CorpusBuild:
     def external_variants(self) -> DataFrame:
         curated = mapping(self.tables.term_mappings, var.EXTERNAL_LISTS, collapse_spaces=True, keep_list_name=True)
         return self._hub(
-            "external_variants", lambda: var.external_variants(curated, self.combined_rightwords, self.merged_phrases)
+            "external_variants", lambda: var.external_variants(curated, self.combined_rightwords, self.merged_phrases), "phrases"
         )
 
     @cached_property
@@ -464,7 +500,10 @@ class CorpusBuild:
     @cached_property
     def combined_word_variants(self) -> DataFrame:
         ext = self.external_variants.filter(F.col("kind") == "word")
-        return var.combined_word_variants(ext, self.spell_variants, self.lemma_variants)
+        phonetic = self.phonetic_variants if self.settings.merge_phonetic_variants else None
+        return self._hub(
+            "combined_word_variants", lambda: var.combined_word_variants(ext, self.spell_variants, self.lemma_variants, phonetic), "phonetic", "phrases"
+        )
 
     @cached_property
     def clean_variants(self) -> DataFrame:
@@ -522,7 +561,7 @@ class CorpusBuild:
 
     @cached_property
     def final_one_to_one(self) -> DataFrame:
-        return self._hub("final_one_to_one", lambda: sc.one_to_one(self.final_score))
+        return self._hub("final_one_to_one", lambda: sc.one_to_one(self.final_score), "clicks")
 
     @cached_property
     def correction_candidates(self) -> DataFrame:
@@ -541,8 +580,8 @@ class CorpusBuild:
     def built_scores(self) -> DataFrame:
         """Scores of the correction candidates, per vertical."""
         s = self.settings
-        pairs = self.written(self.correction_candidates)
-        enriched = self.enrich_in_memory(pairs)
+        enriched = self._hub("correction_candidates", lambda: self.enrich_in_memory(self.correction_candidates), "phonetic", "phrases")
+        pairs = enriched.select("l1_name", "wrongword", "rightword")
         sims = sc.edit_similarity(enriched.select("wrongword", "rightword", "ipa_wrongword", "ipa_rightword"))
         sims = pairs.select("l1_name", "wrongword", "rightword").join(sims, ["wrongword", "rightword"])
         hp = sc.history_precision(self.click_history, self.product_words, pairs, s.max_query_length, s.min_token_count)
@@ -561,8 +600,8 @@ class CorpusBuild:
     @cached_property
     def correction_dictionary(self) -> DataFrame:
         return self._hub("correction_dictionary", lambda: chk.correction_dictionary(
-            self.user_split_words, self.split_words, self.combined_rightwords, self.final_one_to_one
-        ))
+            self.user_split_words, self.chosen_splits, self.combined_rightwords, self.final_one_to_one
+        ), "clicks", "phrases", "splits")
 
     @cached_property
     def spell_check_queries(self) -> DataFrame:
@@ -605,7 +644,7 @@ class CorpusBuild:
             self.brand_chunks, self.brand_acronyms, self.brand_list,
             self.external_variants.filter(F.col("kind") == "phrase"),
             self.plural_permutations, self.phrase_key_variants, self.inflected_phrases,
-        ))
+        ), "clicks", "phrases", "splits")
 
     # ---------------------------------------------------------------- exports
     @cached_property
@@ -637,3 +676,17 @@ class CorpusBuild:
     @cached_property
     def export_numeric_corpus(self) -> DataFrame:
         return ex.export_numeric_corpus(self.numeric_ranges)
+
+    def published_corpora(self) -> dict[str, DataFrame]:
+        """The corpora that search reads, each stored once."""
+        corpora = {
+            "word": lambda: self.word_corpus_r2x,
+            "correction": lambda: self.built_one_to_one,
+            "phrase": lambda: self.export_phrase_corpus,
+            "entity": lambda: self.export_entity_corpus,
+            "numeric": lambda: self.export_numeric_corpus,
+        }
+        return {
+            name: self._hub(f"corpus_{name}", table, *([] if name in self.WITHOUT_CLICKS else ["clicks"]), "phonetic", "phrases", "splits")
+            for name, table in corpora.items()
+        }
