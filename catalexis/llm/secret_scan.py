@@ -44,13 +44,37 @@ REPORT = pa.schema([
     ("base_sha256", pa.string()), ("spans", pa.string()),
 ])
 Span = tuple[int, int, int]
+#: A private key has ten parts at most.
+MOST_ITEMS = 16
 
 
-def der_items(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] | None:
-    """(tag, start, end) of the DER values that fill data[start:end] exactly; None if they don't."""
+class Base64Bytes:
+    """The bytes that base64 letters from ``start`` on stand for; only what is read gets decoded."""
+
+    def __init__(self, letters: str, start: int):
+        self.letters, self.start = letters, start
+        self.size = (len(letters) - start) * 3 // 4
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, key: int | slice) -> int | bytes:
+        if isinstance(key, int):
+            return self[key : key + 1][0]
+        first, last, _ = key.indices(self.size)
+        at = self.start + first // 3 * 4
+        letters = self.letters[at : self.start - (-last // 3) * 4]
+        return decoded(letters[: len(letters) - (len(letters) % 4 == 1)])[first % 3 : first % 3 + last - first]
+
+    def startswith(self, prefix: bytes) -> bool:
+        return self[: len(prefix)] == prefix
+
+
+def der_items(data: bytes | Base64Bytes, start: int, end: int) -> list[tuple[int, int, int]] | None:
+    """(tag, start, end) of the DER values that fill data[start:end] exactly; None if they don't or are too many for a key."""
     items = []
     while start < end:
-        if start + 2 > end:
+        if start + 2 > end or len(items) == MOST_ITEMS:
             return None
         tag, size, at = data[start], data[start + 1], start + 2
         if size >= 0x80:
@@ -65,7 +89,7 @@ def der_items(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] |
     return items
 
 
-def private_key_size(data: bytes) -> int:
+def private_key_size(data: bytes | Base64Bytes) -> int:
     """Length of the private key encoding that ``data`` starts with; 0 if there is none."""
     if data.startswith(b"openssh-key-v1\0"):
         at = 15
@@ -119,8 +143,7 @@ def base64_keys(text: str, start: int, end: int) -> Iterator[Span]:
         head = decoded(body[offset : offset + 20])
         if offset < done or not (head.startswith(b"openssh-key-v1\0") or head[:1] == b"\x30" and 2 in head[2:7]):
             continue
-        rest = body[offset:]
-        if size := private_key_size(decoded(rest[: len(rest) - (len(rest) % 4 == 1)])):
+        if size := private_key_size(Base64Bytes(body, offset)):
             done = offset + -(-size * 4 // 3)
             line = bisect_left(offsets, done) - 1
             last = lines[line][0] + done - offsets[line]
