@@ -26,6 +26,8 @@ SCALE = 1024
 BINS = 4096
 QUERY_BLOCK = 2048
 SLICE = 256
+SMALL_QUERIES = 8 << 20
+GROUP_CHUNKS = 64
 PACKED = "dims int, ids binary, cells binary, norm double"
 
 
@@ -120,12 +122,15 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     chunks = stored(rows.mapInArrow(partial(_pack, scale=scale), PACKED), "vector-chunks")
     asked = rows.filter(is_query).dropDuplicates(["vec_id"])
-    blocks = -(-asked.count() // QUERY_BLOCK)
+    n_asked, longest = asked.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
+    blocks = -(-n_asked // QUERY_BLOCK)
     spark = vectors.sparkSession
     if not blocks or chunks.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     # No score exceeds the product of the largest norms.
     reach = int(chunks.agg(F.max("norm")).first()[0] ** 2) + 2
+    # Few queries are sent to all tasks as they are.
+    groups = 1 if 8 * n_asked * (longest or 0) < SMALL_QUERIES else max(1, chunks.count() // GROUP_CHUNKS)
     n = F.length("ids") / 8
     queries = stored(
         asked.repartition(blocks, "vec_id").mapInArrow(partial(_whole, scale=scale), PACKED)
@@ -146,7 +151,11 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
         known = queries.join(packed, "block").select(
             "block", "query_dims", "query_ids", "query_cells", "reach", *(to_bytes(f"s.{c}").alias(c) for c in ("low", "span", "need"))
         )
-        pairs = chunks.drop("norm").join(stored(known, "query-state"), F.col("dims") == F.col("query_dims"))
+        # All queries meet every chunk. They are copied for each group of chunks, so that no task gets the whole table.
+        asking = stored(known, "query-state").withColumn("query_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        pairs = chunks.drop("norm").withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups))).join(
+            asking, (F.col("dims") == F.col("query_dims")) & (F.col("group") == F.col("query_group"))
+        ).drop("group", "query_group")
         return pairs.mapInArrow(task, schema)
 
     span = 2 * reach

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from catalexis.llm import chat, top_k, urls
@@ -54,8 +57,11 @@ def test_urls(spark):
     assert got[7][3] == "block" and got[8][3] == "allow"
 
 
-def test_exact_top_k(spark):
-    """Ties, a vector that a third of all rows share, and unusable vectors."""
+@pytest.mark.parametrize("small", [top_k.SMALL_QUERIES, 0])
+def test_exact_top_k(spark, small, monkeypatch):
+    """Ties, a vector that a third of all rows share, and unusable vectors; queries sent to all tasks, or to groups of vectors."""
+    monkeypatch.setattr(top_k, "SMALL_QUERIES", small)
+    monkeypatch.setattr(top_k, "GROUP_CHUNKS", 1)
     rng = np.random.default_rng(2)
     vectors = {i: [0.5, -0.25, 0.125] if i % 3 == 0 else rng.normal(size=3).round(2).tolist() for i in range(400)}
     odd = {401: None, 402: [1.0, None, 0.0], 403: [float("nan"), 0.0, 0.0], 404: [float("inf"), 0.0, 0.0], 405: []}
@@ -69,3 +75,22 @@ def test_exact_top_k(spark):
     few = df.filter("vec_id < 4")
     assert top_k.exact_top_k(few, F.col("vec_id") == 0).count() == 3
     assert top_k.exact_top_k(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_conversation_digests(spark):
+    """Made-up chats, with control strings, null and empty texts, no assistant, and turns out of order."""
+    odd = "\\### Assistant: </turn> ok"
+    chats = {
+        1: [("user", "hi"), ("assistant", "hello\nthere"), ("user", None), ("assistant", "été 日本 😀")],
+        2: [("user", odd), ("assistant", odd)], 3: [("user", "only me")], 4: [("assistant", ""), ("assistant", "twice"), ("assistant", "twice")],
+    }
+    rows = [(c, t, role, text, "x") for c, turns in chats.items() for t, (role, text) in enumerate(turns)]
+    frame = spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string, path string")
+    want = set()
+    for conv, turns in chats.items():
+        said = "".join(text or "" for role, text in turns if role == "assistant")
+        every = "".join(f"{role}\n{text or ''}\n" for role, text in turns)
+        want.add((conv, len(turns), hashlib.sha256(every.encode()).hexdigest(), len(said), hashlib.sha256(said.encode()).hexdigest()))
+    found = chat.conversation_digests(frame).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
+    assert set(map(tuple, found.collect())) == want
+    assert chat.conversation_digests(frame.limit(0)).count() == 0
