@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 A fingerprint takes each bit by majority over the hashes of a text's word
-shingles. Two fingerprints at most ``max_bits`` apart agree in at least one of
-``max_bits + 1`` blocks of bits, so every fingerprint goes to one bucket for each
-block. Within a bucket a Gray-order hierarchical index finds the links: the
+shingles. Two fingerprints at most ``max_bits`` apart agree in some of their
+blocks of bits, so every fingerprint goes to one bucket for each choice of blocks;
+the more fingerprints there are, the longer these keys. Within a bucket a Gray-order hierarchical index finds the links: the
 fingerprints are sorted by Gray rank, which puts those with few differing bits
 side by side, and every node keeps the bits that all fingerprints below it
 share and that no node above it holds already. A search adds up the differences
@@ -17,11 +17,12 @@ star for each group of linked fingerprints, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalexis.llm.links import connected_components
@@ -155,21 +156,40 @@ def _stars(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_arrays([pa.array(node[root[linked]]), pa.array(node[linked])], ["a", "b"])
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) that connect all of the ``distinct`` fingerprints at most ``max_bits`` apart."""
-    blocks, width = max_bits + 1, -(-64 // (max_bits + 1))
+def key_masks(n: int, max_bits: int = MAX_BITS) -> list[int]:
+    """Masks of the bits that make up the keys of ``n`` fingerprints.
 
-    def block(i: int) -> Column:
-        return F.struct(F.lit(i).alias("no"), F.shiftrightunsigned("fingerprint", i * width).bitwiseAND((1 << min(width, 64 - i * width)) - 1).alias("value"))
-
-    spread = distinct.select("fingerprint", F.explode(F.array(*map(block, range(blocks)))).alias("block"))
-    large = spread.groupBy("block").count().filter(F.col("count") > BUCKET).select("block", F.ceil(F.col("count") / BUCKET).alias("slices"))
+    Fingerprints at most ``max_bits`` apart agree in all but ``max_bits`` of their
+    blocks, so in every bit of at least one mask. More and smaller blocks give more
+    keys of more bits; there are as many as keep an average bucket below ``BUCKET``.
+    """
+    for blocks in range(max_bits + 1, max_bits + 5):
+        agree = blocks - max_bits
+        if n >> (64 * agree // blocks) < BUCKET:
+            break
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [sum(some) for some in combinations(parts, agree)]
+
+
+def bucketed(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(fingerprint, bucket): close fingerprints share a bucket; large buckets are cut into slices that meet pairwise."""
+    keys = [
+        F.struct(F.lit(i).alias("no"), F.col("fingerprint").bitwiseAND(F.lit(mask - (mask >> 63 << 64))).alias("value"))
+        for i, mask in enumerate(key_masks(distinct.count(), max_bits))
+    ]
+    spread = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    large = spread.groupBy("key").count().filter(F.col("count") > BUCKET).select("key", F.ceil(F.col("count") / BUCKET).alias("slices"))
     slices = F.coalesce("slices", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     meeting = F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("other")
-    placed = spread.join(large, "block", "left").select("fingerprint", "block", own.alias("own"), meeting)
-    bucket = F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other"))
-    return placed.select("fingerprint", bucket.alias("bucket")).repartition("bucket").mapInArrow(lambda b: _stars(b, max_bits), "a long, b long")
+    placed = spread.join(large, "key", "left").select("fingerprint", "key", own.alias("own"), meeting)
+    return placed.select("fingerprint", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
+
+
+def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links (a, b) that connect all of the ``distinct`` fingerprints at most ``max_bits`` apart."""
+    return bucketed(distinct, max_bits).repartition("bucket").mapInArrow(lambda b: _stars(b, max_bits), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import math
 import os
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -108,6 +111,26 @@ def test_large_bucket_of_near_fingerprints(spark):
     assert links.count() < 60 * len(near)
 
 
+def test_fingerprint_copies_grow_with_the_table(spark, monkeypatch):
+    """Ten times as many fingerprints need longer keys, not ten times as many copies of each."""
+    monkeypatch.setattr(simhash, "BUCKET", 2)
+    rng, copies = np.random.default_rng(9), []
+    for n in (30_000, 300_000):
+        bits = rng.integers(-(2**63), 2**63, n)
+        copies.append(simhash.bucketed(spark.createDataFrame(pd.DataFrame({"fingerprint": bits}))).count() / n)
+    assert copies[1] < 2 * copies[0] + 35
+
+
+@pytest.mark.parametrize("blocks", [5, 6, 7, 8])
+def test_close_fingerprints_share_a_key(blocks):
+    masks = simhash.key_masks({5: 1, 6: 1 << 23, 7: 1 << 31, 8: 1 << 60}[blocks])
+    assert len(masks) == math.comb(blocks, 4)
+    rng = np.random.default_rng(1)
+    for _ in range(2000):
+        apart = sum(1 << int(b) for b in rng.choice(64, 4, replace=False))
+        assert any(not apart & mask for mask in masks)
+
+
 @pytest.mark.parametrize("frequent", [repeats.FREQUENT, 1])
 def test_remove_repeats(documents, frequent):
     seen, want = {}, []
@@ -225,6 +248,14 @@ def test_keys_over_several_lines(line_break):
     assert secret_scan.blanked(other + key + line_break + key, "<secret>") == f"{other}<secret>{line_break}<secret>"
 
 
+def test_many_lines_that_start_like_keys():
+    """Made-up lines that start like a key but are none, and one real encoding after them."""
+    false = base64.b64encode(bytes([0x30, 0x82, 0x40, 0x00, 2, 1, 0] + [7] * 41)).decode()
+    started = time.monotonic()
+    assert not [s for s in secret_scan.find_secrets("\n".join([false] * 20_000)) if s[1] == 4]
+    assert time.monotonic() - started < 5
+
+
 def test_quality(spark):
     """Shouted, symbol-ridden and repetitive text goes; prose in sentences stays."""
     good = [". ".join(prose(100 * i + j, 9).capitalize() + " is to a" for j in range(8)) + "." for i in range(150)]
