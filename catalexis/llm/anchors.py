@@ -76,6 +76,7 @@ def window_runs(raw: np.ndarray, at: np.ndarray) -> WindowRuns:
     place = np.flatnonzero(over_each_window(np.maximum, np.concatenate([margin, names, margin])) == grams)
     again = np.concatenate([[0, 0], np.cumsum(grams[place][1:] == grams[place][:-1])])
     low, high = np.searchsorted(place, first), np.searchsorted(place, first + size + GRAMS - 1)
+    # Minima crowd near zero; the product spreads them over all 64 bits, so that their leading bits tell them apart.
     return WindowRuns(
-        names[first], first, size, np.searchsorted(at, first, "right") - 1, again[high] > again[np.minimum(low + 1, high)]
+        names[first] * MIX, first, size, np.searchsorted(at, first, "right") - 1, again[high] > again[np.minimum(low + 1, high)]
     )

@@ -20,7 +20,7 @@ import xxhash
 import zlib
 from tokenizers import Tokenizer
 
-from catalexis.llm import decontaminate, elias_fano, pieces, quality, repeats, secret_scan, simhash, token_files
+from catalexis.llm import anchors, decontaminate, elias_fano, pieces, quality, repeats, secret_scan, simhash, token_files
 
 VOCABULARY = [f"{a}{b}" for a in ("an", "ber", "cor", "dal", "em", "fir") for b in ("ra", "ti", "um", "os", "en", "ix")]
 
@@ -287,3 +287,11 @@ def test_empty_tables(spark):
         pieces.encode_documents(docs, os.path.join(tokenizers, "piece_bpe_32k.model")), quality.judge_quality(docs),
     ):
         assert found.count() == 0
+
+
+def test_names_of_runs_are_spread_evenly():
+    """Slices and bitmaps go by a name's leading bits."""
+    raw = np.frombuffer(prose(21, 60_000).encode(), np.uint8)
+    names = np.unique(anchors.window_runs(raw, np.array([0, len(raw)])).name)
+    share = np.bincount((names >> np.uint64(60)).astype(int), minlength=16) / len(names)
+    assert 0.04 < share.min() and share.max() < 0.09
