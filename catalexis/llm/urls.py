@@ -58,11 +58,11 @@ def ngrams(host: Column, path: Column, sizes: Sequence[int] = (3, 4, 5)) -> Colu
     return F.concat(*of(host, "h"), *of(path, "p"))
 
 
-def train_url_scorer(labelled: DataFrame, max_rows: int = 20_000) -> PipelineModel:
+def train_url_scorer(labelled: DataFrame, max_rows: int = 20_000) -> PipelineModel | None:
     """Fits the scorer on ``labelled`` (url, blocked 0/1).
 
     At most ``max_rows`` rows are used, those with the smallest url hashes; rows
-    with a null url or label are left out.
+    with a null url or label are left out. Without any row there is no scorer.
     """
     rows = (
         labelled.filter(F.col("url").isNotNull() & F.col("blocked").isNotNull())
@@ -70,6 +70,8 @@ def train_url_scorer(labelled: DataFrame, max_rows: int = 20_000) -> PipelineMod
         .orderBy(F.xxhash64("url"), "url", "label").limit(max_rows)
         .select("label", ngrams(host_of(F.col("url")), path_of(F.col("url"))).alias("grams"))
     )
+    if rows.isEmpty():
+        return None
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(regParam=0.01, maxIter=60)
     return PipelineModel([hashing, regression.fit(hashing.transform(rows))])
@@ -95,12 +97,15 @@ def judge_urls(
     Returns page_id, host, path, rule (null if none fits), verdict (the rule's,
     else block from a score of ``threshold``, else allow) and score, the
     scorer's probability that the url is to be blocked. A url without host and
-    path is allowed unless its score says otherwise.
+    path is allowed unless its score says otherwise. If ``labelled`` is empty, all
+    scores are 0.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    scored = train_url_scorer(labelled).transform(parts.withColumn("grams", ngrams(F.col("host"), F.col("path"))))
+    if scorer := train_url_scorer(labelled):
+        parts = scorer.transform(parts.withColumn("grams", ngrams(F.col("host"), F.col("path"))))
+    score = vector_to_array("probability")[1] if scorer else F.lit(0.0)
     found = matching_rule(F.col("host"), F.col("path"), rules)
-    return scored.select("page_id", "host", "path", vector_to_array("probability")[1].alias("score"), found.alias("found")).select(
+    return parts.select("page_id", "host", "path", score.alias("score"), found.alias("found")).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.when(F.col("score") >= threshold, "block").otherwise("allow")).alias("verdict"),
         "score",

@@ -55,6 +55,9 @@ def test_urls(spark):
     assert got[4] == ("x.org", "/fr/", "org/fr/", "allow")
     assert got[5][:3] == got[6][:3] == ("", "", None)
     assert got[7][3] == "block" and got[8][3] == "allow"
+    unlabelled = {r.page_id: r.verdict for r in urls.judge_urls(rows, labelled.limit(0)).collect()}
+    assert [i for i, verdict in unlabelled.items() if verdict == "block"] == [2]
+    assert urls.judge_urls(rows.limit(0), labelled).count() == 0
 
 
 @pytest.mark.parametrize("small", [top_k.SMALL_QUERIES, 0])
