@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ LABELLERS: dict[str, tuple[float, float, float, float]] = {
 BUCKETS = 1 << 14
 BINS = 20
 THRESHOLD = 0.25
+FEATURES = "doc_id long, text_hash long, good double, buckets binary, shares binary"
 KEEP_SYMBOLS = bytes(b for b in range(256) if b >= 0x80 or chr(b).isalnum() or chr(b).isspace())
 KEEP_CAPITALS = bytes(b for b in range(256) if not 0x41 <= b < 0x5B)
 SENTENCE_ENDS = (b".", b"!", b"?")
@@ -127,26 +129,45 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _fit(batches: Iterator[pa.RecordBatch], good: np.ndarray, rounds: int = 60) -> Iterator[pa.RecordBatch]:
-    """Logistic regression by adaptive gradient steps over one partition of training documents."""
-    row, bucket, share, target = [], [], [], []
+def _features(batches: Iterator[pa.RecordBatch], good: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each training document as the buckets it fills, the share of each, and the probability that it is good.
+
+    However long a text is, it fills at most BUCKETS buckets, or about 100 KB.
+    """
     for batch in batches:
         for part in in_chunks(batch):
             values, raw, at = measure_all(part.column("text"))
-            grams, own = hashed_grams(raw), hashed_measures(values)
-            for i, pattern in enumerate(part.column("pattern").to_pylist()):
+            grams, own, buckets, shares = hashed_grams(raw), hashed_measures(values), [], []
+            for i in range(part.num_rows):
                 used, count = np.unique(grams[at[i] : at[i + 1]], return_counts=True)
-                bucket += [used, own[i], [BUCKETS]]
-                share += [count / max(count.sum(), 1), np.ones(len(LABELLERS) + 1)]
-                row.append(np.full(len(used) + len(LABELLERS) + 1, len(target)))
-                target.append(good[pattern])
-    if not target:
+                buckets.append(np.concatenate([used, own[i]]).astype(np.uint16).tobytes())
+                shares.append(np.concatenate([count / max(count.sum(), 1), np.ones(len(LABELLERS))]).astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), part.column("text_hash"), pa.array(good[part.column("pattern").to_numpy()]),
+                pa.array(buckets, pa.binary()), pa.array(shares, pa.binary()),
+            ], ["doc_id", "text_hash", "good", "buckets", "shares"])
+
+
+def _fit(batches: Iterator[pa.RecordBatch], rounds: int = 60) -> Iterator[pa.RecordBatch]:
+    """Logistic regression by adaptive gradient steps over all training documents, some at a time."""
+    portions, n = [], 0
+    for batch in batches:
+        for part in in_chunks(batch, "buckets"):
+            bucket, share = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("buckets", np.uint16), ("shares", np.float32)))
+            size = pc.binary_length(part.column("buckets")).to_numpy() // 2
+            portions.append((bucket, share, size, part.column("good").to_numpy()))
+            n += part.num_rows
+    if not n:
         return
-    row, bucket, share, goal = np.concatenate(row), np.concatenate(bucket), np.concatenate(share), np.array(target)
     weights, spread = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
     for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-np.clip(np.bincount(row, share * weights[bucket], len(goal)), -50, 50)))
-        slope = np.bincount(bucket, share * (guess - goal)[row], BUCKETS + 1) / len(goal) + 1e-5 * weights
+        slope = np.zeros(BUCKETS + 1)
+        for bucket, share, size, goal in portions:
+            linear = np.add.reduceat(share * weights[bucket], np.cumsum(size) - size) + weights[-1]
+            gap = 1 / (1 + np.exp(-np.clip(linear, -50, 50))) - goal
+            slope += np.bincount(bucket, share * np.repeat(gap, size), BUCKETS + 1)
+            slope[-1] += gap.sum()
+        slope = slope / n + 1e-5 * weights
         spread += slope**2
         weights -= 0.2 * slope / np.sqrt(spread)
     yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()]})
@@ -156,7 +177,8 @@ def train_scorer(documents: DataFrame, max_training_rows: int = 4000) -> np.ndar
     """Weights of a scorer for documents like these (doc_id, text).
 
     The labellers' accuracies come from all documents, the scorer from the
-    ``max_training_rows`` documents with the smallest hashes.
+    ``max_training_rows`` documents with the smallest hashes; of repeated rows one
+    is enough.
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     votes = stored(docs.mapInArrow(_votes, "doc_id long, text_hash long, pattern long"), "quality-votes")
@@ -166,7 +188,8 @@ def train_scorer(documents: DataFrame, max_training_rows: int = 4000) -> np.ndar
         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "pattern"
     )
     sample = docs.join(chosen.distinct(), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-    fitted = sample.select("text", "pattern").repartition(1).mapInArrow(partial(_fit, good=good), "weights binary").collect()
+    features = sample.select("doc_id", "text_hash", "text", "pattern").mapInArrow(partial(_features, good=good), FEATURES)
+    fitted = features.dropDuplicates(["doc_id", "text_hash"]).repartition(1).mapInArrow(_fit, "weights binary").collect()
     return np.frombuffer(fitted[0]["weights"]) if fitted else np.zeros(BUCKETS + 1)
 
 

@@ -267,6 +267,16 @@ def test_quality(spark):
     assert quality.keep_accepted(docs).count() == len(good)
 
 
+def test_quality_with_books_and_repeated_rows(spark):
+    """One text of 6 MB, and one row that is half of the table, change no verdict."""
+    good = [". ".join(prose(100 * i + j, 9).capitalize() + " is to a" for j in range(8)) + "." for i in range(60)]
+    rows = [*enumerate(good), (60, "\n".join(good * 170)), *((61 + i, prose(i, 80).upper().replace(" ", "!! ")) for i in range(20))]
+    docs = spark.createDataFrame(rows + [rows[0]] * 80, "doc_id long, text string")
+    found = quality.judge_quality(docs)
+    assert found.count() == len(rows) + 80
+    assert {r.doc_id for r in found.filter("accepted").collect()} == set(range(61))
+
+
 def test_labellers_are_trusted_by_agreement():
     rng = np.random.default_rng(3)
     truth = rng.random(5000) < 0.7
