@@ -1,12 +1,15 @@
-"""What searchers' clicks say about a build: wanted categories, value of corrections, what a release changes."""
+"""What searchers' clicks say about a build: wanted categories and brands, value of corrections, what a release changes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalexis.functions.text import tokens
+from catalexis.functions.text import normalise, tokens
+from catalexis.operators.catalogue import BRAND_LIST_SQL as _BRAND_LIST
+from catalexis.operators.catalogue import brand_key
 from catalexis.operators.history import CLICK_HISTORY_SQL as _HISTORY
+from catalexis.operators.synonyms import BRAND_FAMILY_SYNONYMS_SQL as _FAMILIES
 from catalexis.operators.vocabulary import COMBINED_RIGHTWORDS_SQL as _COMBINED
 from catalexis.sources.catalogue import CLEAN_CATALOGUE_SQL as _CLEAN
 from catalexis.sources.catalogue import category_entries
@@ -45,6 +48,57 @@ def history_categories(history: DataFrame, combined_rightwords: DataFrame, catal
     )
 
 
+def brands_in_queries(queries: DataFrame, brands: DataFrame) -> DataFrame:
+    """The brand keys that each query (query_normalised) names, one row per query that names any.
+
+    A brand is named where its tokens stand one after another, unless that place
+    lies within a longer brand name. Brands that are spelt with the same tokens are
+    named together; brands without tokens never are.
+    """
+    names = brands.select("brand_key", normalise("brand_key").alias("name")).filter(F.col("name") != "").groupBy("name").agg(
+        F.collect_set("brand_key").alias("keys")
+    )
+    # Read once: no run of tokens longer than the longest name can match.
+    longest = names.agg(F.max(F.size(F.split("name", " ")))).first()[0] or 1
+    words = queries.select("query_normalised").distinct().withColumn("t", F.split("query_normalised", " "))
+    starts = words.select("query_normalised", "t", F.explode(F.sequence(F.lit(1), F.size("t"))).alias("start"))
+    runs = starts.select(
+        "query_normalised", "t", "start",
+        F.explode(F.sequence(F.col("start"), F.least(F.size("t"), F.col("start") + (longest - 1)))).alias("end"),
+    ).select("query_normalised", "start", "end", F.expr("array_join(slice(t, start, end - start + 1), ' ')").alias("name"))
+    places = runs.join(names, "name").groupBy("query_normalised").agg(F.collect_list(F.struct("start", "end", "keys")).alias("places"))
+    outermost = F.expr("""filter(places, p -> not exists(places, o ->
+        o.start <= p.start and o.end >= p.end and o.end - o.start > p.end - p.start))""")
+    return places.select("query_normalised", F.array_distinct(F.flatten(outermost["keys"])).alias("named"))
+
+
+def brand_substitutes(history: DataFrame, catalogue: DataFrame, brands: DataFrame, families: DataFrame) -> DataFrame:
+    """Brands whose products searchers click although they asked for another brand.
+
+    ``share`` is taken of all clicks of the queries that name ``brand_key``, those on
+    its own products included. Clicks on products without a brand aren't counted.
+    Brands of one family (parent, child) are no substitutes for each other.
+    """
+    labels = catalogue.filter(F.col("brand").isNotNull()).groupBy(F.col("product_id").alias("sku")).agg(
+        F.array_sort(F.collect_set(brand_key())).alias("brands")
+    )
+    # Summed per query and brand first, so that a frequent query is few rows when its brands are joined.
+    clicks = history.join(labels, "sku").groupBy("query_normalised", "brands").agg(F.sum("freq").alias("freq"))
+    others = F.array_except("brands", "named")
+    # The row without a substitute sums every click of the brand's queries once.
+    counted = clicks.join(brands_in_queries(history, brands), "query_normalised").select(
+        F.explode("named").alias("brand_key"), others.alias("others"), "freq"
+    ).select("brand_key", F.explode(F.array_append("others", F.lit(None))).alias("substitute"), "freq").groupBy(
+        "brand_key", "substitute"
+    ).agg(F.sum("freq").alias("clicks"))
+    total = F.max(F.when(F.col("substitute").isNull(), F.col("clicks"))).over(Window.partitionBy("brand_key"))
+    related = families.select(F.col("parent").alias("brand_key"), F.col("child").alias("substitute"))
+    related = related.unionByName(related.select(F.col("substitute").alias("brand_key"), F.col("brand_key").alias("substitute")))
+    return counted.withColumn("total", total).filter(F.col("substitute").isNotNull() & (F.col("clicks") > 0)).join(
+        related, ["brand_key", "substitute"], "left_anti"
+    ).select("brand_key", "substitute", "clicks", F.round(F.col("clicks") / F.col("total"), 6).alias("share"))
+
+
 def changed_entries(old: DataFrame, new: DataFrame) -> DataFrame:
     """Entries added, removed and changed per vertical between two tables (l1_name, entry, value).
 
@@ -194,3 +248,26 @@ n AS (SELECT l1_name, rightword, category, sum(freq) AS clicks FROM q JOIN pc ON
 SELECT l1_name, rightword, category, clicks, round(clicks / total, 6) AS share,
        NOT coalesce(list_contains(categories, category), false) AS is_new
 FROM n JOIN t USING (l1_name, rightword) JOIN crw USING (l1_name, rightword) WHERE clicks > 0"""
+
+# Reference SQL (DuckDB): clicks of queries that name one brand on products of another.
+BRAND_SUBSTITUTES_SQL = rf"""WITH clean AS ({_CLEAN}),
+bl AS ({_BRAND_LIST}),
+fam AS ({_FAMILIES}),
+h AS ({_HISTORY}),
+names AS (SELECT brand_key, regexp_extract_all(lower(brand_key), '[\p{{L}}\p{{M}}\p{{N}}]+') AS t FROM bl),
+w AS (SELECT query_normalised, t, unnest(range(1, len(t) + 1)) AS a
+      FROM (SELECT DISTINCT query_normalised, string_split(query_normalised, ' ') AS t FROM h)),
+found AS (SELECT query_normalised, brand_key, a, a + len(n.t) AS b
+          FROM w JOIN names n ON n.t[1] = w.t[a] AND w.t[a:a + len(n.t) - 1] = n.t),
+named AS (SELECT DISTINCT query_normalised, brand_key FROM found f WHERE NOT EXISTS (
+            SELECT 1 FROM found g WHERE g.query_normalised = f.query_normalised
+            AND g.a <= f.a AND g.b >= f.b AND g.b - g.a > f.b - f.a)),
+pb AS (SELECT DISTINCT product_id AS sku, lower(brand) AS substitute FROM clean WHERE brand IS NOT NULL),
+kept AS (SELECT query_normalised, sku, freq FROM h WHERE sku IN (SELECT sku FROM pb)),
+total AS (SELECT brand_key, sum(freq) AS total FROM named JOIN kept USING (query_normalised) GROUP BY ALL)
+SELECT brand_key, substitute, sum(freq) AS clicks, round(sum(freq) / any_value(total), 6) AS share
+FROM named JOIN kept USING (query_normalised) JOIN pb USING (sku) JOIN total USING (brand_key)
+WHERE (query_normalised, substitute) NOT IN (SELECT (query_normalised, brand_key) FROM named)
+  AND (brand_key, substitute) NOT IN (SELECT (parent, child) FROM fam)
+  AND (substitute, brand_key) NOT IN (SELECT (parent, child) FROM fam)
+GROUP BY brand_key, substitute HAVING sum(freq) > 0"""

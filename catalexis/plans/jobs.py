@@ -610,6 +610,12 @@ def history_categories(spark: SparkSession, data_dir: str, **stored: str | None)
     return demand.history_categories(b.click_history, b.combined_rightwords, b.catalogue)
 
 
+def brand_substitutes(spark: SparkSession, data_dir: str, **stored: str | None) -> DataFrame:
+    """Which other brands searchers accept when they search for a brand."""
+    b = _build(spark, data_dir, **stored)
+    return demand.brand_substitutes(b.click_history, b.catalogue, b.brand_list, b.brand_family_synonyms)
+
+
 def query_result_counts(spark: SparkSession, data_dir: str, **stored: str | None) -> DataFrame:
     """How many products every history query finds, as typed and as corrected."""
     b = _build(spark, data_dir, **stored)

@@ -37,6 +37,7 @@ CASES = {
     "filter_word_index": (jobs.filter_word_index, cat.FILTER_WORD_INDEX_SQL),
     "index_delta": (jobs.index_delta, cat.INDEX_DELTA_SQL),
     "history_categories": (jobs.history_categories, demand.HISTORY_CATEGORIES_SQL),
+    "brand_substitutes": (jobs.brand_substitutes, demand.BRAND_SUBSTITUTES_SQL),
     "brand_list": (jobs.brand_list, cat.BRAND_LIST_SQL),
     "special_brands": (jobs.special_brands, cat.SPECIAL_BRANDS_SQL),
     "transpose_attributes": (jobs.transpose_attributes, cat.TRANSPOSE_ATTRIBUTES_SQL),

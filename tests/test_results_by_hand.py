@@ -314,3 +314,24 @@ def test_counts_scan_only_their_columns(spark, sf_small, capsys):
     jobs.category_counts(spark, sf_small).explain("formatted")
     schemas = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("categories" in s and "brand" not in s and "name_text" not in s for s in schemas)
+
+
+def test_brand_substitutes(spark):
+    history = spark.createDataFrame(
+        [
+            ("nova shirt", 1, 6), ("nova shirt", 2, 3), ("nova shirt", 3, 1), ("nova shirt", 4, 5), ("nova shirt", 99, 7),
+            ("nova sport", 1, 2), ("nova sport", 2, 2),  # names only the longer brand
+            ("bolt nova", 2, 4), ("bolt nova", 5, 0), ("shirt", 2, 50),
+        ],
+        "query_normalised string, sku long, freq long",
+    )
+    catalogue = spark.createDataFrame(
+        [(1, "Nova"), (2, "Bolt"), (2, "BOLT"), (3, "Nova Sport"), (4, None), (5, "Kite"), (6, "&")], "product_id long, brand string"
+    )
+    brands = catalogue.filter("brand is not null").selectExpr("lower(brand) AS brand_key").distinct()
+    families = spark.createDataFrame([("nova", "nova sport")], "parent string, child string")
+    found = demand.brand_substitutes(history, catalogue, brands, families)
+    # Queries naming nova have 10 + 4 clicks on products with a brand; bolt counts only where it isn't named.
+    assert {tuple(r) for r in found.collect()} == {("nova", "bolt", 3, 0.214286), ("nova sport", "bolt", 2, 0.5)}
+    assert demand.brand_substitutes(history.limit(0), catalogue, brands, families).count() == 0
+    assert demand.brand_substitutes(history, catalogue.limit(0), brands.limit(0), families.limit(0)).count() == 0
