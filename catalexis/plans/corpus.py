@@ -16,10 +16,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalexis.functions.phonetic import approximate_ipa
+from catalexis.functions.phonetic import table_transliterator
 from catalexis.functions.text import clean_entry, normalise, tokens
 from catalexis.operators import catalogue as cat
 from catalexis.operators import entities as ent
@@ -510,12 +510,17 @@ class CorpusBuild:
         phrases = self.external_variants.filter(F.col("kind") == "phrase")
         return var.clean_variants(self.combined_word_variants, phrases, self.plural_mappings)
 
+    @cached_property
+    def transliterate(self) -> Callable[[Column], Column]:
+        """Gives words without a stored phonetic form one by the curated sound rules."""
+        return table_transliterator(self.tables.sound_rules)
+
     def phonetic_forms(self, words: DataFrame) -> DataFrame:
         """(word, ipa) for distinct ``words``: the stored cache first, else the transliterator."""
         lookup = usable_cache(self.tables.ipa_cache)
         w = words.select("word").filter(F.col("word").isNotNull()).distinct()
         return w.join(lookup, "word", "left").select(
-            "word", F.coalesce("ipa_transliteration", approximate_ipa(F.col("word"))).alias("ipa")
+            "word", F.coalesce("ipa_transliteration", self.transliterate(F.col("word"))).alias("ipa")
         )
 
     @cached_property

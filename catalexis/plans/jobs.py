@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from catalexis.functions.phonetic import table_transliterator
 from catalexis.functions.text import trim_ws
 from catalexis.operators import catalogue as cat
 from catalexis.operators import context_spell as ctx
@@ -502,7 +503,7 @@ def ipa_enrichment(
     out = out_dir or new_run_dir(spark, "ipa_enrichment")
     t = Tables.from_dir(spark, data_dir)
     cache = spark.read.parquet(cache_dir) if cache_dir else t.ipa_cache
-    res = ipa.ipa_enrichment(t.w2r_pairs, cache, out, budget=budget)
+    res = ipa.ipa_enrichment(t.w2r_pairs, cache, out, table_transliterator(t.sound_rules), budget)
     ipa.check_enrichment(t.w2r_pairs, res.enriched)
     return res.enriched
 
@@ -511,8 +512,9 @@ def ipa_cache_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Run the enrichment twice; the second run reads the first run's cache with a budget of 0."""
     out = out_dir or new_run_dir(spark, "ipa_cache_rerun")
     t = Tables.from_dir(spark, data_dir)
-    first = ipa.ipa_enrichment(t.w2r_pairs, t.ipa_cache, os.path.join(out, "run1"), budget=None)
-    second = ipa.ipa_enrichment(t.w2r_pairs, first.cache, os.path.join(out, "run2"), budget=0)
+    transliterate = table_transliterator(t.sound_rules)
+    first = ipa.ipa_enrichment(t.w2r_pairs, t.ipa_cache, os.path.join(out, "run1"), transliterate, budget=None)
+    second = ipa.ipa_enrichment(t.w2r_pairs, first.cache, os.path.join(out, "run2"), transliterate, budget=0)
     rows = [
         (1, first.computed_words, first.cache.count(), first.enriched.count()),
         (2, second.computed_words, second.cache.count(), second.enriched.count()),
@@ -537,7 +539,7 @@ def enrichment_invariants(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Checks of an enrichment run: two columns added, rows kept, every cache word unique."""
     out = out_dir or new_run_dir(spark, "enrichment_invariants")
     t = Tables.from_dir(spark, data_dir)
-    res = ipa.ipa_enrichment(t.w2r_pairs, t.ipa_cache, out)
+    res = ipa.ipa_enrichment(t.w2r_pairs, t.ipa_cache, out, table_transliterator(t.sound_rules))
     return ipa.enrichment_invariants(t.w2r_pairs, res.enriched, res.cache)
 
 

@@ -1,6 +1,6 @@
 """Input tables of the corpus build and their declared schemas.
 
-A build reads nine tables. ``Tables.from_dir`` loads them from a folder of
+A build reads ten tables. ``Tables.from_dir`` loads them from a folder of
 Parquet files (``<name>.parquet``); tests pass small DataFrames instead. A
 table that is absent is an empty DataFrame with the declared schema, so every
 job still plans and runs.
@@ -36,6 +36,7 @@ SCHEMAS: dict[str, str] = {
     "word_lists": "list_name string, entry string",
     "term_mappings": "list_name string, word string, target string",
     "colour_thesaurus": "colour string, synonyms array<string>",
+    "sound_rules": "letters string, sound string",
 }
 
 
