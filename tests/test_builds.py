@@ -63,6 +63,7 @@ def test_merge_options(spark, sf_small):
     assert bag(merged.chosen_splits) == bag(merged.filtered_splits)
 
     report = jobs.corpus_merge_options(spark, sf_small)
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString(), "the builds should be written, not left in one plan"
     added = report.filter("option = 'merge_phonetic_variants' AND corpus = 'word_variants'").agg(F.sum("added"), F.sum("removed")).first()
     assert added[0] > 0
     assert added[1] == 0
