@@ -103,6 +103,9 @@ def test_products_found_by_queries(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("red shirt", 2, 2, 11), ("rd shirt", 0, 2, 0), ("the shirt shirt", 3, 3, 0), ("the", 0, 0, 2), ("green", 0, 0, 0), ("tshirt red", 0, 2, 0),
     }
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins
+    assert not any("product_id" in line for line in joins), "the products that a query may find shouldn't be sent once more for each of its words"
 
 
 def test_variants_take_their_words_properties(spark):
