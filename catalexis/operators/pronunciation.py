@@ -23,6 +23,8 @@ from catalexis.functions.similarity import dl_similarity
 LETTERS, SOUNDS = 3, 3
 #: Expected counts below this are noise.
 LEAST_COUNT = 1e-3
+#: Expected counts are summed as whole numbers of this fraction, so that their order doesn't matter.
+UNIT = 2**30
 ROUNDS = 6
 #: Size of the model: only the most frequent pairs are kept.
 MOST_PAIRS = 100_000
@@ -62,22 +64,28 @@ def piece_counts(word: str, form: str, model: Model | None) -> dict[tuple[str, s
     return counts
 
 
+def spread(words: DataFrame) -> DataFrame:
+    """``words`` dealt out to all cores. A file of many words is small, and would be read by one task."""
+    return words.repartition(4 * words.sparkSession.sparkContext.defaultParallelism, "word")
+
+
 def train(known: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """The model (letters, sounds, likelihood) after some rounds over all ``known`` words (word, form)."""
+    known = spread(known.select("word", "form"))
     model: DataFrame | None = None
     likely: Model | None = None
     for _ in range(rounds):
 
         def expected(batches: Iterator[pd.DataFrame], likely: Model | None = likely) -> Iterator[pd.DataFrame]:
-            total: dict[tuple[str, str], float] = defaultdict(float)
+            total: dict[tuple[str, str], int] = defaultdict(int)
             for rows in batches:
                 for word, form in zip(rows["word"], rows["form"], strict=True):
                     for pair, count in piece_counts(word, form, likely).items():
-                        total[pair] += count
+                        total[pair] += round(count * UNIT)
             yield pd.DataFrame([(*pair, n) for pair, n in total.items()], columns=["letters", "sounds", "n"])
 
-        counts = known.select("word", "form").mapInPandas(expected, "letters string, sounds string, n double").groupBy("letters", "sounds").agg(
-            F.sum("n").alias("n")
+        counts = known.mapInPandas(expected, "letters string, sounds string, n bigint").groupBy("letters", "sounds").agg(
+            (F.sum("n") / UNIT).alias("n")
         ).filter(F.col("n") > LEAST_COUNT).orderBy(F.col("n").desc(), "letters", "sounds").limit(MOST_PAIRS)
         # The size of the model is bounded, so it fits everywhere.
         found = [tuple(r) for r in counts.collect()]
@@ -137,6 +145,6 @@ def learned_pronunciation(known: DataFrame, pairs: DataFrame, model: DataFrame)
     words = pairs.select(F.explode(F.array("wrongword", "rightword")).alias("word")).filter("word <> ''").distinct()
     held_out = known.filter("held_out").select("word", F.col("form").alias("cached_ipa"))
     new = words.join(known.select("word"), "word", "left_anti").withColumn("cached_ipa", F.lit(None).cast("string"))
-    return predict(held_out.unionByName(new), model).select(
+    return predict(spread(held_out.unionByName(new)), model).select(
         "word", "predicted_ipa", "cached_ipa", dl_similarity("cached_ipa", "predicted_ipa").alias("similarity")
     )

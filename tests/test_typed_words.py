@@ -8,6 +8,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from catalexis.functions.similarity import damerau_levenshtein
 from catalexis.operators import context_spell, misspellings, pronunciation, segmentation
@@ -140,6 +141,15 @@ def test_best_reading_equals_all_readings(spark):
         assert found[text] == min(weight(r) for r in product(*choices))[2]
 
 
+def test_pronunciation_is_learnt_on_all_cores(spark):
+    """The words of one small file are dealt out, and the model doesn't depend on how."""
+    words = [(f"{a}{b}{c}", f"{a}{b}ː{c}") for a in "bdgklmnp" for b in "aeiou" for c in "bdgklmnp"]
+    known = spark.createDataFrame(words, "word string, form string").coalesce(1)
+    tasks = pronunciation.spread(known).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
+    assert pronunciation.train(known, 2).collect() == pronunciation.train(known.orderBy(F.desc("word")), 2).collect()
+
+
 def test_pronunciation_is_learnt(spark):
     """Made-up words whose sounds follow rules: single letters, pairs that sound as one, one letter that gives two sounds."""
     rules = {"sh": "ʃ", "oo": "uː", "x": "ks", "a": "æ", "e": "ɛ", "o": "ɒ", "s": "s", "h": "h", "t": "t", "m": "m", "l": "l", "é": "eɪ"}
