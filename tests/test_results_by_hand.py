@@ -169,6 +169,27 @@ def test_derived_phrases_of_rarely_used_words(spark):
     )
 
 
+def test_derived_phrases_count_products_before_composing(spark):
+    """A product counts once per phrase, however many places it has; no product meets the literal values."""
+    words = spark.createDataFrame(
+        [(1, "A", "A>Shirts", "colour", "red"), (1, "A", "A>Tops", "colour", "red"), (1, "A", "A>Shirts", "brand", "red"), (2, "A", "A>Tops", "brand", "red")],
+        "product_id bigint, l1_name string, category string, attribute string, word string",
+    )
+    rightwords = spark.createDataFrame([("A", "red", [])], RIGHTWORDS)
+    heads = spark.createDataFrame([("A", "A>Shirts", "shirt"), ("A", "A>Tops", "shirt")], "l1_name string, category string, category_word string")
+    phrases, entities = ph.derived_phrases(
+        words, rightwords, spark.createDataFrame([], "entry string"), spark.createDataFrame([("shirt", "colour")], "word string, target string"),
+        heads, spark.createDataFrame([("A", "wool shirt")], "l1_name string, phrase string"),
+    )
+    assert rows(phrases) == bag(("A", "red shirt", 2, ["A>Shirts", "A>Tops"]))
+    assert rows(entities) == bag(
+        *[("A", "red shirt", c, e, 1) for c, e in [("A>Shirts", "brand"), ("A>Shirts", "colour"), ("A>Tops", "brand"), ("A>Tops", "colour")]]
+    )
+    composing = [line for line in phrases._jdf.queryExecution().optimizedPlan().toString().splitlines() if "AS phrase#" in line and "concat_ws" in line]
+    assert composing
+    assert all("count(distinct product_id" in line or "product_id" not in line for line in composing)
+
+
 def test_category_synonyms_meet_on_the_product(spark):
     """Word and category may come from different rows of one product."""
     pairs = spark.createDataFrame([("A", "slim", "shirt", 0.9), ("A", "wide", "shirt", 0.8), ("A", "shirts", "shirt", 0.9)],
