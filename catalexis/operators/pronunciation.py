@@ -105,7 +105,10 @@ def best_sounds(model: DataFrame) -> dict[str, tuple[float, str]]:
 
 
 def pronounce(word: str, best: dict[str, tuple[float, str]]) -> str:
-    """The sounds of the likeliest pieces; a letter that is in no piece stands for itself."""
+    """The sounds of the likeliest pieces; a letter that is in no piece stands for itself.
+
+    Of equally likely ways to cut the word, the one with the longer last piece counts.
+    """
     cost, sound, start = [0.0], [""], [0]
     for end in range(1, len(word) + 1):
         ways = []
@@ -113,7 +116,7 @@ def pronounce(word: str, best: dict[str, tuple[float, str]]) -> str:
             piece = best.get(word[at:end], (100.0, word[at:end]) if end - at == 1 else None)
             if piece:
                 ways.append((cost[at] + piece[0], piece[1], at))
-        for kept, value in zip((cost, sound, start), min(ways), strict=True):
+        for kept, value in zip((cost, sound, start), min(ways, key=lambda way: (round(way[0], 9), way[2])), strict=True):
             kept.append(value)
     out, end = [], len(word)
     while end:
