@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from catalexis.operators import demand
 from catalexis.operators import export as ex
+from catalexis.operators import phrases as ph
 from catalexis.plans import jobs
 from catalexis.plans.corpus import CorpusBuild, Settings
 from tests.compare import as_bag
@@ -50,6 +51,18 @@ def test_refreshed_corpora_equal_one_build(spark, sf_small):
             assert bag(refreshed[name]) == bag(table), name
 
 
+def test_word_and_phrase_counts_are_stored_once(spark, sf_small):
+    """Phrases and entities are made from stored counts, not from the catalogue again, and stay the same."""
+    build = CorpusBuild.from_dir(spark, sf_small)
+    for table in (build.derived_phrases, build.attribute_phrases, build.export_entity_corpus):
+        assert not [f for f in table.inputFiles() if "products.parquet" in f]
+    counted_anew = ph.derived_phrases(
+        build.exploded_words, build.rightwords, build.static_words, build.entity_words, build.category_words, build.phrase_metadata
+    )
+    assert bag(build.derived_phrases) == bag(counted_anew[0])
+    assert bag(build.derived_phrase_entities) == bag(counted_anew[1])
+
+
 def test_merge_options(spark, sf_small):
     plain = CorpusBuild.from_dir(spark, sf_small)
     merged = CorpusBuild.from_dir(spark, sf_small, Settings(merge_phonetic_variants=True, merge_collection_phrases=True, only_filtered_splits=True))
