@@ -63,6 +63,12 @@ def test_word_and_phrase_counts_are_stored_once(spark, sf_small):
     assert bag(build.derived_phrase_entities) == bag(counted_anew[1])
 
 
+def test_clicks_are_matched_with_stored_product_words(spark, sf_small):
+    """Words of products don't change with clicks, so a build over other clicks reads them back."""
+    scores = CorpusBuild.from_dir(spark, sf_small).history_precision
+    assert not [f for f in scores.inputFiles() if "products.parquet" in f]
+
+
 def test_merge_options(spark, sf_small):
     plain = CorpusBuild.from_dir(spark, sf_small)
     merged = CorpusBuild.from_dir(spark, sf_small, Settings(merge_phonetic_variants=True, merge_collection_phrases=True, only_filtered_splits=True))
