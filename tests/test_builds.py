@@ -15,6 +15,7 @@ from catalexis.operators import export as ex
 from catalexis.operators import phrases as ph
 from catalexis.plans import jobs
 from catalexis.plans.corpus import CorpusBuild, Settings
+from catalexis.sources.tables import Tables
 from tests.compare import as_bag
 
 PROPERTIES = "l1_name string, token string, categories array<string>, entities array<string>, synonyms array<string>, is_additional boolean"
@@ -63,6 +64,32 @@ def test_word_and_phrase_counts_are_stored_once(spark, sf_small):
     assert bag(build.derived_phrase_entities) == bag(counted_anew[1])
 
 
+def test_texts_are_cut_into_words_once(spark, sf_small):
+    """Words and phrases are counted over the stored tokens, and category names come from a stored table."""
+    build = CorpusBuild.from_dir(spark, sf_small)
+    for table in (build.raw_rightwords, build.brand_collection_words, build.placed_words, build.verticals, build.category_tokens):
+        assert not [f for f in table.inputFiles() if "products.parquet" in f]
+
+
+def test_products_of_several_rows_count_once(spark):
+    rows = [
+        (1, "Fashion", [("Men", "Shirts"), ("Women", "Shirts")], "Zed", "Zed red red shirt", "red"),
+        (2, "Fashion", [("Men", "Shirts")], "Zed", "Zed shirt", "red"),
+        (2, "Fashion", [("Men", "Shirts")], "Zed", "Zed shirt", "red"),
+        (2, "Fashion", None, None, "blue shirt", None),
+    ]
+    products = spark.createDataFrame(
+        rows, "product_id bigint, l1_name string, categories array<struct<l2:string,l3:string>>, brand string, name_text string, colour string"
+    ).selectExpr("*", *[f"CAST(NULL AS string) AS {c}" for c in ("material", "pattern", "gender", "pack_size", "weight")])
+    build = CorpusBuild(spark, Tables.from_frames(spark, products=products))
+    assert {r.word: r.support for r in build.raw_rightwords.collect()} == {"zed": 2, "red": 2, "shirt": 2, "blue": 1}
+    assert {(r.category, r.attribute, r.phrase): r.support for r in build.phrase_metadata.collect()} == {
+        ("Fashion>Shirts", "brand", "zed"): 2, ("Fashion>Shirts", "colour", "red"): 2,
+        ("Fashion>Shirts", "name_text", "zed red red shirt"): 1, ("Fashion>Shirts", "name_text", "zed shirt"): 1,
+        (None, "name_text", "blue shirt"): 1,
+    }
+
+
 def test_clicks_are_matched_with_stored_product_words(spark, sf_small):
     """Words of products don't change with clicks, so a build over other clicks reads them back."""
     scores = CorpusBuild.from_dir(spark, sf_small).history_precision
