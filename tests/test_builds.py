@@ -96,6 +96,14 @@ def test_clicks_are_matched_with_stored_product_words(spark, sf_small):
     assert not [f for f in scores.inputFiles() if "products.parquet" in f]
 
 
+def test_builds_over_the_same_clicks_sum_them_once(spark, sf_small):
+    build = CorpusBuild.from_dir(spark, sf_small)
+    history = set(build.click_history.inputFiles())
+    assert set(build.with_tables(products=build.tables.products_prev).click_history.inputFiles()) == history
+    fewer = build.with_tables(query_clicks=build.tables.query_clicks.limit(10))
+    assert not history & set(fewer.click_history.inputFiles())
+
+
 def test_merge_options(spark, sf_small):
     plain = CorpusBuild.from_dir(spark, sf_small)
     merged = CorpusBuild.from_dir(spark, sf_small, Settings(merge_phonetic_variants=True, merge_collection_phrases=True, only_filtered_splits=True))
