@@ -96,6 +96,13 @@ def test_clicks_are_matched_with_stored_product_words(spark, sf_small):
     assert not [f for f in scores.inputFiles() if "products.parquet" in f]
 
 
+def test_brands_are_stored_for_phrase_variants(spark, sf_small):
+    """Chunks, acronyms and families of brands don't read the catalogue each time."""
+    build = CorpusBuild.from_dir(spark, sf_small)
+    for table in (build.brand_chunks, build.brand_acronyms, build.brand_family_synonyms):
+        assert not [f for f in table.inputFiles() if "products.parquet" in f]
+
+
 def test_builds_over_the_same_clicks_sum_them_once(spark, sf_small):
     build = CorpusBuild.from_dir(spark, sf_small)
     history = set(build.click_history.inputFiles())
