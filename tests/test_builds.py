@@ -103,6 +103,15 @@ def test_brands_are_stored_for_phrase_variants(spark, sf_small):
         assert not [f for f in table.inputFiles() if "products.parquet" in f]
 
 
+def test_token_properties_read_stored_tables(spark, sf_small):
+    """Category synonyms and refined categories don't read the catalogue each time."""
+    build = CorpusBuild.from_dir(spark, sf_small)
+    for table in (build.filtered_category_synonyms, build.refined_words):
+        assert not [f for f in table.inputFiles() if "products.parquet" in f]
+    pairs = jobs.l1l3_to_l1l2_mapping(spark, sf_small).select("l1l3", "l1l2")
+    assert bag(build.category_links) == bag(pairs)
+
+
 def test_builds_over_the_same_clicks_sum_them_once(spark, sf_small):
     build = CorpusBuild.from_dir(spark, sf_small)
     history = set(build.click_history.inputFiles())
