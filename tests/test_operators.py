@@ -118,6 +118,18 @@ def _clicks(spark):
     return spark.createDataFrame(rows, "query string, query_normalised string, sku bigint, freq bigint, click_day timestamp, loaded_at timestamp")
 
 
+def test_queries_are_normalised_once(spark):
+    """Blank queries are left out without normalising the others a second time."""
+    day = datetime(2026, 7, 1)
+    clicks = spark.createDataFrame(
+        [(q, None, 1, 2, day, day) for q in ("Red  SHIRT!", " ?! ", "", None)],
+        "query string, query_normalised string, sku bigint, freq bigint, click_day timestamp, loaded_at timestamp",
+    )
+    history = hist.click_history_clean(clicks)
+    assert [(r.query_normalised, r.sku, r.freq, r.days) for r in history.collect()] == [("red shirt", 1, 2, 1)]
+    assert history._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_upsert_equals_batch_and_is_idempotent(spark):
     clicks = _clicks(spark)
     store = _fresh_dir()
